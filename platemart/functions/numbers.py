@@ -9,15 +9,15 @@ _MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 # Spark's cast alone is too lenient: it also takes tabs, line breaks and non-ASCII digits. It also expands
 # the exponent, so only exponents of up to four digits are passed to it.
 _NUMERAL = rf"\A *+[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})? *+\z"
-# The remaining numerals are out of range unless they round to zero.
+# A numeral that the cast refuses or never sees is out of range, unless it is one of these, which round to zero.
 _ZERO_NUMERAL = rf"\A *+[+-]?(?:{_MANTISSA}[eE]-0*+[0-9]{{5,}}|(?:0++\.?+0*+|\.0++)[eE][+-]?[0-9]++) *+\z"
 _BIGINT_DIGITS = 19
 _BIGINT_RANGE = (-(2**63), 2**63 - 1)
 
 
 def _rounded_decimal(text: Column, places: int) -> Column:
-    numeral = F.when(text.rlike(_NUMERAL), text).when(text.rlike(_ZERO_NUMERAL), "0")
-    return numeral.try_cast(f"decimal({_BIGINT_DIGITS + places},{places})")
+    number = F.when(text.rlike(_NUMERAL), text.try_cast(f"decimal({_BIGINT_DIGITS + places},{places})"))
+    return F.coalesce(number, F.when(text.rlike(_ZERO_NUMERAL), 0))
 
 
 def parse_integer(text: Column) -> Column:

@@ -6,16 +6,20 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platemart.model import FEED, LISTINGS, STAR_TABLES, Table
+from platemart.sources.warehouse import Change
 
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence | Mapping]) -> DataFrame:
@@ -49,6 +53,36 @@ def write_files(folder: Path, texts: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def listings_csv(rows: Iterable[Mapping]) -> str:
+    """The text of a staged file with these listings."""
+    records = [
+        ['"' + row[column].replace('"', '""') + '"' if column in row else "" for column in LISTINGS.columns]
+        for row in rows
+    ]
+    return "".join(",".join(fields) + "\n" for fields in [LISTINGS.columns, *records])
+
+
+def exported_text(folder: Path) -> str:
+    """The content of an export's part files, taken by name."""
+    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*.csv")))
+
+
+@contextmanager
+def stop_at_publish(number: int, *, published: bool = False) -> Iterator[None]:
+    """Make the job inside the block fail at its n-th publishing of a change, just before or just after it."""
+    publish, calls = Change.publish, count(1)
+
+    def failing(change: Change) -> None:
+        is_fatal = next(calls) == number
+        if published or not is_fatal:
+            publish(change)
+        if is_fatal:
+            raise RuntimeError("stopped by the test")
+
+    with patch.object(Change, "publish", failing), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows in their order."""
     return [tuple(row) for row in rows.collect()]
