@@ -24,6 +24,7 @@ _PACKAGE = Path(__file__).parent
 def all_queries() -> dict[str, Query]:
     """Every query of the library, by function name."""
     names = (info.name for info in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."))
+    # The readers take the same two parameters, but are not queries.
     modules = [importlib.import_module(name) for name in names if not name.startswith(f"{__package__}.sources")]
     return {
         name: function

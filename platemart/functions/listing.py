@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platemart.functions.digests import wide_hash
 from platemart.functions.numbers import parse_decimal, parse_integer
 from platemart.functions.predicates import all_filled, all_of, any_of
 from platemart.functions.text import before, is_missing, normalised, without_commas
@@ -19,6 +20,7 @@ SERVICE_FLAGS = ("online_order", "book_table")
 PHONE_PLACEHOLDER = "%not%available%"
 # One physical restaurant, however often it is listed.
 OUTLET = ("name_key", "address_key")
+OUTLET_HASH = ("outlet_high", "outlet_low")
 
 
 def outlet_key() -> list[Column]:
@@ -26,9 +28,10 @@ def outlet_key() -> list[Column]:
     return [normalised("name").alias("name_key"), normalised("address").alias("address_key")]
 
 
-def outlet() -> Column:
-    """The outlet key as one value to count; null if the name or the address is null."""
-    return F.when(all_filled("name", "address"), F.struct(*outlet_key()))
+def outlet_hash() -> list[Column]:
+    """A stand-in for the outlet key, named as in ``OUTLET_HASH``; null if the name or the address is null."""
+    halves = zip(wide_hash(normalised("name"), normalised("address")), OUTLET_HASH)
+    return [F.when(all_filled("name", "address"), half).alias(name) for half, name in halves]
 
 
 def cost(*, strip_commas: bool) -> Column:

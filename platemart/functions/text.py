@@ -10,8 +10,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHA256_HEX_LENGTH = 64
-
 
 def normalised(text: Column | str) -> Column:
     """Lower-cased text without outer spaces: the form in which spelling variants compare equal."""
@@ -51,11 +49,3 @@ def token_set(text: Column | str) -> Column:
 def is_missing(text: Column | str, placeholder: str) -> Column:
     """Whether the text is null, blank or matches the case-insensitive LIKE pattern of a placeholder."""
     return F.isnull(text) | (F.trim(text) == "") | F.ilike(text, F.lit(placeholder))
-
-
-def fingerprint(text: Column) -> Column:
-    """A short stand-in that is equal just for equal texts, so that long texts need not be shuffled.
-
-    Texts shorter than a digest stand for themselves, the others are replaced by their SHA-256.
-    """
-    return F.when(F.octet_length(text) < _SHA256_HEX_LENGTH, text).otherwise(F.sha2(text, 256))

@@ -37,7 +37,8 @@ def readable_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_by_city_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of listings per city and type as they are spelled, which shows gaps in a crawl."""
-    return read_listings(spark, data_dir).groupBy("listed_in_city", "listed_in_type").agg(F.count("*").alias("listings"))
+    listings = read_listings(spark, data_dir)
+    return listings.groupBy("listed_in_city", "listed_in_type").agg(F.count("*").alias("listings"))
 
 
 def mean_votes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

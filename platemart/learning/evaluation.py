@@ -1,4 +1,4 @@
-"""Judging a model on listings that it has never seen."""
+"""Scoring a model on listings that it has never seen."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def held_out() -> Column:
 
 @dataclass(frozen=True)
 class Predictions:
-    """A prediction for every listing, and how to judge it.
+    """A prediction for every listing, and how to score it.
 
     ``rows`` has url, address, the ``target`` column, ``held_out`` and ``predicted_<target>``. ``baseline`` is the
     best constant guess that the training rows allow.

@@ -19,6 +19,7 @@ from platemart.learning.evaluation import Predictions, held_out
 from platemart.learning.features import cost_term, food_terms, offer_terms
 from platemart.operators.columns import union_all
 from platemart.operators.regression import fit_additive_model
+from platemart.operators.sizing import spread
 from platemart.session import run_concurrently
 from platemart.sources.data_folder import read_listings
 from platemart.sources.scratch import materialize
@@ -33,7 +34,7 @@ _CUISINES = 256
 def predict_ratings(listings: DataFrame) -> Predictions:
     """An expected rating from 0 to 5, as the sum of effects of services, kind, cuisines, cost band, type and city."""
     stars = rating(places=1)
-    rows = listings.withColumns(
+    rows = spread(listings).withColumns(
         {"rating": F.when(stars.between(_LOWEST_RATING, _HIGHEST_RATING), stars), "held_out": held_out()}
     )
     training = rows.where(~F.col("held_out"))
@@ -60,7 +61,7 @@ def predict_costs(listings: DataFrame) -> Predictions:
     Fitting the logarithm keeps predictions positive and aims at the median, which suits an absolute error.
     """
     amount = cost(strip_commas=True)
-    rows = listings.withColumns({"cost": F.when(amount > 0, amount), "held_out": held_out()})
+    rows = spread(listings).withColumns({"cost": F.when(amount > 0, amount), "held_out": held_out()})
     training = rows.where(~F.col("held_out"))
     model, median = run_concurrently(
         listings.sparkSession,
@@ -80,15 +81,17 @@ def predict_costs(listings: DataFrame) -> Predictions:
 
 def predict_cuisines(listings: DataFrame) -> Predictions:
     """The likeliest main cuisine of each listing with liked dishes, by naive Bayes on dishes, menu and kind."""
-    rows = listings.where(F.isnotnull("dish_liked")).select(
+    rows = spread(listings).where(F.isnotnull("dish_liked")).select(
         "url",
         "address",
         F.get(token_list("cuisines"), 0).alias("cuisine"),
         held_out().alias("held_out"),
+        # A term that all listings have keeps the vocabulary from being empty.
         F.array_append(food_terms(), "listing").alias("terms"),
     )
     # A restaurant's listings repeat its dishes. Counted once, its house dishes do not look like a pattern.
-    training = materialize(rows.where(~F.col("held_out") & F.isnotnull("cuisine")).groupBy("address", "cuisine", "terms").count())
+    examples = rows.where(~F.col("held_out") & F.isnotnull("cuisine"))
+    training = materialize(examples.groupBy("cuisine", "terms").count())
     commonest_first = training.groupBy("cuisine").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "cuisine")
     cuisines = [row.cuisine for row in commonest_first.take(_CUISINES)]
     if not cuisines:

@@ -23,14 +23,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platemart.functions.predicates import all_filled
 from platemart.functions.text import empty_to_null, normalised
 from platemart.model import LISTINGS, RESTAURANT
 from platemart.operators.anti_joins import not_exists
 from platemart.operators.edit_distance import MAX_EDITS, close_pairs
 from platemart.operators.joins import balanced_join
 from platemart.operators.keys import with_new_ids
+from platemart.operators.ranking import top_per_group
+from platemart.operators.sizing import spread, with_known_size
 from platemart.sources.data_folder import DataFolder
-from platemart.sources.scratch import materialize
+from platemart.sources.scratch import materialize, materialize_all
 
 # Abbreviations in street addresses, and the words they stand for.
 ADDRESS_ABBREVIATIONS = {
@@ -44,13 +47,17 @@ ADDRESS_ABBREVIATIONS = {
     "sq": "square",
     "st": "street",
 }
-_UNIT_NUMBER = r"\b(?:floor|shop|stall|suite|unit)\s+[0-9]+[a-z]?\b"
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_PUNCTUATION = r"[^\p{L}\p{M}\p{N}]++"
+_BETWEEN_ADDRESS_WORDS = rf"{_PUNCTUATION}(?:(?:floor|shop|stall|suite|unit) [0-9]+[a-z]?{_PUNCTUATION})*+"
+_BETWEEN_NAME_WORDS = rf"{_PUNCTUATION}(?:and )?"
 _AROUND_THE_PAGE = r"(?s)\Ahttps?://(?:www\.)?|/?[?#].*\z|/\z"
 # Short names differ by a letter without being typos, so each edit needs this many letters.
 _LETTERS_PER_TYPO = 4
 # What full agreement in each field adds to a link's score, out of 1.
 _NAME_WEIGHT, _ADDRESS_WEIGHT, _PAGE_WEIGHT = 0.3, 0.3, 0.4
+_EVIDENCE = ["page_and_address", "page", "address", "district"]
+_FIELDS = ("name", "address", "url")
+_CLUE = ("anchor", "spelling")
 
 
 def link_lookup_misses(listings: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -60,25 +67,26 @@ def link_lookup_misses(listings: DataFrame, restaurants: DataFrame) -> DataFrame
     ``matched_address`` and ``matched_url``, the ``evidence``, and a ``score`` up to 1. These are null for a
     restaurant that seems to be new.
     """
-    spellings = listings.groupBy("name", "address", "url").agg(F.count("*").alias("listings"))
-    misses = not_exists(spellings, RESTAURANT.listing_key(), restaurants, RESTAURANT.member_key())
-    misses = materialize(with_new_ids(misses.withColumn("form", _canonical_form()), "miss_id"))
-    members = materialize(restaurants.select("created_at", RESTAURANT.id, "name", "address", "url", _canonical_form().alias("form")))
-
-    offered = materialize(_newest_member_per_clue(members))
-    clues = misses.select("miss_id", "form", F.inline(F.array(*_clues(), _district_clue()))).dropna(subset=["anchor", "spelling"])
-    candidates = balanced_join(_with_typos_undone(clues, offered), offered, ["anchor", "spelling"], key_source=clues)
-
-    link = F.struct(_score(F.col("form"), F.col("member.form")).alias("score"), "member", "evidence")
-    best = candidates.groupBy("miss_id").agg(F.max(link).alias("link"))
-    return misses.join(best, "miss_id", "left").select(
-        *spellings.columns,
-        f"link.member.{RESTAURANT.id}",
-        *(F.col(f"link.member.{column}").alias(f"matched_{column}") for column in ("name", "address", "url")),
-        "link.evidence",
-        "link.score",
+    missing = not_exists(listings, RESTAURANT.listing_key(), restaurants, RESTAURANT.member_key(), skewed=True)
+    spellings = missing.groupBy(*_FIELDS).agg(F.count("*").alias("listings"))
+    form = _canonical_form().alias("form")
+    misses, members = materialize_all(
+        with_new_ids(spellings.select("*", form), "miss_id"), spread(restaurants).select(RESTAURANT.id, *_FIELDS, form)
     )
 
+    clues = misses.select("miss_id", F.inline(F.array(*_clues(), _district_clue()))).dropna()
+    offered = materialize(_newest_member_per_clue(members, clues))
+    candidates = balanced_join(_with_typos_undone(clues, offered), offered, _CLUE, key_source=clues)
+    candidates = materialize(candidates.groupBy("miss_id", RESTAURANT.id).agg(F.min("evidence").alias("evidence")))
+
+    matched = [f"matched_{field}" for field in _FIELDS]
+    described = balanced_join(candidates, members.toDF(RESTAURANT.id, *matched, "matched_form"), [RESTAURANT.id])
+    score = F.when(F.isnotnull(RESTAURANT.id), _score(F.col("form"), F.col("matched_form")))
+    scored = misses.join(described, "miss_id", "left").withColumn("score", score)
+    best = top_per_group(scored, ["miss_id"], [F.desc("score"), F.desc(RESTAURANT.id)], 1)
+    evidence = F.get(F.lit(_EVIDENCE), "evidence").alias("evidence")
+    return best.select(*spellings.columns, RESTAURANT.id, *matched, evidence, "score")
+
 
 def match_restaurants_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link listings that miss the exact lookup to stored restaurants, despite typos, moves and changed urls."""
@@ -88,37 +96,35 @@ def match_restaurants_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _canonical_form() -> Column:
     """A struct of the canonical ``name``, ``address``, ``district`` and ``page``; null where nothing is left."""
-    expansions = F.create_map(*(F.lit(word) for pair in ADDRESS_ABBREVIATIONS.items() for word in pair))
-
-    def words(text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
     def place(text: Column) -> Column:
-        expanded = F.transform(words(text), lambda word: F.coalesce(F.try_element_at(expansions, word), word))
-        return F.array_join(expanded, " ")
+        words = F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), _BETWEEN_ADDRESS_WORDS, " ")
+        for short, long in ADDRESS_ABBREVIATIONS.items():
+            words = F.replace(words, F.lit(f" {short} "), F.lit(f" {long} "))
+        return F.trim(words)
 
-    address = F.lower("address")
     forms = {
-        "name": F.array_join(words(F.replace(F.lower("name"), F.lit(" and "), F.lit(" "))), ""),
-        "address": place(F.regexp_replace(address, _UNIT_NUMBER, "")),
-        "district": place(F.substring_index(address, ",", -2)),
+        "name": F.regexp_replace(F.lower("name"), _BETWEEN_NAME_WORDS, ""),
+        "address": place(F.col("address")),
+        "district": place(F.substring_index("address", ",", -2)),
         "page": F.regexp_replace(normalised("url"), _AROUND_THE_PAGE, ""),
     }
     return F.struct(*(empty_to_null(form).alias(field) for field, form in forms.items()))
 
 
 def _clue(evidence: str, fields: list[str], spelling: Column) -> Column:
-    """An ``anchor`` that must agree exactly, and the ``spelling`` of the name that goes with it."""
-    parts = (part for field in fields for part in (F.lit("\n"), F.col("form")[field]))
-    anchor = F.concat(F.lit(evidence), *parts)
-    return F.struct(F.lit(evidence).alias("evidence"), anchor.alias("anchor"), spelling.alias("spelling"))
+    """An ``anchor``, the hash of fields that must agree exactly, and the ``spelling`` of the name to go with it."""
+    parts = [F.col("form")[field] for field in fields]
+    anchor = F.when(all_filled(*parts), F.xxhash64(F.lit(evidence), *parts))
+    strength = F.lit(_EVIDENCE.index(evidence))
+    return F.struct(strength.alias("evidence"), anchor.alias("anchor"), spelling.alias("spelling"))
 
 
 def _clues() -> list[Column]:
     return [
+        _clue("page_and_address", ["page", "address"], F.lit("")),
         _clue("page", ["page"], F.col("form.name")),
         _clue("address", ["address"], F.col("form.name")),
-        _clue("page_and_address", ["page", "address"], F.lit("")),
     ]
 
 
@@ -126,30 +132,34 @@ def _district_clue() -> Column:
     return _clue("district", ["district", "name"], F.lit(""))
 
 
-def _newest_member_per_clue(members: DataFrame) -> DataFrame:
-    """``(anchor, spelling, member)``, one row per clue that any member offers."""
-    newest = F.max(F.struct(*members.columns)).alias("member")
-    by_clue = members.select("*", F.inline(F.array(*_clues()))).groupBy("anchor", "spelling").agg(newest)
+def _newest_member_per_clue(members: DataFrame, asked: DataFrame) -> DataFrame:
+    """``(anchor, spelling, restaurant_id)`` for each clue that members offer at one of the anchors asked for."""
+    newest, address = F.max(RESTAURANT.id).alias(RESTAURANT.id), F.xxhash64("form.address")
+    by_clue = members.select(RESTAURANT.id, F.inline(F.array(*_clues()))).dropna()
     by_unique_name = (
-        members.groupBy(F.col("form.name").alias("canonical_name"))
-        .agg(newest, (F.min("form.address") == F.max("form.address")).alias("is_unique"))
-        .where("is_unique")
-        .withColumn("form", F.col("member.form"))
-        .select(_district_clue().alias("clue"), "member")
-        .select("clue.anchor", "clue.spelling", "member")
+        members.where(all_filled("form.name", "form.address"))
+        .groupBy("form.name")
+        .agg(
+            F.max(_district_clue()["anchor"]).alias("anchor"),
+            (F.min(address) == F.max(address)).alias("unique"),
+            newest,
+        )
+        .where(F.col("unique"))
+        .select("anchor", F.lit("").alias("spelling"), RESTAURANT.id)
     )
-    return by_clue.unionByName(by_unique_name).dropna(subset=["anchor", "spelling"])
+    offers = by_clue.drop("evidence").unionByName(by_unique_name)
+    anchors = with_known_size(asked.select("anchor").distinct())
+    return balanced_join(offers, anchors, ["anchor"], "left_semi", key_source=by_clue).groupBy(*_CLUE).agg(newest)
 
 
 def _with_typos_undone(clues: DataFrame, offered: DataFrame) -> DataFrame:
     """The clues, and each again under every stored spelling at its anchor that is a typo or two away."""
-    key = ["anchor", "spelling"]
-    spellings = clues.select(key).unionByName(offered.select(key)).where(F.col("spelling") != "")
+    spellings = clues.select(*_CLUE).unionByName(offered.select(*_CLUE)).where(F.col("spelling") != "")
     shorter = F.least(F.length("text_a"), F.length("text_b"))
-    typos = close_pairs(spellings, *key).where(F.col("distance") * _LETTERS_PER_TYPO <= shorter)
+    typos = close_pairs(spellings, *_CLUE).where(F.col("distance") * _LETTERS_PER_TYPO <= shorter)
     typos = materialize(typos.drop("distance"))
-    both_ways = typos.toDF(*key, "corrected").unionByName(typos.toDF("anchor", "corrected", "spelling"))
-    corrected = balanced_join(clues, both_ways, key).withColumn("spelling", F.col("corrected"))
+    both_ways = typos.toDF(*_CLUE, "corrected").unionByName(typos.toDF("anchor", "corrected", "spelling"))
+    corrected = balanced_join(clues, both_ways, _CLUE).withColumn("spelling", F.col("corrected"))
     return clues.unionByName(corrected.drop("corrected"))
 
 

@@ -11,7 +11,6 @@ from platemart.functions.text import empty_to_null, normalised, split_list
 from platemart.operators.components import linked_groups
 from platemart.operators.joins import balanced_join
 from platemart.sources.data_folder import read_listings
-from platemart.sources.scratch import materialize
 
 _MIN_PHONE_DIGITS = 7
 
@@ -59,5 +58,4 @@ def shared_phone_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_group_totals(members: DataFrame, *totals: Column) -> DataFrame:
     """Aggregate and join back, since a window would put the largest group in one task."""
-    members = materialize(members)
     return balanced_join(members, members.groupBy("group").agg(*totals), ["group"])

@@ -14,14 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemart.functions.predicates import all_of
-from platemart.operators.joins import look_up, with_known_size
+from platemart.operators.joins import balanced_join, look_up
+from platemart.operators.sizing import with_known_size
 
 
-def not_exists(rows: DataFrame, key: Sequence[Column], others: DataFrame, other_key: Sequence[Column]) -> DataFrame:
-    """The rows whose key equals no other row's key. Null equals nothing, so rows with a null in it stay."""
-    names = _part_names(key)
+def not_exists(
+    rows: DataFrame, key: Sequence[Column], others: DataFrame, other_key: Sequence[Column], *, skewed: bool = False
+) -> DataFrame:
+    """The rows whose key equals no other row's key. Null equals nothing, so rows with a null in it stay.
+
+    ``skewed`` says that many of the rows may still share a key.
+    """
+    names = list(_part_names(key))
     known = others.select(*other_key).toDF(*names).distinct()
-    return rows.withColumns(dict(zip(names, key))).join(known, list(names), "left_anti").select(rows.columns)
+    keyed = rows.withColumns(dict(zip(names, key)))
+    kept = balanced_join(keyed, known, names, "left_anti") if skewed else keyed.join(known, names, "left_anti")
+    return kept.select(rows.columns)
 
 
 def not_in(rows: DataFrame, key: Sequence[Column], others: DataFrame, other_key: Sequence[Column]) -> DataFrame:

@@ -7,19 +7,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
 from platemart.functions.formatting import as_text
 
 
 def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The schema's columns in its order and types, null where the rows lack one, then the ``keep`` columns."""
-    present = set(rows.columns)
-    declared = [
-        (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
+    types = {field.name: field.dataType for field in rows.schema}
+    converted = {
+        field.name: (F.col(field.name) if field.name in types else F.lit(None)).cast(field.dataType)
         for field in schema
-    ]
-    return rows.select(*declared, *keep)
+        if types.get(field.name) != field.dataType
+    }
+    return rows.withColumns(converted).select(*schema.names, *keep)
 
 
 def add_column(rows: DataFrame, name: str, data_type: DataType) -> DataFrame:
@@ -36,7 +37,8 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
 
 def all_as_text(rows: DataFrame) -> DataFrame:
     """Every column spelled as text, in the warehouse's formats."""
-    return rows.select([as_text(F.col(field.name), field.dataType).alias(field.name) for field in rows.schema])
+    typed = [field for field in rows.schema if field.dataType != StringType()]
+    return rows.withColumns({field.name: as_text(F.col(field.name), field.dataType) for field in typed})
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:

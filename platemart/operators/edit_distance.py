@@ -1,29 +1,27 @@
 """Finding all texts of a group that are one or two edits apart, without comparing all pairs.
 
-Texts meet only if they share a signature, and signatures are chosen so that close texts always do:
+Two edits leave one of a text's three segments intact, close to its old place (Li, Deng, Wang and Feng,
+"Pass-Join", VLDB 2011). So each text is filed under its segments, and probes for those of texts that could be
+close to it. Only texts that meet this way are compared.
 
-* Segments (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Two edits leave one of a text's three segments
-  intact, close to its old place. This takes few signatures at any length, but short segments such as
-  ``kitchen`` are shared by many texts.
-* Deletions (Bocek, Hunt and Stiller, "FastSS", 2007). Close texts become equal by deleting up to two
-  characters from each. This takes many signatures, but only texts within four edits share one, however
-  many texts the group has.
-
-Deletions serve the short texts of crowded groups, and segments all others.
+A segment such as ``kitchen`` can be shared by any number of texts. What is left of two close texts without
+their common segment is just as close, so such a crowded block is not compared but divided again, by the
+segments of what is left, until every block is small. No pair is lost, at any length of text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platemart.operators.columns import union_all
 from platemart.operators.joins import balanced_join
-from platemart.sources.scratch import materialize
+from platemart.operators.sizing import with_known_size
+from platemart.sources.scratch import materialize, materialize_all
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
-_CROWDED_GROUP = 64
-_SHORT_TEXT = 64
+_SMALL_BLOCK = 32
 
 
 def close_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
@@ -31,20 +29,17 @@ def close_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
 
     An edit inserts, deletes or replaces one code point. ``text_a`` sorts before ``text_b``.
     """
-    texts = materialize(rows.select(group, F.col(text).alias("text")).dropna().distinct())
-    sizes = texts.groupBy(group).count().where(F.col("count") > 1)
-    groups = materialize(sizes.select(group, (F.col("count") > _CROWDED_GROUP).alias("crowded")))
-    texts = balanced_join(texts, groups, [group]).withColumn("length", F.length("text"))
-
-    def signed(signatures: Column, name: str) -> DataFrame:
-        return texts.select(group, F.explode(F.array_distinct(signatures)).alias("signature"), F.col("text").alias(name))
+    texts = materialize(rows.select(group, text).toDF("group", "text").dropna().distinct())
+    with_several = with_known_size(texts.groupBy("group").count().where(F.col("count") > 1))
+    filed, probes = _small_blocks(balanced_join(texts, with_several, ["group"], "left_semi"))
 
     shorter, longer = F.col("shorter"), F.col("longer")
-    candidates = signed(_own_signatures(), "shorter").join(signed(_probes(), "longer"), [group, "signature"])
     return (
-        candidates.where(F.struct(F.length(shorter), shorter) < F.struct(F.length(longer), longer))
+        filed.toDF("block", "group", "shorter")
+        .join(probes.toDF("block", "group", "longer"), ["block", "group"])
+        .where((F.length(shorter) < F.length(longer)) | (shorter < longer))
         .select(
-            group,
+            F.col("group").alias(group),
             F.least(shorter, longer).alias("text_a"),
             F.greatest(shorter, longer).alias("text_b"),
             F.levenshtein(shorter, longer, MAX_EDITS).alias("distance"),
@@ -54,51 +49,44 @@ def close_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
     )
 
 
-def _own_signatures() -> Column:
-    """The signatures under which a text can be found by texts at least as long."""
-    length = F.col("length")
-    segments = F.array(*(_segment(length, index, shift=0) for index in range(_SEGMENTS)))
-    return F.when(_uses_deletions(length), _deletions()).otherwise(segments)
-
-
-def _probes() -> Column:
-    """The signatures that any close text which is not longer must have one of."""
-    nothing = F.array().cast("array<bigint>")
-    probes = [F.when(_uses_deletions(F.col("length") - MAX_EDITS), _deletions()).otherwise(nothing)]
-    for surplus in range(MAX_EDITS + 1):
-        length = F.col("length") - surplus
-        # Some intact segment has no more edits before it than segments, and likewise after it.
-        segments = [
-            _segment(length, index, shift)
-            for index in range(_SEGMENTS)
-            for shift in range(-index, index + 1)
-            if abs(surplus - shift) <= MAX_EDITS - index
-        ]
-        probes.append(F.when(_uses_deletions(length), nothing).otherwise(F.array(*segments)))
-    return F.concat(*probes)
-
-
-def _uses_deletions(length: Column) -> Column:
-    return F.col("crowded") & (length <= _SHORT_TEXT)
-
-
-def _segment(length: Column, index: int, shift: int) -> Column:
-    """A hash of what stands, moved by ``shift``, where a text of that length has the given segment."""
-    start, end = (F.floor(length * bound / _SEGMENTS).cast("int") for bound in (index, index + 1))
-    return F.xxhash64(length, F.lit(index), F.substr("text", start + (shift + 1), end - start))
-
-
-def _deletions() -> Column:
-    """Hashes of the text with up to two characters deleted. Places past its end delete nothing."""
-    length = F.col("length")
-
-    def without(first: Column, second: Column) -> Column:
-        head, middle = F.left("text", first - 1), F.substr("text", first + 1, second - first - 1)
-        return F.xxhash64(F.concat(head, middle, F.substr("text", second + 1)))
-
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), length + 1),
-            lambda first: F.transform(F.sequence(first + 1, length + 2), lambda second: without(first, second)),
+def _small_blocks(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``(block, group, text)`` rows under which texts are filed, and those with which they probe."""
+    whole = texts.withColumns({"block": F.xxhash64("group"), "rest": F.col("text")})
+    filed = whole.withColumn("surplus", F.lit(0))
+    probes = whole.withColumn("surplus", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
+    settled = []
+    while True:
+        sides = _divide(filed, shifted=False), _divide(probes, shifted=True)
+        # With so little left that the texts of a block are all close to each other, there is nothing to divide.
+        sizes = sides[0].where(F.length("rest") > MAX_EDITS).groupBy("block").count()
+        crowded = materialize(sizes.where(F.col("count") > _SMALL_BLOCK))
+        if crowded.isEmpty():
+            break
+        settled.append([balanced_join(side, crowded, ["block"], "left_anti") for side in sides])
+        unsettled = [balanced_join(side, crowded, ["block"], "left_semi").distinct() for side in sides]
+        filed, probes = materialize_all(*unsettled)
+    filed, probes = (union_all(levels).select("block", "group", "text") for levels in zip(*settled, sides))
+    return filed, probes
+
+
+def _divide(entries: DataFrame, *, shifted: bool) -> DataFrame:
+    """For each segment of an entry's ``rest``, an entry in that segment's block with the segment cut out.
+
+    The segments are laid out for a text that is ``surplus`` characters shorter. If ``shifted``, each is taken at
+    every place to which edits can have moved it.
+    """
+    # Some intact segment has no more edits before it than segments, and likewise after it.
+    places = [(i, shift) for i in range(_SEGMENTS) for shift in (range(-i, i + 1) if shifted else [0])]
+    index, shift, length = F.col("index"), F.col("shift"), F.length("rest") - F.col("surplus")
+    start, end = ((length * bound / _SEGMENTS).cast("int") + shift for bound in (index, index + 1))
+    placed = entries.select("*", F.inline(F.array(*(F.struct(*map(F.lit, p)) for p in places))).alias("index", "shift"))
+    return (
+        placed.where((F.abs(F.col("surplus") - shift) <= MAX_EDITS - index) & (length >= 0) & (start >= 0))
+        .withColumns(
+            {
+                "block": F.xxhash64("block", length, index, F.substr("rest", start + 1, end - start)),
+                "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1)),
+            }
         )
+        .select(entries.columns)
     )

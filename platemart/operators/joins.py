@@ -8,8 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platemart.operators.sizing import fits_broadcast
 from platemart.session import shuffle_partitions
-from platemart.sources.scratch import materialize
 
 # At most this many keys are salted. Any other key holds under 1/256 of the rows and is joined as it is.
 _SALTED_KEYS = 256
@@ -17,20 +17,6 @@ _PIECES_PER_PARTITION = 4
 _SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer puts the table's size within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def with_known_size(table: DataFrame) -> DataFrame:
-    """The table, written out first if its estimate is too high for a broadcast.
-
-    For filtered or aggregated tables that are usually small: the estimate follows their input's size.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def balanced_join(
     rows: DataFrame,
     table: DataFrame,

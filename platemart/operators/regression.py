@@ -62,7 +62,7 @@ def fit_additive_model(
         return None
 
     known_terms = examples.sparkSession.createDataFrame(known).coalesce(1)
-    priors = known_terms.select(F.array("term").alias("terms"), F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
+    priors = known_terms.select(F.array("term"), F.lit(0.0), F.lit(penalty)).toDF("terms", "label", "weight")
     training = patterns.withColumn("terms", F.array_append("terms", _CONSTANT)).unionByName(priors)
     vectorizer = CountVectorizerModel.from_vocabulary([_CONSTANT, *known["term"].to_pylist()], "terms", "features")
     solver = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-14)

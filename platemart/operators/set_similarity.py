@@ -11,17 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platemart.functions.digests import wide_hash
 from platemart.operators.joins import balanced_join, look_up
 from platemart.operators.keys import with_new_ids
 from platemart.operators.ranking import top_per_group
-from platemart.sources.scratch import materialize
+from platemart.operators.sizing import with_known_size
+from platemart.sources.scratch import materialize, materialize_all
 
 _SMALL_SET = 12
 _OWN = ("set_id", "family", "size")
 _OTHER = ("other_id", "other_family", "other_size")
+_SUBSET = ("subset_high", "subset_low")
 _PAIR = ("set_id", "size", "other_id", "other_size")
 
 
@@ -42,18 +45,14 @@ def nearest_sets(
     ``similarity``, which is at least ``min_similarity`` (above 0). Ties at the cut are broken arbitrarily.
     """
     held = materialize(rows.select(group, *owner, element).distinct())
-    sets = materialize(with_new_ids(held.groupBy(group, *owner).agg(F.count("*").alias("size")), "set_id"))
-    shared = held.groupBy(group, element).count().where(F.col("count") > 1).drop("count")
-    shared = materialize(with_new_ids(shared, "element_id"))
+    sets, shared = materialize_all(
+        with_new_ids(held.groupBy(group, *owner).agg(F.count("*").alias("size")), "set_id"),
+        with_new_ids(held.groupBy(group, element).count().where(F.col("count") > 1), "element_id"),
+    )
     links = look_up(held, [(shared, [group, element]), (sets, [group, *owner])], "inner")
     links = materialize(links.select("element_id", "set_id", F.col(family).alias("family"), "size"))
 
-    overlaps = _overlaps_of_small_sets(links, k, min_similarity).unionByName(
-        _overlaps_with_large_sets(links, min_similarity)
-    )
-    similarity = F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))
-    scored = overlaps.select("set_id", "other_id", similarity.alias("similarity"))
-    close = scored.where(F.col("similarity") >= min_similarity)
+    close = _among_small_sets(links, k, min_similarity).unionByName(_with_large_sets(links, min_similarity))
     nearest = materialize(top_per_group(close, ["set_id"], [F.desc("similarity"), "other_id"], k))
 
     other_owner = [f"other_{column}" for column in owner]
@@ -62,38 +61,51 @@ def nearest_sets(
     return named.select(group, *owner, *other_owner, "similarity")
 
 
-def _overlaps_of_small_sets(links: DataFrame, k: int, min_similarity: float) -> DataFrame:
+def _among_small_sets(links: DataFrame, k: int, min_similarity: float) -> DataFrame:
+    """``(set_id, other_id, similarity)`` for a few pairs per small set, its ``k`` best among small sets included."""
     small = links.where(F.col("size") <= _SMALL_SET)
-    listed = small.groupBy(*_OWN).agg(F.sort_array(F.collect_list("element_id")).alias("elements"))
+    listed = materialize(small.groupBy(*_OWN).agg(F.sort_array(F.collect_list("element_id")).alias("elements")))
     masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("elements")).cast("int") - 1)
-    subset = F.filter("elements", lambda _, index: F.getbit("mask", index) == 1)
+    chosen = (F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("elements", bit)) for bit in range(_SMALL_SET))
     holders = (
         listed.withColumn("mask", F.explode(masks))
         .where(F.bit_count("mask") / F.col("size") >= min_similarity)
-        .select(subset.alias("subset"), *_OWN)
+        .select(*wide_hash(*chosen), F.bit_count("mask"), *_OWN)
+        .toDF(*_SUBSET, "overlap", *_OWN)
     )
 
     # With at most k per family, 2k leaders leave k after any one family is taken out.
     smallest_first = ["size", "set_id"]
-    per_family = top_per_group(holders, ["subset", "family"], smallest_first, k).drop("place")
-    leaders = top_per_group(per_family, ["subset"], smallest_first, 2 * k)
-    leaders = leaders.select("subset", *_OWN).toDF("subset", *_OTHER)
+    per_family = top_per_group(holders, [*_SUBSET, "family"], smallest_first, k).drop("place")
+    leaders = (
+        top_per_group(per_family, _SUBSET, smallest_first, 2 * k)
+        .withColumn("leaders", F.count("*").over(Window.partitionBy(*_SUBSET)))
+        .where(F.col("leaders") > 1)
+        .select(*_SUBSET, *_OWN)
+        .toDF(*_SUBSET, *_OTHER)
+    )
 
-    # A leader of one subset also leads every larger subset that it contains, so the maximum is the true overlap.
-    offers = balanced_join(holders, materialize(leaders), ["subset"])
-    rivals = offers.where(F.col("family") != F.col("other_family"))
-    return rivals.groupBy(*_PAIR).agg(F.max(F.size("subset")).cast("bigint").alias("overlap"))
+    # A leader of one subset also leads every larger subset that it contains, so the maximum is the true similarity.
+    offers = balanced_join(holders, materialize(leaders), _SUBSET).where(F.col("family") != F.col("other_family"))
+    close = _close_enough(offers, min_similarity)
+    return close.groupBy("set_id", "other_id").agg(F.max("similarity").alias("similarity"))
 
 
-def _overlaps_with_large_sets(links: DataFrame, min_similarity: float) -> DataFrame:
+def _with_large_sets(links: DataFrame, min_similarity: float) -> DataFrame:
+    """``(set_id, other_id, similarity)`` for all close pairs with a large set in them, both ways round."""
     large = links.where(F.col("size") > _SMALL_SET).toDF("element_id", *_OTHER)
     large_enough = links.where(F.col("size") > _SMALL_SET * min_similarity)
     sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= min_similarity
     overlaps = (
-        balanced_join(large_enough, large, ["element_id"])
+        balanced_join(large_enough, with_known_size(large), ["element_id"])
         .where((F.col("family") != F.col("other_family")) & sizes_allow)
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("overlap"))
     )
     seen_from_large = overlaps.where(F.col("size") <= _SMALL_SET).toDF(*_PAIR[2:], *_PAIR[:2], "overlap")
-    return overlaps.unionByName(seen_from_large)
+    return _close_enough(overlaps.unionByName(seen_from_large), min_similarity)
+
+
+def _close_enough(overlaps: DataFrame, min_similarity: float) -> DataFrame:
+    similarity = F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))
+    return overlaps.where(similarity >= min_similarity).select("set_id", "other_id", similarity.alias("similarity"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from platemart.functions.predicates import all_filled
 from platemart.model import DIMENSIONS, FACT, MEASURES, MEMBER_IDS, Dimension
-from platemart.operators.joins import balanced_join, look_up, with_known_size
+from platemart.operators.joins import balanced_join, look_up
+from platemart.operators.sizing import with_known_size
 from platemart.session import run_concurrently
 from platemart.sources.data_folder import DataFolder
 from platemart.sources.scratch import materialize

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platemart.functions.timestamps import DEFAULT_AS_OF
 from platemart.model import FACT, LISTINGS, RESTAURANT, STAR_TABLES, Table, TableSource, text_columns
 from platemart.operators.columns import decimals_as_doubles, union_all
+from platemart.operators.sizing import spread
 from platemart.plans.star import rebuild_star
 from platemart.reports.combined import REPORT_ROWS, report_rows
 from platemart.reports.costs import mean_cost_by_cuisine, mean_cost_by_raw_token, mean_cost_by_type
@@ -23,7 +24,7 @@ from platemart.sources.csv_export import export_csv, read_export
 from platemart.sources.data_folder import DataFolder, open_warehouse, read_listings
 from platemart.sources.files import escape_glob
 from platemart.sources.scratch import materialize, output_folder
-from platemart.sources.warehouse import Warehouse
+from platemart.sources.warehouse import Change
 
 BUNDLE_FOLDER = "exports/all_exports"
 REPORT_FOLDER = "exports/combined_report"
@@ -35,7 +36,8 @@ def bundle_datasets(tables: TableSource) -> dict[str, DataFrame]:
     """The eleven datasets of the bundle by name: the landing table, the star schema and five reports."""
     listings = tables.read(LISTINGS)
     return {
-        **{table.name: tables.read(table) for table in (LISTINGS, *STAR_TABLES)},
+        LISTINGS.name: spread(listings),
+        **{table.name: tables.read(table) for table in STAR_TABLES},
         "top_rated_restaurants": best_rated(tables.read(FACT), tables.read(RESTAURANT.table)),
         "top_cuisines_by_city": count_cuisines_by_city(listings).select("city", "cuisine", "total_orders"),
         "avg_cost_by_type": mean_cost_by_type(listings),
@@ -65,14 +67,13 @@ def control_totals(spark: SparkSession, datasets: Mapping[str, DataFrame], root:
     return union_all(totals(name, rows.columns) for name, rows in datasets.items())
 
 
-def publish_report(warehouse: Warehouse, tables: TableSource, as_of: datetime | None) -> DataFrame:
+def write_report(change: Change, tables: TableSource, as_of: datetime | None) -> DataFrame:
     """Create or replace the combined report table, export it as one CSV file, and return its rows.
 
     The sections are computed and stored in parallel. Only the copy into the single file is one task's work.
     """
-    with warehouse.change() as change:
-        rows = change.replace(REPORT_ROWS, report_rows(tables, as_of))
-    export_csv(rows, warehouse.root.child(REPORT_FOLDER), single_file=True)
+    rows = change.replace(REPORT_ROWS, report_rows(tables, as_of))
+    export_csv(rows, change.root.child(REPORT_FOLDER), single_file=True)
     return rows
 
 
@@ -80,7 +81,8 @@ def combined_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Stack the ten standard reports in one all-text table, store it and export it as a single CSV file."""
-    return publish_report(open_warehouse(spark, output_dir), DataFolder(spark, data_dir), as_of)
+    with open_warehouse(spark, output_dir).change() as change:
+        return write_report(change, DataFolder(spark, data_dir), as_of)
 
 
 def export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,7 +96,7 @@ def export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def export_listings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the landing table, and return the records as read back from the files."""
     target = f"{output_folder(spark, output_dir)}/exports/{LISTINGS.name}"
-    export_csv(read_listings(spark, data_dir), target)
+    export_csv(spread(read_listings(spark, data_dir)), target)
     return read_export(spark, target, LISTINGS.schema)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,43 +13,64 @@ from platemart.model import LISTINGS
 from platemart.plans import exports
 from platemart.plans.ingest import replace_landing_table
 from platemart.plans.star import rebuild_star
+from platemart.reports.combined import REPORT_ROWS
 from platemart.reports.costs import mean_cost_by_cuisine
 from platemart.session import run_concurrently
 from platemart.sources.files import Folder
-from platemart.sources.warehouse import Warehouse
+from platemart.sources.warehouse import Change, Warehouse
+
+log = logging.getLogger(__name__)
+
+_UNFINISHED_RUN = "unfinished_full_run"
 
 
 def run_warehouse(spark: SparkSession, stage_dir: str, output_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Rebuild everything below ``output_dir`` from the files below ``stage_dir``. Returns the combined report.
 
     The facts are loaded once, leniently, and every restaurant is stamped ``as_of`` (now, if None). Every step
-    replaces its output and the staged files are only read, so a run that stopped is completed by calling
-    this again.
+    replaces its output and the staged files are only read, so running again doubles nothing. After a stop, a call
+    with the same arguments skips the steps that were published and completes the run.
     """
-    warehouse = Warehouse(spark, output_dir)
-    stage = Folder(spark, stage_dir)
+    warehouse, stage = Warehouse(spark, output_dir), Folder(spark, stage_dir)
     if stage.encloses(warehouse.root) or Folder(spark, warehouse.root.child("exports")).encloses(stage):
         raise ValueError("The staging folder and the run's output must not lie inside one another.")
     as_of = as_of or datetime.now(timezone.utc)
+    steps = {
+        "landing table": lambda change: replace_landing_table(change, stage_dir),
+        "star schema": lambda change: _model(change, as_of),
+        "audits, reports and exports": lambda change: _audit_report_and_export(change, as_of),
+    }
+
+    run = f"{stage.uri} as of {as_of}"
+    done = warehouse.snapshot().progress.get(_UNFINISHED_RUN, {}).get(run, 0)
+    for number, (name, step) in enumerate(steps.items(), start=1):
+        if number > done:
+            log.info("Step %d of %d: %s", number, len(steps), name)
+            with warehouse.change() as change:
+                step(change)
+                change.progress[_UNFINISHED_RUN] = {run: number} if number < len(steps) else {}
+    return warehouse.read(REPORT_ROWS)
+
+
+def _model(change: Change, as_of: datetime) -> None:
+    rebuild_star(change, change.read(LISTINGS), lenient=True, created_at=load_timestamp(as_of))
+
+
+def _audit_report_and_export(change: Change, as_of: datetime) -> None:
+    """All that only reads the landing table and the star schema, side by side."""
+    jobs = [
+        lambda: change.replace(AUDIT_FINDINGS, all_findings(change)),
+        lambda: exports.write_report(change, change, as_of),
+        lambda: _export_tables_and_rankings(change),
+    ]
+    run_concurrently(change.spark, jobs)
+
 
-    with warehouse.change() as change:
-        listings = replace_landing_table(change, stage_dir)
-        rebuild_star(change, listings, lenient=True, created_at=load_timestamp(as_of))
-    tables = warehouse.snapshot()
-
-    def audit_and_report() -> DataFrame:
-        with warehouse.change() as audit:
-            audit.replace(AUDIT_FINDINGS, all_findings(tables))
-        return exports.publish_report(warehouse, tables, as_of)
-
-    def export_tables_and_rankings() -> None:
-        bundle = exports.bundle_datasets(tables)
-        datasets = {
-            **{f"{exports.BUNDLE_FOLDER}/{name}": rows for name, rows in bundle.items()},
-            exports.TOP_RATED_FOLDER: bundle["top_rated_restaurants"],
-            exports.BUDGET_CUISINES_FOLDER: mean_cost_by_cuisine(tables.read(LISTINGS)),
-        }
-        exports.export_datasets(spark, datasets, warehouse.root.uri)
-
-    report, _ = run_concurrently(spark, [audit_and_report, export_tables_and_rankings])
-    return report
+def _export_tables_and_rankings(change: Change) -> None:
+    bundle = exports.bundle_datasets(change)
+    datasets = {
+        **{f"{exports.BUNDLE_FOLDER}/{name}": rows for name, rows in bundle.items()},
+        exports.TOP_RATED_FOLDER: bundle["top_rated_restaurants"],
+        exports.BUDGET_CUISINES_FOLDER: mean_cost_by_cuisine(change.read(LISTINGS)),
+    }
+    exports.export_datasets(change.spark, datasets, change.root.uri)

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 LANDED_LISTINGS = Table(LISTINGS.name, {"file_path": TEXT, **LISTINGS.types})
 MALFORMED_RECORDS = Table("malformed_records", {"file_path": TEXT, "position": BIGINT, "record": TEXT})
 LOAD_HISTORY = Table("load_history", {"file_path": TEXT, "status": TEXT, "run_no": IntegerType()})
+_FINISHED_RUNS = "finished_ingest_runs"
 
 
 def validate_files(spark: SparkSession, stage_dir: str) -> DataFrame:
@@ -51,9 +52,9 @@ def replace_landing_table(change: Change, stage_dir: str) -> DataFrame:
     """
     change.truncate(LANDED_LISTINGS)
     change.truncate(MALFORMED_RECORDS)
-    rejected = _land_whole_files(change, read_records(change.spark, stage_dir, LISTINGS.schema)).count()
-    if rejected:
-        log.warning("Rejected %d staged files; table %s names them.", rejected, MALFORMED_RECORDS.name)
+    _land_whole_files(change, read_records(change.spark, stage_dir, LISTINGS.schema))
+    if change.folders[MALFORMED_RECORDS.name]:
+        log.warning("Some staged files were rejected. Table %s names each of them.", MALFORMED_RECORDS.name)
     return change.read(LISTINGS)
 
 
@@ -74,24 +75,23 @@ def load_new_files(
     """
     spark = warehouse.spark
     before = warehouse.snapshot()
-    run_no = before.progress.get("finished_ingest_runs", 0) + 1
+    run_no = before.progress.get(_FINISHED_RUNS, 0) + 1
     files = list_data_files(spark, stage_dir)
     if modified_before is not None:
         files = files.where(F.col("modified_at") < load_timestamp(modified_before))
-    new_files = materialize(files.select("file_path").join(before.read(LOAD_HISTORY), "file_path", "left_anti"))
-
-    pending, handled = new_files.count(), 0
-    paths = (row.file_path for row in new_files.toLocalIterator())
-    batches = iter(lambda: list(islice(paths, files_per_commit)), [])
-    for batch in islice(batches, max_commits):
+    new_files = files.select("file_path").join(before.read(LOAD_HISTORY), "file_path", "left_anti")
+
+    # A reader is given its paths as a list, so they are fetched here, one commit's worth at a time.
+    paths = (row.file_path for row in materialize(new_files.hint("rebalance")).toLocalIterator())
+    handled = commits = 0
+    while batch := list(islice(paths, files_per_commit)):
+        if commits == max_commits:
+            return handled
         with warehouse.change() as change:
             _load_batch(change, stage_dir, batch, run_no)
-            handled += len(batch)
-            if handled == pending:
-                change.progress["finished_ingest_runs"] = run_no
-    if not pending:
-        with warehouse.change() as change:
-            change.progress["finished_ingest_runs"] = run_no
+        handled, commits = handled + len(batch), commits + 1
+    with warehouse.change() as change:
+        change.progress[_FINISHED_RUNS] = run_no
     return handled
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platemart.functions.listing import OUTLET, outlet, outlet_key
+from platemart.functions.listing import OUTLET_HASH, outlet_hash
 from platemart.functions.predicates import all_filled
 from platemart.functions.text import normalised, split_list, token_set
 from platemart.model import CUISINE, FACT, LOCATION, RESTAURANT, TYPE, TableSource
@@ -51,8 +51,9 @@ def cuisine_lift(listings: DataFrame) -> DataFrame:
     """
     offers = materialize(
         listings.where(all_filled("name", "address"))
-        .select(*outlet_key(), F.explode(token_set("cuisines")).alias("cuisine"))
-        .groupBy(*OUTLET)
+        .select(*outlet_hash(), "cuisines")
+        .withColumn("cuisine", F.explode(token_set("cuisines")))
+        .groupBy(*OUTLET_HASH)
         .agg(F.sort_array(F.collect_set("cuisine")).alias("cuisines"))
         .groupBy("cuisines")
         .agg(F.count("*").alias("outlets"))
@@ -79,7 +80,7 @@ def summarise_star(star: TableSource) -> DataFrame:
     ]
     optional = [
         (star.read(LOCATION.table).select(LOCATION.id, normalised("phone").alias("phone")), [LOCATION.id]),
-        (star.read(RESTAURANT.table).select(RESTAURANT.id, outlet().alias("outlet")), [RESTAURANT.id]),
+        (star.read(RESTAURANT.table).select(RESTAURANT.id, *outlet_hash()), [RESTAURANT.id]),
     ]
     facts = star.read(FACT).where(all_filled(TYPE.id, CUISINE.id))
     described = look_up(look_up(facts, required, "inner"), optional, "left", key_source=facts)
@@ -89,7 +90,7 @@ def summarise_star(star: TableSource) -> DataFrame:
         .groupBy("listing_type", "cuisine")
         .agg(
             F.count("*").alias("facts"),
-            F.count_distinct("outlet").alias("restaurants"),
+            F.count_distinct(*OUTLET_HASH).alias("restaurants"),
             F.count_distinct("phone").alias("phones"),
             F.avg("cost_for_two").alias("avg_cost"),
             (F.sum(F.col("rating") * weight) / F.sum(weight)).alias("weighted_rating"),

@@ -9,11 +9,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.functions.listing import OUTLET, outlet_key
+from platemart.functions.listing import OUTLET_HASH, outlet_hash
 from platemart.functions.predicates import all_filled
 from platemart.functions.text import normalised, token_set
-from platemart.operators.joins import balanced_join, with_known_size
+from platemart.operators.joins import balanced_join
 from platemart.operators.ranking import top_per_group
+from platemart.operators.sizing import with_known_size
 from platemart.session import shuffle_partitions
 from platemart.sources.data_folder import read_listings
 from platemart.sources.scratch import materialize
@@ -24,9 +25,9 @@ def popularity_shift(listings: DataFrame, first: str = "buffet", second: str = "
     mentions = (
         listings.select(normalised("listed_in_type").alias("type"), "dish_liked")
         .where(F.col("type").isin(first, second))
-        .select((F.col("type") == first).alias("in_first"), F.posexplode(token_set("dish_liked")).alias("index", "dish"))
+        .select("type", F.posexplode(token_set("dish_liked")).alias("index", "dish"))
     )
-    in_first, opens_list = F.col("in_first"), F.col("index") == 0
+    in_first, opens_list = F.col("type") == first, F.col("index") == 0
     counts = materialize(
         mentions.groupBy("dish").agg(
             F.count_if(in_first).alias("first"),
@@ -35,7 +36,8 @@ def popularity_shift(listings: DataFrame, first: str = "buffet", second: str = "
             F.count_if(~in_first & opens_list).alias("second_lists"),
         )
     )
-    first_total, second_total = (F.lit(total or None) for total in counts.groupBy().sum("first_lists", "second_lists").first())
+    totals = counts.agg(F.sum("first_lists"), F.sum("second_lists")).first()
+    first_total, second_total = (F.lit(total or None).cast("bigint") for total in totals)
 
     # Shares are compared as cross products of whole numbers, so that equal shifts tie exactly.
     exact = F.col("first").cast("decimal(19,0)") * second_total - F.col("second").cast("decimal(19,0)") * first_total
@@ -60,18 +62,20 @@ def dishes_liked_together(
     """
     liked = materialize(
         listings.where(all_filled("name", "address", "dish_liked"))
-        .select(*outlet_key(), F.explode(token_set("dish_liked")).alias("dish"))
+        .select(*outlet_hash(), "dish_liked")
+        .select(*OUTLET_HASH, F.explode(token_set("dish_liked")).alias("dish"))
         .distinct()
     )
-    outlets = liked.select(*OUTLET).distinct().count()
+    outlets = liked.select(*OUTLET_HASH).distinct().count()
     needed = max(min_outlets, math.ceil(outlets * min_support))
 
     frequent = with_known_size(liked.groupBy("dish").count().where(F.col("count") >= needed))
     basket = F.collect_list(F.when(F.isnotnull("count"), F.col("dish")))
-    baskets = balanced_join(liked, frequent, ["dish"], "left").groupBy(*OUTLET).agg(basket.alias("items"))
+    baskets = balanced_join(liked, frequent, ["dish"], "left").groupBy(*OUTLET_HASH).agg(basket.alias("items"))
 
     # FPGrowth rounds support times baskets up. Half a basket less keeps floating-point error out of that.
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(outlets, needed), numPartitions=shuffle_partitions(listings.sparkSession))
+    support = (needed - 0.5) / max(outlets, needed)
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(listings.sparkSession))
     return miner.fit(materialize(baskets.select("items"))).freqItemsets.select(
         F.array_join(F.sort_array("items"), ",").alias("dishes"),
         F.size("items").alias("set_size"),

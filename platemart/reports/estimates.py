@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platemart.functions.listing import cost, outlet
+from platemart.functions.listing import cost
 from platemart.functions.predicates import all_filled
 from platemart.functions.text import normalised, token_set
 from platemart.session import shuffle_partitions
@@ -27,20 +27,18 @@ def estimate_city_sizes(listings: DataFrame) -> DataFrame:
     Theta sketches keep the lowest hashes, so neither repeats nor partitioning can change an estimate.
     """
 
-    def distinct(value: Column) -> Column:
-        # Hashing first admits structs and empty text, which the sketch would refuse or pass over.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _DISTINCT_SKETCH_BITS))
+    # Hashing first admits pairs and empty text, which the sketch would refuse or pass over.
+    def hashed(*columns: str) -> Column:
+        return F.when(all_filled(*columns), F.xxhash64(*map(normalised, columns)))
+
+    def distinct(column: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(column, _DISTINCT_SKETCH_BITS))
 
     return (
         listings.where(F.isnotnull("listed_in_city"))
-        .select(F.col("listed_in_city").alias("city"), outlet().alias("outlet"), normalised("phone").alias("phone"))
-        .groupBy("city")
-        .agg(
-            F.count("*").alias("listings"),
-            distinct(F.col("outlet")).alias("restaurants"),
-            distinct(F.col("phone")).alias("phones"),
-        )
+        .select("listed_in_city", hashed("name", "address").alias("outlet"), hashed("phone").alias("phone"))
+        .groupBy(F.col("listed_in_city").alias("city"))
+        .agg(F.count("*").alias("listings"), distinct("outlet").alias("restaurants"), distinct("phone").alias("phones"))
     )
 
 

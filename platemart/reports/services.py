@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.functions.listing import flag, lacks_phone, offers_a_service, offers_both_services, outlet
+from platemart.functions.listing import (
+    OUTLET_HASH,
+    flag,
+    lacks_phone,
+    offers_a_service,
+    offers_both_services,
+    outlet_hash,
+)
 from platemart.functions.text import normalised
 from platemart.sources.data_folder import read_listings
 
@@ -43,12 +50,12 @@ def service_scorecard(listings: DataFrame) -> DataFrame:
     per_outlet = listings.groupBy(
         normalised("listed_in_city").alias("city"),
         normalised("listed_in_type").alias("listing_type"),
-        outlet().alias("outlet"),
+        *outlet_hash(),
     ).agg(F.count("*").alias("listings"), *(F.count_if(test).alias(name) for name, test in conditions.items()))
     totals = per_outlet.cube("city", "listing_type").agg(
         F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
         F.sum("listings").alias("listings"),
-        F.count_distinct("outlet").alias("restaurants"),
+        F.count_distinct(*OUTLET_HASH).alias("restaurants"),
         *(F.sum(name).alias(name) for name in conditions),
     )
     return totals.select("grain", "city", "listing_type", "listings", "restaurants", *conditions)

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platemart.session import run_concurrently
 from platemart.sources.files import Folder, escape_glob
 
 
@@ -41,3 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = Folder(spark, shared_folder(spark)).temporary_child("platemart-scratch")
     rows.write.mode("append").parquet(location)
     return spark.read.schema(rows.schema).parquet(escape_glob(location))
+
+
+def materialize_all(*parts: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent DataFrames side by side."""
+    return run_concurrently(parts[0].sparkSession, [partial(materialize, rows) for rows in parts])

@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platemart.operators.joins import balanced_join
+from platemart.operators.sizing import tasks_for, with_known_size
 from platemart.session import default_settings, listing_settings
 from platemart.sources.csv_export import CSV_DIALECT
 from platemart.sources.files import Folder, escape_glob
+from platemart.sources.scratch import materialize
 from platemart.sources.stage import relative_path
 
 LARGE_FILE_BYTES = 32 * 2**20
@@ -56,7 +59,8 @@ def read_records(
 
     with default_settings(spark, listing_settings(spark)):
         whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-        records = _split_whole_files(whole.where(~is_large).select(file_path, "value"), sound_record)
+        ordinary = whole.where(~is_large).select(file_path, "value").coalesce(tasks_for(whole))
+        records = _split_whole_files(ordinary, sound_record)
         if not whole.where(is_large).isEmpty():
             lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
             split = F.col("_metadata.file_block_start").alias("split")
@@ -93,16 +97,15 @@ def _split_whole_files(files: DataFrame, sound_record: str) -> DataFrame:
 def _join_lines(lines: DataFrame, sound_record: str) -> DataFrame:
     """The records of files that are given as lines, in file order within each split."""
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
-    records = (
+    records = materialize(
         _number_records(lines)
         .where(F.col("position") > 0)
         .groupBy("file_path", "position")
         .agg(F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "").alias("record"))
         .withColumn("malformed", ~F.col("record").rlike(sound_record))
     )
-    # One row per large file: the stage's size over LARGE_FILE_BYTES at most.
     verdicts = records.groupBy("file_path").agg((~F.bool_or("malformed")).alias("loadable"))
-    return records.join(verdicts, "file_path", "left")
+    return balanced_join(records, with_known_size(verdicts), ["file_path"])
 
 
 def _number_records(lines: DataFrame) -> DataFrame:

@@ -17,9 +17,11 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platemart.model import Table
 from platemart.operators.columns import conform
@@ -29,17 +31,17 @@ from platemart.sources.files import Folder, escape_glob
 class Snapshot:
     """The tables of a warehouse as one manifest lists them.
 
-    ``progress`` holds counters that jobs publish together with their rows, such as a stream's last batch.
+    ``progress`` holds small notes that jobs publish together with their rows, such as a stream's last batch.
     """
 
     def __init__(self, spark: SparkSession, root: Folder):
         self.spark = spark
-        self._root = root
+        self.root = root
         latest = root.last_name("manifests/*.json")
         manifest = json.loads(root.read_text(f"manifests/{latest}")) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.folders: dict[str, list[str]] = manifest.get("folders", {})
-        self.progress: dict[str, int] = manifest.get("progress", {})
+        self.progress: dict[str, Any] = manifest.get("progress", {})
 
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns; null where its files lack one, and no rows if it has no files."""
@@ -94,11 +96,11 @@ class Change(Snapshot):
     def publish(self) -> None:
         """Make the change visible."""
         manifest = {"version": self.version + 1, "folders": self.folders, "progress": self.progress}
-        self._root.publish_text(f"manifests/{self.version + 1:010d}.json", json.dumps(manifest, indent=1))
+        self.root.publish_text(f"manifests/{self.version + 1:010d}.json", json.dumps(manifest, indent=1))
         self.version += 1
 
     def _new_folder(self, prefix: str) -> str:
-        return self._root.child(f"data/{prefix}-{uuid.uuid4().hex}")
+        return self.root.child(f"data/{prefix}-{uuid.uuid4().hex}")
 
 
 class Warehouse:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platemart.model import LISTINGS
 from platemart.plans.ingest import LANDED_LISTINGS, MALFORMED_RECORDS
+from platemart.session import default_settings, listing_settings
 from platemart.sources.files import ANY_FILE_AGE, Folder, escape_glob
 from platemart.sources.stage import relative_path
 from platemart.sources.staged_csv import read_records
@@ -43,3 +44,10 @@ def start_file_ingest(
             change.route(records, {MALFORMED_RECORDS: F.col("malformed"), LANDED_LISTINGS: ~F.col("malformed")})
 
     return start_stream(arrivals, warehouse, "file_ingest", load, trigger)
+
+
+def ingest_arrived_files(warehouse: Warehouse, stage_dir: str) -> DataFrame:
+    """Run the file stream until it has caught up with the staging folder, and return the landing table."""
+    with default_settings(warehouse.spark, listing_settings(warehouse.spark)):
+        start_file_ingest(warehouse, stage_dir).awaitTermination()
+    return warehouse.read(LANDED_LISTINGS)

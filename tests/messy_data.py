@@ -13,7 +13,10 @@ VALUES = {
     "name": ["Alder", "ALDER ", "Aldre", "Alder\t", 'The "Birch"', "Café Ö", "CAFÉ Ö", "Cafe O", "😀 Fig", "", None],
     "online_order": ["Yes", "Yes", "YES", " Yes", "No", "no ", "Y", "", None],
     "book_table": ["Yes", "yes ", "No", "No", "N", None],
-    "rate": ["4.1/5", "4.5 /5", "3.45/5", " 2.5", "4,1/5", "/5", "NaN/5", "NEW", "-", "7/5", "-0.5/5", "4e0/5", "", None],
+    "rate": [
+        "4.1/5", "4.5 /5", "3.45/5", " 2.5", "4,1/5", "/5", "NaN/5",
+        "NEW", "-", "7/5", "-0.5/5", "4e0/5", "", None,
+    ],
     "votes": ["0", "12", " 775", "12.5", "1,024", "-3", "1e2", "12 votes", "\t4", "1_000", "n/a", "", None],
     "phone": [
         "555-0101 234",
@@ -45,11 +48,17 @@ VALUES = {
         None,
     ],
     "approx_cost": ["450", "300", " 800 ", "1,200", "350.50", "+5.", "0", "-1", "₹400", "9" * 20, "", None],
-    "reviews_list": ["[]", "[('Rated 4.0', 'Good,\n\"very\"'), (None, 'x'), ('Rated 2.5', 'a\\b')]", "[('Rated 10.0', '')]", None],
+    "reviews_list": [
+        "[]",
+        "[('Rated 4.0', 'Good,\n\"very\"'), (None, 'x'), ('Rated 2.5', 'a\\b')]",
+        "[('Rated 10.0', '')]",
+        None,
+    ],
     "menu_item": ["[]", "['Dosa', 'Tea']", "\\N", None],
     "listed_in_type": ["Buffet", "buffet ", "Delivery", "Delivery", " DELIVERY", "Pubs", "PUBS", "", None],
     "listed_in_city": ["East", "east", "East ", "West", "Übertown", "", None],
 }
+STORED_TYPES = ["Buffet", "Delivery", "Delivery "]
 STAMPS = [
     datetime(2023, 10, 31, 23, 59, 59),
     datetime(2024, 2, 29, 9, 59, 59, 999_999),
@@ -87,7 +96,7 @@ def messy_tables(seed: int = 7) -> dict[Table, list]:
         RESTAURANT: members(RESTAURANT, [-4, *range(1, 70), 2**40]),
         LOCATION: [row for row in members(LOCATION, range(1, 10)) if row["phone"] is not None],
         CUISINE: [row for row in members(CUISINE, range(1, 40)) if row["cuisines"] or row["dish_liked"]],
-        TYPE: [{TYPE.id: id_, "listed_in_type": text} for id_, text in enumerate(["Buffet", "Delivery", "Delivery "], 1)],
+        TYPE: [{TYPE.id: id_, "listed_in_type": text} for id_, text in enumerate(STORED_TYPES, 1)],
     }
     listings = [listing() for _ in range(250)] + [{}]
     records = [record(record_id) for record_id in range(150)]

@@ -8,9 +8,10 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from platemart.functions.digests import fingerprint
 from platemart.functions.listing import lacks_phone
 from platemart.functions.numbers import parse_decimal, parse_integer, rounded_mean
-from platemart.functions.text import fingerprint, normalised, split_list, token_list, token_set
+from platemart.functions.text import normalised, split_list, token_list, token_set
 from platemart.functions.timestamps import is_recent, load_timestamp
 from platemart.operators.columns import all_as_text
 from tests.support import frame, settings, tuples

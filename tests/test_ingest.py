@@ -51,7 +51,8 @@ def warehouse(spark, tmp_path):
 
 
 def history(run_of: dict[str, int]):
-    return bag((path, "rejected" if "broken" in path else "loaded", run, LANDED_ROWS[path]) for path, run in run_of.items())
+    statuses = {path: "rejected" if "broken" in path else "loaded" for path in FILES}
+    return bag((path, statuses[path], run, LANDED_ROWS[path]) for path, run in run_of.items())
 
 
 def test_validation(spark, stage):
@@ -110,12 +111,16 @@ def test_the_file_stream_quarantines_records_and_survives_a_stop(stage, warehous
 
 def test_the_full_run_completes_after_stops_and_doubles_nothing(spark, stage, warehouse, tmp_path):
     output = tmp_path / "output"
-    for step in (1, 2):
-        with stop_at_publish(step):
+    for publishing in (1, 2, 2):
+        with stop_at_publish(publishing):
             run_warehouse(spark, stage, str(output), AS_OF)
+    before_last_step = warehouse.snapshot().folders[FACT.name]
+    resumed = run_warehouse(spark, stage, str(output), AS_OF)
+    assert warehouse.snapshot().folders[FACT.name] == before_last_step
     report = run_warehouse(spark, stage, str(output), AS_OF)
+    assert warehouse.snapshot().folders[FACT.name] != before_last_step and bag(report) == bag(resumed)
 
-    assert sorted(row["count"] for row in report.groupBy("use_case").count().collect()) == [1, 2, 2, 3, 4, 4, 7, 9, 9, 10]
+    assert sorted(bag(report.select("use_case")).values()) == [1, 2, 2, 3, 4, 4, 7, 9, 9, 10]
     assert (warehouse.read(LISTINGS).count(), warehouse.read(FACT).count()) == (11, 14)
     assert bag(warehouse.read(AUDIT_FINDINGS)) == bag(
         [("restaurants", None, "u/8"), ("cuisine_lookup", None, "north indian"), ("cuisine_lookup", "Tea", None)]

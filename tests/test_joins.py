@@ -15,7 +15,8 @@ from tests.support import bag, frame, plan_of, settings
 def skewed(spark):
     """A third of the rows are exact copies with one key, and another third have a null key."""
     third = F.col("id") % 3
-    return spark.range(0, 6000, numPartitions=24).select(F.when(third == 0, 0).when(third == 1, F.col("id")).alias("key"))
+    key = F.when(third == 0, 0).when(third == 1, F.col("id"))
+    return spark.range(0, 6000, numPartitions=24).select(key.alias("key"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -28,7 +29,7 @@ def test_heavy_and_null_keys_are_spread_over_the_tasks(spark, no_broadcast, skew
     table = spark.range(6000).select(F.col("id").alias("key"), F.col("id").alias("label"))
 
     def largest_task(joined):
-        return max(row["rows"] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")).collect())
+        return max(bag(joined.select(F.spark_partition_id())).values())
 
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
         assert largest_task(skewed.join(table, "key", "left")) >= 2000

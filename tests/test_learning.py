@@ -11,7 +11,7 @@ from platemart.learning.evaluation import held_out
 from platemart.learning.imputation import predict_costs, predict_cuisines, predict_missing_ratings, predict_ratings
 from platemart.learning.pricing import cost_factors, cuisine_cost_effects
 from platemart.learning.segments import market_segments, segment_restaurants
-from platemart.model import FACT, LISTINGS
+from platemart.model import FACT
 from platemart.sources.data_folder import read_listings
 from tests.messy_data import messy_tables
 from tests.support import bag, frame, listings, sql_rows, tuples, write_data_folder
@@ -37,7 +37,11 @@ def test_models_beat_their_baselines_on_held_out_listings(sample):
 
 @pytest.mark.parametrize(
     ("predict", "column", "decoy"),
-    [(predict_ratings, "rate", "0.1/5"), (predict_costs, "approx_cost", "99999"), (predict_cuisines, "cuisines", "Decoy")],
+    [
+        (predict_ratings, "rate", "0.1/5"),
+        (predict_costs, "approx_cost", "99999"),
+        (predict_cuisines, "cuisines", "Decoy"),
+    ],
 )
 def test_held_out_targets_do_not_reach_the_model(sample, predict, column, decoy):
     def predictions(rows) -> list:
@@ -71,7 +75,8 @@ def test_every_messy_listing_gets_a_valid_prediction(spark, messy_dir, predict,
 
 @pytest.mark.parametrize(("address", "expected"), [("12345", [2.5, None, None]), ("1234", [4.0, 1.0, "thai"])])
 def test_nothing_or_one_listing_to_learn_from(spark, address, expected):
-    rows = listings(spark, [{"address": address, "rate": "4", "approx_cost": "1", "cuisines": "Thai", "dish_liked": ""}])
+    targets = {"rate": "4", "approx_cost": "1", "cuisines": "Thai"}
+    rows = listings(spark, [{"address": address, "dish_liked": "", **targets}])
     predicted = [predict(rows).rows.first()[-1] for predict in (predict_ratings, predict_costs, predict_cuisines)]
     assert predicted == pytest.approx(expected)
 
@@ -91,7 +96,7 @@ def test_cost_effects_solve_the_normal_equations(spark, sample_data, messy_dir,
     """
     rows = sql_rows(data_dir, with_subqueries(sql))
     cuisines, cities = sorted({c for row in rows for c in row[1]}), sorted({row[0] for row in rows})
-    design = np.array([[c in offered for c in cuisines] + [c == city for c in cities] + [1.0] for city, offered, _ in rows])
+    design = np.array([[c in row[1] for c in cuisines] + [c == row[0] for c in cities] + [1.0] for row in rows])
     penalty = np.diag([1.0] * (design.shape[1] - 1) + [0.0])
     effects = np.linalg.solve(design.T @ design + penalty, design.T @ np.log([row[2] for row in rows]))
 
@@ -102,7 +107,8 @@ def test_cost_effects_solve_the_normal_equations(spark, sample_data, messy_dir,
 
 def test_equal_costs_leave_no_effects(spark):
     rows = [{"listed_in_city": "East", "cuisines": name, "approx_cost": "500"} for name in ("A", "A, B")]
-    assert sorted(tuples(cost_factors(listings(spark, rows)))) == [("a", 2, pytest.approx(1)), ("b", 1, pytest.approx(1))]
+    factors = sorted(tuples(cost_factors(listings(spark, rows))))
+    assert factors == [("a", 2, pytest.approx(1)), ("b", 1, pytest.approx(1))]
 
 
 def test_segments_are_tight_and_settled(spark, sample_data):
@@ -125,7 +131,8 @@ def test_segments_are_tight_and_settled(spark, sample_data):
 
 @pytest.mark.parametrize(("costs", "segments"), [([100], [1]), ([100, 100], [1, 1]), ([900, 100, 900], [2, 1, 2])])
 def test_segments_with_constant_features_and_few_restaurants(spark, costs, segments):
-    facts = [{"restaurant_id": id_, "cost_for_two": cost, "rating": 4.0, "votes": 2**63 - 1} for id_, cost in enumerate(costs)]
+    constant = {"rating": 4.0, "votes": 2**63 - 1}
+    facts = [{"restaurant_id": id_, "cost_for_two": cost, **constant} for id_, cost in enumerate(costs)]
     unusable = [{"restaurant_id": 9, "cost_for_two": 1, "rating": float("nan"), "votes": 1}, {"restaurant_id": 9}]
     found = market_segments(frame(spark, FACT.schema, facts * 3 + unusable)).orderBy("restaurant_id")
     assert [row.segment for row in found.collect()] == segments

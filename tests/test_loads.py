@@ -29,7 +29,14 @@ from tests.messy_data import messy_tables
 from tests.support import bag, listings, stop_at_publish, tuples, write_data_folder
 from tests.worked_example import EXAMPLE_LISTINGS
 
-APPENDS = [load_fact_inner, load_fact_left, append_reload, append_stamped_restaurants, top_up_types, incremental_star_load]
+APPENDS = [
+    load_fact_inner,
+    load_fact_left,
+    append_reload,
+    append_stamped_restaurants,
+    top_up_types,
+    incremental_star_load,
+]
 REPEATABLE = [top_up_types, backfill_created_at, upsert_restaurants, incremental_star_load, compact_star_schema]
 
 

@@ -103,7 +103,8 @@ def test_nearest_sets_are_exact_with_a_popular_element_a_big_family_and_large_se
 
     rows = frame(spark, "g string, f string, n int, e int", [(*key, e) for key in sets for e in sets[key]] * 2)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        nearest = tuples(nearest_sets(rows, group="g", owner=["f", "n"], family="f", element="e", k=5, min_similarity=0.25))
+        search = nearest_sets(rows, group="g", owner=["f", "n"], family="f", element="e", k=5, min_similarity=0.25)
+        nearest = tuples(search)
 
     found = defaultdict(list)
     for group, family, number, other_family, other_number, score in nearest:

@@ -53,7 +53,8 @@ def test_groups_are_cut_before_the_shuffle(spark):
 
 
 def test_the_latest_row_keeps_its_own_nulls(spark):
-    rows = frame(spark, "k string, at int, v string", [("a", None, "x"), ("a", 2, None), ("a", 1, "y"), ("b", None, "z")])
+    history = [("a", None, "x"), ("a", 2, None), ("a", 1, "y"), ("b", None, "z")]
+    rows = frame(spark, "k string, at int, v string", history)
     assert bag(latest_per_key(rows, ["k"], ["at"])) == bag([("a", 2, None), ("b", None, "z")])
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platemart.inspection.rows import facts_by_merit
-from platemart.model import FACT, LISTINGS, RESTAURANT
+from platemart.model import LISTINGS, RESTAURANT
 from platemart.reports import costs, cuisines, dishes, estimates, ratings, reach, services
 from tests.support import bag, frame, listings, settings, tuples, write_data_folder
 from tests.worked_example import EXAMPLE_LISTINGS
@@ -49,7 +49,7 @@ def test_single_cuisines_are_grouped_by_spelling(spark, example_dir):
 
 def test_a_padded_flag_counts_for_both_services_but_not_in_the_summary(spark, example_dir):
     assert tuples(services.service_phone_summary(spark, example_dir)) == [(7, 3)]
-    assert sorted(row.name for row in services.both_services(spark, example_dir).collect()) == ["Alder"] * 3 + ["Dogwood"]
+    assert bag(services.both_services(spark, example_dir).select("name")) == {("Alder",): 3, ("Dogwood",): 1}
 
 
 def test_sorted_reports(spark, sample_data):

@@ -54,7 +54,8 @@ def plain_records(text: str) -> list[list | None]:
 
 def random_file(chance: random.Random, records: int, damage: float) -> str:
     def field() -> str:
-        text = "".join(chance.choices(["x", "é", " ", ",", '"', "\n", "\r\n", "\r", "\\", "\\N", "#", "\0"], k=chance.randrange(4)))
+        pieces = ["x", "é", " ", ",", '"', "\n", "\r\n", "\r", "\\", "\\N", "#", "\0"]
+        text = "".join(chance.choices(pieces, k=chance.randrange(4)))
         needs_quotes = text.startswith('"') or set(text) & set(",\r\n") or chance.random() < 0.2
         return '"' + text.replace('"', '""') + '"' if needs_quotes and chance.random() >= damage else text
 
@@ -73,7 +74,8 @@ def expected_rows(files: dict[str, str]) -> list[tuple]:
 
 @pytest.mark.parametrize("large_file_bytes", [10**6, 0])
 def test_the_dialect(spark, schema, tmp_path, large_file_bytes):
-    text = '"head\ner"\n\n,\\N,""\r\n"q ""z"", w","b\\", p \n"x\r\ny","\\N",a"b\n1,2\n1,2,3,4\n"a"b,2,3\n \n1,2,"3\n4,5,6'
+    sound = '"head\ner"\n\n,\\N,""\r\n"q ""z"", w","b\\", p \n"x\r\ny","\\N",a"b\n'
+    text = sound + '1,2\n1,2,3,4\n"a"b,2,3\n \n1,2,"3\n4,5,6'
     records = read_records(spark, write_files(tmp_path, {"f.csv": text}), schema, large_file_bytes=large_file_bytes)
     assert bag(records.select("position", "record", "a", "b", "c")) == bag(
         [
