@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemart.functions.predicates import all_of
-from platemart.operators.joins import balanced_join, look_up
+from platemart.operators.joins import balanced_join, look_up, narrowed_to
 from platemart.operators.sizing import with_known_size
 
 
@@ -26,8 +26,8 @@ def not_exists(
     ``skewed`` says that many of the rows may still share a key.
     """
     names = list(_part_names(key))
-    known = others.select(*other_key).toDF(*names).distinct()
     keyed = rows.withColumns(dict(zip(names, key)))
+    known = narrowed_to(keyed, others.select(*other_key).toDF(*names), names).distinct()
     kept = balanced_join(keyed, known, names, "left_anti") if skewed else keyed.join(known, names, "left_anti")
     return kept.select(rows.columns)
 

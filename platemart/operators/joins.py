@@ -8,13 +8,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platemart.operators.sizing import fits_broadcast
+from platemart.operators.sizing import estimated_bytes, fits_broadcast
 from platemart.session import shuffle_partitions
 
 # At most this many keys are salted. Any other key holds under 1/256 of the rows and is joined as it is.
 _SALTED_KEYS = 256
 _PIECES_PER_PARTITION = 4
 _SALT = "_salt"
+# How many times larger than a batch's keys a table must be for filtering it first to pay.
+_WORTH_NARROWING = 10
 
 
 def balanced_join(
@@ -65,6 +67,20 @@ def look_up(
     return joined
 
 
+def narrowed_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The table, without what cannot match ``rows`` if these are a small batch and the table is large.
+
+    A left or anti join cannot broadcast its left side, so it would shuffle the whole table for each small batch.
+    Broadcasting the batch's keys, after checking their size, leaves just a scan.
+    """
+    keys = rows.select(*on)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    if estimated_bytes(table) < _WORTH_NARROWING * estimated_bytes(keys):
+        return table
+    return table.join(F.broadcast(keys), list(on), "left_semi")
+
+
 def _salts_per_heavy_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The number of salts for each key hash that would fill more than its piece of a shuffle partition."""
     partitions = shuffle_partitions(rows.sparkSession)

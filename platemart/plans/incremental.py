@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.predicates import all_filled
-from platemart.model import BIGINT, DIMENSIONS, FACT, FEED, MEASURES, MEMBER_IDS, Dimension, Table, TableSource
+from platemart.model import BIGINT, FACT, FEED, MEASURES, MEMBER_IDS, Dimension, Table
 from platemart.operators.anti_joins import not_exists
-from platemart.operators.joins import look_up
-from platemart.operators.keys import highest_id, with_new_ids
+from platemart.operators.joins import balanced_join, look_up
+from platemart.operators.sizing import with_known_size
 from platemart.plans.dimensions import append_with_ids
-from platemart.plans.facts import LOAD_COLUMNS, LOOKUP_ORDER, keyed_measures
+from platemart.plans.facts import LOAD_COLUMNS, LOOKUP_ORDER, keyed_measures, members_for
 from platemart.session import run_concurrently
 from platemart.sources.data_folder import DataFolder
 from platemart.sources.scratch import materialize
@@ -30,24 +30,16 @@ def load_feed(change: Change, feed: DataFrame) -> DataFrame:
     published together, so neither a rerun nor a restart adds anything twice. Returns the new facts by
     ``record_id``; each ``stored_<id>`` column repeats the id if the member was there before this load.
     """
-    delivered = feed.select("record_id", "arrived_at", *LOAD_COLUMNS).distinct()
-    records = materialize(delivered.join(change.read(LOADED_RECORDS), "record_id", "left_anti"))
-    jobs = [partial(_add_missing_members, change, dimension, records) for dimension in DIMENSIONS]
-    last_stored_ids = dict(zip(MEMBER_IDS, run_concurrently(change.spark, jobs)))
+    delivered, record_id = feed.select("record_id", "arrived_at", *LOAD_COLUMNS).distinct(), [F.col("record_id")]
+    records = materialize(not_exists(delivered, record_id, change.read(LOADED_RECORDS), record_id))
+    jobs = [partial(_one_member_per_key, change, dimension, records) for dimension in LOOKUP_ORDER]
+    lookups = zip(run_concurrently(change.spark, jobs), (dimension.key for dimension in LOOKUP_ORDER))
 
-    lookups = [(lowest_ids(change, dimension), dimension.key) for dimension in LOOKUP_ORDER]
+    stored_ids = [f"stored_{id_}" for id_ in MEMBER_IDS]
     resolved = look_up(keyed_measures(records, ["record_id"]), lookups, "left")
-    facts = append_with_ids(change, FACT, resolved, keep=["record_id"])
+    facts = append_with_ids(change, FACT, resolved, keep=["record_id", *stored_ids])
     change.append(LOADED_RECORDS, facts)
-
-    stored = [F.when(F.col(id_) <= last, F.col(id_)).alias(f"stored_{id_}") for id_, last in last_stored_ids.items()]
-    return facts.select("record_id", *MEMBER_IDS, *stored, *MEASURES)
-
-
-def lowest_ids(star: TableSource, dimension: Dimension) -> DataFrame:
-    """For each match key without a null, the lowest id among its members."""
-    members = star.read(dimension.table).where(all_filled(*dimension.match_on))
-    return members.groupBy(*dimension.member_key()).agg(F.min(dimension.id).alias(dimension.id))
+    return facts.select("record_id", *MEMBER_IDS, *stored_ids, *MEASURES)
 
 
 def incremental_star_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,20 +49,16 @@ def incremental_star_load(spark: SparkSession, data_dir: str, output_dir: str |
         return load_feed(change, data.read(FEED))
 
 
-def _add_missing_members(change: Change, dimension: Dimension, records: DataFrame) -> int:
-    """Add the records' unknown match keys, each spelled and stamped as it first arrived.
+def _one_member_per_key(change: Change, dimension: Dimension, records: DataFrame) -> DataFrame:
+    """Add a member for each of the records' unknown match keys, spelled and stamped as it first arrived.
 
-    Returns the highest id that the dimension had before.
+    Returns the match keys with the id to use, and with ``stored_<id>`` if that member was there before.
     """
-    stored = change.read(dimension.table)
-    first_arrival = F.min(F.struct(F.col("arrived_at").alias("created_at"), *dimension.attributes))
-    candidates = (
-        records.select("arrived_at", *dimension.listing_attributes())
-        .where(all_filled(*dimension.match_on))
-        .groupBy(*dimension.member_key())
-        .agg(first_arrival.alias("member"))
-    )
-    missing = not_exists(candidates, [F.col(part) for part in dimension.key], stored, dimension.member_key())
-    last_stored_id = highest_id(stored, dimension.id)
-    change.append(dimension.table, with_new_ids(missing.select("member.*"), dimension.id, last_stored_id))
-    return last_stored_id
+    stored = members_for(keyed_measures(records), change, dimension)
+    stored = with_known_size(stored.groupBy(*dimension.key).agg(F.min(dimension.id).alias(dimension.id)))
+    first_arrival = F.min(F.struct(F.col("arrived_at").alias("created_at"), *dimension.listing_attributes()))
+    keyed = records.select("*", *dimension.listing_key()).where(all_filled(*dimension.key))
+    unknown = balanced_join(keyed, stored, dimension.key, "left_anti")
+    missing = unknown.groupBy(*dimension.key).agg(first_arrival.alias("member")).select("member.*")
+    added = append_with_ids(change, dimension.table, missing).select(*dimension.member_key(), dimension.id)
+    return stored.withColumn(f"stored_{dimension.id}", F.col(dimension.id)).unionByName(added, allowMissingColumns=True)

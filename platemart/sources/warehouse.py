@@ -27,6 +27,8 @@ from platemart.model import Table
 from platemart.operators.columns import conform
 from platemart.sources.files import Folder, escape_glob
 
+_DATA = "data/"
+
 
 class Snapshot:
     """The tables of a warehouse as one manifest lists them.
@@ -50,7 +52,11 @@ class Snapshot:
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0).drop("id").limit(0), schema)
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
+        return self.spark.read.schema(schema).parquet(*(escape_glob(self._locate(folder)) for folder in folders))
+
+    def _locate(self, folder: str) -> str:
+        """The warehouse's own folders are listed relative to its root, so that it can be moved."""
+        return self.root.child(folder) if folder.startswith(_DATA) else folder
 
 
 class Change(Snapshot):
@@ -62,10 +68,9 @@ class Change(Snapshot):
     def append(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Add rows to the table and return them as stored, with the ``keep`` columns after the declared ones."""
         rows = conform(rows, table.schema, keep)
-        folder = self._new_folder(table.name)
-        rows.write.parquet(folder)
-        self.attach(table, folder)
-        return self._read_folders([folder], rows.schema)
+        folder = _new_folder(table.name)
+        rows.write.parquet(self._locate(folder))
+        return self._add_folders(table, [folder], rows.schema)
 
     def replace(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Create or replace the table, like :meth:`append`. The rows may be computed from the table itself."""
@@ -75,19 +80,18 @@ class Change(Snapshot):
     def route(self, rows: DataFrame, conditions: Mapping[Table, Column]) -> dict[Table, DataFrame]:
         """In one pass, append each row to the first table whose condition it meets. Returns what each got."""
         destination = F.coalesce(*(F.when(condition, table.name) for table, condition in conditions.items()))
-        folder = Folder(self.spark, self._new_folder("routed"))
+        folder = _new_folder("routed")
         routed = rows.withColumn("table", destination).where(F.isnotnull("table"))
-        routed.write.partitionBy("table").parquet(folder.uri)
-        appended = {}
-        for table in conditions:
-            written = [folder.child(name) for name in folder.names(f"table={table.name}")]
-            self.folders.setdefault(table.name, []).extend(written)
-            appended[table] = self._read_folders(written, table.schema)
-        return appended
+        routed.write.partitionBy("table").parquet(self._locate(folder))
+        parts = {table: f"{folder}/table={table.name}" for table in conditions}
+        return {
+            table: self._add_folders(table, [part] if self.root.count(part) else [], table.schema)
+            for table, part in parts.items()
+        }
 
     def attach(self, table: Table, location: str) -> None:
         """Make existing Parquet data part of the table, where it lies. It is only ever read."""
-        self.folders.setdefault(table.name, []).append(location)
+        self.folders.setdefault(table.name, []).append(Folder(self.spark, location).uri)
 
     def truncate(self, table: Table) -> None:
         """Empty the table. Its files stay for those who are still reading them."""
@@ -99,8 +103,9 @@ class Change(Snapshot):
         self.root.publish_text(f"manifests/{self.version + 1:010d}.json", json.dumps(manifest, indent=1))
         self.version += 1
 
-    def _new_folder(self, prefix: str) -> str:
-        return self.root.child(f"data/{prefix}-{uuid.uuid4().hex}")
+    def _add_folders(self, table: Table, folders: Sequence[str], schema: StructType) -> DataFrame:
+        self.folders.setdefault(table.name, []).extend(folders)
+        return self._read_folders(folders, schema)
 
 
 class Warehouse:
@@ -127,10 +132,10 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Data folders of replaced tables and stopped jobs, for the owner to delete while no job runs."""
-        data = self.root.child("data/")
-        used = {
-            folder.removeprefix(data).split("/")[0]
-            for folders in self.snapshot().folders.values()
-            for folder in folders
-        }
-        return [data + name for name in self.root.names("data/*") if name not in used]
+        listed = [folder for folders in self.snapshot().folders.values() for folder in folders]
+        used = {folder.removeprefix(_DATA).split("/")[0] for folder in listed}
+        return [self.root.child(_DATA + name) for name in self.root.names(f"{_DATA}*") if name not in used]
+
+
+def _new_folder(prefix: str) -> str:
+    return f"{_DATA}{prefix}-{uuid.uuid4().hex}"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platemart.operators.anti_joins import not_exists, not_in
-from platemart.operators.joins import balanced_join
+from platemart.operators.joins import balanced_join, narrowed_to
 from tests.support import bag, frame, plan_of, settings
 
 
@@ -42,6 +42,15 @@ def test_only_tables_within_the_threshold_are_broadcast(spark, skewed):
     assert "Broadcast" not in plan_of(balanced_join(skewed, large, ["key"], "left"))
 
 
+def test_a_large_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark):
+    batch = frame(spark, "id bigint", [(7,), (7,), (-1,), (None,)])
+    large = spark.range(5_000_000)
+    narrowed = narrowed_to(batch, large, ["id"])
+    assert "hashpartitioning" not in plan_of(narrowed) and bag(narrowed) == bag([(7,)])
+    assert narrowed_to(spark.range(4_000_000), large, ["id"]) is large
+    assert bag(not_exists(batch, [F.col("id")], large, [F.col("id")])) == bag([(-1,), (None,)])
+
+
 @pytest.mark.parametrize("width", [1, 2, 3])
 def test_not_in_follows_three_valued_logic(spark, no_broadcast, width):
     names = ["a", "b", "c"][:width]

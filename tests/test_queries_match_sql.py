@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from platemart.catalog import all_queries, sql_for
+from platemart.model import FEED, LISTINGS, STAR_TABLES
 from tests.messy_data import messy_tables
 from tests.support import assert_matches_sql, settings, write_data_folder
 
@@ -15,37 +18,57 @@ QUERIES = all_queries()
 WITH_SQL = sorted(
     name for name, query in QUERIES.items() if (Path(inspect.getfile(query)).parent / "sql" / f"{name}.sql").exists()
 )
+SETTINGS_BY_TABLES = {
+    "sample": {},
+    "messy": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
 
 
 @pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("messy"), messy_tables())
+def data_dirs(sample_data, tmp_path_factory):
+    return {
+        "sample": str(sample_data / "sf0.01"),
+        "messy": write_data_folder(tmp_path_factory.mktemp("messy"), messy_tables()),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+def comparisons(request, spark, data_dirs):
+    """The selected comparisons, run ahead in sessions of their own: one at a time, they leave most cores idle."""
 
+    def compare(tables: str, name: str) -> None:
+        session = spark.newSession()
+        with settings(session, SETTINGS_BY_TABLES[tables]):
+            assert_matches_sql(QUERIES[name](session, data_dirs[tables]), data_dirs[tables], sql_for(name))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_for(name))
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_tables_without_broadcasts_in_another_time_zone(spark, no_broadcast, messy_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, sql_for(name))
+@pytest.mark.parametrize("tables", SETTINGS_BY_TABLES)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql_for(name))
+@pytest.mark.parametrize(
+    "name", ["load_fact_left", "incremental_star_load", "stream_fact_load", "stream_new_restaurants"]
+)
+def test_a_small_batch_against_dimensions_too_large_to_broadcast(spark, sample_data, tmp_path, name):
+    sample = sample_data / "sf0.01"
+    batch = pq.read_table(sample / "listing_feed.parquet").to_pylist()[::100]
+    star = {table: pq.read_table(sample / f"stored_{table.name}.parquet").to_pylist() for table in STAR_TABLES}
+    data_dir = write_data_folder(tmp_path, {LISTINGS: batch, FEED: batch, **star})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "15KB"}):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_for(name))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))
-def test_queries_without_sql_keep_their_columns_on_messy_and_empty_tables(spark, messy_dir, empty_dir, name):
-    messy, empty = (QUERIES[name](spark, data_dir) for data_dir in (messy_dir, empty_dir))
+def test_queries_without_sql_keep_their_columns_on_messy_and_empty_tables(spark, data_dirs, name):
+    messy, empty = (QUERIES[name](spark, data_dirs[tables]) for tables in ("messy", "empty"))
     assert messy.dtypes == empty.dtypes
     assert len(messy.collect()) >= max(len(empty.collect()), 1)

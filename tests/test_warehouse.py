@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -47,6 +48,12 @@ def test_a_snapshot_outlasts_later_changes(spark, warehouse):
     assert before.read(NUMBERS).count() == 2
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    copy = shutil.copytree(tmp_path / "ware house[1]", tmp_path / "backup")
+    numbers = Warehouse(spark, str(copy)).read(NUMBERS)
+    assert numbers.count() == 2 and all("/backup/" in file for file in numbers.inputFiles())
+
+
 def test_an_overtaken_change_is_refused(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.change() as slow:
         slow.truncate(NUMBERS)
