@@ -1,31 +1,36 @@
-"""Exact top-k search by Jaccard similarity, at a cost that is linear in the number of small sets.
+"""Exact top-k search by Jaccard similarity that does not pair up all sets which hold a popular element.
 
-An inverted index pairs up all sets that hold a popular element. This search avoids that. Among the sets
-that contain a given subset of ``x``, a smaller one is at least as similar to ``x`` as any larger one that
-shares just that subset. So it is enough to keep, for every subset, the few smallest sets that contain it,
-and to offer them to each set that contains it too. A set of n elements has 2^n subsets, so pairs that involve
-one of the rare large sets go through an inverted index instead. Neither way loses a neighbour.
+Each set is handled in whichever of two ways is cheaper for it. Neither loses a neighbour.
+
+* A set whose elements are rare meets, through an inverted index, the few sets that share one.
+* A set with a popular element lists its subsets instead. Among the sets that contain a given subset of ``x``, a
+  smaller one is at least as similar to ``x`` as any larger one that shares just that subset. So it is enough to keep
+  the few smallest sets that contain each subset, its leaders, and to offer them to every set that contains it.
+
+A set of n elements, up to 16, thus costs in the order of 2^n rows at most, however large its group is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platemart.functions.digests import wide_hash
 from platemart.operators.joins import balanced_join, look_up
 from platemart.operators.keys import with_new_ids
 from platemart.operators.ranking import top_per_group
-from platemart.operators.sizing import with_known_size
+from platemart.session import shuffle_partitions
 from platemart.sources.scratch import materialize, materialize_all
 
-_SMALL_SET = 12
+# Sets with more elements than this always use the index.
+_MAX_LISTED_SIZE = 16
+# A subset is sorted twice and joined, which costs about as much as this many meetings in the index.
+_MEETINGS_PER_SUBSET = 8
 _OWN = ("set_id", "family", "size")
 _OTHER = ("other_id", "other_family", "other_size")
 _SUBSET = ("subset_high", "subset_low")
-_PAIR = ("set_id", "size", "other_id", "other_size")
 
 
 def nearest_sets(
@@ -50,9 +55,16 @@ def nearest_sets(
         with_new_ids(held.groupBy(group, element).count().where(F.col("count") > 1), "element_id"),
     )
     links = look_up(held, [(shared, [group, element]), (sets, [group, *owner])], "inner")
-    links = materialize(links.select("element_id", "set_id", F.col(family).alias("family"), "size"))
+    links = materialize(links.withColumn("family", F.col(family)).select("element_id", "count", *_OWN))
+    listed = materialize(
+        links.where(F.col("size") <= _MAX_LISTED_SIZE)
+        .groupBy(*_OWN)
+        .agg(F.sort_array(F.collect_list("element_id")).alias("elements"), F.sum("count").alias("meetings"))
+        .where(F.col("meetings") > F.pow(F.lit(2), F.size("elements")) * _MEETINGS_PER_SUBSET)
+    )
 
-    close = _among_small_sets(links, k, min_similarity).unionByName(_with_large_sets(links, min_similarity))
+    overlaps = _overlaps_by_subset(listed, k, min_similarity).unionByName(_overlaps_by_index(links, listed))
+    close = overlaps.select("set_id", "other_id", _similarity()).where(F.col("similarity") >= min_similarity)
     nearest = materialize(top_per_group(close, ["set_id"], [F.desc("similarity"), "other_id"], k))
 
     other_owner = [f"other_{column}" for column in owner]
@@ -61,23 +73,26 @@ def nearest_sets(
     return named.select(group, *owner, *other_owner, "similarity")
 
 
-def _among_small_sets(links: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    """``(set_id, other_id, similarity)`` for a few pairs per small set, its ``k`` best among small sets included."""
-    small = links.where(F.col("size") <= _SMALL_SET)
-    listed = materialize(small.groupBy(*_OWN).agg(F.sort_array(F.collect_list("element_id")).alias("elements")))
+def _similarity() -> Column:
+    return (F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))).alias("similarity")
+
+
+def _overlaps_by_subset(listed: DataFrame, k: int, min_similarity: float) -> DataFrame:
+    """The overlaps of each listed set with a few other listed sets, its ``k`` nearest among them included."""
     masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("elements")).cast("int") - 1)
-    chosen = (F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("elements", bit)) for bit in range(_SMALL_SET))
-    holders = (
-        listed.withColumn("mask", F.explode(masks))
+    chosen = (F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("elements", bit)) for bit in range(_MAX_LISTED_SIZE))
+    holders = materialize(
+        listed.repartition(shuffle_partitions(listed.sparkSession), "set_id")
+        .withColumn("mask", F.explode(masks))
         .where(F.bit_count("mask") / F.col("size") >= min_similarity)
-        .select(*wide_hash(*chosen), F.bit_count("mask"), *_OWN)
+        .select(*wide_hash(*chosen), F.bit_count("mask").cast("bigint"), *_OWN)
         .toDF(*_SUBSET, "overlap", *_OWN)
     )
 
     # With at most k per family, 2k leaders leave k after any one family is taken out.
     smallest_first = ["size", "set_id"]
     per_family = top_per_group(holders, [*_SUBSET, "family"], smallest_first, k).drop("place")
-    leaders = (
+    leaders = materialize(
         top_per_group(per_family, _SUBSET, smallest_first, 2 * k)
         .withColumn("leaders", F.count("*").over(Window.partitionBy(*_SUBSET)))
         .where(F.col("leaders") > 1)
@@ -85,27 +100,25 @@ def _among_small_sets(links: DataFrame, k: int, min_similarity: float) -> DataFr
         .toDF(*_SUBSET, *_OTHER)
     )
 
-    # A leader of one subset also leads every larger subset that it contains, so the maximum is the true similarity.
-    offers = balanced_join(holders, materialize(leaders), _SUBSET).where(F.col("family") != F.col("other_family"))
-    close = _close_enough(offers, min_similarity)
-    return close.groupBy("set_id", "other_id").agg(F.max("similarity").alias("similarity"))
+    # A leader of one subset also leads every larger subset that it contains, so the maximum is the true overlap.
+    return (
+        balanced_join(holders, leaders, _SUBSET)
+        .where((F.col("family") != F.col("other_family")) & (_similarity() >= min_similarity))
+        .groupBy("set_id", "size", "other_id", "other_size")
+        .agg(F.max("overlap").alias("overlap"))
+    )
 
 
-def _with_large_sets(links: DataFrame, min_similarity: float) -> DataFrame:
-    """``(set_id, other_id, similarity)`` for all close pairs with a large set in them, both ways round."""
-    large = links.where(F.col("size") > _SMALL_SET).toDF("element_id", *_OTHER)
-    large_enough = links.where(F.col("size") > _SMALL_SET * min_similarity)
-    sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= min_similarity
+def _overlaps_by_index(links: DataFrame, listed: DataFrame) -> DataFrame:
+    """The overlaps, both ways round, of each set that is not listed with all sets that share an element with it."""
+    flags = listed.select("set_id", F.lit(True).alias("is_listed"))
+    marked = materialize(balanced_join(links.drop("count"), flags, ["set_id"], "left"))
+    indexed = marked.where(F.isnull("is_listed")).select("element_id", *_OWN).toDF("element_id", *_OTHER)
+    met_once = F.isnotnull("is_listed") | (F.col("set_id") < F.col("other_id"))
     overlaps = (
-        balanced_join(large_enough, with_known_size(large), ["element_id"])
-        .where((F.col("family") != F.col("other_family")) & sizes_allow)
-        .groupBy(*_PAIR)
+        balanced_join(marked, indexed, ["element_id"])
+        .where(met_once & (F.col("family") != F.col("other_family")))
+        .groupBy("set_id", "size", "other_id", "other_size")
         .agg(F.count("*").alias("overlap"))
     )
-    seen_from_large = overlaps.where(F.col("size") <= _SMALL_SET).toDF(*_PAIR[2:], *_PAIR[:2], "overlap")
-    return _close_enough(overlaps.unionByName(seen_from_large), min_similarity)
-
-
-def _close_enough(overlaps: DataFrame, min_similarity: float) -> DataFrame:
-    similarity = F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))
-    return overlaps.where(similarity >= min_similarity).select("set_id", "other_id", similarity.alias("similarity"))
+    return overlaps.unionByName(overlaps.toDF("other_id", "other_size", "set_id", "size", "overlap"))

@@ -5,17 +5,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.listing import OUTLET_HASH, outlet_hash
 from platemart.functions.predicates import all_filled
 from platemart.functions.text import normalised, token_set
-from platemart.operators.joins import balanced_join
+from platemart.operators.itemsets import frequent_itemsets
 from platemart.operators.ranking import top_per_group
-from platemart.operators.sizing import with_known_size
-from platemart.session import shuffle_partitions
 from platemart.sources.data_folder import read_listings
 from platemart.sources.scratch import materialize
 
@@ -55,11 +52,7 @@ def popularity_shift(listings: DataFrame, first: str = "buffet", second: str = "
 def dishes_liked_together(
     listings: DataFrame, min_outlets: int = 5, min_support: Fraction = Fraction(1, 500)
 ) -> DataFrame:
-    """All sets of dishes, of any size, liked at ``min_outlets`` outlets and at that share of the outlets with dishes.
-
-    Rare dishes cannot be part of a frequent set. They are removed before the baskets are collected, which
-    bounds a basket by the number of frequent dishes however many listings its outlet has.
-    """
+    """All sets of dishes, of any size, liked at ``min_outlets`` outlets and at that share of those with dishes."""
     liked = materialize(
         listings.where(all_filled("name", "address", "dish_liked"))
         .select(*outlet_hash(), "dish_liked")
@@ -68,20 +61,8 @@ def dishes_liked_together(
     )
     outlets = liked.select(*OUTLET_HASH).distinct().count()
     needed = max(min_outlets, math.ceil(outlets * min_support))
-
-    frequent = with_known_size(liked.groupBy("dish").count().where(F.col("count") >= needed))
-    basket = F.collect_list(F.when(F.isnotnull("count"), F.col("dish")))
-    baskets = balanced_join(liked, frequent, ["dish"], "left").groupBy(*OUTLET_HASH).agg(basket.alias("items"))
-
-    # FPGrowth rounds support times baskets up. Half a basket less keeps floating-point error out of that.
-    support = (needed - 0.5) / max(outlets, needed)
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(listings.sparkSession))
-    return miner.fit(materialize(baskets.select("items"))).freqItemsets.select(
-        F.array_join(F.sort_array("items"), ",").alias("dishes"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("restaurants"),
-        F.try_divide("freq", F.lit(outlets)).alias("support"),
-    )
+    sets = frequent_itemsets(liked, OUTLET_HASH, "dish", needed).toDF("dishes", "set_size", "restaurants")
+    return sets.withColumn("support", F.try_divide("restaurants", F.lit(outlets)))
 
 
 def dish_popularity_shift(spark: SparkSession, data_dir: str) -> DataFrame:

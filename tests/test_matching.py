@@ -87,8 +87,12 @@ def test_close_pairs_in_small_and_crowded_groups_of_short_and_long_texts(spark):
     assert bag(found) == bag(pair for pair in measured if pair[3] <= 2)
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_nearest_sets_are_exact_with_a_popular_element_a_big_family_and_large_sets(spark, broadcast_limit):
+@pytest.mark.parametrize(("broadcast_limit", "list_all_small_sets"), [("10MB", False), ("-1", False), ("10MB", True)])
+def test_nearest_sets_are_exact_with_a_popular_element_a_big_family_and_large_sets(
+    spark, monkeypatch, broadcast_limit, list_all_small_sets
+):
+    if list_all_small_sets:
+        monkeypatch.setattr("platemart.operators.set_similarity._MEETINGS_PER_SUBSET", 0)
     chance = random.Random(11)
     sets = {}
     for number in range(240):

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
-from itertools import groupby
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platemart.model import TIMESTAMP
 from platemart.operators.columns import add_column, stack_labelled, update_where
+from platemart.operators.itemsets import frequent_itemsets
 from platemart.operators.keys import highest_id, with_consecutive_ids, with_new_ids
 from platemart.operators.ranking import ascending, descending, latest_per_key, top_per_group
 from platemart.operators.versions import versions
@@ -75,6 +77,23 @@ def test_versions_equal_a_walk_through_each_history(spark):
     assert bag(versions(rows, ["key"], "seen", ["value"])) == bag(expected)
 
 
+def test_frequent_itemsets_equal_counting_every_subset(spark):
+    chance = random.Random(12)
+    baskets = [sorted(chance.sample("abcdefgé", chance.randint(1, 7))) for _ in range(60)]
+    counts = Counter(subset for items in baskets for size in range(1, 8) for subset in combinations(items, size))
+    rows = frame(spark, "basket int, item string", [(n, item) for n, items in enumerate(baskets) for item in items])
+    expected = [(",".join(subset), len(subset), count) for subset, count in counts.items() if count >= 5]
+    assert bag(frequent_itemsets(rows, ["basket"], "item", 5)) == bag(expected)
+    assert max(size for _, size, _ in expected) >= 4
+
+
+def test_one_basket_may_hold_all_of_many_frequent_items(spark):
+    items = [f"{number:04d}" for number in range(2000)]
+    pairs = [(-1, item) for item in items] + [(number // 2, item) for number, item in enumerate(items)]
+    found = frequent_itemsets(frame(spark, "basket int, item string", pairs), ["basket"], "item", 2)
+    assert bag(found.select("size", "baskets")) == {(1, 2): 2000, (2, 2): 1000}
+
+
 def test_add_and_update_a_column(spark):
     added = add_column(frame(spark, "id int", [(1,), (2,), (None,)]), "at", TIMESTAMP)
     updated = update_where(added, F.col("id") == 1, {"at": F.lit("2024-01-01").cast(TIMESTAMP)})
