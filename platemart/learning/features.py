@@ -41,5 +41,5 @@ def cost_term() -> Column:
 
 def food_terms() -> Column:
     """What a listing serves: its liked dishes, its whole menu and its kind of restaurant."""
-    menu = F.translate("menu_item", "[]'\"", "")
+    menu = F.regexp_replace("menu_item", r"[\[\]'\"]", "")
     return F.concat(list_terms("dish_liked"), list_terms("menu_item", menu), list_terms("rest_type"))

@@ -55,6 +55,7 @@ _AROUND_THE_PAGE = r"(?s)\Ahttps?://(?:www\.)?|/?[?#].*\z|/\z"
 _LETTERS_PER_TYPO = 4
 # What full agreement in each field adds to a link's score, out of 1.
 _NAME_WEIGHT, _ADDRESS_WEIGHT, _PAGE_WEIGHT = 0.3, 0.3, 0.4
+# The kinds of evidence, strongest first.
 _EVIDENCE = ["page_and_address", "page", "address", "district"]
 _FIELDS = ("name", "address", "url")
 _CLUE = ("anchor", "spelling")
@@ -74,11 +75,7 @@ def link_lookup_misses(listings: DataFrame, restaurants: DataFrame) -> DataFrame
         with_new_ids(spellings.select("*", form), "miss_id"), spread(restaurants).select(RESTAURANT.id, *_FIELDS, form)
     )
 
-    clues = misses.select("miss_id", F.inline(F.array(*_clues(), _district_clue()))).dropna()
-    offered = materialize(_newest_member_per_clue(members, clues))
-    candidates = balanced_join(_with_typos_undone(clues, offered), offered, _CLUE, key_source=clues)
-    candidates = materialize(candidates.groupBy("miss_id", RESTAURANT.id).agg(F.min("evidence").alias("evidence")))
-
+    candidates = materialize(_candidates(misses, members))
     matched = [f"matched_{field}" for field in _FIELDS]
     described = balanced_join(candidates, members.toDF(RESTAURANT.id, *matched, "matched_form"), [RESTAURANT.id])
     score = F.when(F.isnotnull(RESTAURANT.id), _score(F.col("form"), F.col("matched_form")))
@@ -112,6 +109,14 @@ def _canonical_form() -> Column:
     return F.struct(*(empty_to_null(form).alias(field) for field, form in forms.items()))
 
 
+def _candidates(misses: DataFrame, members: DataFrame) -> DataFrame:
+    """``(miss_id, restaurant_id, evidence)`` for the members that a miss's clues lead to, by the strongest clue."""
+    clues = misses.select("miss_id", F.inline(F.array(*_clues(), _district_clue()))).dropna()
+    offered = materialize(_newest_member_per_clue(members, clues))
+    found = balanced_join(_with_typos_undone(clues, offered), offered, _CLUE, key_source=clues)
+    return found.groupBy("miss_id", RESTAURANT.id).agg(F.min("evidence").alias("evidence"))
+
+
 def _clue(evidence: str, fields: list[str], spelling: Column) -> Column:
     """An ``anchor``, the hash of fields that must agree exactly, and the ``spelling`` of the name to go with it."""
     parts = [F.col("form")[field] for field in fields]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platemart.functions.text import normalised
 from platemart.functions.timestamps import DEFAULT_AS_OF, load_timestamp
 from platemart.model import CUISINE, DIMENSIONS, LISTINGS, LOCATION, RESTAURANT, TYPE, Dimension, Table
-from platemart.operators.anti_joins import not_in
+from platemart.operators.anti_joins import not_exists, not_in
 from platemart.operators.keys import highest_id, with_new_ids
 from platemart.session import run_concurrently
 from platemart.sources.data_folder import DataFolder, open_warehouse, read_listings
@@ -56,14 +56,16 @@ def rebuild_dimension(change: Change, dimension: Dimension, listings: DataFrame)
     return append_members(change, dimension, listings).select(dimension.id, *dimension.attributes)
 
 
-def append_missing_types(change: Change, listings: DataFrame) -> DataFrame:
+def append_missing_types(change: Change, listings: DataFrame, *, ignore_nulls: bool = False) -> DataFrame:
     """Append the trimmed listing types that the dimension certainly lacks, ignoring case, and return them.
 
-    Case variants of one new type are all added. A null member might be any type, so it blocks all additions.
+    Case variants of one new type are all added. A null member might be any type, so it blocks all additions;
+    with ``ignore_nulls`` it does not, and a null type is never added.
     """
     types = listings.select(F.trim("listed_in_type").alias("listed_in_type")).distinct()
-    key = [normalised("listed_in_type")]
-    return append_with_ids(change, TYPE.table, not_in(types, key, change.read(TYPE.table), key))
+    members, key = change.read(TYPE.table), [normalised("listed_in_type")]
+    missing = not_exists(types.dropna(), key, members, key) if ignore_nulls else not_in(types, key, members, key)
+    return append_with_ids(change, TYPE.table, missing)
 
 
 def build_dim_restaurant(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

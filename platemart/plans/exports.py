@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platemart.functions.timestamps import DEFAULT_AS_OF
 from platemart.model import FACT, LISTINGS, RESTAURANT, STAR_TABLES, Table, TableSource, text_columns
 from platemart.operators.columns import decimals_as_doubles, union_all
+from platemart.operators.ranking import ascending
 from platemart.operators.sizing import spread
 from platemart.plans.star import rebuild_star
 from platemart.reports.combined import REPORT_ROWS, report_rows
@@ -122,4 +123,4 @@ def export_budget_cuisines(spark: SparkSession, data_dir: str, output_dir: str |
     ranking = mean_cost_by_cuisine(read_listings(spark, data_dir))
     target = f"{output_folder(spark, output_dir)}/{BUDGET_CUISINES_FOLDER}"
     export_csv(ranking, target)
-    return decimals_as_doubles(read_export(spark, target, ranking.schema))
+    return decimals_as_doubles(read_export(spark, target, ranking.schema)).orderBy(ascending("avg_cost"))

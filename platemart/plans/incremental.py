@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from platemart.functions.predicates import all_filled
 from platemart.model import BIGINT, FACT, FEED, MEASURES, MEMBER_IDS, Dimension, Table
 from platemart.operators.anti_joins import not_exists
-from platemart.operators.joins import balanced_join, look_up
-from platemart.operators.sizing import with_known_size
+from platemart.operators.joins import look_up
 from platemart.plans.dimensions import append_with_ids
 from platemart.plans.facts import LOAD_COLUMNS, LOOKUP_ORDER, keyed_measures, members_for
 from platemart.session import run_concurrently
@@ -30,7 +29,8 @@ def load_feed(change: Change, feed: DataFrame) -> DataFrame:
     published together, so neither a rerun nor a restart adds anything twice. Returns the new facts by
     ``record_id``; each ``stored_<id>`` column repeats the id if the member was there before this load.
     """
-    delivered, record_id = feed.select("record_id", "arrived_at", *LOAD_COLUMNS).distinct(), [F.col("record_id")]
+    delivered = feed.select("record_id", "arrived_at", *LOAD_COLUMNS).distinct()
+    record_id = [F.col("record_id")]
     records = materialize(not_exists(delivered, record_id, change.read(LOADED_RECORDS), record_id))
     jobs = [partial(_one_member_per_key, change, dimension, records) for dimension in LOOKUP_ORDER]
     lookups = zip(run_concurrently(change.spark, jobs), (dimension.key for dimension in LOOKUP_ORDER))
@@ -54,11 +54,13 @@ def _one_member_per_key(change: Change, dimension: Dimension, records: DataFrame
 
     Returns the match keys with the id to use, and with ``stored_<id>`` if that member was there before.
     """
-    stored = members_for(keyed_measures(records), change, dimension)
-    stored = with_known_size(stored.groupBy(*dimension.key).agg(F.min(dimension.id).alias(dimension.id)))
+    stored_id = f"stored_{dimension.id}"
     first_arrival = F.min(F.struct(F.col("arrived_at").alias("created_at"), *dimension.listing_attributes()))
     keyed = records.select("*", *dimension.listing_key()).where(all_filled(*dimension.key))
-    unknown = balanced_join(keyed, stored, dimension.key, "left_anti")
-    missing = unknown.groupBy(*dimension.key).agg(first_arrival.alias("member")).select("member.*")
-    added = append_with_ids(change, dimension.table, missing).select(*dimension.member_key(), dimension.id)
-    return stored.withColumn(f"stored_{dimension.id}", F.col(dimension.id)).unionByName(added, allowMissingColumns=True)
+    wanted = keyed.groupBy(*dimension.key).agg(first_arrival.alias("member"))
+    stored = members_for(keyed, change, dimension).groupBy(*dimension.key).agg(F.min(dimension.id).alias(stored_id))
+    keys = materialize(wanted.join(stored, dimension.key, "left"))
+
+    added = append_with_ids(change, dimension.table, keys.where(F.isnull(stored_id)).select("member.*"))
+    known = keys.where(F.isnotnull(stored_id)).select(*dimension.key, stored_id, F.col(stored_id).alias(dimension.id))
+    return known.unionByName(added.select(*dimension.member_key(), dimension.id), allowMissingColumns=True)

@@ -29,7 +29,7 @@ _FINISHED_RUNS = "finished_ingest_runs"
 
 def validate_files(spark: SparkSession, stage_dir: str) -> DataFrame:
     """A dry run: for each staged file, its records, how many are malformed, the position of the first of
-    those, and whether the file would load. Nothing is written.
+    those, and whether the file would load. Nothing is loaded.
     """
     counts = (
         read_records(spark, stage_dir, LISTINGS.schema)

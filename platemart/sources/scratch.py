@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemart.session import run_concurrently
+from platemart.session import is_local, run_concurrently
 from platemart.sources.files import Folder, escape_glob
 
 
@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="platemart-"))
     return context.getCheckpointDir()

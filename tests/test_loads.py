@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from platemart.functions.predicates import all_filled
 from platemart.model import DIMENSIONS, FACT, FEED, LISTINGS, RESTAURANT, STAR_TABLES, TYPE
 from platemart.plans.compaction import compact_star_schema
-from platemart.plans.dimensions import append_stamped_restaurants, build_dim_restaurant, top_up_types
+from platemart.plans.dimensions import (
+    append_missing_types,
+    append_stamped_restaurants,
+    build_dim_restaurant,
+    top_up_types,
+)
 from platemart.plans.facts import load_fact_inner, load_fact_left
 from platemart.plans.incremental import incremental_star_load
 from platemart.plans.restaurants import backfill_created_at, upsert_restaurants
@@ -26,7 +31,7 @@ from platemart.plans.star import (
 from platemart.sources.data_folder import DataFolder
 from platemart.sources.warehouse import Warehouse
 from tests.messy_data import messy_tables
-from tests.support import bag, listings, stop_at_publish, tuples, write_data_folder
+from tests.support import bag, frame, listings, stop_at_publish, tuples, write_data_folder
 from tests.worked_example import EXAMPLE_LISTINGS
 
 APPENDS = [
@@ -147,6 +152,13 @@ def test_nulls_in_a_type_top_up(spark, tmp_path, members, added):
     assert bag(result.select("listed_in_type")) == bag((text,) for text in added)
 
 
+def test_a_type_top_up_can_look_past_a_null_member(spark, warehouse):
+    with warehouse.change() as change:
+        change.replace(TYPE.table, frame(spark, TYPE.table.schema, [(1, None), (2, "buffet")]))
+        added = append_missing_types(change, listings(spark, EXAMPLE_LISTINGS), ignore_nulls=True)
+    assert bag(added.select("listed_in_type")) == bag([("Delivery",), ("Cafes",)])
+
+
 def test_a_backfill_adds_the_column_and_later_ones_keep_the_stamp(spark, tmp_path, warehouse):
     folder = write_data_folder(tmp_path / "data", {RESTAURANT.table: [{"restaurant_id": 1}]})
     path = Path(folder, "stored_dim_restaurant.parquet")
