@@ -5,12 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemart.catalog import all_queries
+from platemart.catalog import Query, all_queries
 from platemart.plans.full_run import run_warehouse
 from platemart.plans.ingest import load_new_files, reconcile_load_history, validate_files
 from platemart.session import build_session
@@ -22,9 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show its result or save it as Parquet."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(all_queries().items()):
-            summary = inspect.getdoc(query).split("\n\n")[0]
-            print(f"{name}: {' '.join(summary.split())}")
+        sys.stdout.write("".join(f"{name}: {_summary(query)}\n" for name, query in sorted(all_queries().items())))
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -35,6 +34,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _summary(query: Query) -> str:
+    """The first paragraph of the query's docstring, on one line."""
+    return " ".join(inspect.getdoc(query).split("\n\n")[0].replace("``", "").split())
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_warehouse(spark, args.stage_dir, args.output_dir, args.as_of)
 
@@ -66,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all queries")
 
-    def command(name: str, job, summary: str, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable[..., DataFrame], summary: str, *folders: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         for folder in folders:
             sub.add_argument(folder)

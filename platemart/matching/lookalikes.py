@@ -23,8 +23,11 @@ def closest_competitors(listings: DataFrame, k: int = 5, min_similarity: float =
     """For each outlet, exactly the ``k`` outlets of another name in its neighbourhood with the most similar
     liked dishes. Similarity is the dishes both have over the dishes either has.
     """
-    liked = listings.where(all_filled("location", "name", "address", "dish_liked")).select(
-        normalised("location").alias("location_key"), *outlet_key(), F.explode(token_set("dish_liked")).alias("dish")
+    liked = (
+        listings.where(all_filled("location", "name", "address", "dish_liked"))
+        .select(normalised("location").alias("location_key"), *outlet_key(), "dish_liked")
+        .distinct()
+        .withColumn("dish", F.explode(token_set("dish_liked")))
     )
     return nearest_sets(
         liked, group="location_key", owner=OUTLET, family="name_key", element="dish", k=k, min_similarity=min_similarity

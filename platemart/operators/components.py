@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemart.operators.joins import balanced_join, look_up
+from platemart.operators.sizing import with_known_size
 from platemart.sources.scratch import materialize
 
 # How many Arrow batches of edges a task holds at once: a million edges at Spark's default batch size.
@@ -33,11 +34,12 @@ def linked_groups(memberships: DataFrame, member: Sequence[str], link: str) -> D
     node, and only members with several values contribute edges.
     """
     distinct = materialize(memberships.select(*member, link).distinct())
-    members = materialize(
-        distinct.groupBy(*member).agg(F.min(link).alias("first_link"), F.count(link).alias("links"))
-    )
-    bridges = members.where(F.col("links") > 1)
-    edges = balanced_join(distinct, bridges, member).select("first_link", link)
+    extremes = F.min(link).alias("first_link"), F.max(link).alias("last_link")
+    members = materialize(distinct.groupBy(*member).agg(*extremes, F.count("*").alias("links")))
+    # The two extremes are all the links that most members have. Only the others need a join.
+    with_more = with_known_size(members.where(F.col("links") > 2).select(*member, "first_link"))
+    further_edges = balanced_join(distinct, with_more, member).select("first_link", link)
+    edges = members.select("first_link", "last_link").union(further_edges)
     labels = connected_components(edges).toDF("first_link", "group")
     grouped = balanced_join(members, labels, ["first_link"], "left")
     return grouped.select(*member, "first_link", F.coalesce("group", "first_link").alias("group"))

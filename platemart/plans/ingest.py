@@ -25,6 +25,7 @@ LANDED_LISTINGS = Table(LISTINGS.name, {"file_path": TEXT, **LISTINGS.types})
 MALFORMED_RECORDS = Table("malformed_records", {"file_path": TEXT, "position": BIGINT, "record": TEXT})
 LOAD_HISTORY = Table("load_history", {"file_path": TEXT, "status": TEXT, "run_no": IntegerType()})
 _FINISHED_RUNS = "finished_ingest_runs"
+_LOADER = "landing_table_loader"
 
 
 def validate_files(spark: SparkSession, stage_dir: str) -> DataFrame:
@@ -50,8 +51,9 @@ def replace_landing_table(change: Change, stage_dir: str) -> DataFrame:
 
     A file with a malformed record is rejected. ``MALFORMED_RECORDS`` names these files and shows why.
     """
-    change.truncate(LANDED_LISTINGS)
-    change.truncate(MALFORMED_RECORDS)
+    for table in (LANDED_LISTINGS, MALFORMED_RECORDS, LOAD_HISTORY):
+        change.truncate(table)
+    change.progress[_LOADER] = "a full load"
     _land_whole_files(change, read_records(change.spark, stage_dir, LISTINGS.schema))
     if change.folders[MALFORMED_RECORDS.name]:
         log.warning("Some staged files were rejected. Table %s names each of them.", MALFORMED_RECORDS.name)
@@ -102,6 +104,12 @@ def reconcile_load_history(warehouse: Warehouse) -> DataFrame:
     return tables.read(LOAD_HISTORY).join(landed, "file_path", "left").fillna(0, ["landed_rows"])
 
 
+def claim_landing_table(change: Change, loader: str) -> None:
+    """Refuse to append to a landing table that another loader filled: each knows only the files it loaded itself."""
+    if change.progress.setdefault(_LOADER, loader) != loader:
+        raise ValueError(f"The landing table was filled by {change.progress[_LOADER]}; {loader} would repeat files.")
+
+
 def _land_whole_files(change: Change, records: DataFrame) -> DataFrame:
     """Append the records of sound files, set malformed records aside, and return the rejected files' paths."""
     routes = {LANDED_LISTINGS: F.col("loadable"), MALFORMED_RECORDS: F.col("malformed")}
@@ -110,6 +118,7 @@ def _land_whole_files(change: Change, records: DataFrame) -> DataFrame:
 
 def _load_batch(change: Change, stage_dir: str, paths: list[str], run_no: int) -> None:
     spark = change.spark
+    claim_landing_table(change, "the incremental load")
     rejected = _land_whole_files(change, read_records(spark, stage_dir, LISTINGS.schema, files=paths))
     history = (
         spark.createDataFrame(pa.table({"file_path": paths}))

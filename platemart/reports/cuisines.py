@@ -47,7 +47,8 @@ def leading_cuisines(listings: DataFrame, k: int = 5) -> DataFrame:
 def cuisine_lift(listings: DataFrame) -> DataFrame:
     """For each two cuisines, the outlets that offer both, and that number over what independence would give.
 
-    Outlets with the same set of cuisines are counted first, so each distinct set is expanded only once.
+    An outlet's set is bounded by the number of cuisines, not by its listings. Outlets with the same set are counted
+    first, so each distinct set is expanded only once.
     """
     offers = materialize(
         listings.where(all_filled("name", "address"))

@@ -56,6 +56,7 @@ def dishes_liked_together(
     liked = materialize(
         listings.where(all_filled("name", "address", "dish_liked"))
         .select(*outlet_hash(), "dish_liked")
+        .distinct()
         .select(*OUTLET_HASH, F.explode(token_set("dish_liked")).alias("dish"))
         .distinct()
     )

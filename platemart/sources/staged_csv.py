@@ -28,12 +28,17 @@ from platemart.sources.stage import relative_path
 
 LARGE_FILE_BYTES = 32 * 2**20
 
-# All repetition is possessive, so matching takes linear time and no stack however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_ANY_RECORD = rf"(?!\r?\n|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
-_SOUND_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
-_LINE_ENDING_IN_QUOTES = rf'\A(?:(?>"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+# Files that Spark decompresses. Their true size is unknown, so they are read like large ones.
+_COMPRESSED = r"\.(?:gz|bz2|deflate)\z"
+
+# No repetition backtracks, so matching takes linear time and no stack however long a field is.
+_INSIDE_QUOTES = r'(?>[^"]+|"")*+'
+_UNQUOTED = r"(?>[^,\r\n]+|\r(?!\n))*+"
+_RECORD_END = r"\r?\n|\z"
+_SOUND_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!"){_UNQUOTED})'
+_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
+_ANY_RECORD = rf"(?!{_RECORD_END}){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
+_LINE_ENDING_IN_QUOTES = rf'\A(?:(?>"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED},)*+"{_INSIDE_QUOTES}\z'
 
 
 def read_records(
@@ -54,13 +59,13 @@ def read_records(
     stage = Folder(spark, stage_dir)
     paths = [escape_glob(path) for path in ([stage.uri] if files is None else map(stage.child, files))]
     file_path = relative_path(F.col("_metadata.file_path"), stage).alias("file_path")
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    sound_record = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{len(schema) - 1}}}\z"
+    is_large = (F.col("_metadata.file_size") > large_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    sound_record = rf"(?!{_RECORD_END}){_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{len(schema) - 1}}}+(?={_RECORD_END})"
 
     with default_settings(spark, listing_settings(spark)):
-        whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-        ordinary = whole.where(~is_large).select(file_path, "value").coalesce(tasks_for(whole))
-        records = _split_whole_files(ordinary, sound_record)
+        whole = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        ordinary = whole.where(~is_large).select(file_path, F.col("content").cast("string"))
+        records = _split_whole_files(ordinary.coalesce(tasks_for(whole)), sound_record)
         if not whole.where(is_large).isEmpty():
             lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
             split = F.col("_metadata.file_block_start").alias("split")
@@ -78,19 +83,28 @@ def read_records(
 
 
 def _split_whole_files(files: DataFrame, sound_record: str) -> DataFrame:
-    """The records of files that are given as one row each."""
-    texts = F.filter(F.regexp_extract_all("value", F.lit(_ANY_RECORD), 0), lambda _, index: index > 0)
-    checked = F.transform(
-        texts, lambda text: F.struct(text.alias("record"), (~text.rlike(sound_record)).alias("malformed"))
-    )
-    loadable = ~F.exists("records", lambda record: record["malformed"])
+    """The records of files that are given as one row each.
+
+    One search both finds and checks them: a sound record is matched with the line break before it, any other without.
+    """
+
+    def is_sound(match: Column) -> Column:
+        return match.startswith("\n")
+
+    matches = F.regexp_extract_all("content", F.lit(rf"\n{sound_record}|{_ANY_RECORD}"), 0)
     return (
-        files.select("file_path", checked.alias("records"))
-        .withColumn("loadable", loadable)
-        # The inner form of the generator would add a filter that splits every file a second time.
-        .select("file_path", "loadable", F.posexplode_outer("records").alias("index", "checked"))
+        files.select("file_path", F.filter(matches, lambda _, index: index > 0).alias("matches"))
+        .withColumn("loadable", F.forall("matches", is_sound))
+        # The inner form of the generator would add a filter that searches every file a second time.
+        .select("file_path", "loadable", F.posexplode_outer("matches").alias("index", "match"))
         .where(F.isnotnull("index"))
-        .select("file_path", (F.col("index") + 1).cast("bigint").alias("position"), "loadable", "checked.*")
+        .select(
+            "file_path",
+            "loadable",
+            (F.col("index") + 1).cast("bigint").alias("position"),
+            (~is_sound(F.col("match"))).alias("malformed"),
+            F.ltrim("match", F.lit("\n")).alias("record"),
+        )
     )
 
 
@@ -102,7 +116,7 @@ def _join_lines(lines: DataFrame, sound_record: str) -> DataFrame:
         .where(F.col("position") > 0)
         .groupBy("file_path", "position")
         .agg(F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "").alias("record"))
-        .withColumn("malformed", ~F.col("record").rlike(sound_record))
+        .withColumn("malformed", ~F.col("record").rlike(rf"\A{sound_record}"))
     )
     verdicts = records.groupBy("file_path").agg((~F.bool_or("malformed")).alias("loadable"))
     return balanced_join(records, with_known_size(verdicts), ["file_path"])
@@ -113,6 +127,9 @@ def _number_records(lines: DataFrame) -> DataFrame:
 
     A split does not know whether it begins inside quotes, so its records are counted under both assumptions.
     One summary row per split then settles which holds, and how many records came before.
+
+    A quote that is never closed makes one malformed record of the file's whole rest, which no row could hold. Its
+    text is reported up to the end of the split in which it starts.
     """
     in_split = Window.partitionBy("file_path", "split").orderBy("line_no")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -135,18 +152,21 @@ def _number_records(lines: DataFrame) -> DataFrame:
         return F.when(F.col("starts_inside"), F.col(f"{prefix}_inside")).otherwise(F.col(f"{prefix}_outside"))
 
     in_file = Window.partitionBy("file_path").orderBy("split")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.col("earlier") + settled("records") - 1
     at_end = ("from_outside", "from_inside", "records_outside", "records_inside")
     splits = lines.groupBy("file_path", "split").agg(*(F.max_by(c, "line_no").alias(c) for c in at_end))
     splits = (
         _chain_quote_states(splits, in_file)
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
         .withColumn("earlier", F.sum(settled("records")).over(in_file) - settled("records"))
-        .select("file_path", "split", "starts_inside", "earlier")
+        .withColumn("unclosed", F.last(F.when(F.col("from_outside"), position)).over(whole_file))
+        .select("file_path", "split", "starts_inside", "earlier", "unclosed")
     )
-    position = F.col("earlier") + settled("records") - 1
+    is_unclosed_rest = position.eqNullSafe(F.col("unclosed")) & (settled("records") == 0)
     return (
         lines.join(splits, ["file_path", "split"])
-        .where(settled("continues") | ~is_blank)
+        .where((settled("continues") | ~is_blank) & ~is_unclosed_rest)
         .select("file_path", position.alias("position"), "split", "line_no", "value")
     )
 

@@ -27,7 +27,7 @@ from platemart.model import Table
 from platemart.operators.columns import conform
 from platemart.sources.files import Folder, escape_glob
 
-_DATA = "data/"
+_DATA, _MANIFESTS = "data/", "manifests/"
 
 
 class Snapshot:
@@ -39,8 +39,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: Folder):
         self.spark = spark
         self.root = root
-        latest = root.last_name("manifests/*.json")
-        manifest = json.loads(root.read_text(f"manifests/{latest}")) if latest else {}
+        latest = root.last_name(f"{_MANIFESTS}*.json")
+        manifest = json.loads(root.read_text(_MANIFESTS + latest)) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.folders: dict[str, list[str]] = manifest.get("folders", {})
         self.progress: dict[str, Any] = manifest.get("progress", {})
@@ -100,7 +100,7 @@ class Change(Snapshot):
     def publish(self) -> None:
         """Make the change visible."""
         manifest = {"version": self.version + 1, "folders": self.folders, "progress": self.progress}
-        self.root.publish_text(f"manifests/{self.version + 1:010d}.json", json.dumps(manifest, indent=1))
+        self.root.publish_text(f"{_MANIFESTS}{self.version + 1:010d}.json", json.dumps(manifest, indent=1))
         self.version += 1
 
     def _add_folders(self, table: Table, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -130,11 +130,13 @@ class Warehouse:
         yield change
         change.publish()
 
-    def unused_folders(self) -> list[str]:
-        """Data folders of replaced tables and stopped jobs, for the owner to delete while no job runs."""
+    def unused_paths(self) -> list[str]:
+        """Old manifests, and the data of replaced tables and stopped jobs: safe to delete while no job runs."""
         listed = [folder for folders in self.snapshot().folders.values() for folder in folders]
         used = {folder.removeprefix(_DATA).split("/")[0] for folder in listed}
-        return [self.root.child(_DATA + name) for name in self.root.names(f"{_DATA}*") if name not in used]
+        data = [_DATA + name for name in self.root.names(f"{_DATA}*") if name not in used]
+        manifests = [_MANIFESTS + name for name in self.root.names(f"{_MANIFESTS}*.json")[:-1]]
+        return [self.root.child(path) for path in data + manifests]
 
 
 def _new_folder(prefix: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platemart.model import LISTINGS
-from platemart.plans.ingest import LANDED_LISTINGS, MALFORMED_RECORDS
+from platemart.plans.ingest import LANDED_LISTINGS, MALFORMED_RECORDS, claim_landing_table
 from platemart.session import default_settings, listing_settings
 from platemart.sources.files import ANY_FILE_AGE, Folder, escape_glob
 from platemart.sources.stage import relative_path
@@ -38,6 +38,7 @@ def start_file_ingest(
     )
 
     def load(change: Change, batch: DataFrame) -> None:
+        claim_landing_table(change, "the file stream")
         paths = [row.file_path for row in batch.collect()]
         if paths:
             records = read_records(spark, stage_dir, LISTINGS.schema, files=paths)

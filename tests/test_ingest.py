@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from platemart.audits.membership import AUDIT_FINDINGS
 from platemart.model import FACT, LISTINGS
@@ -23,7 +24,7 @@ from platemart.plans.ingest import (
 from platemart.reports.combined import REPORT_ROWS
 from platemart.sources.csv_export import read_export
 from platemart.sources.warehouse import Warehouse
-from platemart.streaming.files import start_file_ingest
+from platemart.streaming.files import ingest_arrived_files, start_file_ingest
 from tests.support import bag, listings_csv, stop_at_publish, write_files
 from tests.worked_example import EXAMPLE_LISTINGS
 
@@ -109,6 +110,16 @@ def test_the_file_stream_quarantines_records_and_survives_a_stop(stage, warehous
     assert bag(warehouse.read(MALFORMED_RECORDS)) == bag(MALFORMED)
 
 
+def test_loaders_do_not_append_to_each_others_landing_table(stage, warehouse):
+    with warehouse.change() as change:
+        replace_landing_table(change, stage)
+    with pytest.raises(ValueError, match="would repeat files"):
+        load_new_files(warehouse, stage)
+    with pytest.raises(StreamingQueryException, match="would repeat files"):
+        ingest_arrived_files(warehouse, stage)
+    assert warehouse.read(LISTINGS).count() == len(EXAMPLE_LISTINGS)
+
+
 def test_the_full_run_completes_after_stops_and_doubles_nothing(spark, stage, warehouse, tmp_path):
     output = tmp_path / "output"
     for publishing in (1, 2, 2):

@@ -108,6 +108,12 @@ def test_a_rebuild_replaces_the_star(spark, data_dir, warehouse):
     assert {row.fact_id for row in facts.collect()} == tables[FACT].keys()
 
 
+def test_the_feed_is_loaded_again_after_a_rebuild(spark, data_dir, warehouse):
+    loaded = incremental_star_load(spark, data_dir, warehouse.root.uri).count()
+    build_star_schema(spark, data_dir, warehouse.root.uri)
+    assert incremental_star_load(spark, data_dir, warehouse.root.uri).count() == loaded > 0
+
+
 def test_returned_member_ids_are_the_stored_ones(spark, data_dir, warehouse):
     members = build_dim_restaurant(spark, data_dir, warehouse.root.uri)
     assert bag(members) == bag(warehouse.read(RESTAURANT.table).select(members.columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 from datetime import datetime, timezone
@@ -112,6 +113,21 @@ def test_a_field_longer_than_many_splits(spark, schema, tmp_path, large_file_byt
         assert bag(records.select("a", "b", "c")) == bag([("1", value, "3"), ("4", "5", "6")])
 
 
+def test_the_rest_of_a_large_file_after_an_unclosed_quote_is_not_gathered_in_one_row(spark, schema, tmp_path):
+    stage = write_files(tmp_path, {"f.csv": 'h\n1,2,3\n1,2,"3\n' + "4,5,6\n" * 10_000})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        sound, unclosed = read_records(spark, stage, schema, large_file_bytes=0).orderBy("position").collect()
+    assert (sound.malformed, sound.loadable, unclosed.malformed) == (False, False, True)
+    assert unclosed.record.startswith('1,2,"3\n4,5,6') and len(unclosed.record) < 5100
+
+
+def test_compressed_and_plain_files_side_by_side(spark, schema, tmp_path):
+    text = 'h\n1,"two\nlines",3\n'
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    records = read_records(spark, write_files(tmp_path, {"plain.csv": text}), schema)
+    assert bag(records.select("file_path", "b")) == bag([("packed.csv.gz", "two\nlines"), ("plain.csv", "two\nlines")])
+
+
 def test_ordinary_files_are_split_once_and_not_shuffled(spark, schema, tmp_path):
     plan = plan_of(read_records(spark, write_files(tmp_path, {"f.csv": "h\n1,2,3"}), schema))
     assert "Exchange" not in plan

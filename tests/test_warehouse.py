@@ -38,7 +38,7 @@ def test_a_stopped_change_leaves_every_table_as_it_was(spark, warehouse):
         change.append(OTHERS, spark.range(5))
         raise KeyboardInterrupt
     assert (warehouse.read(NUMBERS).count(), warehouse.read(OTHERS).count()) == (2, 0)
-    assert len(warehouse.unused_folders()) == 2
+    assert len(warehouse.unused_paths()) == 2
 
 
 def test_a_snapshot_outlasts_later_changes(spark, warehouse):
@@ -75,7 +75,7 @@ def test_rows_are_routed_to_the_first_table_that_wants_them(spark, warehouse):
         got = change.route(spark.range(5, 9), {NUMBERS: F.col("id") < 6, OTHERS: F.col("id") < 8, unused: F.lit(False)})
     assert [rows.count() for rows in got.values()] == [1, 2, 0]
     assert bag(warehouse.read(NUMBERS)) == bag([(0,), (1,), (5,)])
-    assert warehouse.unused_folders() == []
+    assert warehouse.unused_paths() == [warehouse.root.child("manifests/0000000001.json")]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
