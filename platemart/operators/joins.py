@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from platemart.operators.sizing import estimated_bytes, fits_broadcast
 from platemart.session import shuffle_partitions
 
-# At most this many keys are salted. Any other key holds under 1/256 of the rows and is joined as it is.
-_SALTED_KEYS = 256
+# A key is heavy if it would fill more than one such piece of a shuffle partition.
 _PIECES_PER_PARTITION = 4
+# The least and the most that a frequent-items sketch tracks. The latter is Spark's limit.
+_SKETCH_ITEMS = 1024, 1_000_000
 _SALT = "_salt"
 # How many times larger than a batch's keys a table must be for filtering it first to pay.
 _WORTH_NARROWING = 10
 
+# For each number of salts, the hashes of the keys that get so many.
+HeavyKeys = dict[int, list[int]]
+
 
 def balanced_join(
     rows: DataFrame,
@@ -29,24 +35,14 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for an inner, left, left semi or left anti join with skewed ``rows``.
 
-    A table of checked, small size is broadcast. Otherwise the keys of ``rows`` are counted first, the rows of
+    A table of checked, small size is broadcast. Otherwise the keys of ``rows`` are sketched first, the rows of
     each heavy key are dealt over as many salts as its share calls for, and the table's rows for just those
-    keys are copied to each salt. If ``rows`` is costly to compute, ``key_source`` names a cheaper DataFrame
-    with about the same keys; it affects only the balance, never the result.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    key_hash = F.xxhash64(*on)
-    heavy = _salts_per_heavy_key(rows if key_source is None else key_source, key_hash)
-    if not heavy:
-        return rows.join(table, list(on), how)
+    keys are copied to each salt. The salt depends on the whole row, so pass only the columns that are needed.
 
-    salts_by_hash = F.create_map(*(F.lit(number).cast("bigint") for pair in heavy.items() for number in pair))
-    salts = F.when(key_hash.isin(list(heavy)), salts_by_hash[key_hash]).otherwise(1)
-    # The partition number separates even exact copies of a row. Unlike a random salt, it is the same on a retry.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+    If ``rows`` is costly to compute, ``key_source`` names a cheaper DataFrame with about the same keys; it
+    affects only the balance, never the result.
+    """
+    return look_up(rows, [(table, on)], how, key_source=key_source)
 
 
 def look_up(
@@ -59,12 +55,17 @@ def look_up(
     """:func:`balanced_join` with several tables, each given with its join columns, which ``rows`` all have.
 
     Null never matches, and several matches multiply a row. A miss drops the row if ``how`` is ``inner``, and
-    leaves that table's columns null if it is ``left``.
+    leaves that table's columns null if it is ``left``. One pass finds the heavy keys of all lookups.
     """
-    joined = rows
-    for table, on in lookups:
-        joined = balanced_join(joined, table, on, how, key_source=rows if key_source is None else key_source)
-    return joined
+    planned = [(table, tuple(on), fits_broadcast(table)) for table, on in lookups]
+    shuffled_keys = sorted({on for _, on, is_small in planned if not is_small})
+    heavy = _heavy_keys(rows if key_source is None else key_source, shuffled_keys)
+    for table, on, is_small in planned:
+        if is_small:
+            rows = rows.join(F.broadcast(table), list(on), how)
+        else:
+            rows = _salted_join(rows, table, on, how, heavy[on])
+    return rows
 
 
 def narrowed_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -81,10 +82,55 @@ def narrowed_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return table.join(F.broadcast(keys), list(on), "left_semi")
 
 
-def _salts_per_heavy_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The number of salts for each key hash that would fill more than its piece of a shuffle partition."""
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, heavy: HeavyKeys) -> DataFrame:
+    if not heavy:
+        return rows.join(table, list(on), how)
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in heavy.items()), F.lit(1))
+    salted = rows.withColumn(_SALT, F.when(salts > 1, F.pmod(_row_hash(rows), salts)).otherwise(0))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Tells rows apart by their values, and exact copies by their partition. Unlike a random number or a row's
+    position, it is the same when a lost task is run again.
+    """
+    plain = [
+        rows[place]
+        for place, field in enumerate(rows.schema)
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    return F.hash(F.spark_partition_id(), *plain)
+
+
+def _heavy_keys(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], HeavyKeys]:
+    """The heavy values of each key. There are fewer of them than the shuffle has pieces, however many rows.
+
+    Each task sends one frequent-items sketch per key, and these are merged in two steps, so no row is shuffled.
+    """
+    found = {key: defaultdict(list) for key in keys}
+    if not keys:
+        return found
     partitions = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key_hash.alias("hash")).rollup("hash").count()
-    heaviest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(_SALTED_KEYS + 1))
-    piece = max(heaviest.pop(None, 0) / partitions / _PIECES_PER_PARTITION, 1)
-    return {key: math.ceil(count / piece) for key, count in heaviest.items() if count > piece}
+    pieces = partitions * _PIECES_PER_PARTITION
+    tracked = min(max(2 * pieces, _SKETCH_ITEMS[0]), _SKETCH_ITEMS[1])
+    hashes = [F.xxhash64(*key).alias(f"hash{number}") for number, key in enumerate(keys)]
+    tops = [F.expr(f"approx_top_k(hash{number}, {tracked}, {tracked})") for number in range(len(keys))]
+    total = F.array(F.struct(F.lit(None).cast("bigint").alias("item"), F.count("*").alias("count")))
+    counts = (
+        rows.select((F.spark_partition_id() % partitions).alias("part"), *hashes)
+        .groupBy("part")
+        .agg(F.array(total, *tops).alias("tops"))
+        .select(F.posexplode("tops").alias("place", "top"))
+        .select("place", F.inline("top"))
+        .groupBy("place", "item")
+        .agg(F.sum("count").alias("rows"))
+        .orderBy(F.col("place") > 0, F.desc("rows"))
+        .take(1 + len(keys) * pieces)
+    )
+    for place, key_hash, count in counts[1:]:
+        needed = count / max(counts[0].rows / pieces, 1)
+        if needed > 1:
+            found[keys[place - 1]][2 ** math.ceil(math.log2(needed))].append(key_hash)
+    return found
