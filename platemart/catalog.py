@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame
 Query = Callable[..., DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_AREAS = ("audits", "inspection", "learning", "matching", "plans", "reports", "streaming")
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the library, by function name."""
-    names = (info.name for info in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."))
-    # The readers take the same two parameters, but are not queries.
-    modules = [importlib.import_module(name) for name in names if not name.startswith(f"{__package__}.sources")]
+    """Every query on the warehouse's tables, by function name."""
+    modules = [
+        importlib.import_module(f"{__package__}.{area}.{module.name}")
+        for area in _AREAS
+        for module in pkgutil.iter_modules([str(_PACKAGE / area)])
+    ]
     return {
         name: function
         for module in modules

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from platemart.operators.joins import balanced_join, look_up
 from platemart.operators.sizing import with_known_size
-from platemart.sources.scratch import materialize
+from platemart.sources.scratch import materialize, release
 
 # How many Arrow batches of edges a task holds at once: a million edges at Spark's default batch size.
 _BATCHES_AT_ONCE = 100
@@ -56,13 +56,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moves.append(materialize(_lowest_neighbours(edges, seed=len(moves))))
         ends = [(moves[-1].toDF(end, f"new_{end}"), [end]) for end in "ab"]
         moved = look_up(edges, ends, "inner").select("new_a", "new_b")
-        edges = materialize(_shorten_paths(moved.toDF("a", "b"), seed=len(moves)))
+        spent, edges = edges, materialize(_shorten_paths(moved.toDF("a", "b"), seed=len(moves)))
+        release(spent)
 
-    labels = (moves.pop() if moves else edges).toDF("node", "component")
+    labels = moves.pop() if moves else edges
     for move in reversed(moves):
         followed = balanced_join(move, labels.toDF("target", "component"), ["target"], "left")
-        labels = materialize(followed.select("node", F.coalesce("component", "target").alias("component")))
-    return labels
+        spent, labels = labels, materialize(followed.select("node", F.coalesce("component", "target").alias("label")))
+        release(spent, move)
+    return labels.toDF("node", "component")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,8 +63,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that one's last tasks do not leave the cluster idle.
 
-    The jobs inherit the caller's job group and tags. The first failure is raised once all have ended.
+    The jobs inherit the caller's job group, tags and context. The first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

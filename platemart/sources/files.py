@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
+import pyarrow.fs as arrow_fs
 from pyspark.sql import SparkSession
 
 # File streams pass over files that are a week older than the newest one unless maxFileAge is raised.
@@ -16,6 +18,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def arrow_location(hadoop_uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and path under which a Python task reaches a location as Hadoop prints it."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", hadoop_uri, re.DOTALL).groups("")
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -57,23 +65,30 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. Raises if the name is taken."""
+    def publish(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. Raises if the name is found to be taken."""
         draft, target = self._path(self.child(f"_draft-{uuid.uuid4().hex}")), self._path(self.child(name))
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.child(name))
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        location = self.child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path(location))
-        self._fs.deleteOnExit(self._path(location))
-        return location
-
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(f"{escape_glob(self.uri)}/{pattern}")) or []
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below ``parent``, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path(self.uri))
+        self._fs.deleteOnExit(self._path(self.uri))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path(self.uri), True)
+        self._fs.cancelDeleteOnExit(self._path(self.uri))

@@ -8,12 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platemart.session import is_local, run_concurrently
-from platemart.sources.files import Folder, escape_glob
+from platemart.sources.files import TemporaryFolder, escape_glob
+
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,16 +42,38 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from Parquet, until the application ends.
+    """Compute the rows once and read them back from Parquet, until they are released or the application ends.
 
     This cuts the lineage, fixes generated ids, and tells the optimizer the rows' true size.
     """
     spark = rows.sparkSession
-    location = Folder(spark, shared_folder(spark)).temporary_child("platemart-scratch")
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(escape_glob(location))
+    folder = TemporaryFolder(spark, shared_folder(spark), "platemart-scratch")
+    rows.write.mode("append").parquet(folder.uri)
+    table = spark.read.schema(rows.schema).parquet(escape_glob(folder.uri))
+    _folders[table] = folder
+    _made_in_scope.get([]).append(table)
+    return table
 
 
 def materialize_all(*parts: DataFrame) -> list[DataFrame]:
     """:func:`materialize` independent DataFrames side by side."""
     return run_concurrently(parts[0].sparkSession, [partial(materialize, rows) for rows in parts])
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """:func:`release` all that is materialized inside the block when it ends. For work that stores its results."""
+    made: list[DataFrame] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        release(*made)

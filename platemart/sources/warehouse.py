@@ -8,7 +8,8 @@ and then publishes one small manifest that lists the folders of every table::
 
 Readers follow the latest manifest. A job that stops before publishing has changed nothing, however many
 tables it had written, and an append never copies the rows that are there. One job writes to a warehouse
-at a time; a change that was overtaken by another is refused.
+at a time. A change that finds itself overtaken is refused, but that is a safety net and no lock: where a
+rename replaces its target, as on local disks and object stores, two changes in the same instant can both pass.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from platemart.model import Table
 from platemart.operators.columns import conform
@@ -33,7 +35,8 @@ _DATA, _MANIFESTS = "data/", "manifests/"
 class Snapshot:
     """The tables of a warehouse as one manifest lists them.
 
-    ``progress`` holds small notes that jobs publish together with their rows, such as a stream's last batch.
+    ``added_columns`` holds the names and types of the columns that tables were given later. ``progress`` holds
+    small notes that jobs publish together with their rows, such as a stream's last batch.
     """
 
     def __init__(self, spark: SparkSession, root: Folder):
@@ -43,11 +46,25 @@ class Snapshot:
         manifest = json.loads(root.read_text(_MANIFESTS + latest)) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.folders: dict[str, list[str]] = manifest.get("folders", {})
+        self.added_columns: dict[str, dict[str, str]] = manifest.get("added_columns", {})
         self.progress: dict[str, Any] = manifest.get("progress", {})
 
+    def schema(self, table: Table) -> StructType:
+        """The table's declared columns, then those that were added to it in this warehouse."""
+        added = {name: DataType.fromDDL(ddl) for name, ddl in self.added_columns.get(table.name, {}).items()}
+        return Table(table.name, {**table.types, **added}).schema
+
     def read(self, table: Table) -> DataFrame:
-        """The table's declared columns; null where its files lack one, and no rows if it has no files."""
-        return self._read_folders(self.folders.get(table.name, []), table.schema)
+        """The table's columns; null where its files lack one, and no rows if it has no files."""
+        return self._read_folders(self.folders.get(table.name, []), self.schema(table))
+
+    def read_undeclared(self, name: str) -> DataFrame:
+        """A table that has no declaration, with the columns of its files."""
+        return self.spark.read.parquet(*map(escape_glob, self.locations(name)))
+
+    def locations(self, name: str) -> list[str]:
+        """Where the table's Parquet data lies."""
+        return [self._locate(folder) for folder in self.folders.get(name, [])]
 
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -65,9 +82,13 @@ class Change(Snapshot):
     Different tables may be written from different threads.
     """
 
+    def __init__(self, spark: SparkSession, root: Folder):
+        super().__init__(spark, root)
+        self._published = self._content()
+
     def append(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Add rows to the table and return them as stored, with the ``keep`` columns after the declared ones."""
-        rows = conform(rows, table.schema, keep)
+        rows = conform(rows, self.schema(table), keep)
         folder = _new_folder(table.name)
         rows.write.parquet(self._locate(folder))
         return self._add_folders(table, [folder], rows.schema)
@@ -93,15 +114,27 @@ class Change(Snapshot):
         """Make existing Parquet data part of the table, where it lies. It is only ever read."""
         self.folders.setdefault(table.name, []).append(Folder(self.spark, location).uri)
 
+    def add_column(self, table: Table, name: str, data_type: DataType) -> None:
+        """Give the table a column that is null in the rows it has, unless it has that column. No file is rewritten."""
+        present = {field.name.lower(): field.dataType for field in self.schema(table)}
+        if name.lower() not in present:
+            self.added_columns.setdefault(table.name, {})[name] = data_type.simpleString()
+        elif present[name.lower()] != data_type:
+            raise ValueError(f"{table.name} has a column {name} of another type.")
+
     def truncate(self, table: Table) -> None:
         """Empty the table. Its files stay for those who are still reading them."""
         self.folders[table.name] = []
 
     def publish(self) -> None:
-        """Make the change visible."""
-        manifest = {"version": self.version + 1, "folders": self.folders, "progress": self.progress}
-        self.root.publish_text(f"{_MANIFESTS}{self.version + 1:010d}.json", json.dumps(manifest, indent=1))
-        self.version += 1
+        """Make the change visible, unless it changes nothing."""
+        if self._content() != self._published:
+            manifest = json.dumps({"version": self.version + 1, **self._content()}, indent=1)
+            self.root.publish(f"{_MANIFESTS}{self.version + 1:010d}.json", manifest.encode())
+            self.version, self._published = self.version + 1, self._content()
+
+    def _content(self) -> dict[str, Any]:
+        return deepcopy({"folders": self.folders, "added_columns": self.added_columns, "progress": self.progress})
 
     def _add_folders(self, table: Table, folders: Sequence[str], schema: StructType) -> DataFrame:
         self.folders.setdefault(table.name, []).extend(folders)
