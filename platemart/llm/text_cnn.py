@@ -30,7 +30,7 @@ class NetworkShape:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 600
+    steps: int = 400
     seed: int = 0
 
 

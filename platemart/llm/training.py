@@ -10,6 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platemart.llm.batches import bounded
+from platemart.llm.shingles import shingle_sets
+
+# A text is taken for an edited copy if earlier ones had most of its so many lowest hashes of three-word runs.
+_SKETCH_SHINGLES = 16
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -40,9 +46,10 @@ def binary_labels(labels: DataFrame, id: str, label: str) -> DataFrame:
 def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
     """Whole labelled documents, picked by a hash of their text until the bound is reached, in that order.
 
-    ``documents`` have an ``id``, a ``text`` and any further columns, and ``labels`` are :func:`binary_labels`. Equal
-    texts are picked once, so that a mass of copies cannot fill the sample. The choice is made on lengths alone, and
-    only the chosen texts leave their executors. A text larger than the whole bound is never chosen.
+    ``documents`` have an ``id``, a ``text`` and any further columns, and ``labels`` are :func:`binary_labels`. The
+    choice is made on lengths alone, and only the chosen texts leave their executors. A text larger than the whole
+    bound is never chosen. Copies, exact or edited, count once: a family that shares a label would otherwise make
+    each of its rare words look telling.
     """
     keyed = documents.withColumn("rank", F.xxhash64("text"))
     sizes = keyed.select("id", "rank", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
@@ -57,7 +64,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     )
     fitting = np.count_nonzero(np.cumsum(shortlist["size"].to_numpy(), dtype=np.int64) <= bound.text_bytes)
     chosen = F.broadcast(documents.sparkSession.createDataFrame(shortlist[:fitting].drop_columns("size")))
-    return keyed.join(chosen, ["id", "rank"]).dropDuplicates(["rank"]).toArrow().sort_by("rank")
+    sample = keyed.join(chosen, ["id", "rank"]).dropDuplicates(["rank"]).toArrow().sort_by("rank")
+    return without_edited_copies(sample)
+
+
+def without_edited_copies(sample: pa.Table) -> pa.Table:
+    """The rows whose ``text`` is mostly new among the earlier rows with their ``label``."""
+    seen: dict[int, set[int]] = {0: set(), 1: set()}
+    is_new = []
+    for piece in (piece for batch in sample.to_batches() for piece in bounded(batch)):
+        for shingles, label in zip(shingle_sets(piece["text"], 3), piece["label"].to_pylist()):
+            sketch = set(shingles[:_SKETCH_SHINGLES].tolist())
+            is_new.append(2 * len(sketch & seen[label]) <= len(sketch))
+            seen[label] |= sketch
+    return sample.filter(pa.array(is_new, pa.bool_()))
 
 
 def predictions(scored: DataFrame, held_out: Fold, threshold: float, *more: str) -> DataFrame:
