@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 _TELLING = (
     *("Mr {name}", "Mr. {name}", "Mrs. {name}", "Ms. {name}", "Dr. {name}", "Prof. {name}", "Dear {name},"),
     *("Herr {name}", "Frau {name}", "Monsieur {name}", "Madame {name}", "Señor {name}", "Señora {name}"),
-    *("my name is {name}", "Name: {name}", "ich heiße {name}", "je m'appelle {name}", "me llamo {name}"),
+    *("my name is {name}", "Name: {name}", "Ich heiße {name}", "je m'appelle {name}", "me llamo {name}"),
     *("lives at {address}", "Address: {address}", "ship it to {address}.", "{address}", "{address}", "{address}"),
     *("call {phone}", "Tel. {phone}", "Phone: {phone}", "reach me on {phone}.", "{phone}", "{phone}"),
     *("SSN {id_number}", "SSN: {id_number}", "security number is {id_number}.", "{id_number}"),
     *('token = "{secret}"', 'password: "{secret}"', "api_key={secret}", "Bearer {secret}", "secret = '{secret}'"),
+    *("password={secret}", "{access_key}", "{access_key}"),
     *("card {card}", "{card}", "{card}", "{number} {card}", "{card} {number}"),
 )
 # Phrases that look somewhat like them and give away nothing.
@@ -32,37 +33,43 @@ _HARMLESS = (
     *("{number}", "{number}", "{number}", "{number} {number}", "commit {checksum}", "sha256: {checksum}"),
     *('mode = "{word}"', "the street", "a long road", "call {word}", "name is {word}", "dear {word}", "a token {word}"),
     *("{word}@{word}.{word}", "{word}.{number}@{word}.{word}", "St. {title}", "{word}", "{word}", "{word}", "{word}"),
+    *("{heading}", "{heading}.", "{word}. {heading}", "{title}. {title}", "{title}. {title}. {title}", "{title},"),
 )
-# The forms of each field: # is a digit, ^ a capitalised word, _ a word, ! a capital, % eight hexadecimal digits and
-# * eight letters or digits.
+# The forms of each field: # is a digit, ^ a capitalised word, _ a word, ! a capital, % eight hexadecimal digits,
+# * eight letters or digits, and & eight capitals or digits.
 _FORMS = {
     "name": ("^", "^ ^", "^ ^", "^ ^-^"),
     "address": ("## ^ Street", "### ^ ^ Road", "# ^ Avenue", "#### ^ Lane", "## rue ^", "Calle ^ ##", "^ Straße ##"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0### ### ####"),
     "id_number": ("###-##-####",),
-    "secret": ("%%%%", "%%%%%", "***", "*****"),
+    "secret": ("%%", "%%%%", "%%%%%", "***", "*****"),
+    "access_key": ("!!!!&&",),
     "card": ("################", "###############", "#### #### #### ####", "####-####-####-####"),
     "title": ("^", "^ ^", "^ ^ ^"),
+    "heading": tuple(" ".join("^" * length) for length in range(3, 12)),
     "number": ("#", "##", "###", "####", "#.#", "#.##.#", "##,###", "####-##-##", "##:##", "######", "###.##.#.###"),
     "acronym": ("!!", "!!!"),
     "checksum": ("%", "%%%%%"),
     "word": ("_",),
 }
-_PERSONAL_KINDS = ("name", "address", "phone", "id_number", "secret", "card")
+_KINDS = {kind: kind for kind in ("name", "address", "phone", "id_number", "secret", "card")} | {"access_key": "secret"}
 _ALPHABETS = {
     "#": (string.digits, 1),
     "!": (string.ascii_uppercase, 1),
     "%": (string.hexdigits[:16], 8),
     "*": (string.ascii_letters + string.digits, 8),
+    "&": (string.ascii_uppercase + string.digits, 8),
 }
 # What stands between the words around a phrase: mostly a space, but crawled text has clutter too.
 _SEPARATORS = (*" " * 12, " | ", "!! ", "*** ", "### ", "%% ", "&& ", "$$ ", " - ")
 
 
-def starter_examples(spark: SparkSession, per_phrase: int = 24, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, per_phrase: int = 16, seed: int = 0) -> DataFrame:
     """``text`` and its ``spans``, as ``kind``, ``start`` and ``end``, for so many rows per phrase."""
     maker = _Maker(seed)
     rows = [maker.example(phrase) for phrase in _TELLING + _HARMLESS for _ in range(per_phrase)]
+    # A name has the shape of any title, so each of its phrases also comes with other words, to no effect.
+    rows += [maker.decoy(phrase) for phrase in _TELLING if "{name}" in phrase for _ in range(2 * per_phrase)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -73,13 +80,20 @@ class _Maker(random.Random):
         text, spans = restyle(self._prose(separator)), []
         for literal, field, _, _ in string.Formatter().parse(phrase):
             text += restyle(literal)
-            value = restyle(re.sub(r"[#^_!%*]", self._fill, self.choice(_FORMS[field]))) if field else ""
-            if field in _PERSONAL_KINDS:
-                spans.append({"kind": field, "start": len(text), "end": len(text) + len(value)})
+            value = restyle(re.sub(r"[#^_!%*&]", self._fill, self.choice(_FORMS[field]))) if field else ""
+            if field in _KINDS:
+                spans.append({"kind": _KINDS[field], "start": len(text), "end": len(text) + len(value)})
             text += value
         after = self._prose(separator, begins_sentence=text.endswith("."))
         return {"text": (text + separator + restyle(after)).rstrip(), "spans": spans}
 
+    def decoy(self, phrase: str) -> dict:
+        def other_letter(letter: re.Match) -> str:
+            return self.choice(string.ascii_uppercase if letter[0].isupper() else string.ascii_lowercase)
+
+        before, _, after = phrase.partition("{name}")
+        return self.example(re.sub("[A-Za-z]", other_letter, before) + "{title}" + after)
+
     def _fill(self, sign: re.Match) -> str:
         if sign[0] in _ALPHABETS:
             alphabet, length = _ALPHABETS[sign[0]]
@@ -87,7 +101,8 @@ class _Maker(random.Random):
         return self._word().capitalize() if sign[0] == "^" else self._word()
 
     def _word(self) -> str:
-        syllables = (self.choice("bcdfghlmnprstv") + self.choice("aaeeiioouéü") for _ in range(self.randint(1, 6)))
+        length = self.choice((1, 1, 2, 2, 3, 3, 4, 5, 6))
+        syllables = (self.choice("bcdfghlmnprstv") + self.choice("aaeeiioouéü") for _ in range(length))
         return "".join(syllables)[self.randint(0, 1) :] * self.choices((1, 3), (30, 1))[0]
 
     def _prose(self, separator: str, begins_sentence: bool = True) -> str:

@@ -34,16 +34,20 @@ def pattern_spans(text: str) -> Iterator[Span]:
 
 
 def is_plausible(kind: str, value: str) -> bool:
-    """An IP address has no part above 255, a card 14 to 19 digits that pass Luhn's check, and a phone number 10 to
-    15 digits. Other kinds have no such rule.
+    """An IP address has no part above 255, a card 14 to 19 digits that pass Luhn's check, a phone number 10 to 15
+    digits, a street address a number, and a name no word twice. Other kinds have no such rule.
     """
+    if kind == "name":
+        return len(set(value.split())) == len(value.split())
     if kind == "ip":
         return all(len(part) <= 3 and int(part) <= 255 for part in re.findall("[1-9][0-9]*", value))
     digits = [int(digit) for digit in re.findall("[0-9]", value)]
     if kind == "card":
         checksum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
         return 14 <= len(digits) <= 19 and checksum % 10 == 0
-    return kind != "phone" or 10 <= len(digits) <= 15
+    if kind == "phone":
+        return 10 <= len(digits) <= 15
+    return kind != "address" or bool(digits)
 
 
 def _may_match(text: str) -> bool:
