@@ -55,10 +55,10 @@ class TextCnn:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         words = Words.of(texts, LETTERS_AND_DIGITS)
-        windows, origins = self._windows(self._rows(words), words.counts)
+        windows, places, origins = self._windows(self._rows(words), words.counts)
         pooled = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
-        for start in range(0, len(windows), _PLACES_AT_ONCE):
-            responses = self.filters @ np.ascontiguousarray(windows[start : start + _PLACES_AT_ONCE]).T
+        for start in range(0, len(places), _PLACES_AT_ONCE):
+            responses = self.filters @ windows[places[start : start + _PLACES_AT_ONCE]].T
             met = slice(origins.searchsorted(start, "right") - 1, origins.searchsorted(start + responses.shape[1]))
             strongest = np.maximum.reduceat(responses, np.maximum(origins[met] - start, 0), axis=1)
             np.maximum(pooled[met], strongest.T, out=pooled[met])
@@ -83,12 +83,16 @@ class TextCnn:
         stems = hasher(words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
         return buckets_of(np.stack([whole, whole << np.uint64(32), ~stems]), self.shape.hash_bits)
 
-    def _windows(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors from each place on, side by side, and each text's first place. Zeros follow every text."""
-        origins, dimensions = offsets_of(counts + self._reach), self.shape.dimensions
-        vectors = np.zeros((origins[-1] + self._reach - 1, dimensions), np.float32)
-        vectors[ranges(origins[:-1], counts)] = sum(self.embeddings.take(row, axis=0) for row in rows)
-        return sliding_window_view(vectors.ravel(), self._reach * dimensions)[::dimensions], origins
+    def _windows(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors from each place on, side by side; the places that count; and each text's offset among those.
+
+        Zeros follow every text, so that no window reaches the next. One all-zero window counts for each text.
+        """
+        firsts, dimensions = offsets_of(counts + self._reach), self.shape.dimensions
+        vectors = np.zeros((firsts[-1], dimensions), np.float32)
+        vectors[ranges(firsts[:-1], counts)] = sum(self.embeddings.take(row, axis=0) for row in rows)
+        windows = sliding_window_view(vectors.ravel(), self._reach * dimensions)[::dimensions]
+        return windows, ranges(firsts[:-1], counts + 1), offsets_of(counts + 1)
 
     def _hidden(self, pooled: np.ndarray) -> np.ndarray:
         return np.maximum(pooled + self.filter_biases, 0)
@@ -115,15 +119,15 @@ class TextCnn:
     def _learn(self, examples: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
         """Update the embeddings that won a pooling, and return the gradients of all other weights."""
         rows, counts = np.concatenate(examples, axis=1), np.array([example.shape[1] for example in examples])
-        windows, origins = self._windows(rows, counts)
-        responses = self.filters @ np.ascontiguousarray(windows).T
-        winners = np.stack([start + responses[:, start:end].argmax(axis=1) for start, end in zip(origins, origins[1:])])
-        hidden = self._hidden(responses[np.arange(len(self.filters)), winners])
+        windows, places, origins = self._windows(rows, counts)
+        responses = self.filters @ windows[places].T
+        best = np.stack([start + responses[:, start:end].argmax(axis=1) for start, end in zip(origins, origins[1:])])
+        hidden, winners = self._hidden(responses[np.arange(len(self.filters)), best]), places[best]
         errors = ((sigmoid(hidden @ self.weights + self.bias) - labels) / len(labels)).astype(np.float32)
         at_filters = errors[:, None] * self.weights * (hidden > 0)
 
         word_at = np.full(len(windows) + self._reach, -1)
-        word_at[ranges(origins[:-1], counts)] = np.arange(rows.shape[1])
+        word_at[ranges(places[origins[:-1]], counts)] = np.arange(rows.shape[1])
         words = word_at[winners[..., None] + np.arange(self._reach)].ravel()
         at_words = (at_filters[..., None] * self.filters).reshape(len(words), -1)
         np.subtract.at(self.embeddings, rows[:, words[words >= 0]], 0.1 * at_words[words >= 0])
