@@ -34,6 +34,7 @@ _HARMLESS = (
     *('mode = "{word}"', "the street", "a long road", "call {word}", "name is {word}", "dear {word}", "a token {word}"),
     *("{word}@{word}.{word}", "{word}.{number}@{word}.{word}", "St. {title}", "{word}", "{word}", "{word}", "{word}"),
     *("{heading}", "{heading}.", "{word}. {heading}", "{title}. {title}", "{title}. {title}. {title}", "{title},"),
+    *("{date}", "on {date}", "{date} {number}"),
 )
 # The forms of each field: # is a digit, ^ a capitalised word, _ a word, ! a capital, % eight hexadecimal digits,
 # * eight letters or digits, and & eight capitals or digits.
@@ -47,7 +48,8 @@ _FORMS = {
     "card": ("################", "###############", "#### #### #### ####", "####-####-####-####"),
     "title": ("^", "^ ^", "^ ^ ^"),
     "heading": tuple(" ".join("^" * length) for length in range(3, 12)),
-    "number": ("#", "##", "###", "####", "#.#", "#.##.#", "##,###", "####-##-##", "##:##", "######", "###.##.#.###"),
+    "number": ("#", "##", "###", "####", "#.#", "#.##.#", "##,###", "##:##", "######", "###.##.#.###"),
+    "date": ("####-##-##", "##-##-####", "##.##.####", "##/##/####"),
     "acronym": ("!!", "!!!"),
     "checksum": ("%", "%%%%%"),
     "word": ("_",),
@@ -60,6 +62,8 @@ _ALPHABETS = {
     "*": (string.ascii_letters + string.digits, 8),
     "&": (string.ascii_uppercase + string.digits, 8),
 }
+# Words of the phrases that tell nothing by themselves, so they also occur around them.
+_SMALL_WORDS = ("a", "at", "by", "from", "ich", "in", "is", "it", "je", "me", "my", "on", "st", "the", "to")
 # What stands between the words around a phrase: mostly a space, but crawled text has clutter too.
 _SEPARATORS = (*" " * 12, " | ", "!! ", "*** ", "### ", "%% ", "&& ", "$$ ", " - ")
 
@@ -107,9 +111,10 @@ class _Maker(random.Random):
 
     def _prose(self, separator: str, begins_sentence: bool = True) -> str:
         text = ""
-        for _ in range(self.randint(0, 6)):
+        for _ in range(self.randint(0, 9)):
             mark = self.choices(("", ",", ".", ".\n"), (12, 2, 3, 1))[0]
-            word = self._word().capitalize() if begins_sentence else self._word()
-            text += word + mark + ("" if mark.endswith("\n") else separator)
+            word = self.choice(_SMALL_WORDS) if self.random() < 0.3 else self._word()
+            text += (word.capitalize() if begins_sentence else word) + mark
+            text += "" if mark.endswith("\n") else separator
             begins_sentence = "." in mark
         return text

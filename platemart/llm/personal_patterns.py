@@ -35,7 +35,8 @@ def pattern_spans(text: str) -> Iterator[Span]:
 
 def is_plausible(kind: str, value: str) -> bool:
     """An IP address has no part above 255, a card 14 to 19 digits that pass Luhn's check, a phone number 10 to 15
-    digits, a street address a number, and a name no word twice. Other kinds have no such rule.
+    digits, an identity number at least 9, a street address a number, and a name no word twice. Other kinds have no
+    such rule.
     """
     if kind == "name":
         return len(set(value.split())) == len(value.split())
@@ -47,7 +48,7 @@ def is_plausible(kind: str, value: str) -> bool:
         return 14 <= len(digits) <= 19 and checksum % 10 == 0
     if kind == "phone":
         return 10 <= len(digits) <= 15
-    return kind != "address" or bool(digits)
+    return len(digits) >= {"id_number": 9, "address": 1}.get(kind, 0)
 
 
 def _may_match(text: str) -> bool:

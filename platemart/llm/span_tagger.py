@@ -22,7 +22,7 @@ _LENGTH_CLASS = np.searchsorted([1, 2, 3, 4, 5, 6, 9, 12, 19], np.arange(21))
 _N_LENGTHS = int(_LENGTH_CLASS.max()) + 1
 # A token touches the one before, follows it on the same line, or begins a line.
 _N_GAPS = 3
-_NEIGHBOURS = (-2, -1, 0, 1, 2)
+_NEIGHBOURS = (-3, -2, -1, 0, 1, 2)
 # A word that so many examples' tokens spell is a feature itself. Rarer ones are known by shape alone.
 _MIN_CUE_COUNT = 5
 
@@ -42,7 +42,7 @@ class Span(NamedTuple):
 class SpanTagger:
     """Learned from texts with their spans. A token belongs to the span in which it starts."""
 
-    def __init__(self, texts: pa.Array, spans: Sequence[Sequence[Mapping]], steps: int = 60, decay: float = 0.1):
+    def __init__(self, texts: pa.Array, spans: Sequence[Sequence[Mapping]], steps: int = 50, decay: float = 0.3):
         self.kinds: list[str] = sorted({span["kind"] for own in spans for span in own})
         tokens = Words.of(texts, _TOKENS, lower=False)
         spellings, counts = np.unique(_spellings(tokens), return_counts=True)
