@@ -24,16 +24,17 @@ class Segmenter:
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = dict(scores)
-        self._prefixes = {piece[:length] for piece in scores for length in range(1, len(piece) + 1)}
+        # Each maps to itself, so that all paths share one string for it.
+        self._prefixes = {piece[:length]: piece[:length] for piece in scores for length in range(1, len(piece) + 1)}
         self._longest = max(map(len, scores), default=1)
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path, each soon after it is certain. An unknown character is a piece of its own."""
-        prefixes, longest, extend = self._prefixes, self._longest, self._extend
+        as_prefix, longest, extend = self._prefixes.get, self._longest, self._extend
         best = committed = [None, "", 0.0, 0]
         window: list[Opening] = []
         for end, character in enumerate(characters, 1):
-            window = [(path, grown) for path, tail in window if (grown := tail + character) in prefixes]
+            window = [(path, grown) for path, tail in window if (grown := as_prefix(tail + character))]
             window.append((best, character))
             best = extend(window, end)
             if end - committed[_END] > longest:
