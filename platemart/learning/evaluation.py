@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platemart.model import BIGINT, DOUBLE, TEXT, Table
+from platemart.sources.warehouse import Warehouse
+
 log = logging.getLogger(__name__)
 
+MODEL_SCORES = Table(
+    "model_scores", {"target": TEXT, "metric": TEXT, "held_out_rows": BIGINT, "model": DOUBLE, "baseline": DOUBLE}
+)
 _HELD_OUT_ONE_IN = 5
 _METRICS = {
     "root_mean_squared_error": lambda actual, guess: F.sqrt(F.avg(F.pow(actual - guess, 2))),
@@ -50,7 +56,17 @@ class Predictions:
             measure(actual, F.lit(self.baseline)).alias("baseline"),
         )
 
-    def reported(self) -> DataFrame:
-        """Log the held-out score beside the baseline's, and return the rows."""
-        log.info("%s, %s on %d held-out listings: model %s, baseline %s", *self.score().first())
-        return self.rows
+    def store(self, warehouse: Warehouse) -> DataFrame:
+        """Replace the table ``predicted_<target>s`` and this target's row of ``MODEL_SCORES``. Returns the former.
+
+        The score is taken from the stored predictions, so the model runs once.
+        """
+        table = Table(f"predicted_{self.target}s", {field.name: field.dataType for field in self.rows.schema})
+        with warehouse.change() as change:
+            stored = replace(self, rows=change.replace(table, self.rows))
+            other_scores = change.read(MODEL_SCORES).where(F.col("target") != self.target)
+            scores = change.replace(MODEL_SCORES, other_scores.unionByName(stored.score()))
+        if log.isEnabledFor(logging.INFO):
+            own = scores.where(F.col("target") == self.target).first()
+            log.info("%s, %s on %d held-out listings: model %s, baseline %s", *own)
+        return stored.rows

@@ -8,9 +8,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.listing import cost, rating
@@ -18,31 +16,26 @@ from platemart.functions.text import token_list
 from platemart.learning.evaluation import Predictions, held_out
 from platemart.learning.features import cost_term, food_terms, offer_terms
 from platemart.operators.columns import union_all
+from platemart.operators.naive_bayes import fit_naive_bayes
 from platemart.operators.regression import fit_additive_model
 from platemart.operators.sizing import spread
 from platemart.session import run_concurrently
-from platemart.sources.data_folder import read_listings
+from platemart.sources.data_folder import open_warehouse, read_listings
 from platemart.sources.scratch import materialize
 
 _LOWEST_RATING, _HIGHEST_RATING = 0.0, 5.0
-# Model sizes. Rarer terms and cuisines are too thinly seen to be learned; their listings are still predicted.
-_REGRESSION_TERMS = 1024
-_FOOD_TERMS = 4096
-_CUISINES = 256
 
 
 def predict_ratings(listings: DataFrame) -> Predictions:
     """An expected rating from 0 to 5, as the sum of effects of services, kind, cuisines, cost band, type and city."""
     stars = rating(places=1)
-    rows = spread(listings).withColumns(
-        {"rating": F.when(stars.between(_LOWEST_RATING, _HIGHEST_RATING), stars), "held_out": held_out()}
-    )
+    known = F.when(stars.between(_LOWEST_RATING, _HIGHEST_RATING), stars)
+    rows, terms = _examples(listings, known.alias("rating"), F.concat(offer_terms(), cost_term())), F.col("terms")
     training = rows.where(~F.col("held_out"))
-    terms = F.concat(offer_terms(), cost_term())
     model, mean = run_concurrently(
         listings.sparkSession,
         [
-            lambda: fit_additive_model(training, terms, F.col("rating"), penalty=20, commonest=_REGRESSION_TERMS),
+            lambda: fit_additive_model(training, terms, F.col("rating"), penalty=20),
             lambda: training.agg(F.avg("rating")).first()[0],
         ],
     )
@@ -61,19 +54,19 @@ def predict_costs(listings: DataFrame) -> Predictions:
     Fitting the logarithm keeps predictions positive and aims at the median, which suits an absolute error.
     """
     amount = cost(strip_commas=True)
-    rows = spread(listings).withColumns({"cost": F.when(amount > 0, amount), "held_out": held_out()})
+    rows, terms = _examples(listings, F.when(amount > 0, amount).alias("cost"), offer_terms()), F.col("terms")
     training = rows.where(~F.col("held_out"))
     model, median = run_concurrently(
         listings.sparkSession,
         [
-            lambda: fit_additive_model(training, offer_terms(), F.log("cost"), penalty=5, commonest=_REGRESSION_TERMS),
+            lambda: fit_additive_model(training, terms, F.log("cost"), penalty=5),
             lambda: training.agg(F.percentile_approx("cost", 0.5)).first()[0],
         ],
     )
     if model is None:
         predicted = F.lit(None).cast("double")
     else:
-        rows = model.predict(rows, offer_terms(), "estimate")
+        rows = model.predict(rows, terms, "estimate")
         predicted = F.exp(F.least(F.greatest("estimate", F.lit(0.0)), F.lit(math.log(2**63))))
     rows = rows.select("url", "address", "cost", "held_out", predicted.alias("predicted_cost"))
     return Predictions(rows, "cost", "mean_absolute_error", median)
@@ -81,46 +74,38 @@ def predict_costs(listings: DataFrame) -> Predictions:
 
 def predict_cuisines(listings: DataFrame) -> Predictions:
     """The likeliest main cuisine of each listing with liked dishes, by naive Bayes on dishes, menu and kind."""
-    rows = spread(listings).where(F.isnotnull("dish_liked")).select(
-        "url",
-        "address",
-        F.get(token_list("cuisines"), 0).alias("cuisine"),
-        held_out().alias("held_out"),
-        # A term that all listings have keeps the vocabulary from being empty.
-        F.array_append(food_terms(), "listing").alias("terms"),
-    )
+    main = F.get(token_list("cuisines"), 0).alias("cuisine")
+    rows = materialize(_examples(listings.where(F.isnotnull("dish_liked")), main, food_terms()))
     # A restaurant's listings repeat its dishes. Counted once, its house dishes do not look like a pattern.
     examples = rows.where(~F.col("held_out") & F.isnotnull("cuisine"))
-    training = materialize(examples.groupBy("cuisine", "terms").count())
-    commonest_first = training.groupBy("cuisine").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "cuisine")
-    cuisines = [row.cuisine for row in commonest_first.take(_CUISINES)]
-    if not cuisines:
-        predicted = F.lit(None).cast("string")
-    else:
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_FOOD_TERMS).fit(training)
-        labelled = training.withColumn("label", F.array_position(F.lit(cuisines), F.col("cuisine")) - 1)
-        model = NaiveBayes(smoothing=0.05).fit(vectorizer.transform(labelled.where(F.col("label") >= 0)))
-        rows = model.transform(vectorizer.transform(rows))
-        predicted = F.get(F.lit(cuisines), F.col("prediction").cast("int"))
-    rows = rows.select("url", "address", "cuisine", "held_out", predicted.alias("predicted_cuisine"))
-    return Predictions(rows, "cuisine", "accuracy", cuisines[0] if cuisines else None)
+    training = materialize(examples.groupBy(F.col("cuisine").alias("label"), "terms").count())
+    by_listings = training.groupBy("label").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "label")
+    model, commonest = run_concurrently(
+        listings.sparkSession, [lambda: fit_naive_bayes(training, smoothing=0.05), by_listings.first]
+    )
+    fallback = commonest.label if commonest else None
+    predicted = F.coalesce("likeliest", F.lit(fallback)).alias("predicted_cuisine")
+    rows = model.predict(rows, "likeliest").select("url", "address", "cuisine", "held_out", predicted)
+    return Predictions(rows, "cuisine", "accuracy", fallback)
 
 
-def predict_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every listing, new and unrated ones too, an expected rating. Logs the held-out error."""
-    return predict_ratings(read_listings(spark, data_dir)).reported()
+def predict_missing_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every listing, new and unrated ones too, an expected rating. Stores them and the held-out error."""
+    return predict_ratings(read_listings(spark, data_dir)).store(open_warehouse(spark, output_dir))
 
 
-def impute_missing_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every listing a cost for two, to stand in where its own is unreadable. Logs the held-out error."""
-    return predict_costs(read_listings(spark, data_dir)).reported()
+def impute_missing_costs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every listing a cost for two, to stand in where its own is unreadable. Stores them and the held-out
+    error.
+    """
+    return predict_costs(read_listings(spark, data_dir)).store(open_warehouse(spark, output_dir))
 
 
-def infer_primary_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every listing with liked dishes a main cuisine, so that it can enter the cuisine reports. Logs the
-    held-out accuracy.
+def infer_primary_cuisine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every listing with liked dishes a main cuisine, so that it can enter the cuisine reports. Stores them and
+    the held-out accuracy.
     """
-    return predict_cuisines(read_listings(spark, data_dir)).reported()
+    return predict_cuisines(read_listings(spark, data_dir)).store(open_warehouse(spark, output_dir))
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +113,7 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_listings(spark, data_dir)
     jobs = [partial(predict, listings) for predict in (predict_ratings, predict_costs, predict_cuisines)]
     return union_all(predictions.score() for predictions in run_concurrently(spark, jobs))
+
+
+def _examples(listings: DataFrame, target: Column, terms: Column) -> DataFrame:
+    return spread(listings).select("url", "address", target, held_out().alias("held_out"), terms.alias("terms"))

@@ -11,15 +11,16 @@ from platemart.operators.regression import fit_additive_model
 from platemart.sources.data_folder import read_listings
 
 
-def cost_factors(listings: DataFrame) -> DataFrame:
+def cost_factors(listings: DataFrame, joint_terms: int = 1_000_000) -> DataFrame:
     """Per cuisine, its listings and the factor by which it multiplies the cost.
 
     The logarithm of the cost, commas removed, is fitted as an intercept plus an effect for the city and one
-    for each cuisine, with a ridge penalty of 1. Listings need a positive cost, a cuisine and a city.
+    for each cuisine, with a ridge penalty of 1. Listings need a positive cost, a cuisine and a city. The fit is
+    exact for up to ``joint_terms`` cities and cuisines, which every task then holds, and approximate for rarer ones.
     """
     usable = listings.where(F.isnotnull("listed_in_city") & F.col("cuisines").rlike("[^, ]"))
     terms = F.concat(value_term("listed_in_city"), list_terms("cuisines"))
-    model = fit_additive_model(usable, terms, F.log(cost(strip_commas=True)))
+    model = fit_additive_model(usable, terms, F.log(cost(strip_commas=True)), joint_terms=joint_terms)
     if model is None:
         return listings.sparkSession.createDataFrame([], "cuisine string, listings bigint, cost_factor double")
     cuisines = model.effects().where(F.col("term").startswith(prefix("cuisines")))

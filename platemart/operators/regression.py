@@ -1,20 +1,26 @@
-"""Ridge regression on sets of categorical terms, such as ``["city=east", "cuisine=thai"]``."""
+"""Ridge regression on sets of categorical terms, such as ``["city=east", "cuisine=thai"]``.
+
+Every term gets an effect, however many there are. The commonest, which occur together all the time, are solved for
+jointly. The long tail stays in a table, where each term is fitted to what the others leave unexplained, in turns
+with the joint solution. Both steps lower the same penalised error (backfitting: Buja, Hastie and Tibshirani, 1989).
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platemart.sources.scratch import materialize
+from platemart.functions.digests import wide_hash
+from platemart.operators.joins import balanced_join
+from platemart.sources.scratch import materialize, release
 
-# Every task holds the model, so its size is bounded.
-MAX_TERMS = 1_000_000
 # The term that every example has. Its effect is the intercept.
 _CONSTANT = ""
+_PATTERN = ("pattern_high", "pattern_low")
 
 
 @dataclass(frozen=True)
@@ -23,26 +29,46 @@ class AdditiveModel:
 
     vectorizer: CountVectorizerModel
     regression: LinearRegressionModel
-    terms: DataFrame
+    common: DataFrame
+    tail: DataFrame | None
 
     def predict(self, rows: DataFrame, terms: Column, output: str) -> DataFrame:
         """The rows with the prediction for their distinct ``terms`` in a new column."""
-        vectors = self.vectorizer.transform(rows.withColumn("terms", F.array_append(terms, _CONSTANT)))
-        return self.regression.transform(vectors).select(*rows.columns, F.col("prediction").alias(output))
+        predicted = self._jointly(_with_tail_effects(rows.withColumn("terms", terms), self.tail))
+        return predicted.select(*rows.columns, (F.col("prediction") + F.col("tail_effect")).alias(output))
 
     def effects(self) -> DataFrame:
-        """``(term, examples, effect)`` for each term of the model."""
-        vectors = self.vectorizer.transform(self.terms.withColumn("terms", F.array("term")))
-        return self.regression.transform(vectors).select("term", "examples", F.col("prediction").alias("effect"))
+        """``(term, examples, effect)`` for each term."""
+        vectors = self.vectorizer.transform(self.common.withColumn("terms", F.array("term")))
+        common = self.regression.transform(vectors).select("term", "examples", F.col("prediction").alias("effect"))
+        return common if self.tail is None else common.unionByName(self.tail)
+
+    def _jointly(self, rows: DataFrame) -> DataFrame:
+        with_constant = rows.withColumn("terms", F.array_append("terms", _CONSTANT))
+        return self.regression.transform(self.vectorizer.transform(with_constant))
+
+    def _refit_tail(self, patterns: DataFrame, penalty: float) -> AdditiveModel:
+        """Move all rare terms at once. Those that share a pattern share its residual, so they cannot overshoot."""
+        residual = F.col("label") - F.col("prediction") - F.col("tail_effect")
+        sums = (
+            self._jointly(patterns)
+            .select(F.explode("terms").alias("term"), "weight", "tail_terms", residual.alias("residual"))
+            .groupBy("term")
+            .agg(*(F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("residual", "tail_terms")))
+        )
+        step = (F.col("residual") - penalty * F.col("effect")) / (F.col("tail_terms") + penalty)
+        moved = self.tail.join(sums, "term").select("term", "examples", (F.col("effect") + step).alias("effect"))
+        return replace(self, tail=materialize(moved))
 
 
 def fit_additive_model(
-    examples: DataFrame, terms: Column, label: Column, *, penalty: float = 1.0, commonest: int | None = None
+    examples: DataFrame, terms: Column, label: Column, *, penalty: float = 1.0, joint_terms: int = 1024, turns: int = 4
 ) -> AdditiveModel | None:
     """Minimise the squared errors plus ``penalty`` times the squared effects. The intercept is not penalised.
 
     ``terms`` is an array of distinct, non-empty texts. Rows with a null label are not learned from, and there is
-    no model if that leaves none. With ``commonest``, only that many terms get an effect.
+    no model if that leaves none. Only the ``joint_terms`` commonest are ever held by the driver or a task. If there
+    are no others, the minimum is exact; otherwise it is approached in so many ``turns``.
 
     Examples with the same terms enter as one weighted mean, which has the same minimum. The penalty is stated
     as one extra example per term that pulls its effect to zero, because MLlib's own is rescaled by the data.
@@ -54,16 +80,38 @@ def fit_additive_model(
         .where(F.col("weight") > 0)
     )
     counts = patterns.select(F.explode("terms").alias("term"), "weight").groupBy("term")
-    ranked = counts.agg(F.sum("weight").alias("examples")).orderBy(F.desc("examples"), "term")
-    known = ranked.limit(commonest or MAX_TERMS + 1).toArrow()
-    if len(known) > MAX_TERMS:
-        raise ValueError(f"The examples have more than {MAX_TERMS} distinct terms.")
-    if len(known) == 0:
+    counts = counts.agg(F.sum("weight").alias("examples"))
+    commonest = counts.orderBy(F.desc("examples"), "term").limit(joint_terms).toArrow()
+    if len(commonest) == 0:
         return None
 
-    known_terms = examples.sparkSession.createDataFrame(known).coalesce(1)
-    priors = known_terms.select(F.array("term"), F.lit(0.0), F.lit(penalty)).toDF("terms", "label", "weight")
-    training = patterns.withColumn("terms", F.array_append("terms", _CONSTANT)).unionByName(priors)
-    vectorizer = CountVectorizerModel.from_vocabulary([_CONSTANT, *known["term"].to_pylist()], "terms", "features")
+    common = examples.sparkSession.createDataFrame(commonest).coalesce(1)
+    priors = common.select(F.array("term"), F.lit(0.0), F.lit(penalty))
+    vectorizer = CountVectorizerModel.from_vocabulary([_CONSTANT, *commonest["term"].to_pylist()], "terms", "features")
     solver = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-14)
-    return AdditiveModel(vectorizer, solver.fit(vectorizer.transform(training)), known_terms)
+
+    def solve(adjusted: DataFrame, tail: DataFrame | None) -> AdditiveModel:
+        rest = adjusted.select(F.array_append("terms", _CONSTANT), F.col("label") - F.col("tail_effect"), "weight")
+        training = vectorizer.transform(rest.toDF("terms", "label", "weight").union(priors))
+        return AdditiveModel(vectorizer, solver.fit(training), common, tail)
+
+    if len(commonest) < joint_terms:
+        return solve(_with_tail_effects(patterns, None), None)
+    tail = materialize(counts.join(common, "term", "left_anti").withColumn("effect", F.lit(0.0)))
+    for _ in range(turns):
+        adjusted = materialize(_with_tail_effects(patterns, tail))
+        model = solve(adjusted, tail)._refit_tail(adjusted, penalty)
+        release(adjusted, tail)
+        tail = model.tail
+    return model
+
+
+def _with_tail_effects(rows: DataFrame, tail: DataFrame | None) -> DataFrame:
+    """Add how many of a row's terms are in the tail, and the sum of their effects."""
+    if tail is None:
+        return rows.withColumns({"tail_terms": F.lit(0), "tail_effect": F.lit(0.0)})
+    keyed = rows.withColumns(dict(zip(_PATTERN, wide_hash("terms"))))
+    listed = keyed.select(*_PATTERN, "terms").distinct().select(*_PATTERN, F.explode("terms").alias("term"))
+    sums = balanced_join(listed, tail, ["term"]).groupBy(*_PATTERN)
+    sums = sums.agg(F.count("*").alias("tail_terms"), F.sum("effect").alias("tail_effect"))
+    return balanced_join(keyed, sums, _PATTERN, "left").drop(*_PATTERN).fillna(0, ["tail_terms", "tail_effect"])

@@ -1,18 +1,28 @@
 from __future__ import annotations
 
-import logging
+import statistics
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from platemart.catalog import sql_for
-from platemart.learning.evaluation import held_out
-from platemart.learning.imputation import predict_costs, predict_cuisines, predict_missing_ratings, predict_ratings
+from platemart.learning.evaluation import MODEL_SCORES, held_out
+from platemart.learning.imputation import (
+    impute_missing_costs,
+    infer_primary_cuisine,
+    model_scorecard,
+    predict_costs,
+    predict_cuisines,
+    predict_missing_ratings,
+    predict_ratings,
+)
 from platemart.learning.pricing import cost_factors, cuisine_cost_effects
 from platemart.learning.segments import market_segments, segment_restaurants
 from platemart.model import FACT
+from platemart.operators.regression import fit_additive_model
 from platemart.sources.data_folder import read_listings
+from platemart.sources.warehouse import Warehouse
 from tests.messy_data import messy_tables
 from tests.support import frame, listings, sql_rows, tuples, write_data_folder
 
@@ -74,10 +84,49 @@ def test_nothing_or_one_listing_to_learn_from(spark, address, expected):
     assert predicted == pytest.approx(expected)
 
 
-def test_the_held_out_error_is_logged_beside_the_baseline(spark, messy_dir, caplog):
-    with caplog.at_level(logging.INFO, logger="platemart"):
-        predict_missing_ratings(spark, messy_dir)
-    assert "root_mean_squared_error" in caplog.text and "baseline" in caplog.text
+def test_each_of_400_cuisines_is_told_by_any_of_its_rare_dishes(spark):
+    dishes = [(f"cuisine {number % 400}", f"dish {number}") for number in range(4800)]
+    rows = [{"address": at, "cuisines": cuisine, "dish_liked": dish} for at in ("1234", "12345") for cuisine, dish in dishes]
+    assert predict_cuisines(listings(spark, rows)).score().first().model == 1
+
+
+def test_each_of_1500_cities_has_its_effect(spark):
+    levels = [(f"city {n}", str(200 * (1 + n % 9)), str(1 + n % 9 / 2)) for n in range(1500)]
+    cities = [{"listed_in_city": city, "approx_cost": cost, "rate": rate} for city, cost, rate in levels]
+    copies = F.explode(F.array_append(F.array_repeat(F.lit("1234"), 60), "12345"))
+    rows = listings(spark, cities).withColumn("address", copies).withColumn("url", F.col("listed_in_city"))
+    for predict, most in ((predict_costs, 0.2), (predict_ratings, 0.55)):
+        assert max(abs(row[-1] / row[2] - 1) for row in predict(rows).rows.where("held_out").collect()) < most
+
+
+def test_terms_beyond_the_joint_solution_come_close_to_it(spark):
+    chance = np.random.default_rng(0)
+    effects, picks = chance.normal(size=60), chance.integers(0, 20, (3000, 3)) + [0, 20, 40]
+    rows = frame(spark, "t array<string>, y double", [(list(map(str, pick)), effects[pick].sum()) for pick in picks])
+
+    def predictions(joint_terms: int) -> list[float]:
+        model = fit_additive_model(rows, F.col("t"), F.col("y"), joint_terms=joint_terms)
+        assert model.effects().count() == 60
+        return [row.p for row in model.predict(rows, F.col("t"), "p").orderBy("t").collect()]
+
+    assert np.std(np.subtract(predictions(30), predictions(1024))) < 0.1 * np.std(effects[picks].sum(axis=1))
+
+
+def test_stored_scores_and_the_scorecard_equal_figures_computed_from_the_predictions(spark, sample_data, tmp_path):
+    data_dir = str(sample_data / "sf0.001")
+    queries = {
+        "rating": (predict_missing_ratings, statistics.mean, lambda pairs: np.mean([(a - b) ** 2 for a, b in pairs]) ** 0.5),
+        "cost": (impute_missing_costs, statistics.median_low, lambda pairs: np.mean([abs(a - b) for a, b in pairs])),
+        "cuisine": (infer_primary_cuisine, statistics.mode, lambda pairs: np.mean([a == b for a, b in pairs])),
+    }
+    expected = {}
+    for target, (query, best_constant, measure) in queries.items():
+        known = [row[2:] for row in query(spark, data_dir, str(tmp_path)).collect() if row[2] is not None]
+        constant = best_constant(actual for actual, is_held_out, _ in known if not is_held_out)
+        tested = [(actual, guess) for actual, is_held_out, guess in known if is_held_out]
+        expected[target] = pytest.approx((len(tested), measure(tested), measure([(a, constant) for a, _ in tested])))
+    for scores in (Warehouse(spark, str(tmp_path)).read(MODEL_SCORES), model_scorecard(spark, data_dir)):
+        assert {row.target: row[2:] for row in scores.collect()} == expected
 
 
 @pytest.mark.parametrize("source", ["sample", "messy"])
