@@ -1,36 +1,32 @@
-"""Exact top-k search by Jaccard similarity that does not pair up all sets which hold a popular element.
+"""Top-k search by Jaccard similarity, at a cost per set that does not grow with the size of its group.
 
-Each set is handled in whichever of two ways is cheaper for it. Neither loses a neighbour.
-
-* A set whose elements are rare meets, through an inverted index, the few sets that share one.
-* A set with a popular element lists its subsets instead. Among the sets that contain a given subset of ``x``, a
-  smaller one is at least as similar to ``x`` as any larger one that shares just that subset. So it is enough to keep
-  the few smallest sets that contain each subset, its leaders, and to offer them to every set that contains it.
-
-A set of n elements, up to 16, thus costs in the order of 2^n rows at most, however large its group is.
+Sets are compared inside blocks of bounded size, by one matrix product per block. A group that fits in a block is
+searched exactly. A larger one is sorted in several orders by MinHash values, which puts similar sets near each
+other, and each order is cut into blocks. That finds most of each set's nearest. Similarities are always exact,
+and come from whole sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platemart.functions.digests import wide_hash
-from platemart.operators.joins import balanced_join, look_up
+from platemart.operators.joins import balanced_join
 from platemart.operators.keys import with_new_ids
 from platemart.operators.ranking import top_per_group
 from platemart.session import shuffle_partitions
-from platemart.sources.scratch import materialize, materialize_all
+from platemart.sources.scratch import materialize, release
+from platemart.sources.shipping import ship_library
 
-# Sets with more elements than this always use the index.
-_MAX_LISTED_SIZE = 16
-# A subset is sorted twice and joined, which costs about as much as this many meetings in the index.
-_MEETINGS_PER_SUBSET = 8
-_OWN = ("set_id", "family", "size")
-_OTHER = ("other_id", "other_family", "other_size")
-_SUBSET = ("subset_high", "subset_low")
+_MINHASHES_PER_ORDER = 8
+# Equal sets of one group and family have the same neighbours. These columns identify such a kind.
+_KIND = ("kind_high", "kind_low")
 
 
 def nearest_sets(
@@ -42,83 +38,92 @@ def nearest_sets(
     element: str,
     k: int,
     min_similarity: float,
+    block_sets: int = 1024,
+    orders: int = 24,
 ) -> DataFrame:
-    """For each set, the ``k`` most similar sets of its group that belong to another family.
+    """For each set, up to ``k`` of the most similar sets of its group that belong to another family.
 
     A set is the ``element`` values of one ``group`` and ``owner``; ``family`` is one of the owner columns, and
     no column is null. Returns the group, the owner columns, the neighbour's as ``other_<column>``, and
-    ``similarity``, which is at least ``min_similarity`` (above 0). Ties at the cut are broken arbitrarily.
+    ``similarity``, which is at least ``min_similarity`` (above 0). Ties at the cut are broken arbitrarily. In groups
+    of more than ``block_sets``, more ``orders`` find more of the very nearest.
     """
-    held = materialize(rows.select(group, *owner, element).distinct())
-    sets, shared = materialize_all(
-        with_new_ids(held.groupBy(group, *owner).agg(F.count("*").alias("size")), "set_id"),
-        with_new_ids(held.groupBy(group, element).count().where(F.col("count") > 1), "element_id"),
-    )
-    links = look_up(held, [(shared, [group, element]), (sets, [group, *owner])], "inner")
-    links = materialize(links.withColumn("family", F.col(family)).select("element_id", "count", *_OWN))
-    listed = materialize(
-        links.where(F.col("size") <= _MAX_LISTED_SIZE)
-        .groupBy(*_OWN)
-        .agg(F.sort_array(F.collect_list("element_id")).alias("elements"), F.sum("count").alias("meetings"))
-        .where(F.col("meetings") > F.pow(F.lit(2), F.size("elements")) * _MEETINGS_PER_SUBSET)
-    )
-
-    overlaps = _overlaps_by_subset(listed, k, min_similarity).unionByName(_overlaps_by_index(links, listed))
-    close = overlaps.select("set_id", "other_id", _similarity()).where(F.col("similarity") >= min_similarity)
-    nearest = materialize(top_per_group(close, ["set_id"], [F.desc("similarity"), "other_id"], k))
+    elements = F.sort_array(F.collect_set(F.xxhash64(element))).alias("elements")
+    kind = dict(zip(_KIND, wide_hash(group, family, "elements")))
+    sets = materialize(with_new_ids(rows.groupBy(group, *owner).agg(elements).withColumns(kind), "set_id"))
+    # No set needs more than k neighbours of one kind, and one set of a kind can search for all.
+    searched = materialize(top_per_group(sets, _KIND, ["set_id"], k))
+    crowded = materialize(searched.groupBy(group).count().where(F.col("count") > block_sets))
+
+    ship_library(rows.sparkSession)
+    entries = searched.select(group, F.col(family).alias("family"), "set_id", "place", "elements", *_KIND)
+    ordered = _in_orders(balanced_join(entries, crowded, [group], "left"), group, orders)
+    search = partial(_search_blocks, block_sets=block_sets, k=k, min_similarity=min_similarity)
+    found = ordered.mapInArrow(search, "kind_high bigint, kind_low bigint, other_id bigint, similarity double")
+    best_first = Window.partitionBy(*_KIND).orderBy(F.desc("similarity"), "other_id")
+    ranked = found.repartition(*_KIND).distinct().withColumn("place", F.row_number().over(best_first))
+    nearest = materialize(ranked.where(F.col("place") <= k).drop("place"))
+    release(searched, crowded)
 
     other_owner = [f"other_{column}" for column in owner]
-    neighbours = sets.select("set_id", *owner).toDF("other_id", *other_owner)
-    named = look_up(nearest, [(sets, ["set_id"]), (neighbours, ["other_id"])], "inner")
-    return named.select(group, *owner, *other_owner, "similarity")
-
-
-def _similarity() -> Column:
-    return (F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))).alias("similarity")
-
-
-def _overlaps_by_subset(listed: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    """The overlaps of each listed set with a few other listed sets, its ``k`` nearest among them included."""
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("elements")).cast("int") - 1)
-    chosen = (F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("elements", bit)) for bit in range(_MAX_LISTED_SIZE))
-    holders = materialize(
-        listed.repartition(shuffle_partitions(listed.sparkSession), "set_id")
-        .withColumn("mask", F.explode(masks))
-        .where(F.bit_count("mask") / F.col("size") >= min_similarity)
-        .select(*wide_hash(*chosen), F.bit_count("mask").cast("bigint"), *_OWN)
-        .toDF(*_SUBSET, "overlap", *_OWN)
-    )
-
-    # With at most k per family, 2k leaders leave k after any one family is taken out.
-    smallest_first = ["size", "set_id"]
-    per_family = top_per_group(holders, [*_SUBSET, "family"], smallest_first, k).drop("place")
-    leaders = materialize(
-        top_per_group(per_family, _SUBSET, smallest_first, 2 * k)
-        .withColumn("leaders", F.count("*").over(Window.partitionBy(*_SUBSET)))
-        .where(F.col("leaders") > 1)
-        .select(*_SUBSET, *_OWN)
-        .toDF(*_SUBSET, *_OTHER)
-    )
-
-    # A leader of one subset also leads every larger subset that it contains, so the maximum is the true overlap.
-    return (
-        balanced_join(holders, leaders, _SUBSET)
-        .where((F.col("family") != F.col("other_family")) & (_similarity() >= min_similarity))
-        .groupBy("set_id", "size", "other_id", "other_size")
-        .agg(F.max("overlap").alias("overlap"))
-    )
-
-
-def _overlaps_by_index(links: DataFrame, listed: DataFrame) -> DataFrame:
-    """The overlaps, both ways round, of each set that is not listed with all sets that share an element with it."""
-    flags = listed.select("set_id", F.lit(True).alias("is_listed"))
-    marked = materialize(balanced_join(links.drop("count"), flags, ["set_id"], "left"))
-    indexed = marked.where(F.isnull("is_listed")).select("element_id", *_OWN).toDF("element_id", *_OTHER)
-    met_once = F.isnotnull("is_listed") | (F.col("set_id") < F.col("other_id"))
-    overlaps = (
-        balanced_join(marked, indexed, ["element_id"])
-        .where(met_once & (F.col("family") != F.col("other_family")))
-        .groupBy("set_id", "size", "other_id", "other_size")
-        .agg(F.count("*").alias("overlap"))
-    )
-    return overlaps.unionByName(overlaps.toDF("other_id", "other_size", "set_id", "size", "overlap"))
+    named = balanced_join(nearest, sets.select("set_id", *owner).toDF("other_id", *other_owner), ["other_id"])
+    paired = balanced_join(sets.select(group, *owner, *_KIND), named, _KIND)
+    return paired.select(group, *owner, *other_owner, "similarity")
+
+
+def _in_orders(sets: DataFrame, group: str, orders: int) -> DataFrame:
+    """The sets of each small group side by side in one task, and those of a crowded group once in each order."""
+    is_crowded = F.isnotnull("count")
+
+    def minhash(depth: Column) -> Column:
+        return F.array_min(F.transform("elements", lambda element: F.xxhash64(element, "order", depth)))
+
+    label = F.transform(F.sequence(F.lit(1), F.lit(_MINHASHES_PER_ORDER)), minhash)
+    entries = sets.withColumn("order", F.explode(F.sequence(F.lit(1), F.when(is_crowded, orders).otherwise(1))))
+    entries = entries.withColumn("label", F.when(is_crowded, F.array_append(label, F.col("set_id"))))
+    key = "order", group, "label"
+    ordered = entries.repartitionByRange(shuffle_partitions(sets.sparkSession), *key).sortWithinPartitions(*key)
+    return ordered.drop("label", "count").withColumnRenamed(group, "group")
+
+
+def _search_blocks(
+    batches: Iterator[pa.RecordBatch], block_sets: int, k: int, min_similarity: float
+) -> Iterator[pa.RecordBatch]:
+    block = None
+    for batch in filter(len, batches):
+        rows = batch if block is None else pa.concat_batches([block, batch])
+        groups = rows["group"].dictionary_encode().indices.to_numpy()
+        runs = [0, *(np.flatnonzero(np.diff(groups) | np.diff(rows["order"].to_numpy())) + 1), len(rows)]
+        starts = [start for first, stop in zip(runs, runs[1:]) for start in range(first, stop, block_sets)]
+        # The last block may go on in the next batch.
+        *blocks, block = (rows[start:stop] for start, stop in zip(starts, [*starts[1:], len(rows)]))
+        if blocks:
+            yield pa.concat_batches([_nearest_in(whole, k, min_similarity) for whole in blocks])
+    if block is not None:
+        yield _nearest_in(block, k, min_similarity)
+
+
+def _nearest_in(block: pa.RecordBatch, k: int, min_similarity: float) -> pa.RecordBatch:
+    sizes, overlaps = block["elements"].value_lengths().to_numpy(), _overlaps(block["elements"])
+    families = block["family"].dictionary_encode().indices.to_numpy()
+    is_wanted = (families[:, None] != families) & (block["place"].to_numpy()[:, None] == 1)
+    similarities = overlaps / (sizes[:, None] + sizes - overlaps) * is_wanted
+    best = np.argpartition(-similarities, min(k, len(block)) - 1, axis=1)[:, :k]
+    own, place = np.nonzero(np.take_along_axis(similarities, best, axis=1) >= min_similarity)
+    others = best[own, place]
+    kinds = {name: block[name].take(own) for name in _KIND}
+    return pa.record_batch({**kinds, "other_id": block["set_id"].take(others), "similarity": similarities[own, others]})
+
+
+def _overlaps(sets: pa.ListArray, elements_at_once: int = 4096) -> np.ndarray:
+    """How many elements each two different sets share."""
+    _, codes, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    is_shared = holders[codes] > 1
+    owners, columns = sets.value_parent_indices().to_numpy()[is_shared], (np.cumsum(holders > 1) - 1)[codes[is_shared]]
+    overlaps, n_shared = np.zeros((len(sets), len(sets))), np.count_nonzero(holders > 1)
+    for first in range(0, n_shared, elements_at_once):
+        chosen = (columns >= first) & (columns < first + elements_at_once)
+        holds = np.zeros((len(sets), min(elements_at_once, n_shared - first)), np.float32)
+        holds[owners[chosen], columns[chosen] - first] = 1
+        overlaps += holds @ holds.T
+    return overlaps

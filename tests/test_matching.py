@@ -7,12 +7,14 @@ from collections import defaultdict
 from datetime import datetime
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from platemart.matching.linkage import link_lookup_misses
 from platemart.matching.networks import group_urls
 from platemart.model import RESTAURANT
+from platemart.operators import set_similarity
 from platemart.operators.components import connected_components
 from platemart.operators.edit_distance import close_pairs
 from platemart.operators.set_similarity import nearest_sets
@@ -87,12 +89,8 @@ def test_close_pairs_in_small_and_crowded_groups_of_short_and_long_texts(spark):
     assert bag(found) == bag(pair for pair in measured if pair[3] <= 2)
 
 
-@pytest.mark.parametrize(("broadcast_limit", "list_all_small_sets"), [("10MB", False), ("-1", False), ("10MB", True)])
-def test_nearest_sets_are_exact_with_a_popular_element_a_big_family_and_large_sets(
-    spark, monkeypatch, broadcast_limit, list_all_small_sets
-):
-    if list_all_small_sets:
-        monkeypatch.setattr("platemart.operators.set_similarity._MEETINGS_PER_SUBSET", 0)
+@pytest.mark.parametrize(("broadcast_limit", "batch_rows"), [("10MB", "10000"), ("-1", "7")])
+def test_nearest_sets_are_exact_with_a_popular_element_a_big_family_and_large_sets(spark, broadcast_limit, batch_rows):
     chance = random.Random(11)
     sets = {}
     for number in range(240):
@@ -106,7 +104,8 @@ def test_nearest_sets_are_exact_with_a_popular_element_a_big_family_and_large_se
         return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
     rows = frame(spark, "g string, f string, n int, e int", [(*key, e) for key in sets for e in sets[key]] * 2)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with settings(spark, {**limits, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         search = nearest_sets(rows, group="g", owner=["f", "n"], family="f", element="e", k=5, min_similarity=0.25)
         nearest = tuples(search)
 
@@ -121,6 +120,30 @@ def test_nearest_sets_are_exact_with_a_popular_element_a_big_family_and_large_se
         assert sorted(found[own]) == sorted(score for score in scores if score >= 0.25)[-5:]
 
 
+def test_a_crowded_group_of_large_sets_costs_in_proportion_and_gives_most_of_the_nearest(spark, monkeypatch):
+    chance, shuffled, in_orders = np.random.default_rng(0), [], set_similarity._in_orders
+
+    def counted(*arguments):
+        entries = in_orders(*arguments)
+        shuffled.append(entries.count())
+        return entries
+
+    monkeypatch.setattr(set_similarity, "_in_orders", counted)
+    for count in (2000, 4000):
+        holds = np.zeros((count, 100))
+        for row in holds:
+            row[[0, *chance.choice(np.arange(1, 100), 16, replace=False)]] = 1
+        rows = frame(spark, "g int, n int, e int", [(0, *pair) for pair in np.argwhere(holds).tolist()])
+        found = tuples(nearest_sets(rows, group="g", owner=["n"], family="n", element="e", k=5, min_similarity=0.25))
+
+        shared = holds @ holds.T * (1 - np.eye(count))
+        similarity = shared / (34 - shared)
+        ideal = np.sort(similarity, axis=1)[:, -5:]
+        assert all(score == similarity[own, other] for _, own, other, score in found)
+        assert sum(score >= ideal[own, 0] for _, own, _, score in set(found)) >= 0.9 * np.sum(ideal >= 0.25)
+    assert shuffled[1] == 2 * shuffled[0]
+
+
 def test_fuzzy_links(spark):
     # All restaurants and addresses here are made up for the test.
     stored = [
