@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platemart.operators.anti_joins import not_exists, not_in
-from platemart.operators.joins import balanced_join, narrowed_to
+from platemart.operators.joins import balanced_join, look_up, narrowed_to
 from tests.support import bag, frame, plan_of, settings
 
 
@@ -36,6 +36,28 @@ def test_heavy_and_null_keys_are_spread_over_the_tasks(spark, no_broadcast, skew
         assert largest_task(balanced_join(skewed, table, ["key"], "left")) < 1000
 
 
+def test_a_heavy_key_from_one_input_partition_is_spread_over_the_tasks(spark, no_broadcast):
+    rows = spark.range(0, 8000, numPartitions=1).withColumn("key", F.lit(7).cast("bigint"))
+    table = spark.range(100).select(F.col("id").cast("int").alias("key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        tasks = bag(balanced_join(rows, table, ["key"]).select(F.spark_partition_id()))
+    assert tasks.total() == 8000 and max(tasks.values()) < 1500
+
+
+def test_one_pass_finds_the_heavy_keys_of_all_lookups_however_many(spark, no_broadcast):
+    rows = spark.range(60_000).select("id", (F.col("id") % 300).alias("a"), (F.col("id") % 2).alias("b"))
+    lookups = [(spark.range(300).toDF(name), [name]) for name in "ab"]
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "planning")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "100"}):
+        joined = look_up(rows, lookups, "inner")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("planning")) == 1
+    plan = joined._jdf.queryExecution().analyzed().toJSON()
+    assert all(str(key_hash) in plan for (key_hash,) in bag(rows.select(F.xxhash64("a")).distinct()))
+    assert joined.count() == 60_000
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark, skewed):
     small, large = (spark.range(size).withColumnRenamed("id", "key") for size in (10, 10**9))
     assert "Broadcast" in plan_of(balanced_join(skewed, small, ["key"], "left"))
