@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platemart.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= _settings(table.sparkSession).autoBroadcastJoinThreshold()
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
@@ -35,17 +35,17 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A larger input is returned as it is, so this adds no shuffle at scale.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = _TRIVIAL_BYTES < estimated_bytes(rows) < cores * _settings(rows).filesOpenCostInBytes() / 2
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = _TRIVIAL_BYTES < estimated_bytes(rows) < cores * _settings(spark).filesOpenCostInBytes() / 2
     return rows.repartition(cores) if leaves_cores_idle else rows
 
 
-def tasks_for(scan: DataFrame) -> int:
-    """How many tasks a scan's bytes call for. Spark starts far more if the files are tiny."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(estimated_bytes(scan) / _settings(scan).filesMaxPartitionBytes()))
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks should read so many bytes of files."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _settings(spark).filesMaxPartitionBytes()))
 
 
-def _settings(rows: DataFrame):
+def _settings(spark: SparkSession):
     """The session's settings as the planner sees them, with sizes such as ``10MB`` as numbers."""
-    return rows.sparkSession._jconf
+    return spark._jconf

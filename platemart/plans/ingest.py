@@ -1,20 +1,25 @@
-"""Loading staged CSV files into the landing table. A file loads whole or not at all."""
+"""Loading staged CSV files into the landing table. A file loads whole or not at all.
+
+``stage_dir`` is a folder, or the path of one file. Every file counts, whatever its name, unless ``skip_markers`` asks
+to pass over markers and unfinished uploads such as ``_SUCCESS`` or ``.part``.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from platemart.functions.timestamps import load_timestamp
 from platemart.model import BIGINT, LISTINGS, TEXT, Table
-from platemart.sources.scratch import materialize
-from platemart.sources.stage import list_data_files
+from platemart.operators.keys import with_consecutive_ids
+from platemart.sources.files import Folder
+from platemart.sources.scratch import materialize, scratch_scope
+from platemart.sources.stage import staged_files
 from platemart.sources.staged_csv import read_records
 from platemart.sources.warehouse import Change, Warehouse
 
@@ -22,18 +27,23 @@ log = logging.getLogger(__name__)
 
 # The landing table as it is written. Reading it as LISTINGS leaves out where each row came from.
 LANDED_LISTINGS = Table(LISTINGS.name, {"file_path": TEXT, **LISTINGS.types})
-MALFORMED_RECORDS = Table("malformed_records", {"file_path": TEXT, "position": BIGINT, "record": TEXT})
+# A long record is several rows, whose texts add up to it in the order of their chunks.
+MALFORMED_RECORDS = Table(
+    "malformed_records", {"file_path": TEXT, "position": BIGINT, "chunk": IntegerType(), "record": TEXT}
+)
 LOAD_HISTORY = Table("load_history", {"file_path": TEXT, "status": TEXT, "run_no": IntegerType()})
 _FINISHED_RUNS = "finished_ingest_runs"
 _LOADER = "landing_table_loader"
 
 
-def validate_files(spark: SparkSession, stage_dir: str) -> DataFrame:
+def validate_files(spark: SparkSession, stage_dir: str, *, skip_markers: bool = False) -> DataFrame:
     """A dry run: for each staged file, its records, how many are malformed, the position of the first of
     those, and whether the file would load. Nothing is loaded.
     """
+    files = staged_files(spark, stage_dir, skip_markers=skip_markers)
     counts = (
-        read_records(spark, stage_dir, LISTINGS.schema)
+        read_records(files, LISTINGS.schema)
+        .where(F.col("chunk") == 1)
         .groupBy("file_path")
         .agg(
             F.count("*").alias("records"),
@@ -41,12 +51,11 @@ def validate_files(spark: SparkSession, stage_dir: str) -> DataFrame:
             F.min(F.when(F.col("malformed"), F.col("position"))).alias("first_malformed"),
         )
     )
-    files = list_data_files(spark, stage_dir).select("file_path")
-    checked = files.join(counts, "file_path", "left").fillna(0, ["records", "malformed"])
+    checked = files.select("file_path").join(counts, "file_path", "left").fillna(0, ["records", "malformed"])
     return checked.withColumn("loadable", F.col("malformed") == 0)
 
 
-def replace_landing_table(change: Change, stage_dir: str) -> DataFrame:
+def replace_landing_table(change: Change, stage_dir: str, *, skip_markers: bool = False) -> DataFrame:
     """Create or replace the landing table from all staged files, and return its listings.
 
     A file with a malformed record is rejected. ``MALFORMED_RECORDS`` names these files and shows why.
@@ -54,7 +63,8 @@ def replace_landing_table(change: Change, stage_dir: str) -> DataFrame:
     for table in (LANDED_LISTINGS, MALFORMED_RECORDS, LOAD_HISTORY):
         change.truncate(table)
     change.progress[_LOADER] = "a full load"
-    _land_whole_files(change, read_records(change.spark, stage_dir, LISTINGS.schema))
+    with scratch_scope():
+        _land_whole_files(change, staged_files(change.spark, stage_dir, skip_markers=skip_markers))
     if change.folders[MALFORMED_RECORDS.name]:
         log.warning("Some staged files were rejected. Table %s names each of them.", MALFORMED_RECORDS.name)
     return change.read(LISTINGS)
@@ -67,6 +77,7 @@ def load_new_files(
     modified_before: datetime | None = None,
     files_per_commit: int = 20_000,
     max_commits: int | None = None,
+    skip_markers: bool = False,
 ) -> int:
     """One run of the incremental load: append the staged files whose path the load history lacks.
 
@@ -75,28 +86,45 @@ def load_new_files(
     ``max_commits``, goes on under the same run number at the next call. ``modified_before`` leaves newer files,
     which may still be uploading, to a later run. Returns the number of files handled.
     """
-    spark = warehouse.spark
     before = warehouse.snapshot()
-    run_no = before.progress.get(_FINISHED_RUNS, 0) + 1
-    files = list_data_files(spark, stage_dir)
-    if modified_before is not None:
-        files = files.where(F.col("modified_at") < load_timestamp(modified_before))
-    new_files = files.select("file_path").join(before.read(LOAD_HISTORY), "file_path", "left_anti")
-
-    # A reader is given its paths as a list, so they are fetched here, one commit's worth at a time.
-    paths = (row.file_path for row in materialize(new_files.hint("rebalance")).toLocalIterator())
-    handled = commits = 0
-    while batch := list(islice(paths, files_per_commit)):
-        if commits == max_commits:
-            return handled
-        with warehouse.change() as change:
-            _load_batch(change, stage_dir, batch, run_no)
-        handled, commits = handled + len(batch), commits + 1
+    run_no, handled = before.progress.get(_FINISHED_RUNS, 0) + 1, 0
+    with scratch_scope():
+        files = staged_files(warehouse.spark, stage_dir, skip_markers=skip_markers)
+        if modified_before is not None:
+            files = files.where(F.col("modified_at") < load_timestamp(modified_before))
+        new_files = materialize(files.join(before.read(LOAD_HISTORY), "file_path", "left_anti"))
+        for commits, (batch, size) in enumerate(_in_batches(new_files, files_per_commit)):
+            if commits == max_commits:
+                return handled
+            with scratch_scope(), warehouse.change() as change:
+                _load_batch(change, batch, run_no)
+            handled += size
     with warehouse.change() as change:
         change.progress[_FINISHED_RUNS] = run_no
     return handled
 
 
+def load_named_file(warehouse: Warehouse, file_path: str, stage_dir: str | None = None) -> bool:
+    """Append the records of one file to the landing table, even if it was loaded before, and return true.
+
+    A file with a malformed record is rejected: it is logged by its path, and nothing changes. The path is relative
+    to ``stage_dir`` if that is given. It enters the load history as given, so that runs pass over it.
+    """
+    location = Folder(warehouse.spark, stage_dir).child(file_path) if stage_dir else file_path
+    if not Folder(warehouse.spark, location).is_file():
+        raise FileNotFoundError(location)
+    with scratch_scope(), warehouse.change() as change:
+        file = staged_files(warehouse.spark, location).withColumn("file_path", F.lit(file_path))
+        records = read_records(file, LISTINGS.schema)
+        # Every record carries the verdict on its whole file.
+        if not all(record.loadable for record in records.select("loadable").take(1)):
+            log.warning("%s was rejected, because it has malformed records.", file_path)
+            return False
+        change.append(LANDED_LISTINGS, records)
+        change.append(LOAD_HISTORY, file.withColumn("status", F.lit("loaded")))
+    return True
+
+
 def reconcile_load_history(warehouse: Warehouse) -> DataFrame:
     """Each file of the load history beside the number of its rows that the landing table really holds."""
     tables = warehouse.snapshot()
@@ -110,20 +138,24 @@ def claim_landing_table(change: Change, loader: str) -> None:
         raise ValueError(f"The landing table was filled by {change.progress[_LOADER]}; {loader} would repeat files.")
 
 
-def _land_whole_files(change: Change, records: DataFrame) -> DataFrame:
+def _in_batches(files: DataFrame, size: int) -> Iterator[tuple[DataFrame, int]]:
+    """The files, so many at a time, and how many each batch has."""
+    total = files.count()
+    if total > size:
+        files = materialize(with_consecutive_ids(files, "number", [F.col("file_path")]))
+    for done in range(0, total, size):
+        batch = files.where(F.col("number").between(done + 1, done + size)) if total > size else files
+        yield batch, min(size, total - done)
+
+
+def _land_whole_files(change: Change, files: DataFrame) -> DataFrame:
     """Append the records of sound files, set malformed records aside, and return the rejected files' paths."""
     routes = {LANDED_LISTINGS: F.col("loadable"), MALFORMED_RECORDS: F.col("malformed")}
-    return change.route(records, routes)[MALFORMED_RECORDS].select("file_path").distinct()
+    return change.route(read_records(files, LISTINGS.schema), routes)[MALFORMED_RECORDS].select("file_path").distinct()
 
 
-def _load_batch(change: Change, stage_dir: str, paths: list[str], run_no: int) -> None:
-    spark = change.spark
+def _load_batch(change: Change, files: DataFrame, run_no: int) -> None:
     claim_landing_table(change, "the incremental load")
-    rejected = _land_whole_files(change, read_records(spark, stage_dir, LISTINGS.schema, files=paths))
-    history = (
-        spark.createDataFrame(pa.table({"file_path": paths}))
-        .join(rejected.withColumn("status", F.lit("rejected")), "file_path", "left")
-        .fillna("loaded", ["status"])
-        .withColumn("run_no", F.lit(run_no))
-    )
-    change.append(LOAD_HISTORY, history.coalesce(1))
+    rejected = _land_whole_files(change, files).withColumn("status", F.lit("rejected"))
+    history = files.join(rejected, "file_path", "left").fillna("loaded", ["status"])
+    change.append(LOAD_HISTORY, history.withColumn("run_no", F.lit(run_no)).coalesce(1))

@@ -1,4 +1,4 @@
-"""The read-only input of the queries: a folder with one Parquet file or dataset per table."""
+"""The input of the queries: a warehouse that a load wrote, or a folder with one Parquet file or dataset per table."""
 
 from __future__ import annotations
 
@@ -6,43 +6,59 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemart.model import LISTINGS, STAR_TABLES, Table
-from platemart.sources.files import ANY_FILE_AGE, Folder, escape_glob
+from platemart.model import FEED, LISTINGS, STAR_TABLES, Table
+from platemart.sources.files import ANY_FILE_AGE, escape_glob
 from platemart.sources.scratch import output_folder
 from platemart.sources.warehouse import Warehouse
 
 
 class DataFolder:
-    """Holds ``listings_raw.parquet``, ``listing_feed.parquet`` and the star schema that earlier loads left,
-    as ``stored_<table>.parquet``. A query needs only the tables it reads.
+    """The tables of a folder as they are when it is opened. A query needs only those it reads.
+
+    A plain folder holds ``listings_raw.parquet``, ``listing_feed.parquet`` and the star schema that earlier loads
+    left, as ``stored_<table>.parquet``. A warehouse's published tables come before such files, and a table that it
+    has in neither form is empty.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self._folder = Folder(spark, data_dir)
+        self._published = Warehouse(spark, data_dir).snapshot()
+        self._folder = self._published.root
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema."""
+        if self._published.version and not self._is_plain(table):
+            return self._published.read(table)
         return self.spark.read.schema(table.schema).parquet(escape_glob(self._folder.child(_entry(table))))
 
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream that picks up each Parquet file added to it."""
+        """The plain table as a stream that picks up each Parquet file added to it."""
         # Spark takes a plain path for a folder; as a pattern it may be a single file, too.
         pattern = f"{escape_glob(self._folder.uri)}/{{{_entry(table)}}}"
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.option("maxFileAge", ANY_FILE_AGE).parquet(pattern)
 
     def stored_warehouse(self, output_dir: str | None = None, tables: Sequence[Table] = STAR_TABLES) -> Warehouse:
-        """The warehouse at ``output_dir``. Those of the tables that it lacks start as this folder's, uncopied."""
+        """The warehouse at ``output_dir``, which may be this folder itself, for a load from this folder.
+
+        Those of the ``tables`` that it lacks start as this folder's, uncopied. It also gets this folder's listings
+        and feed unless it has stored its own, so that reports and audits can be run on it alone.
+        """
         warehouse = open_warehouse(self.spark, output_dir)
-        present = warehouse.snapshot().folders
-        lacking = [table for table in tables if table.name not in present]
-        if lacking:
-            with warehouse.change() as change:
-                for table in lacking:
-                    change.attach(table, self._folder.child(_entry(table)))
+        with warehouse.change() as change:
+            lacking = [table for table in tables if table.name not in change.folders]
+            borrowed = [table for table in (LISTINGS, FEED) if not change.has_written(table)]
+            for table in (*lacking, *borrowed):
+                if locations := self._locations(table):
+                    change.attach(table, locations, self._published.schema(table))
         return warehouse
 
+    def _is_plain(self, table: Table) -> bool:
+        return table.name not in self._published.folders and self._folder.count(_entry(table)) > 0
+
+    def _locations(self, table: Table) -> list[str]:
+        return [self._folder.child(_entry(table))] if self._is_plain(table) else self._published.locations(table.name)
+
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table of a data folder."""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from urllib.parse import quote
+from collections.abc import Sequence
+from contextlib import closing
+from functools import cache
 
 import pyarrow.fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -21,13 +23,20 @@ def escape_glob(path: str) -> str:
 def arrow_location(hadoop_uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system and path under which a Python task reaches a location as Hadoop prints it."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", hadoop_uri, re.DOTALL).groups("")
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
+    file_system, root = _arrow_root(scheme, authority)
+    return file_system, root.rstrip("/") + path
+
+
+@cache
+def _arrow_root(scheme: str, authority: str) -> tuple[arrow_fs.FileSystem, str]:
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
 
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._context = spark.sparkContext
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(self._path(location)).toString().rstrip("/")
@@ -40,6 +49,10 @@ class Folder:
         """Whether the other folder is this one or lies below it."""
         return other.child("").startswith(self.child(""))
 
+    def exists(self) -> bool:
+        """Whether anything lies at this location."""
+        return self._fs.exists(self._path(self.uri))
+
     def is_file(self) -> bool:
         """Whether a file lies where the folder should be."""
         return self._fs.isFile(self._path(self.uri))
@@ -57,25 +70,40 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         """The content of a small file."""
-        stream = self._fs.open(self._path(self.child(name)))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        with closing(self._fs.open(self._path(self.child(name)))) as stream:
+            return bytes(stream.readAllBytes())
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Raises if the name is found to be taken."""
         draft, target = self._path(self.child(f"_draft-{uuid.uuid4().hex}")), self._path(self.child(name))
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.child(name))
 
+    def extend(self, name: str, parts: Sequence[str]) -> None:
+        """Append to a small file the content of other files of this file system, in order. They may be used up.
+
+        HDFS does this by handing over their blocks. Elsewhere the bytes are copied, without being decoded.
+        """
+        target, beginning = self._path(self.child(name)), self.read(name)
+        sources = [path for path in map(self._path, parts) if self._fs.getFileStatus(path).getLen()]
+        # File systems differ in whether joining keeps what the target held, so only an empty one is joined to.
+        if sources and not beginning and self._fs.hasPathCapability(target, "fs.capability.paths.concat"):
+            beside = self._context._gateway.new_array(self._path, len(sources))
+            for number, source in enumerate(sources):
+                beside[number] = self._path(self.child(f"_{source.getName()}"))
+                self._fs.rename(source, beside[number])
+            self._fs.concat(target, beside)
+            return
+        with closing(self._fs.create(target, True)) as output:
+            output.write(beginning)
+            for source in sources:
+                with closing(self._fs.open(source)) as part:
+                    part.transferTo(output)
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(f"{escape_glob(self.uri)}/{pattern}")) or []
 

@@ -2,93 +2,91 @@
 
 from __future__ import annotations
 
-import math
-import re
-from collections import deque
-from collections.abc import Callable, Iterator
-from urllib.parse import quote
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from platemart.sources.files import Folder
+from platemart.model import BIGINT, TEXT, TIMESTAMP, Table
+from platemart.operators.columns import union_all
+from platemart.sources.files import Folder, arrow_location
+from platemart.sources.scratch import materialize
+from platemart.sources.shipping import ship_library
 
-_ENTRY_COLUMNS = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
+# A folder has no size.
+_ENTRIES = Table("entries", {"uri": TEXT, "size_bytes": BIGINT, "modified_at": TIMESTAMP})
+_ENTRIES_PER_BATCH = 10_000
 
 
-def list_files(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """Every file below the folder: ``file_path`` relative to it, ``size_bytes``, ``modified_at`` to the second.
+def staged_files(spark: SparkSession, location: str, *, skip_markers: bool = False) -> DataFrame:
+    """Every file below a folder, or one named file: ``file_path``, ``uri``, ``size_bytes``, and ``modified_at`` to
+    the second. The path is relative to the folder; that of a named file is the location as given.
 
-    Spark's file sources leave out empty files, so tasks walk the tree with Arrow's file systems instead.
-    One task descends until it has found enough subfolders to keep the cluster busy, and these are then
-    walked in parallel. No file is opened.
+    ``skip_markers`` leaves out the files of a folder for which :func:`is_marker` holds.
+
+    Spark's file sources leave out those and empty files, and list on the driver. So tasks walk the tree with Arrow's
+    file systems, one depth at a time, and each depth's folders are dealt out anew. No file is opened.
     """
-    root = arrow_uri(Folder(spark, stage_dir).uri)
-    tasks = spark.sparkContext.defaultParallelism
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
-    return (
-        top.mapInArrow(_walker(root, until_pending=tasks), _ENTRY_COLUMNS)
-        .repartition(tasks, "file_path")
-        .mapInArrow(_walker(root, until_pending=math.inf), _ENTRY_COLUMNS)
-        .drop("is_folder")
-    )
-
-
-def list_data_files(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """:func:`list_files` without what Spark's readers take for markers and unfinished uploads: names that
-    start with a dot or an underscore, or end in ``._COPYING_``.
+    ship_library(spark)
+    root = Folder(spark, location)
+    if not root.exists():
+        raise FileNotFoundError(location)
+    folders, depths = spark.range(1, numPartitions=1).select(F.lit(root.uri).alias("uri")), []
+    while True:
+        found = Observation()
+        entries = folders.mapInArrow(partial(_list_folders, schema=to_arrow_schema(_ENTRIES.schema)), _ENTRIES.schema)
+        depths.append(materialize(entries.observe(found, F.count_if(F.isnull("size_bytes")).alias("folders"))))
+        if not found.get["folders"]:
+            break
+        tasks = min(found.get["folders"], spark.sparkContext.defaultParallelism)
+        folders = depths[-1].where(F.isnull("size_bytes")).select("uri").repartition(tasks)
+
+    files = union_all(depths).where(F.isnotnull("size_bytes"))
+    if root.is_file():
+        return files.select(F.lit(location).alias("file_path"), "*")
+    files = files.select(path_below(root, F.col("uri")).alias("file_path"), "*")
+    return files.where(~is_marker(F.col("file_path"))) if skip_markers else files
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The manifest of a folder: ``file_path``, ``size_bytes`` and ``modified_at`` of its :func:`staged_files`."""
+    return staged_files(spark, location).drop("uri")
+
+
+def is_marker(file_path: Column) -> Column:
+    """Whether Hadoop tools take a path for a marker or an unfinished upload: a name in it starts with a dot, or with
+    an underscore and is no ``key=value``, or ends in ``._COPYING_``.
     """
-    is_hidden = F.col("file_path").rlike(r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))|\._COPYING_\z")
-    return list_files(spark, stage_dir).where(~is_hidden)
-
-
-def relative_path(file_uri: Column, stage: Folder) -> Column:
-    """The path below the staging folder of a file that Spark names by its percent-encoded URI."""
-    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(stage.child("")) + 1))
-
-
-def arrow_uri(hadoop_uri: str) -> str:
-    """A location as Hadoop prints it, turned into the URI under which Arrow knows it."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", hadoop_uri, re.DOTALL).groups("")
-    return f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}"
-
-
-def _walker(root: str, until_pending: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that replaces folders by their entries, breadth first, until that many folders are pending."""
-    schema = pa.schema(
-        {
-            "file_path": pa.string(),
-            "is_folder": pa.bool_(),
-            "size_bytes": pa.int64(),
-            "modified_at": pa.timestamp("us"),
-        }
-    )
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = arrow_fs.FileSystem.from_uri(root)
-        base = base.rstrip("/") + "/"
-        pending: deque[dict] = deque()
-
-        def keep_files(entries: list[dict]) -> pa.RecordBatch:
-            pending.extend(entry for entry in entries if entry["is_folder"])
-            return pa.RecordBatch.from_pylist([entry for entry in entries if not entry["is_folder"]], schema)
-
-        def describe(info: arrow_fs.FileInfo) -> dict:
-            return {
-                "file_path": info.path[len(base) :],
-                "is_folder": info.type == arrow_fs.FileType.Directory,
-                "size_bytes": info.size,
-                "modified_at": (info.mtime_ns or 0) // 10**9 * 10**6,
-            }
-
-        for batch in batches:
-            yield keep_files(batch.to_pylist())
-        while 0 < len(pending) < until_pending:
-            folder = arrow_fs.FileSelector((base + pending.popleft()["file_path"]).rstrip("/"))
-            yield keep_files([describe(info) for info in file_system.get_file_info(folder)])
-        yield pa.RecordBatch.from_pylist(list(pending), schema)
-
-    return walk
+    return file_path.rlike(r"(?:\A|/)(?:\.|_(?!(?:common_)?metadata)[^/=]*+(?:/|\z))|\._COPYING_(?:/|\z)")
+
+
+def path_below(folder: Folder, uri: Column) -> Column:
+    """The path, relative to the folder, of a file below it."""
+    return F.substr(uri, F.lit(len(folder.child("")) + 1))
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for uri in batch["uri"].to_pylist() for entry in _entries_of(uri))
+    while rows := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _entries_of(uri: str) -> Iterator[dict]:
+    """A file itself, or a folder's entries. An only subfolder offers nothing to share out, so it is entered at once."""
+    file_system, path = arrow_location(uri)
+    if (itself := file_system.get_file_info(path)).is_file:
+        yield _describe(uri, itself)
+        return
+    entries = file_system.get_file_info(arrow_fs.FileSelector(path))
+    folders = [f"{uri}/{entry.base_name}" for entry in entries if entry.type == arrow_fs.FileType.Directory]
+    yield from (_describe(f"{uri}/{entry.base_name}", entry) for entry in entries if entry.is_file)
+    yield from _entries_of(folders[0]) if len(folders) == 1 else ({"uri": folder} for folder in folders)
+
+
+def _describe(uri: str, file: arrow_fs.FileInfo) -> dict:
+    return {"uri": uri, "size_bytes": file.size, "modified_at": (file.mtime_ns or 0) // 10**9 * 10**6}

@@ -1,174 +1,149 @@
 """Reading staged CSV files record by record, with a verdict on each record and each file.
 
-The dialect: fields are separated by commas, records by LF or CR LF. A field that starts with a double quote
-may hold commas, line breaks and doubled quotes. Empty lines are skipped, and so is each file's first
-record, its header. A bare empty field is null, as is ``\\N``; ``""`` is empty text.
-
-Spark's CSV reader repairs a quote that is never closed, or is followed by more text, without saying so,
-and it cannot split a file whose fields span lines. So files are read as text, patterns find and check the
-records, and ``from_csv`` reads the fields of those that pass. Ordinary files are handled by one task each
-without a shuffle. Large files are read in splits by many tasks.
+Spark's CSV reader repairs a quote that is never closed, or is followed by more text, without saying so. It cannot
+split a file whose fields span lines, and it passes over some file names. So tasks open the files themselves and find
+the records, as :mod:`platemart.sources.csv_records` describes, and ``from_csv`` reads the fields of the sound ones.
+A bare empty field is null, as is ``\\N``; ``""`` is empty text.
+
+All files go through the same code, in splits, and no content is shuffled. A file of several splits is surveyed
+first, because a split cannot tell by itself whether it begins inside quotes, or whether the others are sound.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+import math
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from platemart.operators.joins import balanced_join
-from platemart.operators.sizing import tasks_for, with_known_size
-from platemart.session import default_settings, listing_settings
+from platemart.operators.sizing import tasks_for
 from platemart.sources.csv_export import CSV_DIALECT
-from platemart.sources.files import Folder, escape_glob
+from platemart.sources.csv_records import Stretch
+from platemart.sources.files import arrow_location
 from platemart.sources.scratch import materialize
-from platemart.sources.stage import relative_path
-
-LARGE_FILE_BYTES = 32 * 2**20
+from platemart.sources.shipping import ship_library
 
-# Files that Spark decompresses. Their true size is unknown, so they are read like large ones.
-_COMPRESSED = r"\.(?:gz|bz2|deflate)\z"
+SPLIT_BYTES = 32 * 2**20
 
-# No repetition backtracks, so matching takes linear time and no stack however long a field is.
-_INSIDE_QUOTES = r'(?>[^"]+|"")*+'
-_UNQUOTED = r"(?>[^,\r\n]+|\r(?!\n))*+"
-_RECORD_END = r"\r?\n|\z"
-_SOUND_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!"){_UNQUOTED})'
-_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
-_ANY_RECORD = rf"(?!{_RECORD_END}){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
-_LINE_ENDING_IN_QUOTES = rf'\A(?:(?>"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED},)*+"{_INSIDE_QUOTES}\z'
+# Files that Arrow decompresses. They cannot be split, and their true size is unknown.
+_COMPRESSED = r"\.(?:gz|bz2|zst|lz4)\z"
+_ASSUMPTIONS = {"outside": False, "inside": True}
+_PIECE_COLUMNS = "file_path string, position bigint, chunk int, malformed boolean, loadable boolean, record binary"
+_BATCH_BYTES = 4 * 2**20
 
 
 def read_records(
-    spark: SparkSession,
-    stage_dir: str,
-    schema: StructType,
-    *,
-    files: Sequence[str] | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    files: DataFrame, schema: StructType, *, header: bool = True, split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
-    """One row per record of the files below ``stage_dir``, or of the given ones among them.
+    """The records of the files that ``staged_files`` lists, without a byte-order mark or, if any, the ``header``.
 
-    Columns: ``file_path`` below the folder; ``position`` in the file, from 1; ``malformed``, true for a wrong
-    number of fields, an unclosed quote or text after a closing quote; ``loadable``, true if the whole file
-    has no malformed record; ``record``, the text of a malformed record; and the schema's columns, filled by
-    position, of the others.
+    Columns: ``file_path``; ``position`` in the file, from 1; ``malformed``, true for a wrong number of fields, an
+    unclosed quote or text after a closing quote; and ``loadable``, true if the whole file has no malformed record. A
+    sound record is one row, with the schema's columns filled by position. A malformed one has its whole text in
+    ``record``, over as many rows as that takes, which ``chunk`` numbers from 1.
     """
-    stage = Folder(spark, stage_dir)
-    paths = [escape_glob(path) for path in ([stage.uri] if files is None else map(stage.child, files))]
-    file_path = relative_path(F.col("_metadata.file_path"), stage).alias("file_path")
-    is_large = (F.col("_metadata.file_size") > large_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
-    sound_record = rf"(?!{_RECORD_END}){_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{len(schema) - 1}}}+(?={_RECORD_END})"
-
-    with default_settings(spark, listing_settings(spark)):
-        whole = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        ordinary = whole.where(~is_large).select(file_path, F.col("content").cast("string"))
-        records = _split_whole_files(ordinary.coalesce(tasks_for(whole)), sound_record)
-        if not whole.where(is_large).isEmpty():
-            lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
-            split = F.col("_metadata.file_block_start").alias("split")
-            records = records.unionByName(_join_lines(lines.select(file_path, split, "value"), sound_record))
-
-    fields = F.from_csv(F.when(~F.col("malformed"), F.col("record")), schema.toDDL(), CSV_DIALECT)
-    return records.withColumn("fields", fields).select(
-        "file_path",
-        "position",
-        "malformed",
-        "loadable",
-        F.when(F.col("malformed"), F.col("record")).alias("record"),
-        "fields.*",
+    ship_library(files.sparkSession)
+    is_compressed = F.col("uri").rlike(_COMPRESSED) & (F.col("size_bytes") > 0)
+    needs_survey = is_compressed | (F.col("size_bytes") > split_bytes)
+    total, to_survey = files.agg(F.sum("size_bytes"), F.sum(F.when(needs_survey, F.col("size_bytes")))).first()
+    last_start = F.when(is_compressed, 0).otherwise(F.col("size_bytes") - 1)
+    splits = (
+        files.where(F.col("size_bytes") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(split_bytes))))
+        .withColumn("stop", F.when(~is_compressed, F.col("start") + split_bytes))
     )
-
-
-def _split_whole_files(files: DataFrame, sound_record: str) -> DataFrame:
-    """The records of files that are given as one row each.
-
-    One search both finds and checks them: a sound record is matched with the line break before it, any other without.
+    known = {"starts_inside": F.lit(False), "earlier": F.lit(0), "loadable": F.lit(None).cast("boolean")}
+    planned = splits.where(~needs_survey).select("file_path", "uri", "start", "stop").withColumns(known)
+    if to_survey:
+        large = splits.where(needs_survey).repartition(tasks_for(files.sparkSession, to_survey))
+        loadable = F.coalesce(F.col("last_malformed") <= int(header), F.lit(True))
+        planned = planned.union(_surveyed(large, len(schema)).withColumn("loadable", loadable).select(planned.columns))
+
+    columns = StructType.fromDDL(_PIECE_COLUMNS)
+    read = partial(_read_splits, n_fields=len(schema), header=header, schema=to_arrow_schema(columns))
+    pieces = planned.repartition(tasks_for(files.sparkSession, total or 0)).mapInArrow(read, columns)
+    text = F.col("record").cast("string")
+    fields = F.from_csv(F.when(~F.col("malformed"), text), schema.toDDL(), CSV_DIALECT)
+    parsed = pieces.withColumns({"fields": fields, "record": F.when(F.col("malformed"), text)})
+    return parsed.select(*columns.names, "fields.*")
+
+
+def _open(split: dict) -> BinaryIO:
+    file_system, path = arrow_location(split["uri"])
+    is_compressed = split["stop"] is None
+    return io.BufferedReader((file_system.open_input_stream if is_compressed else file_system.open_input_file)(path))
+
+
+def _read_splits(
+    batches: Iterator[pa.RecordBatch], n_fields: int, header: bool, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        for row in _rows_of(split, n_fields, header):
+            rows.append(row)
+            size += len(row[0]) + len(row[-1])
+            if size > _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema)
+                rows, size = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema)
+
+
+def _rows_of(split: dict, n_fields: int, header: bool) -> Iterator[tuple]:
+    with _open(split) as file:
+        pieces = Stretch(file, n_fields, split["start"], split["stop"] or math.inf, split["starts_inside"])
+        position, loadable = split["earlier"] - header, split["loadable"]
+        placed = ((position, piece) for piece in pieces if (position := position + (piece.chunk == 1)) > 0)
+        if loadable is None:
+            placed = list(placed)
+            loadable = not any(piece.malformed for _, piece in placed)
+        for position, piece in placed:
+            yield split["file_path"], position, piece.chunk, piece.malformed, loadable, piece.text
+
+
+def _surveyed(splits: DataFrame, n_fields: int) -> DataFrame:
+    """Tell each split whether it ``starts_inside`` quotes, the records ``earlier`` in its file, and the number of
+    the file's ``last_malformed`` record. Each split is counted under both assumptions, and one summary row per split
+    then settles which holds.
     """
-
-    def is_sound(match: Column) -> Column:
-        return match.startswith("\n")
-
-    matches = F.regexp_extract_all("content", F.lit(rf"\n{sound_record}|{_ANY_RECORD}"), 0)
-    return (
-        files.select("file_path", F.filter(matches, lambda _, index: index > 0).alias("matches"))
-        .withColumn("loadable", F.forall("matches", is_sound))
-        # The inner form of the generator would add a filter that searches every file a second time.
-        .select("file_path", "loadable", F.posexplode_outer("matches").alias("index", "match"))
-        .where(F.isnotnull("index"))
-        .select(
-            "file_path",
-            "loadable",
-            (F.col("index") + 1).cast("bigint").alias("position"),
-            (~is_sound(F.col("match"))).alias("malformed"),
-            F.ltrim("match", F.lit("\n")).alias("record"),
-        )
+    counts = ", ".join(
+        f"from_{start} boolean, records_{start} bigint, last_malformed_{start} bigint" for start in _ASSUMPTIONS
     )
-
-
-def _join_lines(lines: DataFrame, sound_record: str) -> DataFrame:
-    """The records of files that are given as lines, in file order within each split."""
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
-    records = materialize(
-        _number_records(lines)
-        .where(F.col("position") > 0)
-        .groupBy("file_path", "position")
-        .agg(F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "").alias("record"))
-        .withColumn("malformed", ~F.col("record").rlike(rf"\A{sound_record}"))
+    columns = StructType.fromDDL(f"file_path string, uri string, start bigint, stop bigint, {counts}")
+    survey = partial(_survey_splits, n_fields=n_fields, schema=to_arrow_schema(columns))
+
+    def settled(name: str) -> Column:
+        return F.when(F.col("starts_inside"), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
+
+    whole_file = Window.partitionBy("uri")
+    in_order = whole_file.orderBy("start")
+    return materialize(
+        _chain_quote_states(splits.mapInArrow(survey, columns), in_order)
+        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_order))
+        .withColumn("earlier", F.sum(settled("records")).over(in_order) - settled("records"))
+        .withColumn("last_malformed", F.max(F.col("earlier") + settled("last_malformed")).over(whole_file))
+        .select("file_path", "uri", "start", "stop", "starts_inside", "earlier", "last_malformed")
     )
-    verdicts = records.groupBy("file_path").agg((~F.bool_or("malformed")).alias("loadable"))
-    return balanced_join(records, with_known_size(verdicts), ["file_path"])
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the ``position`` of its record in the file, the header being 0.
-
-    A split does not know whether it begins inside quotes, so its records are counted under both assumptions.
-    One summary row per split then settles which holds, and how many records came before.
-
-    A quote that is never closed makes one malformed record of the file's whole rest, which no row could hold. Its
-    text is reported up to the end of the split in which it starts.
-    """
-    in_split = Window.partitionBy("file_path", "split").orderBy("line_no")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_blank = F.col("value").isin("", "\r")
-    lines = lines.withColumns(
-        {
-            "line_no": F.monotonically_increasing_id(),
-            "from_outside": F.col("value").rlike(_LINE_ENDING_IN_QUOTES),
-            "from_inside": F.concat(F.lit('"'), "value").rlike(_LINE_ENDING_IN_QUOTES),
-        }
-    )
-    lines = _chain_quote_states(lines, in_split)
-    for start, quoted in (("outside", False), ("inside", True)):
-        continues = F.lag(f"from_{start}", default=quoted).over(in_split)
-        lines = lines.withColumn(f"continues_{start}", continues).withColumn(
-            f"records_{start}", F.count_if(~F.col(f"continues_{start}") & ~is_blank).over(so_far)
-        )
-
-    def settled(prefix: str) -> Column:
-        return F.when(F.col("starts_inside"), F.col(f"{prefix}_inside")).otherwise(F.col(f"{prefix}_outside"))
-
-    in_file = Window.partitionBy("file_path").orderBy("split")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position = F.col("earlier") + settled("records") - 1
-    at_end = ("from_outside", "from_inside", "records_outside", "records_inside")
-    splits = lines.groupBy("file_path", "split").agg(*(F.max_by(c, "line_no").alias(c) for c in at_end))
-    splits = (
-        _chain_quote_states(splits, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .withColumn("earlier", F.sum(settled("records")).over(in_file) - settled("records"))
-        .withColumn("unclosed", F.last(F.when(F.col("from_outside"), position)).over(whole_file))
-        .select("file_path", "split", "starts_inside", "earlier", "unclosed")
-    )
-    is_unclosed_rest = position.eqNullSafe(F.col("unclosed")) & (settled("records") == 0)
-    return (
-        lines.join(splits, ["file_path", "split"])
-        .where((settled("continues") | ~is_blank) & ~is_unclosed_rest)
-        .select("file_path", position.alias("position"), "split", "line_no", "value")
-    )
+def _survey_splits(batches: Iterator[pa.RecordBatch], n_fields: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        for start, starts_inside in _ASSUMPTIONS.items():
+            with _open(split) as file:
+                stretch, records = Stretch(file, n_fields, split["start"], split["stop"] or math.inf, starts_inside), 0
+                for piece in stretch:
+                    records += piece.chunk == 1
+                    if piece.malformed:
+                        split[f"last_malformed_{start}"] = records
+            split |= {f"from_{start}": stretch.ends_inside, f"records_{start}": records}
+        yield pa.RecordBatch.from_pylist([split], schema)
 
 
 def _chain_quote_states(pieces: DataFrame, order: WindowSpec) -> DataFrame:

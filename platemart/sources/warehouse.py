@@ -43,7 +43,7 @@ class Snapshot:
         self.spark = spark
         self.root = root
         latest = root.last_name(f"{_MANIFESTS}*.json")
-        manifest = json.loads(root.read_text(_MANIFESTS + latest)) if latest else {}
+        manifest = json.loads(root.read(_MANIFESTS + latest)) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.folders: dict[str, list[str]] = manifest.get("folders", {})
         self.added_columns: dict[str, dict[str, str]] = manifest.get("added_columns", {})
@@ -66,6 +66,11 @@ class Snapshot:
         """Where the table's Parquet data lies."""
         return [self._locate(folder) for folder in self.folders.get(name, [])]
 
+    def has_written(self, table: Table) -> bool:
+        """Whether the warehouse has filled or emptied the table itself, rather than lacking or just attaching it."""
+        folders = self.folders.get(table.name)
+        return folders is not None and (not folders or any(folder.startswith(_DATA) for folder in folders))
+
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0).drop("id").limit(0), schema)
@@ -106,13 +111,15 @@ class Change(Snapshot):
         routed.write.partitionBy("table").parquet(self._locate(folder))
         parts = {table: f"{folder}/table={table.name}" for table in conditions}
         return {
-            table: self._add_folders(table, [part] if self.root.count(part) else [], table.schema)
+            table: self._add_folders(table, [part] if self.root.count(part) else [], self.schema(table))
             for table, part in parts.items()
         }
 
-    def attach(self, table: Table, location: str) -> None:
-        """Make existing Parquet data part of the table, where it lies. It is only ever read."""
-        self.folders.setdefault(table.name, []).append(Folder(self.spark, location).uri)
+    def attach(self, table: Table, locations: Sequence[str], schema: StructType) -> None:
+        """Let the table be existing Parquet data with these columns, where it lies. That is only ever read."""
+        self.folders[table.name] = [Folder(self.spark, location).uri for location in locations]
+        for field in schema:
+            self.add_column(table, field.name, field.dataType)
 
     def add_column(self, table: Table, name: str, data_type: DataType) -> None:
         """Give the table a column that is null in the rows it has, unless it has that column. No file is rewritten."""
@@ -126,9 +133,13 @@ class Change(Snapshot):
         """Empty the table. Its files stay for those who are still reading them."""
         self.folders[table.name] = []
 
+    def has_news(self) -> bool:
+        """Whether there is anything to publish."""
+        return self._content() != self._published
+
     def publish(self) -> None:
         """Make the change visible, unless it changes nothing."""
-        if self._content() != self._published:
+        if self.has_news():
             manifest = json.dumps({"version": self.version + 1, **self._content()}, indent=1)
             self.root.publish(f"{_MANIFESTS}{self.version + 1:010d}.json", manifest.encode())
             self.version, self._published = self.version + 1, self._content()

@@ -2,47 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platemart.model import LISTINGS
+from platemart.model import LISTINGS, Table, text_columns
 from platemart.plans.ingest import LANDED_LISTINGS, MALFORMED_RECORDS, claim_landing_table
 from platemart.session import default_settings, listing_settings
 from platemart.sources.files import ANY_FILE_AGE, Folder, escape_glob
-from platemart.sources.stage import relative_path
+from platemart.sources.scratch import materialize
+from platemart.sources.stage import is_marker, path_below, staged_files
 from platemart.sources.staged_csv import read_records
 from platemart.sources.warehouse import Change, Warehouse
 from platemart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, start_stream
 
+# The files that were loaded although Spark's file source does not report them.
+SWEPT_FILES = Table("swept_files", text_columns("file_path"))
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def start_file_ingest(
-    warehouse: Warehouse, stage_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP, files_per_batch: int = 20_000
+    warehouse: Warehouse,
+    stage_dir: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    files_per_batch: int = 20_000,
+    *,
+    skip_markers: bool = False,
 ) -> StreamingQuery:
     """Append the sound records of each new staged file to the landing table, and quarantine the malformed ones
     in ``MALFORMED_RECORDS``. Unlike in the batch load, a malformed record does not reject its file.
 
-    The file stream finds each file once, whatever its age. It carries only the paths, at most
-    ``files_per_batch`` at a time, so that a large file can be read in splits with the declared schema.
+    The file stream finds each file once, whatever its age. It carries only the paths, at most ``files_per_batch``
+    at a time, so that a large file can be read in splits with the declared schema. It never reports names that
+    look like markers, so unless ``skip_markers`` is set, each trigger also sweeps the folder for those.
     """
     spark = warehouse.spark
-    stage = Folder(spark, stage_dir)
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_COLUMNS)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(escape_glob(stage.uri))
-        .select(relative_path(F.col("_metadata.file_path"), stage).alias("file_path"))
-    )
+    arrivals = _arrivals(spark, Folder(spark, stage_dir), files_per_batch)
+    if not skip_markers:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+        arrivals = arrivals.unionByName(ticks.select(F.lit(None).cast("string").alias("uri")), allowMissingColumns=True)
 
     def load(change: Change, batch: DataFrame) -> None:
         claim_landing_table(change, "the file stream")
-        paths = [row.file_path for row in batch.collect()]
-        if paths:
-            records = read_records(spark, stage_dir, LISTINGS.schema, files=paths)
-            change.route(records, {MALFORMED_RECORDS: F.col("malformed"), LANDED_LISTINGS: ~F.col("malformed")})
+        batch = materialize(batch)
+        files = batch.where(F.isnotnull("uri"))
+        if not batch.where(F.isnull("uri")).isEmpty():
+            files = files.union(_sweep(change, stage_dir).select(files.columns))
+        routes = {MALFORMED_RECORDS: F.col("malformed"), LANDED_LISTINGS: ~F.col("malformed")}
+        if not files.isEmpty():
+            change.route(read_records(files, LISTINGS.schema), routes)
 
     return start_stream(arrivals, warehouse, "file_ingest", load, trigger)
 
@@ -52,3 +60,25 @@ def ingest_arrived_files(warehouse: Warehouse, stage_dir: str) -> DataFrame:
     with default_settings(warehouse.spark, listing_settings(warehouse.spark)):
         start_file_ingest(warehouse, stage_dir).awaitTermination()
     return warehouse.read(LANDED_LISTINGS)
+
+
+def _arrivals(spark: SparkSession, stage: Folder, files_per_batch: int) -> DataFrame:
+    """The files that Spark's file source finds, in the columns of ``staged_files``. No content is read."""
+    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(_FILE_COLUMNS)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .load(escape_glob(stage.uri))
+        .select(path_below(stage, uri).alias("file_path"), uri.alias("uri"), F.col("length").alias("size_bytes"))
+        .coalesce(spark.sparkContext.defaultParallelism)
+    )
+
+
+def _sweep(change: Change, stage_dir: str) -> DataFrame:
+    """The new files among those that the file source passes over. They are noted as loaded with this change."""
+    unreported = staged_files(change.spark, stage_dir).where(is_marker(F.col("file_path")) & (F.col("size_bytes") > 0))
+    new_files = materialize(unreported.join(change.read(SWEPT_FILES), "file_path", "left_anti"))
+    if not new_files.isEmpty():
+        change.append(SWEPT_FILES, new_files)
+    return new_files

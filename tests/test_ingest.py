@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from platemart.audits.membership import AUDIT_FINDINGS
-from platemart.model import FACT, LISTINGS
+from platemart.model import FACT, LISTINGS, RESTAURANT
 from platemart.plans import exports
 from platemart.plans.full_run import run_warehouse
 from platemart.plans.ingest import (
     LANDED_LISTINGS,
     MALFORMED_RECORDS,
+    load_named_file,
     load_new_files,
     reconcile_load_history,
     replace_landing_table,
@@ -23,6 +24,8 @@ from platemart.plans.ingest import (
 )
 from platemart.reports.combined import REPORT_ROWS
 from platemart.sources.csv_export import read_export
+from platemart.sources.files import Folder
+from platemart.sources.scratch import shared_folder
 from platemart.sources.warehouse import Warehouse
 from platemart.streaming.files import ingest_arrived_files, start_file_ingest
 from tests.support import bag, listings_csv, stop_at_publish, write_files
@@ -33,12 +36,12 @@ AS_OF = datetime(2024, 5, 31, 10)
 FILES = {
     "day1/first.csv": listings_csv(EXAMPLE_LISTINGS[:4]),
     "day1/broken.csv": listings_csv([{"name": "Sound"}]) + 'too,few\n"never closed',
-    "day2/second.csv": listings_csv(EXAMPLE_LISTINGS[4:]),
+    "_late/.second.csv": listings_csv(EXAMPLE_LISTINGS[4:]),
     "day2/header.csv": listings_csv([]),
     "empty.csv": "",
 }
 LANDED_ROWS = dict(zip(FILES, [4, 0, 7, 0, 0]))
-MALFORMED = [("day1/broken.csv", 2, "too,few"), ("day1/broken.csv", 3, '"never closed')]
+MALFORMED = [("day1/broken.csv", 2, 1, "too,few"), ("day1/broken.csv", 3, 1, '"never closed')]
 
 
 @pytest.fixture
@@ -69,6 +72,33 @@ def test_a_malformed_record_rejects_its_file_and_a_rerun_replaces_the_table(stag
     assert bag(warehouse.read(MALFORMED_RECORDS)) == bag(MALFORMED)
 
 
+def test_markers_are_passed_over_only_on_request(spark, stage, warehouse):
+    assert validate_files(spark, stage, skip_markers=True).count() == len(FILES) - 1
+    start_file_ingest(warehouse, stage, skip_markers=True).awaitTermination()
+    assert warehouse.read(LISTINGS).count() == 5
+
+
+def test_one_named_file_is_validated_loaded_or_rejected(spark, stage, warehouse, caplog):
+    broken = f"{stage}/day1/broken.csv"
+    assert bag(validate_files(spark, broken)) == bag([(broken, 3, 2, 2, False)])
+    assert load_named_file(warehouse, "_late/.second.csv", stage) and load_named_file(warehouse, "empty.csv", stage)
+    version = warehouse.snapshot().version
+    assert not load_named_file(warehouse, broken) and broken in caplog.text
+    assert warehouse.snapshot().version == version
+    assert bag(warehouse.read(LANDED_LISTINGS).select("file_path")) == {("_late/.second.csv",): 7}
+    with pytest.raises(FileNotFoundError):
+        load_named_file(warehouse, "day1", stage)
+    assert load_new_files(warehouse, stage) == len(FILES) - 2
+
+
+def test_loads_and_micro_batches_leave_no_scratch_tables(spark, stage, warehouse, tmp_path):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.count("platemart-scratch-*")
+    load_new_files(warehouse, stage, files_per_commit=3)
+    ingest_arrived_files(Warehouse(spark, str(tmp_path / "streamed")), stage)
+    assert shared.count("platemart-scratch-*") == before
+
+
 def test_an_empty_stage_loads_nothing(spark, tmp_path, warehouse):
     (tmp_path / "stage").mkdir()
     assert validate_files(spark, str(tmp_path / "stage")).count() == 0
@@ -105,7 +135,7 @@ def test_the_file_stream_quarantines_records_and_survives_a_stop(stage, warehous
     os.utime(f"{stage}/day3/old copy.csv", (1, 1))
     start_file_ingest(warehouse, stage).awaitTermination()
 
-    landed = {"day1/first.csv": 4, "day1/broken.csv": 1, "day2/second.csv": 7, "day3/old copy.csv": 4}
+    landed = {"day1/first.csv": 4, "day1/broken.csv": 1, "_late/.second.csv": 7, "day3/old copy.csv": 4}
     assert bag(warehouse.read(LANDED_LISTINGS).groupBy("file_path").count()) == bag(landed.items())
     assert bag(warehouse.read(MALFORMED_RECORDS)) == bag(MALFORMED)
 
@@ -143,6 +173,15 @@ def test_the_full_run_completes_after_stops_and_doubles_nothing(spark, stage, wa
     assert {path: Path(stage, path).read_bytes().decode() for path in FILES} == FILES
 
 
+def test_a_full_run_as_of_now_resumes_as_of_its_start(spark, stage, warehouse):
+    with stop_at_publish(2):
+        run_warehouse(spark, stage, warehouse.root.uri)
+    landed, stopped_at = warehouse.snapshot().folders[LISTINGS.name], datetime.now(timezone.utc).replace(tzinfo=None)
+    run_warehouse(spark, stage, warehouse.root.uri)
+    assert warehouse.snapshot().folders[LISTINGS.name] == landed
+    assert all(member.created_at < stopped_at for member in warehouse.read(RESTAURANT.table).collect())
+
+
 def test_the_full_run_keeps_its_output_apart_from_the_stage(spark, stage):
     with pytest.raises(ValueError, match="inside"):
         run_warehouse(spark, stage, f"{stage}/output", AS_OF)

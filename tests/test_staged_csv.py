@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import gzip
+import io
+import math
 import os
 import random
 from datetime import datetime, timezone
 
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platemart.sources.stage import list_data_files, list_files
+from platemart.sources import csv_records
+from platemart.sources.stage import list_files, staged_files
 from platemart.sources.staged_csv import read_records
-from tests.support import bag, plan_of, settings, write_files
+from tests.support import bag, plan_of, tuples, write_files
 
 AWKWARD_PATHS = ["a b/é+%20[1].csv", "day=1/x{y}*.csv", "deep/er/and/deeper/z.csv", "top.csv"]
 
@@ -22,8 +27,8 @@ def schema(spark):
     return StructType.fromDDL("a string, b string, c string")
 
 
-def plain_records(text: str) -> list[list | None]:
-    """The fields of each record after the header, read one character at a time; None for a malformed record."""
+def plain_records(text: str) -> list[list | str]:
+    """The fields of each record after the header, read one character at a time; the text of a malformed record."""
     records, at = [], 0
 
     def at_record_end() -> bool:
@@ -33,7 +38,7 @@ def plain_records(text: str) -> list[list | None]:
         if at_record_end():
             at += 1
             continue
-        fields, sound = [], True
+        fields, sound, start = [], True, at
         while True:
             quoted, bare = None, ""
             if text.startswith('"', at):
@@ -49,7 +54,7 @@ def plain_records(text: str) -> list[list | None]:
             if at_record_end():
                 break
             at += 1
-        records.append(fields if sound and len(fields) == 3 else None)
+        records.append(fields if sound and len(fields) == 3 else text[start:at])
     return records[1:]
 
 
@@ -65,19 +70,28 @@ def random_file(chance: random.Random, records: int, damage: float) -> str:
 
 
 def expected_rows(files: dict[str, str]) -> list[tuple]:
-    parsed = {path: plain_records(text) for path, text in files.items()}
-    return [
-        (path, position, fields is None, None not in records, *(fields or [None] * 3))
-        for path, records in parsed.items()
-        for position, fields in enumerate(records, 1)
-    ]
+    rows = []
+    for path, text in files.items():
+        records = plain_records(text)
+        loadable = all(isinstance(record, list) for record in records)
+        for position, record in enumerate(records, 1):
+            content = (record, None, None, None) if isinstance(record, str) else (None, *record)
+            rows.append((path, position, 1, isinstance(record, str), loadable, *content))
+    return rows
 
 
-@pytest.mark.parametrize("large_file_bytes", [10**6, 0])
-def test_the_dialect(spark, schema, tmp_path, large_file_bytes):
+@pytest.fixture
+def read(spark, schema, tmp_path):
+    """Writes files, and reads all that are there."""
+    return lambda texts, **options: read_records(staged_files(spark, write_files(tmp_path, texts)), schema, **options)
+
+
+@pytest.mark.parametrize("split_bytes", [10**6, 1])
+@pytest.mark.parametrize("start", ["", "\ufeff", "\ufeff\r\n"])
+def test_the_dialect(read, start, split_bytes):
     sound = '"head\ner"\n\n,\\N,""\r\n"q ""z"", w","b\\", p \n"x\r\ny","\\N",a"b\n'
     text = sound + '1,2\n1,2,3,4\n"a"b,2,3\n \n1,2,"3\n4,5,6'
-    records = read_records(spark, write_files(tmp_path, {"f.csv": text}), schema, large_file_bytes=large_file_bytes)
+    records = read({"f.csv": start + text}, split_bytes=split_bytes)
     assert bag(records.select("position", "record", "a", "b", "c")) == bag(
         [
             (1, None, None, None, ""),
@@ -92,53 +106,72 @@ def test_the_dialect(spark, schema, tmp_path, large_file_bytes):
     )
 
 
-@pytest.mark.parametrize("large_file_bytes", [10**6, 300, 0])
-def test_whole_and_split_files_agree_with_a_plain_reader(spark, schema, tmp_path, large_file_bytes):
-    chance = random.Random(large_file_bytes)
+@pytest.mark.parametrize("split_bytes", [10**6, 300, 13])
+def test_whole_and_split_files_agree_with_a_plain_reader(read, split_bytes):
+    chance = random.Random(split_bytes)
     files = {
         f"{number}.csv": random_file(chance, chance.choice([0, 1, 5, 40]), chance.choice([0, 0, 0.02, 0.3]))
         for number in range(120)
     }
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "16"}):
-        records = read_records(spark, write_files(tmp_path, files), schema, large_file_bytes=large_file_bytes)
-        assert bag(records.drop("record")) == bag(expected_rows(files))
+    assert bag(read(files, split_bytes=split_bytes)) == bag(expected_rows(files))
 
 
-@pytest.mark.parametrize("large_file_bytes", [10**7, 0])
-def test_a_field_longer_than_many_splits(spark, schema, tmp_path, large_file_bytes):
-    value = 'say "hi",\n' * 50_000
-    stage = write_files(tmp_path, {"f.csv": 'h\n1,"' + value.replace('"', '""') + '",3\n4,5,6\n'})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
-        records = read_records(spark, stage, schema, large_file_bytes=large_file_bytes)
-        assert bag(records.select("a", "b", "c")) == bag([("1", value, "3"), ("4", "5", "6")])
+@pytest.mark.parametrize("split_bytes", [10**7, 500_000])
+def test_a_field_longer_than_many_splits(read, split_bytes):
+    value = 'say "hi",\n' * 300_000
+    records = read({"f.csv": 'h\n1,"' + value.replace('"', '""') + '",3\n4,5,6\n'}, split_bytes=split_bytes)
+    assert bag(records.select("a", "b", "c")) == bag([("1", value, "3"), ("4", "5", "6")])
 
 
-def test_the_rest_of_a_large_file_after_an_unclosed_quote_is_not_gathered_in_one_row(spark, schema, tmp_path):
-    stage = write_files(tmp_path, {"f.csv": 'h\n1,2,3\n1,2,"3\n' + "4,5,6\n" * 10_000})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        sound, unclosed = read_records(spark, stage, schema, large_file_bytes=0).orderBy("position").collect()
-    assert (sound.malformed, sound.loadable, unclosed.malformed) == (False, False, True)
-    assert unclosed.record.startswith('1,2,"3\n4,5,6') and len(unclosed.record) < 5100
+def test_the_rest_of_a_file_after_an_unclosed_quote_is_kept_whole_in_the_same_chunks_for_any_splits(read):
+    rest = '1,2,"3\n' + "4,é東🍜,6\n" * 250_000
+    whole, split = (
+        read({"f.csv": f"h\n1,2,3\n{rest}"}, split_bytes=size).orderBy("position", "chunk").collect()
+        for size in (10**7, 300_000)
+    )
+    sound, *chunks = whole
+    assert whole == split and (sound.malformed, sound.loadable) == (False, False)
+    assert [row.chunk for row in chunks] == [1, 2, 3, 4] and "".join(row.record for row in chunks) == rest
+
 
+def test_a_record_too_long_for_a_row_is_given_out_before_its_end_is_read(monkeypatch):
+    for name, size in {"CHUNK_BYTES": 16, "MAX_RECORD_BYTES": 100, "_BLOCK_BYTES": 10}.items():
+        monkeypatch.setattr(csv_records, name, size)
+    record = b'1,2,"' + b"line\n" * 1000 + b'"'
+    file = io.BytesIO(record + b"\n4,5,6")
+    pieces = iter(csv_records.Stretch(file, 3, 0, math.inf, False))
+    first = next(pieces)
+    assert first.malformed and file.tell() < 200
+    *others, last = pieces
+    assert b"".join(piece.text for piece in (first, *others)) == record and last == (b"4,5,6", False, 1)
 
-def test_compressed_and_plain_files_side_by_side(spark, schema, tmp_path):
+
+def test_compressed_and_plain_files_side_by_side(read, tmp_path):
     text = 'h\n1,"two\nlines",3\n'
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
-    records = read_records(spark, write_files(tmp_path, {"plain.csv": text}), schema)
+    records = read({"plain.csv": text}, split_bytes=5)
     assert bag(records.select("file_path", "b")) == bag([("packed.csv.gz", "two\nlines"), ("plain.csv", "two\nlines")])
 
 
-def test_ordinary_files_are_split_once_and_not_shuffled(spark, schema, tmp_path):
-    plan = plan_of(read_records(spark, write_files(tmp_path, {"f.csv": "h\n1,2,3"}), schema))
-    assert "Exchange" not in plan
-    assert plan.count("regexp_extract_all") == plan.count("from_csv") == 1
+@pytest.mark.parametrize("split_bytes", [10**6, 2])
+def test_records_are_parsed_once_and_not_shuffled(read, split_bytes):
+    plan = plan_of(read({"f.csv": "h\n1,2,3"}, split_bytes=split_bytes))
+    assert "Exchange" not in plan[: plan.index("MapInArrow")] and plan.count("from_csv") == 1
+
+
+def test_awkward_and_hidden_paths_are_read_and_named_exactly(spark, schema, tmp_path):
+    paths = [*AWKWARD_PATHS, "_b.csv", ".c.csv", "_late/d.csv"]
+    stage = write_files(tmp_path / "st age[0]", dict.fromkeys(paths, "h\n1,2,3"))
+    assert sorted(row.file_path for row in read_records(staged_files(spark, stage), schema).collect()) == sorted(paths)
+    for named in (f"{stage}/{paths[0]}", f"{stage}/.c.csv"):
+        assert tuples(read_records(staged_files(spark, named), schema).select("file_path", "c")) == [(named, "3")]
 
 
-def test_awkward_paths_are_named_and_chosen_exactly(spark, schema, tmp_path):
-    stage = write_files(tmp_path / "st age[0]", dict.fromkeys(AWKWARD_PATHS, "h\n1,2,3"))
-    assert sorted(row.file_path for row in read_records(spark, stage, schema).collect()) == AWKWARD_PATHS
-    chosen = read_records(spark, stage, schema, files=AWKWARD_PATHS[:2])
-    assert sorted(row.file_path for row in chosen.collect()) == AWKWARD_PATHS[:2]
+def test_folders_are_listed_by_several_tasks_even_with_more_cores_than_folders(spark, tmp_path, monkeypatch):
+    stage = write_files(tmp_path, {f"incoming/{day}/{number}.csv": "" for day in range(6) for number in range(5)})
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 64)
+    # Each listing task stores its entries in a file of its own.
+    assert sorted(bag(list_files(spark, stage).select(F.input_file_name())).values()) == [5] * 6
 
 
 def test_the_manifest_lists_every_file_with_bytes_and_whole_seconds(spark, tmp_path):
@@ -152,4 +185,5 @@ def test_the_manifest_lists_every_file_with_bytes_and_whole_seconds(spark, tmp_p
         os.utime(f"{stage}/{path}", (uploaded.timestamp(),) * 2)
     second = uploaded.replace(microsecond=0, tzinfo=None)
     assert bag(list_files(spark, stage)) == bag((path, len(text.encode()), second) for path, text in files.items())
-    assert {row.file_path for row in list_data_files(spark, stage).collect()} == files.keys() - set(hidden)
+    unmarked = staged_files(spark, stage, skip_markers=True)
+    assert {row.file_path for row in unmarked.collect()} == files.keys() - set(hidden)
