@@ -36,13 +36,22 @@ def parse_decimal(text: Column, places: int) -> Column:
 
 
 def rounded_mean(integers: Column) -> Column:
-    """Aggregate: the mean of the non-null values as a decimal, rounded half away from zero to two places.
+    """Aggregate: the :func:`rounded_ratio` of the sum of the non-null values to their number."""
+    return rounded_ratio(exact_sum(integers), F.count(integers))
+
+
+def exact_sum(integers: Column) -> Column:
+    """Aggregate: the sum as a decimal, which does not overflow as a bigint would."""
+    return F.sum(integers.cast("decimal(22,0)"))
+
+
+def rounded_ratio(total: Column, count: Column) -> Column:
+    """A whole total over a count as a decimal, rounded half away from zero to two places; null for a count of 0.
 
     ``round(avg(x), 2)`` rounds twice, or in binary, and so goes wrong next to half a cent. This works in
     whole numbers up to the last step.
     """
-    total = F.sum(integers.cast("decimal(22,0)"))
-    count = F.nullif(F.count(integers), F.lit(0))
+    total, count = total.cast("decimal(32,0)"), F.nullif(count, F.lit(0))
     shifted = total * 200 + F.when(total < 0, -count).otherwise(count)
     cents = (shifted - shifted % (count * 2)) / (count * 2)
     return (cents / 100).cast(f"decimal({_BIGINT_DIGITS + 2},2)")

@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 from platemart.functions.timestamps import DEFAULT_AS_OF
 from platemart.model import FACT, LISTINGS, RESTAURANT, STAR_TABLES, Table, TableSource, text_columns
 from platemart.operators.columns import decimals_as_doubles, union_all
-from platemart.operators.ranking import ascending
+from platemart.operators.ranking import ascending, descending
 from platemart.operators.sizing import spread
 from platemart.plans.star import rebuild_star
-from platemart.reports.combined import REPORT_ROWS, report_rows
-from platemart.reports.costs import mean_cost_by_cuisine, mean_cost_by_raw_token, mean_cost_by_type
-from platemart.reports.cuisines import count_cuisines_by_city
+from platemart.reports.combined import REPORT_ROWS, StandardReports, report_rows, standard_reports
+from platemart.reports.costs import mean_cost_by_cuisine
 from platemart.reports.ratings import best_rated
-from platemart.reports.reach import rank_cities
 from platemart.session import run_concurrently
 from platemart.sources.csv_export import export_csv, read_export
 from platemart.sources.data_folder import DataFolder, open_warehouse, read_listings
 from platemart.sources.files import escape_glob
-from platemart.sources.scratch import materialize, output_folder
+from platemart.sources.scratch import materialize, output_folder, scratch_scope
 from platemart.sources.warehouse import Change
 
 BUNDLE_FOLDER = "exports/all_exports"
@@ -33,17 +31,19 @@ TOP_RATED_FOLDER = "exports/top_rated_restaurants"
 BUDGET_CUISINES_FOLDER = "exports/top_budget_cuisines"
 
 
-def bundle_datasets(tables: TableSource) -> dict[str, DataFrame]:
-    """The eleven datasets of the bundle by name: the landing table, the star schema and five reports."""
-    listings = tables.read(LISTINGS)
+def bundle_tables(tables: TableSource) -> dict[str, DataFrame]:
+    """The six tables of the bundle by name: the landing table and the star schema."""
+    return {LISTINGS.name: spread(tables.read(LISTINGS)), **{table.name: tables.read(table) for table in STAR_TABLES}}
+
+
+def bundle_reports(reports: StandardReports) -> dict[str, DataFrame]:
+    """The five reports of the bundle by name."""
     return {
-        LISTINGS.name: spread(listings),
-        **{table.name: tables.read(table) for table in STAR_TABLES},
-        "top_rated_restaurants": best_rated(tables.read(FACT), tables.read(RESTAURANT.table)),
-        "top_cuisines_by_city": count_cuisines_by_city(listings).select("city", "cuisine", "total_orders"),
-        "avg_cost_by_type": mean_cost_by_type(listings),
-        "budget_friendly_cuisines": mean_cost_by_raw_token(listings),
-        "top_cities_by_restaurant_count": rank_cities(listings),
+        "top_rated_restaurants": reports.top_rated_restaurants,
+        "top_cuisines_by_city": reports.cuisines_by_city,
+        "avg_cost_by_type": reports.avg_cost_by_type,
+        "budget_friendly_cuisines": reports.budget_cuisines_raw_token,
+        "top_cities_by_restaurant_count": reports.top_cities.orderBy(descending("total_restaurants")),
     }
 
 
@@ -68,12 +68,9 @@ def control_totals(spark: SparkSession, datasets: Mapping[str, DataFrame], root:
     return union_all(totals(name, rows.columns) for name, rows in datasets.items())
 
 
-def write_report(change: Change, tables: TableSource, as_of: datetime | None) -> DataFrame:
-    """Create or replace the combined report table, export it as one CSV file, and return its rows.
-
-    The sections are computed and stored in parallel. Only the copy into the single file is one task's work.
-    """
-    rows = change.replace(REPORT_ROWS, report_rows(tables, as_of))
+def write_report(change: Change, tables: TableSource, reports: StandardReports, as_of: datetime | None) -> DataFrame:
+    """Create or replace the combined report table, export all its rows as one CSV file, and return them."""
+    rows = change.replace(REPORT_ROWS, report_rows(tables, reports, as_of))
     export_csv(rows, change.root.child(REPORT_FOLDER), single_file=True)
     return rows
 
@@ -82,16 +79,22 @@ def combined_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Stack the ten standard reports in one all-text table, store it and export it as a single CSV file."""
-    with open_warehouse(spark, output_dir).change() as change:
-        return write_report(change, DataFolder(spark, data_dir), as_of)
+    data = DataFolder(spark, data_dir)
+    with scratch_scope(), open_warehouse(spark, output_dir).change() as change:
+        return write_report(change, data, standard_reports(data), as_of)
 
 
 def export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the landing table, the stored star schema and five reports. Returns each dataset's control totals."""
-    datasets = bundle_datasets(DataFolder(spark, data_dir))
-    root = f"{output_folder(spark, output_dir)}/{BUNDLE_FOLDER}"
-    export_datasets(spark, datasets, root)
-    return control_totals(spark, datasets, root)
+    data, root = DataFolder(spark, data_dir), f"{output_folder(spark, output_dir)}/{BUNDLE_FOLDER}"
+
+    def export(datasets: Mapping[str, DataFrame]) -> DataFrame:
+        export_datasets(spark, datasets, root)
+        return control_totals(spark, datasets, root)
+
+    jobs = [lambda: export(bundle_tables(data)), lambda: export(bundle_reports(standard_reports(data)))]
+    with scratch_scope():
+        return union_all(run_concurrently(spark, jobs))
 
 
 def export_listings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,9 +113,10 @@ def export_fact_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def export_top_rated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a fresh star schema from the listings with a lenient load, and export its ten best-rated facts."""
-    warehouse = open_warehouse(spark, output_dir)
+    data = DataFolder(spark, data_dir)
+    warehouse = data.stored_warehouse(output_dir, tables=())
     with warehouse.change() as change:
-        facts = rebuild_star(change, read_listings(spark, data_dir), lenient=True)
+        facts = rebuild_star(change, data.read(LISTINGS), lenient=True)
     best = materialize(best_rated(facts, change.read(RESTAURANT.table)))
     export_csv(best, warehouse.root.child(TOP_RATED_FOLDER))
     return best

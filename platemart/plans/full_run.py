@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from platemart.audits.membership import AUDIT_FINDINGS, all_findings
 from platemart.functions.timestamps import load_timestamp
 from platemart.model import LISTINGS
+from platemart.operators.ranking import ascending
 from platemart.plans import exports
 from platemart.plans.ingest import replace_landing_table
 from platemart.plans.star import rebuild_star
-from platemart.reports.combined import REPORT_ROWS
-from platemart.reports.costs import mean_cost_by_cuisine
+from platemart.reports.combined import REPORT_ROWS, StandardReports, standard_reports
 from platemart.session import run_concurrently
 from platemart.sources.files import Folder
+from platemart.sources.scratch import scratch_scope
 from platemart.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,31 +25,35 @@ log = logging.getLogger(__name__)
 _UNFINISHED_RUN = "unfinished_full_run"
 
 
-def run_warehouse(spark: SparkSession, stage_dir: str, output_dir: str, as_of: datetime | None = None) -> DataFrame:
+def run_warehouse(
+    spark: SparkSession, stage_dir: str, output_dir: str, as_of: datetime | None = None, *, skip_markers: bool = False
+) -> DataFrame:
     """Rebuild everything below ``output_dir`` from the files below ``stage_dir``. Returns the combined report.
 
     The facts are loaded once, leniently, and every restaurant is stamped ``as_of`` (now, if None). Every step
     replaces its output and the staged files are only read, so running again doubles nothing. After a stop, a call
-    with the same arguments skips the steps that were published and completes the run.
+    with the same arguments skips the steps that were published and completes the run, as of the same time.
     """
     warehouse, stage = Warehouse(spark, output_dir), Folder(spark, stage_dir)
     if stage.encloses(warehouse.root) or Folder(spark, warehouse.root.child("exports")).encloses(stage):
         raise ValueError("The staging folder and the run's output must not lie inside one another.")
-    as_of = as_of or datetime.now(timezone.utc)
+    run = f"{stage.uri} as of {as_of or 'its start'}"
+    stopped = warehouse.snapshot().progress.get(_UNFINISHED_RUN, {})
+    done, as_of = 0, as_of or datetime.now(timezone.utc)
+    if stopped.get("run") == run:
+        done, as_of = stopped["steps"], datetime.fromisoformat(stopped["as_of"])
     steps = {
-        "landing table": lambda change: replace_landing_table(change, stage_dir),
+        "landing table": lambda change: replace_landing_table(change, stage_dir, skip_markers=skip_markers),
         "star schema": lambda change: _model(change, as_of),
         "audits, reports and exports": lambda change: _audit_report_and_export(change, as_of),
     }
-
-    run = f"{stage.uri} as of {as_of}"
-    done = warehouse.snapshot().progress.get(_UNFINISHED_RUN, {}).get(run, 0)
     for number, (name, step) in enumerate(steps.items(), start=1):
         if number > done:
             log.info("Step %d of %d: %s", number, len(steps), name)
-            with warehouse.change() as change:
+            with scratch_scope(), warehouse.change() as change:
                 step(change)
-                change.progress[_UNFINISHED_RUN] = {run: number} if number < len(steps) else {}
+                reached = {"run": run, "as_of": as_of.isoformat(), "steps": number}
+                change.progress[_UNFINISHED_RUN] = reached if number < len(steps) else {}
     return warehouse.read(REPORT_ROWS)
 
 
@@ -58,19 +63,24 @@ def _model(change: Change, as_of: datetime) -> None:
 
 def _audit_report_and_export(change: Change, as_of: datetime) -> None:
     """All that only reads the landing table and the star schema, side by side."""
+    bundle_dir = change.root.child(exports.BUNDLE_FOLDER)
     jobs = [
         lambda: change.replace(AUDIT_FINDINGS, all_findings(change)),
-        lambda: exports.write_report(change, change, as_of),
-        lambda: _export_tables_and_rankings(change),
+        lambda: exports.export_datasets(change.spark, exports.bundle_tables(change), bundle_dir),
+        lambda: _publish_reports(change, standard_reports(change), bundle_dir, as_of),
     ]
     run_concurrently(change.spark, jobs)
 
 
-def _export_tables_and_rankings(change: Change) -> None:
-    bundle = exports.bundle_datasets(change)
-    datasets = {
-        **{f"{exports.BUNDLE_FOLDER}/{name}": rows for name, rows in bundle.items()},
-        exports.TOP_RATED_FOLDER: bundle["top_rated_restaurants"],
-        exports.BUDGET_CUISINES_FOLDER: mean_cost_by_cuisine(change.read(LISTINGS)),
+def _publish_reports(change: Change, reports: StandardReports, bundle_dir: str, as_of: datetime) -> None:
+    """The combined report, the bundle and the two rankings all draw on one computation of the reports."""
+    rankings = {
+        exports.TOP_RATED_FOLDER: reports.top_rated_restaurants,
+        exports.BUDGET_CUISINES_FOLDER: reports.budget_cuisines.orderBy(ascending("avg_cost")),
     }
-    exports.export_datasets(change.spark, datasets, change.root.uri)
+    jobs = [
+        lambda: exports.write_report(change, change, reports, as_of),
+        lambda: exports.export_datasets(change.spark, exports.bundle_reports(reports), bundle_dir),
+        lambda: exports.export_datasets(change.spark, rankings, change.root.uri),
+    ]
+    run_concurrently(change.spark, jobs)

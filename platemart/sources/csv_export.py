@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platemart.operators.columns import all_as_text
-from platemart.sources.files import Folder, escape_glob
+from platemart.sources.files import Folder, TemporaryFolder, escape_glob
 
 # The warehouse's CSV dialect: optional double quotes, inner quotes doubled, \N for null, padding kept.
 CSV_DIALECT = {
@@ -27,15 +27,18 @@ def export_csv(
 ) -> None:
     """Write the rows as part files in the folder ``target``, in place of any earlier export there.
 
-    Sorted rows keep their order across the files, taken by name. With ``single_file`` the rows are still
-    computed in parallel, but one task writes them all, in no particular order. A target that holds anything
-    but an export is refused, so that a mistyped path cannot cost input files.
+    Sorted rows keep their order across the files, taken by name. With ``single_file`` the parts are still
+    encoded in parallel, and then joined in that order. A target that holds anything but an export is refused, so
+    that a mistyped path cannot cost input files.
     """
     folder = Folder(rows.sparkSession, target)
     if folder.is_file() or folder.count("[!_.]*") > folder.count("part-*.csv*"):
         raise FileExistsError(f"{target} holds something other than an earlier export.")
     text = all_as_text(rows)
-    (text.repartition(1) if single_file else text).write.mode("overwrite").options(**options).csv(target)
+    if single_file:
+        _write_joined(text, folder, options)
+    else:
+        text.write.mode("overwrite").options(**options).csv(target)
 
 
 def read_export(
@@ -45,3 +48,14 @@ def read_export(
     reader = spark.read.schema(schema).options(**options)
     timestamps = "yyyy-MM-dd HH:mm:ss.SSS"
     return reader.options(multiLine=True, mode="FAILFAST", timestampNTZFormat=timestamps).csv(escape_glob(target))
+
+
+def _write_joined(text: DataFrame, folder: Folder, options: Mapping[str, str]) -> None:
+    """Export no rows, which leaves one file with at most a header, and extend that by the parts."""
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    text.limit(0).write.mode("overwrite").options(**options, **unmarked).csv(folder.uri)
+    parts = TemporaryFolder(text.sparkSession, folder.uri, "_parts")
+    text.write.mode("append").options(**{**options, "header": "false"}).csv(parts.uri)
+    folder.extend(folder.last_name("part-*"), [parts.child(name) for name in parts.names("part-*")])
+    parts.remove()
+    folder.publish("_SUCCESS", b"")
