@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platemart.catalog import Query, all_queries
 from platemart.plans.full_run import run_warehouse
-from platemart.plans.ingest import load_new_files, reconcile_load_history, validate_files
+from platemart.plans.ingest import load_named_file, load_new_files, reconcile_load_history, validate_files
+from platemart.plans.restore import restore_star, star_rows
 from platemart.session import build_session
 from platemart.sources.stage import list_files
 from platemart.sources.warehouse import Warehouse
@@ -40,7 +41,7 @@ def _summary(query: Query) -> str:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_warehouse(spark, args.stage_dir, args.output_dir, args.as_of)
+    return run_warehouse(spark, args.stage_dir, args.output_dir, args.as_of, skip_markers=args.skip_markers)
 
 
 def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -48,15 +49,28 @@ def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return validate_files(spark, args.stage_dir).orderBy("loadable", "file_path")
+    return validate_files(spark, args.stage_dir, skip_markers=args.skip_markers).orderBy("loadable", "file_path")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.output_dir)
-    load_new_files(warehouse, args.stage_dir)
+    load_new_files(warehouse, args.stage_dir, skip_markers=args.skip_markers)
     return reconcile_load_history(warehouse)
 
 
+def _load_file(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.output_dir)
+    if not load_named_file(warehouse, args.file_path, args.stage_dir):
+        raise SystemExit(f"{args.file_path} was rejected")
+    return reconcile_load_history(warehouse)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.output_dir)
+    restore_star(warehouse, args.bundle_dir)
+    return star_rows(warehouse.snapshot()).groupBy("table_name").count()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.name]
     options = {name: getattr(args, name) for name in ("output_dir", "as_of") if getattr(args, name)}
@@ -81,10 +95,15 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("manifest", _manifest, "list the staged files", "stage_dir")
-    command("validate", _validate, "check the staged files without loading them", "stage_dir")
-    command("ingest", _ingest, "load the staged files that were not loaded before", "stage_dir", "output_dir")
+    validate = command("validate", _validate, "check staged files, or one file, without loading them", "stage_dir")
+    ingest = command("ingest", _ingest, "load the staged files that were not loaded before", "stage_dir", "output_dir")
     run = command("run", _run, "rebuild the warehouse and its exports from staged files", "stage_dir", "output_dir")
-    query = command("query", _query, "run one query on a folder of Parquet tables")
+    for sub in (validate, ingest, run):
+        sub.add_argument("--skip-markers", action="store_true", help="pass over names that start with . or _")
+    load_file = command("load-file", _load_file, "load one staged file", "file_path", "output_dir")
+    load_file.add_argument("--stage-dir", help="the folder to which the path is relative")
+    command("restore", _restore, "rebuild the star schema from an export bundle", "bundle_dir", "output_dir")
+    query = command("query", _query, "run one query on a warehouse or a folder of Parquet tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output-dir", help="where a query that writes keeps its tables and exports")

@@ -11,21 +11,30 @@ from pyspark.sql import functions as F
 
 from platemart.functions.text import normalised
 from platemart.functions.timestamps import DEFAULT_AS_OF, load_timestamp
-from platemart.model import CUISINE, DIMENSIONS, LISTINGS, LOCATION, RESTAURANT, TYPE, Dimension, Table
+from platemart.model import CUISINE, DIMENSIONS, FACT, LISTINGS, LOCATION, RESTAURANT, TYPE, Dimension, Table
 from platemart.operators.anti_joins import not_exists, not_in
+from platemart.operators.columns import union_all
 from platemart.operators.keys import highest_id, with_new_ids
 from platemart.session import run_concurrently
-from platemart.sources.data_folder import DataFolder, open_warehouse, read_listings
+from platemart.sources.data_folder import DataFolder
 from platemart.sources.warehouse import Change
 
 
 def append_with_ids(change: Change, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Append rows to a table whose first column is a generated id, above all ids it has. Returns them as stored."""
-    id_column = table.columns[0]
-    after = highest_id(change.read(table), id_column) if change.folders.get(table.name) else 0
+    """Append rows to a table whose first column is a generated id, above all ids in use. Returns them as stored."""
+    id_column, after = table.columns[0], highest_used_id(change, table)
     return change.append(table, with_new_ids(rows, id_column, after), keep)
 
 
+def highest_used_id(change: Change, table: Table) -> int:
+    """The number that the table's new ids must exceed. A fact that names no member must not gain one by chance, so
+    the ids that facts hold count as used.
+    """
+    id_column = table.columns[0]
+    holders = [holder for holder in {table, FACT} if change.folders.get(holder.name) and id_column in holder.columns]
+    return highest_id(union_all(change.read(h).select(id_column) for h in holders), id_column) if holders else 0
+
+
 def distinct_members(listings: DataFrame, dimension: Dimension) -> DataFrame:
     """The dimension's attributes as they stand in the listings, each combination once, nulls included."""
     return listings.select(dimension.listing_attributes()).distinct()
@@ -114,8 +123,9 @@ def append_stamped_restaurants(
 
 
 def _build(spark: SparkSession, data_dir: str, output_dir: str | None, dimension: Dimension) -> DataFrame:
-    with open_warehouse(spark, output_dir).change() as change:
-        return rebuild_dimension(change, dimension, read_listings(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    with data.stored_warehouse(output_dir, tables=()).change() as change:
+        return rebuild_dimension(change, dimension, data.read(LISTINGS))
 
 
 def _stored_and_added(dimension: Dimension, stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemart.model import FEED, LISTINGS, LOCATION, RESTAURANT, TIMESTAMP, Table
+from platemart.model import FEED, LISTINGS, LOCATION, RESTAURANT, TIMESTAMP
 from platemart.operators.keys import highest_id, with_consecutive_ids
 from platemart.operators.ranking import ascending
 from platemart.plans.dimensions import distinct_members
 from platemart.sources.data_folder import DataFolder, open_warehouse
 
-STAMPED_LOCATIONS = Table(LOCATION.table.name, {**LOCATION.table.types, "created_at": TIMESTAMP})
-
 
 def refresh_landing_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create or replace the landing table with the listings of the feed's records, each record once."""
@@ -22,7 +20,7 @@ def refresh_landing_from_feed(spark: SparkSession, data_dir: str, output_dir: st
 def append_feed_to_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the listing of every feed delivery to the landing table, repeats included, and return the table."""
     data = DataFolder(spark, data_dir)
-    with data.stored_warehouse(output_dir, [LISTINGS]).change() as change:
+    with data.stored_warehouse(output_dir, tables=()).change() as change:
         change.append(LISTINGS, data.read(FEED))
         return change.read(LISTINGS)
 
@@ -41,6 +39,8 @@ def number_new_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_location_load_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the stored location dimension a nullable ``created_at`` column, null for the members it has.
 
-    Tables are read with their declared schema, so no file is rewritten.
+    The warehouse records the column, so every later read and append has it. No file is rewritten.
     """
-    return DataFolder(spark, data_dir).stored_warehouse(output_dir).read(STAMPED_LOCATIONS)
+    with DataFolder(spark, data_dir).stored_warehouse(output_dir).change() as change:
+        change.add_column(LOCATION.table, "created_at", TIMESTAMP)
+        return change.read(LOCATION.table)

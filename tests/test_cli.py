@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 
 from platemart.catalog import all_queries
 from platemart.cli import main
+from platemart.functions.timestamps import DEFAULT_AS_OF
 from platemart.model import LISTINGS
-from tests.support import bag, listings_csv, write_data_folder, write_files
+from tests.support import bag, listings_csv, tuples, write_data_folder, write_files
 from tests.worked_example import EXAMPLE_LISTINGS
 
 
@@ -26,12 +29,38 @@ def test_an_option_that_the_query_lacks_is_refused(spark, tmp_path):
         main(["query", "top_cities", str(tmp_path), "--as-of", "2024-05-31T10:00"])
 
 
-@pytest.mark.parametrize(
-    ("command", "shown"),
-    [("manifest", "size_bytes"), ("validate", "true"), ("ingest", "loaded"), ("run", "Top Rated Restaurants")],
-)
+def test_queries_read_the_warehouse_that_a_run_and_a_later_load_wrote(spark, tmp_path, capsys):
+    stage, output = write_files(tmp_path / "stage", {"f.csv": listings_csv(EXAMPLE_LISTINGS)}), str(tmp_path / "output")
+    saved = (str(tmp_path / f"result{number}") for number in count())
+
+    def query(name: str, folder: str = output) -> list[tuple]:
+        main(["query", name, folder, "--save", target := next(saved)])
+        return tuples(spark.read.parquet(target))
+
+    main(["run", stage, output, "--as-of", "2023-01-01T00:00", "--rows", "100"])
+    assert "Top Rated Restaurants" in capsys.readouterr().out
+    assert query("top_rated_restaurants")[0] == ("Cedar", "3 Fir St", 5.0, 900)
+    assert query("audit_restaurants") == [(None, "u/8")]
+    assert query("recently_added") == []
+    main(["query", "append_stamped_restaurants", output, "--output-dir", output])
+    assert {row[-1] for row in query("recently_added")} == {DEFAULT_AS_OF}
+
+    main(["restore", f"{output}/exports/all_exports", str(tmp_path / "moved")])
+    assert query("top_rated_restaurants", str(tmp_path / "moved")) == query("top_rated_restaurants")
+
+
+def test_a_warehouse_with_only_a_landing_table_can_be_audited(spark, tmp_path, capsys):
+    stage = write_files(tmp_path / "stage", {"sound.csv": listings_csv(EXAMPLE_LISTINGS), "short.csv": "h\n1,2"})
+    with pytest.raises(SystemExit, match="short.csv was rejected"):
+        main(["load-file", f"{stage}/short.csv", str(tmp_path / "output")])
+    main(["load-file", f"{stage}/sound.csv", str(tmp_path / "output")])
+    main(["query", "audit_restaurants", str(tmp_path / "output")])
+    assert "Cedar" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("command", "shown"), [("manifest", "size_bytes"), ("validate", "true"), ("ingest", "loaded")])
 def test_commands_on_a_staging_folder(spark, tmp_path, capsys, command, shown):
     stage = write_files(tmp_path / "stage", {"listings.csv": listings_csv(EXAMPLE_LISTINGS)})
-    output = [str(tmp_path / "output")] if command in ("ingest", "run") else []
+    output = [str(tmp_path / "output")] if command == "ingest" else []
     main([command, stage, *output, "--rows", "100"])
     assert shown in capsys.readouterr().out

@@ -6,10 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from platemart.model import FACT, LISTINGS
+from platemart.model import FACT, LISTINGS, LOCATION, TYPE
+from platemart.operators.columns import all_as_text
 from platemart.plans import exports
-from platemart.sources.csv_export import export_csv, read_export
-from tests.support import bag, exported_text, frame, settings, write_data_folder, write_files
+from platemart.plans.restore import restore_star, star_rows
+from platemart.reports import combined
+from platemart.sources.csv_export import EXPORT_FORMAT, export_csv, read_export
+from platemart.sources.data_folder import DataFolder
+from platemart.sources.files import Folder
+from platemart.sources.scratch import materialize
+from platemart.sources.warehouse import Warehouse
+from tests.messy_data import messy_tables
+from tests.support import bag, exported_text, frame, plan_of, settings, write_data_folder, write_files
 from tests.worked_example import EXAMPLE_LISTINGS
 
 
@@ -47,6 +55,50 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert sorted(exported_text(tmp_path / "out").split()) == ["0", "1"]
 
 
+def test_a_single_file_has_every_row_in_order_under_one_header(spark, tmp_path):
+    rows = spark.range(0, 100, numPartitions=10).where("id >= 15").withColumn("task", F.spark_partition_id())
+    export_csv(rows, str(tmp_path / "out"), single_file=True, options={**EXPORT_FORMAT, "header": "true"})
+    assert sorted(path.name[:5] for path in (tmp_path / "out").glob("[!.]*")) == ["_SUCC", "part-"]
+    assert exported_text(tmp_path / "out").split() == ["id,task", *(f"{n},{n // 10}" for n in range(15, 100))]
+
+
+@pytest.mark.parametrize("start", ["", "a"])
+def test_parts_are_joined_by_the_file_system_where_it_can(spark, tmp_path, start):
+    folder = Folder(spark, write_files(tmp_path, {"whole": start, "parts/1": "b", "parts/2": "", "parts/3": "c"}))
+    # Without its layer of checksums, the local file system can concatenate as HDFS does.
+    folder._fs = folder._fs.getRawFileSystem()
+    folder.extend("whole", [folder.child(f"parts/{number}") for number in (1, 2, 3)])
+    assert (tmp_path / "whole").read_text() == f"{start}bc"
+
+
+def test_the_combined_report_scans_the_listings_three_times_and_the_bundle_reuses_that(spark, sample_data, monkeypatch):
+    plans = []
+    monkeypatch.setattr(combined, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    data = DataFolder(spark, str(sample_data / "sf0.001"))
+    reports = combined.standard_reports(data)
+    plans += map(plan_of, [combined.report_rows(data, reports, None), *exports.bundle_reports(reports).values()])
+    assert "".join(plans).count(LISTINGS.name) == 3
+
+
+def test_the_star_is_restored_from_a_bundle_or_not_touched(spark, tmp_path):
+    awkward = [(10**12 + n, text) for n, text in enumerate(["", " a\\", 'q"\r\n"', "ends in\r", "\ufeffé", None])]
+    tables = messy_tables()
+    data_dir = write_data_folder(tmp_path / "data", {**tables, LOCATION.table: awkward, TYPE.table: []})
+    exports.export_bundle(spark, data_dir, str(tmp_path))
+    bundle, restored = tmp_path / exports.BUNDLE_FOLDER, Warehouse(spark, str(tmp_path / "restored"))
+    restore_star(restored, str(bundle))
+    stored = star_rows(DataFolder(spark, data_dir))
+    expected = bag(all_as_text(stored).replace("\\N", None))
+    assert star_rows(restored).dtypes == stored.dtypes and bag(all_as_text(star_rows(restored))) == expected
+
+    # The damage is made up for the test.
+    for damaged in ("1,2,3\n", "1,2,3,4,5,six,7,8\n"):
+        write_files(bundle, {f"{FACT.name}/extra.csv": damaged})
+        with pytest.raises(Exception, match="Record 1 of fact_restaurant/extra.csv"):
+            restore_star(restored, str(bundle))
+        assert restored.snapshot().version == 1
+
+
 @pytest.mark.parametrize("target", ["", "incoming", "incoming/listings.csv"])
 def test_an_export_never_replaces_other_files(spark, tmp_path, target):
     write_files(tmp_path, {"incoming/listings.csv": "precious"})
