@@ -68,6 +68,7 @@ def link_lookup_misses(listings: DataFrame, restaurants: DataFrame) -> DataFrame
     ``matched_address`` and ``matched_url``, the ``evidence``, and a ``score`` up to 1. These are null for a
     restaurant that seems to be new.
     """
+    listings = listings.select(*_FIELDS)
     missing = not_exists(listings, RESTAURANT.listing_key(), restaurants, RESTAURANT.member_key(), skewed=True)
     spellings = missing.groupBy(*_FIELDS).agg(F.count("*").alias("listings"))
     form = _canonical_form().alias("form")

@@ -23,6 +23,15 @@ def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Da
     return rows.withColumns(converted).select(*schema.names, *keep)
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the rows' columns has."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def add_column(rows: DataFrame, name: str, data_type: DataType) -> DataFrame:
     """Add an all-null column, unless the rows have a column of that name already."""
     return rows if name in rows.columns else rows.withColumn(name, F.lit(None).cast(data_type))

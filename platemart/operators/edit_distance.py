@@ -22,6 +22,7 @@ from platemart.sources.scratch import materialize, materialize_all
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
 _SMALL_BLOCK = 32
+_BLOCK = ("block", "group")
 
 
 def close_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
@@ -34,9 +35,9 @@ def close_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
     filed, probes = _small_blocks(balanced_join(texts, with_several, ["group"], "left_semi"))
 
     shorter, longer = F.col("shorter"), F.col("longer")
+    # Few texts are filed in a block, but any number may probe it.
     return (
-        filed.toDF("block", "group", "shorter")
-        .join(probes.toDF("block", "group", "longer"), ["block", "group"])
+        balanced_join(probes.toDF(*_BLOCK, "longer"), filed.toDF(*_BLOCK, "shorter"), _BLOCK)
         .where((F.length(shorter) < F.length(longer)) | (shorter < longer))
         .select(
             F.col("group").alias(group),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from platemart.operators.columns import union_all
 from platemart.operators.joins import balanced_join
-from platemart.sources.scratch import materialize
+from platemart.sources.scratch import materialize, release
 
 
 def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int) -> DataFrame:
@@ -36,8 +36,11 @@ def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, min_bas
     levels = [frequent(singles)]
     baskets = balanced_join(singles, levels[0], ["item"], "left_semi").groupBy(*basket, "prefix")
     baskets = baskets.agg(F.sort_array(F.collect_list("item")).alias("items"))
+    stored = baskets
     while not levels[-1].isEmpty():
-        tails = _tails(materialize(baskets.select("prefix", "items").where(F.size("items") > 1)))
+        spent, stored = stored, materialize(baskets.select("prefix", "items").where(F.size("items") > 1))
+        release(spent)
+        tails = _tails(stored)
         levels.append(frequent(tails.select("prefix", F.explode("items").alias("item"))))
         viable = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("viable"))
         baskets = balanced_join(tails, viable, ["prefix"])

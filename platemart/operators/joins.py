@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from platemart.operators.columns import unused_name
 from platemart.operators.sizing import estimated_bytes, fits_broadcast
 from platemart.session import shuffle_partitions
 
@@ -17,7 +18,6 @@ from platemart.session import shuffle_partitions
 _PIECES_PER_PARTITION = 4
 # The least and the most that a frequent-items sketch tracks. The latter is Spark's limit.
 _SKETCH_ITEMS = 1024, 1_000_000
-_SALT = "_salt"
 # How many times larger than a batch's keys a table must be for filtering it first to pay.
 _WORTH_NARROWING = 10
 
@@ -87,9 +87,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
         return rows.join(table, list(on), how)
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in heavy.items()), F.lit(1))
-    salted = rows.withColumn(_SALT, F.when(salts > 1, F.pmod(_row_hash(rows), salts)).otherwise(0))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+    salt = unused_name(rows, "salt")
+    salted = rows.withColumn(salt, F.when(salts > 1, F.pmod(_row_hash(rows), salts)).otherwise(0))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def _row_hash(rows: DataFrame) -> Column:

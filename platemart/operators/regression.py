@@ -67,8 +67,8 @@ def fit_additive_model(
     """Minimise the squared errors plus ``penalty`` times the squared effects. The intercept is not penalised.
 
     ``terms`` is an array of distinct, non-empty texts. Rows with a null label are not learned from, and there is
-    no model if that leaves none. Only the ``joint_terms`` commonest are ever held by the driver or a task. If there
-    are no others, the minimum is exact; otherwise it is approached in so many ``turns``.
+    no model if that leaves none. Only the ``joint_terms`` commonest are ever held in one place. If there are no
+    others, the minimum is exact; otherwise it is approached in so many ``turns``.
 
     Examples with the same terms enter as one weighted mean, which has the same minimum. The penalty is stated
     as one extra example per term that pulls its effect to zero, because MLlib's own is rescaled by the data.
