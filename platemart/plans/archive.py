@@ -18,6 +18,7 @@ from platemart.sources.scratch import materialize, scratch_scope
 from platemart.sources.warehouse import Change
 
 ARCHIVES = {table: Table(f"{table.name}_archive", table.types) for table in STAR_TABLES}
+_STATE_COLUMNS = ("table_name", "row_id", "state")
 
 
 def archive_delisted(change: Change, listings: DataFrame) -> None:
@@ -48,7 +49,7 @@ def archive_delisted_restaurants(spark: SparkSession, data_dir: str, output_dir:
     with scratch_scope(), data.stored_warehouse(output_dir).change() as change:
         archive_delisted(change, data.read(LISTINGS))
     return union_all(
-        change.read(place).select(F.lit(table.name), table.columns[0], F.lit(state)).toDF("table_name", "row_id", "state")
+        change.read(place).select(F.lit(table.name), table.columns[0], F.lit(state)).toDF(*_STATE_COLUMNS)
         for table, archive in ARCHIVES.items()
         for state, place in (("live", table), ("archived", archive))
     )

@@ -32,9 +32,11 @@ class DataFolder:
         return self.spark.read.schema(table.schema).parquet(escape_glob(self._folder.child(_entry(table))))
 
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
-        """The plain table as a stream that picks up each Parquet file added to it."""
+        """A plain or attached table as a stream that picks up each Parquet file added to it."""
+        (location,) = self._locations(table) or [self._folder.child(_entry(table))]
+        parent, _, name = escape_glob(location).rpartition("/")
         # Spark takes a plain path for a folder; as a pattern it may be a single file, too.
-        pattern = f"{escape_glob(self._folder.uri)}/{{{_entry(table)}}}"
+        pattern = f"{parent}/{{{name}}}"
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.option("maxFileAge", ANY_FILE_AGE).parquet(pattern)
 

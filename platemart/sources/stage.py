@@ -8,7 +8,7 @@ from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -29,22 +29,22 @@ def staged_files(spark: SparkSession, location: str, *, skip_markers: bool = Fal
 
     ``skip_markers`` leaves out the files of a folder for which :func:`is_marker` holds.
 
-    Spark's file sources leave out those and empty files, and list on the driver. So tasks walk the tree with Arrow's
-    file systems, one depth at a time, and each depth's folders are dealt out anew. No file is opened.
+    Spark's file sources leave out those and empty files, and gather the list in one place. So tasks walk the tree
+    with Arrow's file systems, one depth at a time, and each depth's folders are dealt out anew. No file is opened.
     """
     ship_library(spark)
     root = Folder(spark, location)
     if not root.exists():
         raise FileNotFoundError(location)
     folders, depths = spark.range(1, numPartitions=1).select(F.lit(root.uri).alias("uri")), []
+    list_folders = partial(_list_folders, schema=to_arrow_schema(_ENTRIES.schema))
     while True:
-        found = Observation()
-        entries = folders.mapInArrow(partial(_list_folders, schema=to_arrow_schema(_ENTRIES.schema)), _ENTRIES.schema)
-        depths.append(materialize(entries.observe(found, F.count_if(F.isnull("size_bytes")).alias("folders"))))
-        if not found.get["folders"]:
+        depths.append(materialize(folders.mapInArrow(list_folders, _ENTRIES.schema)))
+        subfolders = depths[-1].where(F.isnull("size_bytes")).select("uri")
+        tasks = len(subfolders.take(spark.sparkContext.defaultParallelism))
+        if not tasks:
             break
-        tasks = min(found.get["folders"], spark.sparkContext.defaultParallelism)
-        folders = depths[-1].where(F.isnull("size_bytes")).select("uri").repartition(tasks)
+        folders = subfolders.repartition(tasks)
 
     files = union_all(depths).where(F.isnotnull("size_bytes"))
     if root.is_file():
@@ -62,7 +62,7 @@ def is_marker(file_path: Column) -> Column:
     """Whether Hadoop tools take a path for a marker or an unfinished upload: a name in it starts with a dot, or with
     an underscore and is no ``key=value``, or ends in ``._COPYING_``.
     """
-    return file_path.rlike(r"(?:\A|/)(?:\.|_(?!(?:common_)?metadata)[^/=]*+(?:/|\z))|\._COPYING_(?:/|\z)")
+    return file_path.rlike(r"(?:\A|/)(?:\.|_(?!(?:common_)?metadata[^/]*/)[^/=]*+(?:/|\z))|\._COPYING_(?:/|\z)")
 
 
 def path_below(folder: Folder, uri: Column) -> Column:

@@ -5,7 +5,7 @@ split a file whose fields span lines, and it passes over some file names. So tas
 the records, as :mod:`platemart.sources.csv_records` describes, and ``from_csv`` reads the fields of the sound ones.
 A bare empty field is null, as is ``\\N``; ``""`` is empty text.
 
-All files go through the same code, in splits, and no content is shuffled. A file of several splits is surveyed
+All files go through the same code, in splits, and no content is shuffled. A file of several splits is scouted
 first, because a split cannot tell by itself whether it begins inside quotes, or whether the others are sound.
 """
 
@@ -51,8 +51,8 @@ def read_records(
     """
     ship_library(files.sparkSession)
     is_compressed = F.col("uri").rlike(_COMPRESSED) & (F.col("size_bytes") > 0)
-    needs_survey = is_compressed | (F.col("size_bytes") > split_bytes)
-    total, to_survey = files.agg(F.sum("size_bytes"), F.sum(F.when(needs_survey, F.col("size_bytes")))).first()
+    needs_scouting = is_compressed | (F.col("size_bytes") > split_bytes)
+    total, to_scout = files.agg(F.sum("size_bytes"), F.sum(F.when(needs_scouting, F.col("size_bytes")))).first()
     last_start = F.when(is_compressed, 0).otherwise(F.col("size_bytes") - 1)
     splits = (
         files.where(F.col("size_bytes") > 0)
@@ -60,11 +60,11 @@ def read_records(
         .withColumn("stop", F.when(~is_compressed, F.col("start") + split_bytes))
     )
     known = {"starts_inside": F.lit(False), "earlier": F.lit(0), "loadable": F.lit(None).cast("boolean")}
-    planned = splits.where(~needs_survey).select("file_path", "uri", "start", "stop").withColumns(known)
-    if to_survey:
-        large = splits.where(needs_survey).repartition(tasks_for(files.sparkSession, to_survey))
+    planned = splits.where(~needs_scouting).select("file_path", "uri", "start", "stop").withColumns(known)
+    if to_scout:
+        large = splits.where(needs_scouting).repartition(tasks_for(files.sparkSession, to_scout))
         loadable = F.coalesce(F.col("last_malformed") <= int(header), F.lit(True))
-        planned = planned.union(_surveyed(large, len(schema)).withColumn("loadable", loadable).select(planned.columns))
+        planned = planned.union(_scouted(large, len(schema)).withColumn("loadable", loadable).select(planned.columns))
 
     columns = StructType.fromDDL(_PIECE_COLUMNS)
     read = partial(_read_splits, n_fields=len(schema), header=header, schema=to_arrow_schema(columns))
@@ -108,7 +108,7 @@ def _rows_of(split: dict, n_fields: int, header: bool) -> Iterator[tuple]:
             yield split["file_path"], position, piece.chunk, piece.malformed, loadable, piece.text
 
 
-def _surveyed(splits: DataFrame, n_fields: int) -> DataFrame:
+def _scouted(splits: DataFrame, n_fields: int) -> DataFrame:
     """Tell each split whether it ``starts_inside`` quotes, the records ``earlier`` in its file, and the number of
     the file's ``last_malformed`` record. Each split is counted under both assumptions, and one summary row per split
     then settles which holds.
@@ -117,7 +117,7 @@ def _surveyed(splits: DataFrame, n_fields: int) -> DataFrame:
         f"from_{start} boolean, records_{start} bigint, last_malformed_{start} bigint" for start in _ASSUMPTIONS
     )
     columns = StructType.fromDDL(f"file_path string, uri string, start bigint, stop bigint, {counts}")
-    survey = partial(_survey_splits, n_fields=n_fields, schema=to_arrow_schema(columns))
+    scout = partial(_scout_splits, n_fields=n_fields, schema=to_arrow_schema(columns))
 
     def settled(name: str) -> Column:
         return F.when(F.col("starts_inside"), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
@@ -125,7 +125,7 @@ def _surveyed(splits: DataFrame, n_fields: int) -> DataFrame:
     whole_file = Window.partitionBy("uri")
     in_order = whole_file.orderBy("start")
     return materialize(
-        _chain_quote_states(splits.mapInArrow(survey, columns), in_order)
+        _chain_quote_states(splits.mapInArrow(scout, columns), in_order)
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_order))
         .withColumn("earlier", F.sum(settled("records")).over(in_order) - settled("records"))
         .withColumn("last_malformed", F.max(F.col("earlier") + settled("last_malformed")).over(whole_file))
@@ -133,7 +133,7 @@ def _surveyed(splits: DataFrame, n_fields: int) -> DataFrame:
     )
 
 
-def _survey_splits(batches: Iterator[pa.RecordBatch], n_fields: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _scout_splits(batches: Iterator[pa.RecordBatch], n_fields: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for split in (split for batch in batches for split in batch.to_pylist()):
         for start, starts_inside in _ASSUMPTIONS.items():
             with _open(split) as file:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import statistics
 
 import numpy as np
@@ -85,8 +86,8 @@ def test_nothing_or_one_listing_to_learn_from(spark, address, expected):
 
 
 def test_each_of_400_cuisines_is_told_by_any_of_its_rare_dishes(spark):
-    dishes = [(f"cuisine {number % 400}", f"dish {number}") for number in range(4800)]
-    rows = [{"address": at, "cuisines": cuisine, "dish_liked": dish} for at in ("1234", "12345") for cuisine, dish in dishes]
+    dishes = [{"cuisines": f"cuisine {number % 400}", "dish_liked": f"dish {number}"} for number in range(4800)]
+    rows = [{"address": address, **dish} for address in ("1234", "12345") for dish in dishes]
     assert predict_cuisines(listings(spark, rows)).score().first().model == 1
 
 
@@ -115,7 +116,7 @@ def test_terms_beyond_the_joint_solution_come_close_to_it(spark):
 def test_stored_scores_and_the_scorecard_equal_figures_computed_from_the_predictions(spark, sample_data, tmp_path):
     data_dir = str(sample_data / "sf0.001")
     queries = {
-        "rating": (predict_missing_ratings, statistics.mean, lambda pairs: np.mean([(a - b) ** 2 for a, b in pairs]) ** 0.5),
+        "rating": (predict_missing_ratings, statistics.mean, lambda pairs: math.dist(*zip(*pairs)) / len(pairs) ** 0.5),
         "cost": (impute_missing_costs, statistics.median_low, lambda pairs: np.mean([abs(a - b) for a, b in pairs])),
         "cuisine": (infer_primary_cuisine, statistics.mode, lambda pairs: np.mean([a == b for a, b in pairs])),
     }

@@ -52,7 +52,8 @@ def test_an_added_column_is_stored_filled_kept_and_added_once(spark, tmp_path):
 
 
 def test_a_new_member_never_takes_an_id_that_a_fact_already_holds(spark, tmp_path):
-    tables = {LISTINGS: [{"listed_in_type": "Cafes"}], TYPE.table: [(1, "Buffet")], FACT: [{"fact_id": 1, "type_id": 2}]}
+    dangling = {"fact_id": 1, "type_id": 2}
+    tables = {LISTINGS: [{"listed_in_type": "Cafes"}], TYPE.table: [(1, "Buffet")], FACT: [dangling]}
     assert {row.type_id for row in top_up_types(spark, write_data_folder(tmp_path, tables)).collect()} == {1, 3}
 
 
