@@ -7,10 +7,10 @@ import gzip
 import hashlib
 import io
 import string
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from functools import partial
 from itertools import count
 from urllib.parse import quote
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from platemart.llm.batches import SLICE_BYTES, bounded, unused_name
+from platemart.llm.batches import SLICE_BYTES, bounded
 from platemart.llm.tables import read_table
 from platemart.llm.task_files import dealt_to_tasks, empty_folder, new_file, open_file, part_name
-from platemart.llm.warc_records import encode_record, http_head, payload_of, read_records
+from platemart.llm.warc_records import default_head, encode_record, read_records, split_block
+from platemart.operators.columns import unused_name
 from platemart.operators.joins import balanced_join
+from platemart.operators.keys import with_new_ids
 from platemart.operators.sizing import spread
 from platemart.sources.files import Folder
 from platemart.sources.scratch import materialize, output_folder, release, scratch_scope
@@ -35,7 +37,7 @@ from platemart.sources.stage import list_files
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_COLUMNS = (
     "file string, record_type string, record_id string, page_id bigint, url string, date string, "
-    "payload_digest string, payload_bytes bigint, payload binary"
+    "payload_digest string, payload_bytes bigint"
 )
 
 
@@ -44,30 +46,32 @@ def write_archives(
     output_dir: str,
     *,
     min_payload_bytes: int = 0,
-    captured_at: datetime | None = None,
-    content_type: str = "text/html; charset=utf-8",
     file_bytes: int = 2**30,
     id: str = "page_id",
     url: str = "url",
     payload: str = "html",
+    captured_at: str | None = None,
+    http_head: str | None = None,
 ) -> None:
     """Write one record per page, with fresh headers, to ``.warc.gz`` files of about ``file_bytes`` in an empty folder.
 
     Of the pages with one payload of at least ``min_payload_bytes``, that with the largest integer id is written as
     a response, and the others as revisits of it. Only headers are shuffled by digest, so a payload that a third of
-    all pages have makes no large task. ``captured_at`` dates the records, and is now by default.
+    all pages have makes no large task. ``captured_at`` and ``http_head`` name optional columns. Without a value there,
+    a record is dated now, and has the head of a successful HTML response.
 
     A text payload is stored as UTF-8, whole, and null as empty. A page without a url gets ``about:blank``; white
     space and control characters in one are percent-encoded. A page without an id is always a response, and is not
     revisited. Repeated rows give repeated records. An empty table gives a folder without archives.
     """
     folder = empty_folder(pages.sparkSession, output_dir)
-    date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    writer = _ArchiveWriter(folder.uri, uuid.uuid4(), date, content_type, file_bytes)
+    writer = _ArchiveWriter(folder.uri, uuid.uuid4(), int(time.time()), file_bytes)
     content = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col(id).cast("bigint").alias("id"),
         F.col(url).alias("url"),
+        F.coalesce(F.unix_seconds(_optional(captured_at, "timestamp")), F.lit(writer.second)).alias("second"),
+        _optional(http_head, "binary").alias("head"),
         F.unhex(F.sha1(content)).alias("digest"),
         F.length(content).alias("length"),
         content.alias("payload"),
@@ -77,8 +81,8 @@ def write_archives(
         responses = spread(captures).join(revisits, ["id", "digest"], "left_anti")
         records = responses.unionByName(revisits, allowMissingColumns=True)
         # In a fixed order, a task that is run again writes the same files.
-        written = records.sortWithinPartitions("id", "digest", "url").mapInArrow(writer.write, "file string")
-        written.write.format("noop").mode("append").save()
+        ordered = records.sortWithinPartitions("id", "digest", "url", "second")
+        ordered.mapInArrow(writer.write, "file string").write.format("noop").mode("append").save()
     folder.publish("_SUCCESS", b"")
 
 
@@ -86,10 +90,10 @@ def read_archives(spark: SparkSession, input_dir: str, *, payloads: bool = True)
     """The response and revisit records of all ``.warc`` and ``.warc.gz`` files below a folder, read as streams.
 
     Columns: ``file``, ``record_type``, ``record_id``, ``page_id``, ``url``, ``date`` and ``payload_digest``, the
-    base32 SHA-1, which for a response is computed from what was read; and, for responses only, ``payload_bytes``
-    and, if ``payloads``, ``payload``. A malformed or cut-off file fails the read.
+    base32 SHA-1, which for a response is computed from what was read; and a response's ``payload_bytes``.
+    ``payloads`` adds ``http_head`` and a response's ``payload``. A malformed or cut-off file fails the read.
     """
-    schema = StructType([f for f in StructType.fromDDL(_RECORD_COLUMNS) if payloads or f.name != "payload"])
+    schema = StructType.fromDDL(_RECORD_COLUMNS + (", http_head binary, payload binary" if payloads else ""))
     files = list_files(spark, input_dir).where(F.col("file_path").rlike(r"\.warc(\.gz)?\z")).select("file_path")
     read = partial(_read_files, folder_uri=Folder(spark, input_dir).uri, schema=to_arrow_schema(schema))
     return dealt_to_tasks(files).mapInArrow(read, schema)
@@ -99,8 +103,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Join the revisits among records as :func:`read_archives` gives them to the response with their digest.
 
     They get its ``payload_bytes``, its ``payload`` if there is such a column, and its page id as ``refers_to``. Of
-    several such responses, that with the largest page id counts. A revisit without one keeps its nulls. Writing the
-    result with :func:`write_archives` de-duplicates several crawls against each other.
+    several such responses, that with the largest page id counts. A revisit without one keeps its nulls.
     """
     original = unused_name(records, "original")
     inherited = [name for name in ("payload_bytes", "payload") if name in records.columns]
@@ -116,6 +119,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved.drop(original))
 
 
+def deduplicate_archives(spark: SparkSession, input_dir: str, output_dir: str, *, min_payload_bytes: int = 0) -> None:
+    """Rewrite the responses and revisits of all archives below a folder, such as several crawls, so that each payload
+    is stored once. Urls, dates and HTTP heads are kept; record and page ids are new.
+
+    A revisit whose response is in none of the archives cannot be rewritten, and fails the job before it writes.
+    """
+    with scratch_scope():
+        records = resolve_revisits(with_new_ids(read_archives(spark, input_dir), "number"))
+        if orphan := records.where(F.isnull("payload_bytes")).select("record_id", "file").first():
+            raise ValueError(f"No archive has the payload that record {orphan.record_id} of {orphan.file} revisits.")
+        columns = {"id": "number", "payload": "payload", "captured_at": "date", "http_head": "http_head"}
+        write_archives(records, output_dir, min_payload_bytes=min_payload_bytes, **columns)
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages, and report from the archives each one's payload and the page that it revisits, if any."""
     output_dir = output_folder(spark, output_dir)
@@ -124,20 +141,24 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def _optional(column: str | None, data_type: str) -> Column:
+    return (F.col(column) if column else F.lit(None)).try_cast(data_type)
+
+
 def _revisits(captures: DataFrame, min_payload_bytes: int) -> DataFrame:
-    """The headers of the captures that need no payload, each with the id and url of its original."""
+    """The headers of the captures that need no payload, each with those of its original."""
     eligible = captures.where(F.isnotnull("id") & (F.col("length") >= min_payload_bytes))
     # Different payloads with one SHA-1 exist on the web. A second hash keeps them from replacing each other.
     headers = materialize(eligible.withColumn("check", F.xxhash64("payload")).drop("payload"))
     originals = materialize(
         headers.groupBy("digest")
-        .agg(F.max(F.struct("id", "url", "check")).alias("original"), F.min("id").alias("least"))
+        .agg(F.max(F.struct("id", "url", "second", "check")).alias("original"), F.min("id").alias("least"))
         .where(F.col("least") < _original("id"))
     )
     revisits = materialize(
         balanced_join(headers, originals, ["digest"])
         .where((F.col("id") != _original("id")) & (F.col("check") == _original("check")))
-        .select("id", "url", "digest", "length", "original")
+        .drop("check", "least")
     )
     release(headers, originals)
     return revisits
@@ -155,8 +176,7 @@ class _ArchiveWriter:
 
     folder_uri: str
     namespace: uuid.UUID
-    date: str
-    content_type: str
+    second: int
     file_bytes: int
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,13 +193,21 @@ class _ArchiveWriter:
             yield pa.record_batch({"file": [name]})
 
     def _info(self, name: str) -> bytes:
-        headers = {**self._common("warcinfo", name), "WARC-Filename": name, "Content-Type": "application/warc-fields"}
+        headers = {
+            "WARC-Type": "warcinfo",
+            "WARC-Record-ID": self._record_id(name),
+            "WARC-Date": _date(self.second),
+            "WARC-Filename": name,
+            "Content-Type": "application/warc-fields",
+        }
         return encode_record(headers, b"software: platemart\r\nformat: WARC File Format 1.1\r\n")
 
     def _capture(self, row: dict) -> bytes:
         digest, original = base64.b32encode(row["digest"]).decode(), row["original"]
         headers = {
-            **self._common("revisit" if original else "response", row["id"], row["url"], digest),
+            "WARC-Type": "revisit" if original else "response",
+            "WARC-Record-ID": self._record_id(row["id"], row["url"], row["second"], digest),
+            "WARC-Date": _date(row["second"]),
             "WARC-Target-URI": _target(row["url"]),
             "WARC-Payload-Digest": f"sha1:{digest}",
             "Page-ID": row["id"],
@@ -188,19 +216,20 @@ class _ArchiveWriter:
         if original:
             headers |= {
                 "WARC-Profile": _SAME_PAYLOAD,
-                "WARC-Refers-To": self._record_id(original["id"], original["url"], digest),
+                "WARC-Refers-To": self._record_id(original["id"], original["url"], original["second"], digest),
                 "WARC-Refers-To-Target-URI": _target(original["url"]),
-                "WARC-Refers-To-Date": self.date,
+                "WARC-Refers-To-Date": _date(original["second"]),
             }
-        return encode_record(headers, http_head(self.content_type, row["length"]) + (row["payload"] or b""))
-
-    def _common(self, record_type: str, *identity: object) -> dict[str, str]:
-        return {"WARC-Type": record_type, "WARC-Record-ID": self._record_id(*identity), "WARC-Date": self.date}
+        return encode_record(headers, (row["head"] or default_head(row["length"])) + (row["payload"] or b""))
 
     def _record_id(self, *identity: object) -> str:
         return f"<{uuid.uuid5(self.namespace, repr(identity)).urn}>"
 
 
+def _date(second: int) -> str:
+    return time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime(second))
+
+
 def _target(url: str | None) -> str:
     return quote(url, safe=string.punctuation) if url else "about:blank"
 
@@ -227,6 +256,7 @@ def _in_batches(file: str, records: Iterable[tuple[dict[str, str], bytes]]) -> I
 
 
 def _describe(file: str, headers: dict[str, str], block: bytes) -> dict:
+    head, payload = split_block(headers, block)
     row = {
         "file": file,
         "record_type": headers["warc-type"],
@@ -235,9 +265,9 @@ def _describe(file: str, headers: dict[str, str], block: bytes) -> dict:
         "url": headers.get("warc-target-uri"),
         "date": headers.get("warc-date"),
         "payload_digest": headers.get("warc-payload-digest", "").upper().removeprefix("SHA1:") or None,
+        "http_head": head,
     }
     if row["record_type"] == "response":
-        payload = payload_of(headers, block)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         row |= {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload}
     return row

@@ -31,15 +31,17 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
-def http_head(content_type: str, payload_bytes: int) -> bytes:
-    """The status line and headers of a successful HTTP response."""
-    return f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
+def default_head(payload_bytes: int) -> bytes:
+    """The status line and headers of a successful HTTP response with so much HTML."""
+    return b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % payload_bytes
 
 
-def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:
-    """A response's block without its HTTP head, if it has one."""
-    is_http = headers.get("content-type", "").startswith("application/http")
-    return block.partition(_BLANK_LINE)[2] if is_http else block
+def split_block(headers: Mapping[str, str], block: bytes) -> tuple[bytes | None, bytes]:
+    """A block's HTTP head up to and with its blank line, if it has one, and its payload."""
+    if not block or not headers.get("content-type", "").startswith("application/http"):
+        return None, block
+    head, _, payload = block.partition(_BLANK_LINE)
+    return head + _BLANK_LINE, payload
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:

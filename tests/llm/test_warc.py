@@ -7,11 +7,11 @@ import gzip
 import hashlib
 import io
 import re
-from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from platemart.llm.warc import archived_pages, read_archives, resolve_revisits, write_archives
+from platemart.llm.warc import archived_pages, deduplicate_archives, read_archives, resolve_revisits, write_archives
 from platemart.llm.warc_records import read_records
 from tests.llm.support import table_rows, with_extra_columns
 from tests.support import bag, frame
@@ -48,8 +48,9 @@ def test_every_payload_comes_back_whole(spark, tmp_path, min_payload_bytes, revi
 
 
 def test_a_payload_of_most_pages_is_stored_once_and_named_by_its_revisits(spark, tmp_path, no_broadcast):
-    pages = [(number, f"http://a.example/{number}", "Not found" if number % 4 else str(number)) for number in range(400)]
-    write_archives(frame(spark, COLUMNS, pages), str(tmp_path), captured_at=datetime(2024, 5, 1, tzinfo=timezone.utc))
+    pages = [(n, f"http://a.example/{n}", "Not found" if n % 4 else str(n)) for n in range(400)]
+    dated = frame(spark, COLUMNS, pages).withColumn("seen", F.lit("2024-05-01T02:00:00+02:00"))
+    write_archives(dated, str(tmp_path), captured_at="seen")
     content = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz"))
     assert content.count(b"Not found") == 1 and content.count(b"WARC-Refers-To-Date: 2024-05-01T00:00:00Z") == 299
     record_ids = {headers.get("page-id"): headers["warc-record-id"] for headers, _ in read_records(io.BytesIO(content))}
@@ -67,9 +68,25 @@ def test_an_archive_from_elsewhere_is_read_and_its_unresolved_revisit_kept(spark
     )
     records = resolve_revisits(read_archives(spark, str(tmp_path))).select("url", "payload_digest", "payload")
     assert bag(records) == bag([("dns:a.example", digest(b"ok"), b"ok"), (None, "ABC", None)])
+    with pytest.raises(ValueError, match="No archive has the payload"):
+        deduplicate_archives(spark, str(tmp_path), str(tmp_path / "merged"))
 
 
-@pytest.mark.parametrize("content", [b"junk\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort", b"WARC/1.1\r\nWARC-Ty"])
+def test_two_crawls_are_merged_with_their_dates_and_heads(spark, tmp_path):
+    head = b"HTTP/1.1 404 Not Found\r\n\r\n"
+    crawls = {"2024-05-01T00:00:00Z": ["kept", "kept", "gone"], "2024-06-01T00:00:00Z": ["kept", "new"]}
+    captures = {date: [(n, f"urn:{n}", html, date, head) for n, html in enumerate(own)] for date, own in crawls.items()}
+    for date, rows in captures.items():
+        pages = frame(spark, f"{COLUMNS}, seen string, head binary", rows)
+        write_archives(pages, str(tmp_path / "crawls" / date[:10]), captured_at="seen", http_head="head")
+    deduplicate_archives(spark, str(tmp_path / "crawls"), str(tmp_path / "merged"))
+    merged = resolve_revisits(read_archives(spark, str(tmp_path / "merged"))).collect()
+    assert sorted(row.payload for row in merged if row.record_type == "response") == [b"gone", b"kept", b"new"]
+    expected = bag(row[1:] for rows in captures.values() for row in rows)
+    assert bag((row.url, row.payload.decode(), row.date, row.http_head) for row in merged) == expected
+
+
+@pytest.mark.parametrize("content", [b"junk\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort", b"WARC/1.1\r\nWA"])
 def test_a_damaged_archive_is_not_read_in_part(content):
     with pytest.raises(ValueError):
         list(read_records(io.BytesIO(content)))
@@ -85,7 +102,8 @@ def test_an_empty_table_gives_no_records_and_a_used_folder_is_refused(spark, tmp
 def test_the_query_describes_each_page(spark, sample_data):
     payloads = {row["page_id"]: row["html"].encode() for row in table_rows(sample_data / "sf0.001", "pages")}
     originals = {payload: page_id for page_id, payload in sorted(payloads.items())}
-    assert bag(archived_pages(spark, str(sample_data / "sf0.001"))) == bag(
-        (page, len(data), digest(data), *(("response", None) if originals[data] == page else ("revisit", originals[data])))
-        for page, data in payloads.items()
-    )
+    expected = []
+    for page_id, payload in payloads.items():
+        role = ("response", None) if originals[payload] == page_id else ("revisit", originals[payload])
+        expected.append((page_id, len(payload), digest(payload), *role))
+    assert bag(archived_pages(spark, str(sample_data / "sf0.001"))) == bag(expected)
