@@ -1,4 +1,4 @@
-"""Viterbi segmentation of a stream of characters into pieces, in memory that does not grow with the stream."""
+"""Viterbi segmentation of a stream of characters into pieces, holding only what is still undecided."""
 
 from __future__ import annotations
 
@@ -31,15 +31,17 @@ class Segmenter:
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path, each soon after it is certain. An unknown character is a piece of its own."""
         as_prefix, longest, extend = self._prefixes.get, self._longest, self._extend
-        best = committed = [None, "", 0.0, 0]
+        best, next_check = [None, "", 0.0, 0], longest
         window: list[Opening] = []
         for end, character in enumerate(characters, 1):
             window = [(path, grown) for path, tail in window if (grown := as_prefix(tail + character))]
             window.append((best, character))
             best = extend(window, end)
-            if end - committed[_END] > longest:
+            if end > next_check:
                 committed = _meeting_point([path for path, _ in window])
                 yield from _commit(committed)
+                # Paths through periodic text can stay apart. Looking ever less often then keeps the time linear.
+                next_check = committed[_END] + max(longest, 2 * (end - committed[_END]))
         yield from _commit(best)
 
     def _extend(self, window: Sequence[Opening], end: int) -> Path:

@@ -69,6 +69,10 @@ def test_pieces_of_an_endless_stream_are_committed_close_behind_it(segmenter):
     assert next(read) - len(committed) < 50
 
 
+def test_paths_that_never_converge_are_settled_at_the_end():
+    assert list(UnigramSegmenter({"a": -1.0, "aa": -1.0}).pieces("a" * 100_001)) == ["a", *["aa"] * 50_000]
+
+
 @pytest.mark.parametrize("override", [b"", AS_UNIGRAM])
 def test_ids_decode_to_the_text_and_score_like_those_of_the_library(serialized, override):
     chance = random.Random(2)
@@ -110,7 +114,7 @@ def test_the_space_symbol_is_reported_as_no_round_trip(spark):
 
 def test_ids_that_no_text_gives_are_decoded_without_failing(spark, library):
     word, half_character = library.piece_to_id("▁word"), library.piece_to_id("<0xC3>")
-    rows = frame(spark, "ids array<int>", [(None,), ([],), ([1, word, 2],), ([half_character],), ([word, None, 10**6],)])
+    rows = frame(spark, "ids array<int>", zip([None, [], [1, word, 2], [half_character], [word, None, 10**6]]))
     assert [row.decoded for row in decode_pieces(rows).collect()] == ["", "", "word", "�", "word ⁇  ⁇ "]
 
 
