@@ -39,7 +39,8 @@ def test_the_network_learns_a_phrase_whose_words_are_harmless_alone():
 def test_one_word_counts_anywhere_in_a_long_text_and_never_for_its_neighbours():
     chance = random.Random(1)
     vocabulary, labels = random_words(chance, 200), np.arange(300) % 2
-    texts = [" ".join(chance.sample(chance.choices(vocabulary, k=20) + ["blargh"] * label, 20 + label)) for label in labels]
+    words = (chance.choices(vocabulary, k=20) + ["blargh"] * label for label in labels)
+    texts = [" ".join(chance.sample(own, len(own))) for own in words]
     model = TextCnn(NetworkShape(steps=150)).fit(pa.array(texts), labels)
     filler = " ".join(chance.choices(vocabulary, k=40_000))
     probes = [filler, f"{filler} BLARGH!", "", f"blargh {filler}", None, f"{filler} blargh {filler}"]
@@ -85,13 +86,15 @@ def test_the_sample_is_bounded_whole_and_free_of_copies(spark):
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     # For each language: the score of its harmless rows, that of its toxic ones, and how many there are of each.
     languages = {"low": (0.1, 0.35, 30), "high": (0.85, 1.0, 30), "clear": (0, 1, 30), "rare": (0, 0.2, 5)}
-    cases = [(name, float(row[toxic]), toxic) for name, row in languages.items() for toxic in (0, 1) for _ in range(row[2])]
-    cases += [(None, 0.9, 1)]
+    cases = [(None, 0.9, 1)]
+    for name, (harmless, toxic, count) in languages.items():
+        cases += [(name, float(harmless), 0), (name, float(toxic), 1)] * count
     scored = frame(spark, "doc_id bigint, lang string, score double", [(n, *case[:2]) for n, case in enumerate(cases)])
     labels = frame(spark, LABELS, [(n, 0, case[2]) for n, case in enumerate(cases)])
     flagged = flag_toxic(with_extra_columns(scored, "threshold", "flagged"), calibrate_thresholds(scored, labels))
     rows = flagged.collect()
-    assert {row.lang: row.threshold for row in rows} == {"low": 0.35, "high": 0.86, "clear": 0.7, "rare": 0.7, None: 0.7}
+    thresholds = {"low": 0.35, "high": 0.86, "clear": 0.7, "rare": 0.7, None: 0.7}
+    assert {row.lang: row.threshold for row in rows} == thresholds
     assert all(row.flagged == cases[row.doc_id][2] for row in rows if row.lang != "rare")
 
 
@@ -118,7 +121,7 @@ def test_queries_are_accurate_on_labels_that_they_cannot_have_seen(
         return zlib.crc32(str(doc_id).encode()) % fold[0] == fold[1]
 
     truth = {row["doc_id"]: row[label] for row in table_rows(sample_data / "sf0.1", "labels")}
-    # The held-out labels are turned round, so learning from them would ruin the result.
+    # The held-out labels are inverted, so learning from them would ruin the result.
     misleading = [{"doc_id": doc_id, label: value ^ is_held_out(doc_id)} for doc_id, value in truth.items()]
     pq.write_table(pa.Table.from_pylist(misleading), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(sample_data / "sf0.1" / "documents.parquet")
@@ -127,4 +130,5 @@ def test_queries_are_accurate_on_labels_that_they_cannot_have_seen(
     assert len({row.doc_id for row in rows}) == pq.read_metadata(tmp_path / "documents.parquet").num_rows == len(rows)
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= threshold) for row in rows)
     for value in (0, 1):
-        assert np.mean([row.predicted == value for row in rows if row.held_out and truth.get(row.doc_id) == value]) > 0.85
+        tested = [row for row in rows if row.held_out and truth.get(row.doc_id) == value]
+        assert np.mean([row.predicted == value for row in tested]) > 0.85

@@ -57,7 +57,7 @@ def test_best_paths_and_expectations_equal_those_of_enumerating_all_paths(seed):
     best, marginals, moves = [], np.zeros((16, 3)), np.zeros((3, 3))
     for start, stop in ((0, 1), (1, 7), (7, 11), (11, 16)):
         tokens, paths = np.arange(start, stop), list(product(range(3), repeat=stop - start))
-        scores = np.exp([emissions[tokens, path].sum() + field.transitions[(0, *path), (*path, 0)].sum() for path in paths])
+        scores = np.exp([emissions[tokens, p].sum() + field.transitions[(0, *p), (*p, 0)].sum() for p in paths])
         best += paths[scores.argmax()]
         for path, share in zip(paths, scores / scores.sum()):
             marginals[tokens, path] += share
@@ -83,6 +83,7 @@ def test_the_tagger_finds_spans_in_examples_that_it_has_not_seen(spark, tagger):
 
 
 def test_personal_data_is_replaced_and_all_else_left_alone(spark, tagger):
+    long_runs = "a" * 500_000 + " " + "7" * 500_000
     redacted = {
         "Écrivez à zoe@mail.example, or 10.0.0.1.": "Écrivez à [EMAIL], or [IP].",
         "We met Mrs. Ottilie Quarn at 12 Juniper Street today.": "We met Mrs. [NAME] at [ADDRESS] today.",
@@ -90,7 +91,7 @@ def test_personal_data_is_replaced_and_all_else_left_alone(spark, tagger):
         "Please call (202) 555-0142 soon": "Please call [PHONE] soon",
         "sent from 10.0.0.17 4111111111111111 today": "sent from [IP] [CARD] today",
         "write to 4111111111111111@pay.example now": "write to [EMAIL] now",
-        "a" * 500_000 + " " + "7" * 500_000 + ". then x@y.example": "a" * 500_000 + " " + "7" * 500_000 + ". then [EMAIL]",
+        f"{long_runs}. then x@y.example": f"{long_runs}. then [EMAIL]",
     }
     clean = ["Licensed under the Open Garden License, Version 2.0.", "order 4111111111111112 of 2024-05-01", *ODD_TEXTS]
     extra = ("spans", "pattern_spans")

@@ -1,4 +1,4 @@
-"""The whole pipeline on a made-up corpus with one planted case per stage."""
+"""The whole pipeline on a made-up corpus with something for each stage to do."""
 
 from __future__ import annotations
 
@@ -15,12 +15,13 @@ from tests.support import arrow_table, bag, stop_at_publish
 
 # The last three are extra columns that are named like results of the operators.
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept int, spans int, id int"
+BENCHMARK = "item_id int, text string"
 
 
 def write_corpus(folder, rows: list[tuple], passage: str) -> str:
     documents = [(doc_id, text, None, "site", len(text or ""), 1, 2, 3) for doc_id, text in rows]
     folder.mkdir()
-    for name, columns, content in (("documents", DOCUMENTS, documents), ("benchmark", "item_id int, text string", [(1, passage)])):
+    for name, columns, content in (("documents", DOCUMENTS, documents), ("benchmark", BENCHMARK, [(1, passage)])):
         pq.write_table(arrow_table(StructType.fromDDL(columns), content), folder / f"{name}.parquet")
     return str(folder)
 
