@@ -51,20 +51,23 @@ def look_up(
     how: str,
     *,
     key_source: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """:func:`balanced_join` with several tables, each given with its join columns, which ``rows`` all have.
 
     Null never matches, and several matches multiply a row. A miss drops the row if ``how`` is ``inner``, and
     leaves that table's columns null if it is ``left``. One pass finds the heavy keys of all lookups.
+
+    Sizes are judged from files. Turn ``may_broadcast`` off for tables that can be far larger in memory than there.
     """
-    planned = [(table, tuple(on), fits_broadcast(table)) for table, on in lookups]
+    planned = [(table, tuple(on), may_broadcast and fits_broadcast(table)) for table, on in lookups]
     shuffled_keys = sorted({on for _, on, is_small in planned if not is_small})
     heavy = _heavy_keys(rows if key_source is None else key_source, shuffled_keys)
     for table, on, is_small in planned:
         if is_small:
             rows = rows.join(F.broadcast(table), list(on), how)
         else:
-            rows = _salted_join(rows, table, on, how, heavy[on])
+            rows = _salted_join(rows, table if may_broadcast else table.hint("merge"), on, how, heavy[on])
     return rows
 
 
