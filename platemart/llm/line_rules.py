@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.llm.batches import unused_name
 from platemart.llm.tables import read_table
+from platemart.operators.columns import unused_name
 from platemart.operators.joins import balanced_join
 from platemart.operators.sizing import spread
 from platemart.sources.scratch import materialize, materialize_all, release
@@ -64,7 +64,9 @@ def apply_quality_rules(
     texts = documents.select(F.col(id).alias("id"), content.alias("content"), F.xxhash64(host).alias("host"), text)
     boilerplate = _boilerplate(texts.toDF("id", "content", "host", "text"), rules).select(F.struct("*").alias(found))
     is_own = F.col(id).eqNullSafe(F.col(found)["id"]) & (content == F.col(found)["content"])
-    measured = spread(documents).join(boilerplate, is_own, "left").withColumn(measures, text_measures(F.col(text)))
+    # Measuring first keeps the texts out of the shuffle unless the caller wants them. Even then they are not sorted.
+    measured = spread(documents).withColumn(measures, text_measures(F.col(text)))
+    measured = measured.join(boilerplate.hint("shuffle_hash"), is_own, "left")
 
     n_words, places = F.col(measures)["n_words"], F.col(found)["places"]
     n_removed = F.coalesce(F.col(found)["n_words"], F.lit(0))

@@ -79,6 +79,7 @@ def test_sound_documents_keep_their_columns_and_are_measured_once(spark):
 def test_the_query_measures_the_sample_without_python(spark, sample_data):
     result = rule_verdicts(spark, str(sample_data / "sf0.01"))
     assert not re.search("Python|Arrow|Pandas", plan_of(result)) and word_splits(result) == 1
+    assert "text#" not in plan_of(result).split("Exchange")[0]
     verdicts = result.collect()
     rows = table_rows(sample_data / "sf0.01", "documents")
     assert bag(row[:7] for row in verdicts) == bag((row["doc_id"], *plain_measures(row["text"])) for row in rows)
