@@ -19,11 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.llm.batches import lists, offsets_of, unused_name, with_computed
+from platemart.llm.batches import lists, offsets_of, with_computed
+from platemart.llm.key_filter import possibly_among
 from platemart.llm.lsh_forest import ROOT_DEPTH, forest_candidates
 from platemart.llm.prefix_search import is_enough, prefix_lists, unsettled_pairs
 from platemart.llm.shingles import shingle_sets, signatures
 from platemart.llm.tables import read_table
+from platemart.operators.columns import unused_name
 from platemart.operators.components import connected_components
 from platemart.operators.joins import balanced_join, look_up
 from platemart.operators.sizing import spread
@@ -94,7 +96,7 @@ def drop_near_duplicates(
     keeper, content = unused_name(documents, "keeper"), unused_name(documents, "content")
     found = find_near_duplicates(documents, nearness, id=id, text=text)
     keepers = materialize(found.where("kept").select(F.col(id).alias(keeper)))
-    kept = documents.join(keepers, F.col(id) == F.col(keeper), "left_semi")
+    kept = documents.join(keepers.hint("shuffle_hash"), F.col(id) == F.col(keeper), "left_semi")
     named, unnamed = (
         rows.withColumn(content, F.xxhash64(text)).dropDuplicates([id, content]).drop(content)
         for rows in (kept, documents.where(F.isnull(id)))
@@ -134,7 +136,7 @@ def _linked_groups(texts: DataFrame, distinct: DataFrame, nearness: Nearness) ->
     """``(node, component)`` for each of the distinct sets that is linked with another."""
     similarity = nearness.fraction
     proposed = materialize(forest_candidates(distinct, nearness.leaf_size, nearness.closest))
-    involved = texts.join(proposed.select("id", "crowded"), "id").distinct()
+    involved = possibly_among(texts, proposed, "id").join(proposed.select("id", "crowded"), "id").distinct()
     shingle = partial(_shingle_lists, width=nearness.shingle_words)
     sets = materialize(with_computed(involved, shingle, "shingles array<bigint>", "text").drop("text"))
     crowd = prefix_lists(sets.where("crowded"), similarity)
