@@ -41,7 +41,7 @@ def staged_files(spark: SparkSession, location: str, *, skip_markers: bool = Fal
     while True:
         depths.append(materialize(folders.mapInArrow(list_folders, _ENTRIES.schema)))
         subfolders = depths[-1].where(F.isnull("size_bytes")).select("uri")
-        tasks = len(subfolders.take(spark.sparkContext.defaultParallelism))
+        tasks = len(subfolders.coalesce(1).take(spark.sparkContext.defaultParallelism))
         if not tasks:
             break
         folders = subfolders.repartition(tasks)
