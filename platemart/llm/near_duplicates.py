@@ -160,7 +160,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataF
     ends = [(sets.select("id", "shingles").toDF(end, f"set_{end}"), [end]) for end in "ab"]
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
     is_link = is_enough(shared, F.size("set_a").cast("bigint") + F.size("set_b"), similarity)
-    links = materialize(look_up(pairs, ends, "inner").where(is_link).select("a", "b"))
+    # The sets of near copies compress to almost nothing on disk.
+    links = materialize(look_up(pairs, ends, "inner", may_broadcast=False).where(is_link).select("a", "b"))
     release(pairs)
     return links
 

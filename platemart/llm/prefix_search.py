@@ -4,6 +4,9 @@
 Order all shingles from rare to common. If two sets first meet at some shingle, they share at most what each has
 from there on: its ``reach``. A set is listed under a shingle only while that is enough for a link. Documents that
 merely share a passage run out of reach before they come to it, and are listed nowhere.
+
+Sets that are still in doubt are compared by ``outline``: the parities of their shingles in 512 hash buckets. Each
+bit in which two outlines differ proves a shingle that only one set has (Sandes, Teodoro and Melo, 2020).
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 from platemart.operators.joins import balanced_join, look_up
 from platemart.sources.scratch import materialize, release
 
+_OUTLINE_WORDS = 8
+
 
 def is_enough(shared: Column, total_size: Column, similarity: Fraction) -> Column:
     """Whether two sets of this size together, with so many shingles in common, have that Jaccard similarity."""
@@ -23,21 +28,21 @@ def is_enough(shared: Column, total_size: Column, similarity: Fraction) -> Colum
 
 
 def prefix_lists(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """``(shingle, id, size, reach, pivot)`` for sets given as ``(id, shingles)``. Any two similar sets share a list.
+    """``(shingle, id, size, reach, outline, pivot)`` for sets given as ``(id, shingles)``. Similar ones share a list.
 
     The ``pivot`` of a list is the set with the least of its own before that shingle. In a family of edited copies
     that is the one nearest to the original, so comparing each set with its pivots finds most groups.
     """
-    size = F.size("shingles").cast("bigint").alias("size")
-    postings = sets.select("id", size, F.explode("shingles").alias("shingle"))
+    sized = sets.withColumns({"size": F.size("shingles").cast("bigint"), "version": F.hash("shingles")})
+    postings = sized.select("id", "version", "size", F.explode("shingles").alias("shingle"))
     shared = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     entries = materialize(
         balanced_join(postings, shared, ["shingle"])
-        .groupBy("id", "size")
-        .agg(ordered.alias("ordered"), F.count("*").alias("n_shared"))
-        .select("id", "size", "n_shared", F.posexplode(_prefix(similarity)).alias("place", "shingle"))
-        .select("shingle", "id", "size", (F.col("n_shared") - F.col("place")).alias("reach"))
+        .groupBy("id", "version", "size")
+        .agg(ordered.alias("ordered"), _outline().alias("outline"))
+        .select("id", "size", "outline", F.posexplode(_prefix(similarity)).alias("place", "shingle"))
+        .select("shingle", "id", "size", (F.col("outline.n_shared") - F.col("place")).alias("reach"), "outline")
     )
     pivot = F.min(F.struct(F.col("size") / F.col("reach"), "id"))["id"].alias("pivot")
     heads = materialize(entries.groupBy("shingle").agg(F.min("size").alias("smallest"), pivot))
@@ -57,9 +62,11 @@ def unsettled_pairs(lists: DataFrame, groups: DataFrame, similarity: Fraction) -
     placed = look_up(lists.where(F.col("id") != F.col("pivot")), labels, "left")
     group = F.coalesce("id_group", "id")
     is_outsider = (group != F.coalesce("pivot_group", "pivot")).alias("outsider")
-    members = materialize(placed.select("shingle", "id", "size", "reach", group.alias("group"), is_outsider))
-    outsiders = members.where("outsider").select("shingle", F.struct("id", "size", "reach", "group").alias("other"))
-    could_link = is_enough(F.least("reach", "other.reach"), F.col("size") + F.col("other.size"), similarity)
+    described = "id", "size", "reach", "outline"
+    members = materialize(placed.select("shingle", *described, group.alias("group"), is_outsider))
+    outsiders = members.where("outsider").select("shingle", F.struct(*described, "group").alias("other"))
+    most_shared = F.least("reach", "other.reach", _most_shared(F.col("outline"), F.col("other.outline")))
+    could_link = is_enough(most_shared, F.col("size") + F.col("other.size"), similarity)
     met = balanced_join(members, outsiders, ["shingle"]).where((F.col("group") != F.col("other.group")) & could_link)
     return met.select(F.col("id").alias("a"), F.col("other.id").alias("b"))
 
@@ -67,4 +74,17 @@ def unsettled_pairs(lists: DataFrame, groups: DataFrame, similarity: Fraction) -
 def _prefix(similarity: Fraction) -> Column:
     """The shingles from which on a set still has the share of its own size that any link needs."""
     needed = F.floor(F.col("size") * similarity.numerator / similarity.denominator)
-    return F.slice("ordered", 1, F.greatest(F.col("n_shared") - needed + 1, F.lit(0)).cast("int"))
+    return F.slice("ordered", 1, F.greatest(F.col("outline.n_shared") - needed + 1, F.lit(0)).cast("int"))
+
+
+def _outline() -> Column:
+    """Aggregate over those shingles of a set that any other has: their number, and their parities."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned("shingle", 58).cast("int"))
+    word = F.pmod("shingle", F.lit(_OUTLINE_WORDS))
+    parities = (F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(f"bits{n}") for n in range(_OUTLINE_WORDS))
+    return F.struct(F.count("*").alias("n_shared"), *parities)
+
+
+def _most_shared(first: Column, second: Column) -> Column:
+    differences = sum(F.bit_count(first[f"bits{n}"].bitwiseXOR(second[f"bits{n}"])) for n in range(_OUTLINE_WORDS))
+    return F.shiftright(first["n_shared"] + second["n_shared"] - differences, 1)

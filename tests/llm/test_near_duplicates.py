@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
+from platemart.llm.key_filter import possibly_among
 from platemart.llm.lsh_forest import forest_candidates
 from platemart.llm.near_duplicates import Nearness, drop_near_duplicates, find_near_duplicates, near_duplicate_groups
+from platemart.llm.prefix_search import prefix_lists, unsettled_pairs
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, random_words, table_rows, with_extra_columns
 from tests.support import bag, frame, settings
 
@@ -69,6 +72,20 @@ def test_a_giant_region_gives_each_set_few_candidates(spark):
     assert len(proposed) == 3000 and all(row.crowded and len(row.partners) <= 3 for row in proposed)
 
 
+def test_a_family_just_short_of_the_threshold_is_not_paired_up(spark):
+    chance = random.Random(5)
+    original = [chance.getrandbits(64) - 2**63 for _ in range(200)]
+    family = [(n, chance.sample(original, 182) + [chance.getrandbits(63) for _ in range(18)]) for n in range(1000)]
+    lists = prefix_lists(frame(spark, "id bigint, shingles array<bigint>", family), Fraction(4, 5))
+    assert lists.select("id").distinct().count() == 1000
+    assert unsettled_pairs(lists, frame(spark, "node bigint, component bigint", []), Fraction(4, 5)).isEmpty()
+
+
+def test_the_bitmap_lets_every_match_through_and_little_else(spark):
+    passed = {row.id for row in possibly_among(spark.range(100_000), spark.range(0, 100_000, 20), "id").collect()}
+    assert passed >= set(range(0, 100_000, 20)) and len(passed) < 5050
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (None, "c"), (8, None), (9, None), (1, " ")]
     extra = ("id", "kept", "component_id", "signature", "_keeper", "_content")
