@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from codecs import charmap_decode
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 from tokenizers.pre_tokenizers import ByteLevel
 
 from platemart.llm.segments import SegmentCache
@@ -17,8 +19,10 @@ from platemart.llm.words import byte_classes, translated, utf8
 # The last class holds the first bytes of those characters beyond ASCII that are certainly no white space.
 _CLASSES = byte_classes(rb"[0-9A-Za-z]", rb"[!-~]", rb" ", rb"[\t\n\r]", rb"[\xC3-\xE0\xE4-\xF4]")
 _ALPHANUMERIC, _PUNCTUATION, _SPACE, _BREAK, _VISIBLE_LEAD = range(1, 6)
-# The library's result objects are large, so only so many exist at a time.
-_SEGMENTS_AT_ONCE = 1024
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+# Byte-level models spell each visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n) for n in range(256))
 
 
 class TextEncoder:
@@ -45,13 +49,14 @@ class TextEncoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode(segments: list[str]) -> Iterator[list[int]]:
-            for start in range(0, len(segments), _SEGMENTS_AT_ONCE):
-                some = segments[start : start + _SEGMENTS_AT_ONCE]
-                yield from (found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
-        return SegmentCache(encode)
+        model = tokenizer.model
+        return SegmentCache(lambda segments: (self._ids_of(segment, tokenizer, model) for segment in segments))
+
+    def _ids_of(self, segment: str, tokenizer: Tokenizer, model: Model) -> list[int]:
+        """A plain word needs no splitting, which is most of the library's work, so it goes straight to the model."""
+        if self._splits_at_words and _PLAIN_WORD.fullmatch(segment):
+            return [token.id for token in model.tokenize(charmap_decode(segment.encode(), None, _BYTE_SYMBOLS)[0])]
+        return tokenizer.encode_batch_fast([segment], add_special_tokens=False)[0].ids
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
