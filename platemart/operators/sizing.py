@@ -41,6 +41,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if leaves_cores_idle else rows
 
 
+def unshuffled(rows: DataFrame) -> DataFrame:
+    """Keep a trivially small table in one task, where grouping and sorting it need no shuffle.
+
+    A larger one is returned as it is.
+    """
+    return rows.coalesce(1) if estimated_bytes(rows) <= _TRIVIAL_BYTES else rows
+
+
 def tasks_for(spark: SparkSession, n_bytes: int) -> int:
     """How many tasks should read so many bytes of files."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _settings(spark).filesMaxPartitionBytes()))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from platemart.operators.sizing import tasks_for
+from platemart.operators.sizing import tasks_for, unshuffled
 from platemart.sources.csv_export import CSV_DIALECT
 from platemart.sources.csv_records import Stretch
 from platemart.sources.files import arrow_location
@@ -52,7 +52,8 @@ def read_records(
     ship_library(files.sparkSession)
     is_compressed = F.col("uri").rlike(_COMPRESSED) & (F.col("size_bytes") > 0)
     needs_scouting = is_compressed | (F.col("size_bytes") > split_bytes)
-    total, to_scout = files.agg(F.sum("size_bytes"), F.sum(F.when(needs_scouting, F.col("size_bytes")))).first()
+    sizes = F.sum("size_bytes"), F.sum(F.when(needs_scouting, F.col("size_bytes")))
+    total, to_scout = unshuffled(files).agg(*sizes).first()
     last_start = F.when(is_compressed, 0).otherwise(F.col("size_bytes") - 1)
     splits = (
         files.where(F.col("size_bytes") > 0)
