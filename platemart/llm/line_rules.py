@@ -59,13 +59,13 @@ def apply_quality_rules(
     and stays null. Documents with a null host form a host of their own. The id may be null or repeated. Time is
     near linear in the length of a text.
     """
-    found, measures = unused_name(documents, "boilerplate"), unused_name(documents, "measures")
-    content = F.xxhash64(host, text)
-    texts = documents.select(F.col(id).alias("id"), content.alias("content"), F.xxhash64(host).alias("host"), text)
-    boilerplate = _boilerplate(texts.toDF("id", "content", "host", "text"), rules).select(F.struct("*").alias(found))
-    is_own = F.col(id).eqNullSafe(F.col(found)["id"]) & (content == F.col(found)["content"])
+    content, found, measures = (unused_name(documents, stem) for stem in ("content", "boilerplate", "measures"))
+    hashed = spread(documents).withColumn(content, F.xxhash64(host, text))
+    texts = hashed.select(id, content, F.xxhash64(host), text).toDF("id", "content", "host", "text")
+    boilerplate = _boilerplate(texts, rules).select(F.struct("*").alias(found))
+    is_own = F.col(id).eqNullSafe(F.col(found)["id"]) & (F.col(content) == F.col(found)["content"])
     # Measuring first keeps the texts out of the shuffle unless the caller wants them. Even then they are not sorted.
-    measured = spread(documents).withColumn(measures, text_measures(F.col(text)))
+    measured = hashed.withColumn(measures, text_measures(F.col(text)))
     measured = measured.join(boilerplate.hint("shuffle_hash"), is_own, "left")
 
     n_words, places = F.col(measures)["n_words"], F.col(found)["places"]
@@ -83,7 +83,7 @@ def apply_quality_rules(
         "depleted": depleted,
         "kept": ~base_failed & ~depleted,
     }
-    return measured.withColumns(results).drop(found, measures)
+    return measured.withColumns(results).drop(content, found, measures)
 
 
 def keep_sound_documents(
@@ -128,7 +128,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _boilerplate(texts: DataFrame, rules: Rules) -> DataFrame:
     """``(id, content, places, n_words)`` of each document that has boilerplate lines. Only hashes are shuffled."""
-    lines = materialize(_hashed_lines(spread(texts)))
+    lines = materialize(_hashed_lines(texts))
     documents = F.count_distinct("content")
     counts = lines.groupBy("host", "line").agg(documents.alias("documents"))
     repeated, hosts = materialize_all(

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from platemart.llm.line_rules import MEASURES, Rules, apply_quality_rules, keep_sound_documents, rule_verdicts
+from platemart.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, random_words, table_rows, with_extra_columns
 from tests.support import bag, frame, plan_of
 
@@ -69,7 +70,7 @@ def test_sound_documents_keep_their_columns_and_are_measured_once(spark):
     sound = " ".join(random_words(random.Random(3), 10))
     extra = ("kept", "id", "content", "row", "_boilerplate", "_measures")
     table = with_extra_columns(frame(spark, COLUMNS, [(1, sound, None), (2, "short", "a"), (3, None, "a")]), *extra)
-    kept = keep_sound_documents(table)
+    kept = keep_sound_documents(materialize(table))
     assert word_splits(kept) == 1
     assert kept.columns == table.columns and bag(kept) == bag([(1, sound, None, *extra)])
     assert apply_quality_rules(table).where("kept").select(*extra[1:]).collect() == [extra[1:]]
@@ -79,7 +80,7 @@ def test_sound_documents_keep_their_columns_and_are_measured_once(spark):
 def test_the_query_measures_the_sample_without_python(spark, sample_data):
     result = rule_verdicts(spark, str(sample_data / "sf0.01"))
     assert not re.search("Python|Arrow|Pandas", plan_of(result)) and word_splits(result) == 1
-    assert "text#" not in plan_of(result).split("Exchange")[0]
+    assert "text#" not in plan_of(result).split("Exchange")[0], "the texts cross the shuffle"
     verdicts = result.collect()
     rows = table_rows(sample_data / "sf0.01", "documents")
     assert bag(row[:7] for row in verdicts) == bag((row["doc_id"], *plain_measures(row["text"])) for row in rows)
