@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import io
 import threading
 import uuid
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from platemart.sources.files import TemporaryFolder
-from platemart.sources.scratch import shared_folder
-
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _lock = threading.Lock()
@@ -29,12 +25,11 @@ def ship_library(spark: SparkSession) -> None:
     with _lock:
         if context in _supplied or not _PACKAGE.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        # Spark serves the archive from its own folder, which lasts exactly as long as the application.
+        path = Path(SparkFiles.getRootDirectory(), "outgoing", f"platemart-{uuid.uuid4().hex}.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w") as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        folder = TemporaryFolder(spark, shared_folder(spark), "platemart-source")
-        name = f"platemart-{uuid.uuid4().hex}.zip"
-        folder.publish(name, content.getvalue())
-        context.addPyFile(folder.child(name))
+        context.addPyFile(str(path))
         _supplied.add(context)
