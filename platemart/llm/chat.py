@@ -17,7 +17,9 @@ from pyspark.sql.types import StructField, StructType
 from platemart.llm.batches import bounded, with_computed
 from platemart.llm.chat_parts import part_from
 from platemart.llm.chat_template import ChatStyle, Flattener, parse_turns, unescape
-from platemart.operators.sizing import with_known_size
+from platemart.operators.joins import balanced_join
+from platemart.operators.keys import with_consecutive_ids
+from platemart.sources.scratch import materialize
 
 SEGMENT_TURNS = 1024
 _FORMATTED = (
@@ -43,17 +45,15 @@ def format_conversations(
     ``conv_id``, ``segment``, ``formatted``, ``n_turns``, ``loss_spans`` in characters, ``attachments``, which gives
     the uri and the tokens behind each placeholder in order, and their sum ``attachment_tokens``.
 
-    Every ``segment_turns`` turn numbers form a segment with a row of its own, so no task has to hold an endless
-    conversation. In order, with null last, the segments add up to the whole.
+    Every ``segment_turns`` turns of a conversation, whatever their numbers, form a segment with a row of its own, so
+    no task has to hold an endless conversation. The segments are numbered from 0, and add up to the whole.
 
     Turns are ordered by number, with null last, and ties by role and parts. Repeated rows are repeated turns, and a
     null ``conv_id`` is a conversation like any other. A null role or text is empty, and null parts are passed over.
-    No text is shortened.
+    No text is shortened. An empty table gives no rows.
     """
-    role = F.coalesce("role", F.lit("")).alias("role")
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", role, "parts")))
-    segments = turns.groupBy("conv_id", _segment(segment_turns).alias("segment")).agg(in_order.alias("turns"))
-    return with_computed(segments, partial(_flatten, style=style), _FORMATTED, "turns").drop("turns")
+    short, long = _in_segments(turns, segment_turns)
+    return _formatted(short.union(long), style)
 
 
 def round_trip_digests(turns: DataFrame, *, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
@@ -67,21 +67,41 @@ def round_trip_digests(turns: DataFrame, *, segment_turns: int = SEGMENT_TURNS)
     one task.
     """
     turns = turns.select("conv_id", "turn", "role", text_parts("text").alias("parts"))
-    segments = turns.select("conv_id", _segment(segment_turns)).distinct().groupBy("conv_id").count()
-    long_ids = with_known_size(segments.where(F.col("count") > 1).select(F.col("conv_id").alias("long_id")))
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    whole, divided = (
-        format_conversations(turns.join(long_ids, is_long, how), segment_turns=segment_turns)
-        for how in ("left_anti", "left_semi")
-    )
-    gathered = divided.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    whole, divided = (_formatted(part, ChatStyle()) for part in _in_segments(turns, segment_turns))
+    gathered = divided.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     schema = StructType([StructField("conv_id", turns.schema["conv_id"].dataType), *StructType.fromDDL(_DIGESTS)])
     read_back = partial(_read_back, schema=to_arrow_schema(schema))
     return whole.mapInArrow(read_back, schema).union(gathered.mapInArrow(read_back, schema))
 
 
-def _segment(segment_turns: int) -> Column:
-    return F.floor(F.col("turn") / segment_turns)
+def _in_segments(turns: DataFrame, segment_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns, with their ``segment``, of the conversations that need only one, and of all others.
+
+    Only the others are ranked, by a sort in parallel ranges.
+    """
+    # Inside a struct, a null id is a join key like any other.
+    key, role = F.struct("conv_id").alias("key"), F.coalesce("role", F.lit("")).alias("role")
+    turns, columns = turns.select(key, "turn", role, "parts"), ("key.conv_id", "turn", "role", "parts")
+    long_keys = materialize(turns.groupBy("key").count().where(F.col("count") > segment_turns).select("key"))
+    only_segment = F.lit(0).cast("bigint").alias("segment")
+    if long_keys.isEmpty():
+        return turns.select(*columns, only_segment), turns.select(*columns, only_segment).limit(0)
+
+    short, long = (balanced_join(turns, long_keys, ["key"], how) for how in ("left_anti", "left_semi"))
+    # Equal turns may come in any order, so their partitions can share them out among ranges.
+    ranked = with_consecutive_ids(long, "rank", [F.col("key"), _sortable_turn(), F.spark_partition_id()])
+    firsts = materialize(ranked.groupBy("key").agg(F.min("rank").alias("first")))
+    segment = F.floor((F.col("rank") - F.col("first")) / segment_turns).alias("segment")
+    return short.select(*columns, only_segment), balanced_join(ranked, firsts, ["key"]).select(*columns, segment)
+
+
+def _sortable_turn() -> Column:
+    return F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "parts")
+
+
+def _formatted(turns: DataFrame, style: ChatStyle) -> DataFrame:
+    segments = turns.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(_sortable_turn())).alias("turns"))
+    return with_computed(segments, partial(_flatten, style=style), _FORMATTED, "turns").drop("turns")
 
 
 def _flatten(conversations: pa.Array, style: ChatStyle) -> list[tuple]:

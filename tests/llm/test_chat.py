@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from platemart.llm.chat import format_conversations, round_trip_digests
+from platemart.llm.chat import format_conversations, round_trip_digests, text_parts
 from platemart.llm.chat_parts import PART_COLUMNS, Text
 from platemart.llm.chat_template import CONTROL_STRINGS, ChatStyle, Flattener, escape, parse_turns, unescape
 from tests.llm.support import ODD_TEXTS, table_rows, with_extra_columns
@@ -83,6 +83,18 @@ def test_odd_long_tied_and_repeated_turns_are_read_back(spark):
     assert round_trip_digests(turns.limit(0)).isEmpty()
 
 
+def test_segments_are_full_and_bounded_whatever_the_turn_numbers(spark, no_broadcast):
+    numbers = {1: [7] * 45, None: [None] * 45, 2: range(0, 45_000_000, 1_000_000), 3: range(0, 20_000, 1000)}
+    rows = [(conv_id, turn, "user", str(n % 3)) for conv_id, own in numbers.items() for n, turn in enumerate(own)]
+    turns = frame(spark, TURNS, rows).repartition(5).withColumn("parts", text_parts("text"))
+    segments = format_conversations(with_extra_columns(turns, "key", "rank", "first"), segment_turns=20).collect()
+    wholes = {row.conv_id: row.formatted for row in format_conversations(turns).collect()}
+    for conv_id in numbers:
+        own = sorted((row for row in segments if row.conv_id == conv_id), key=lambda row: row.segment)
+        assert [(row.segment, row.n_turns) for row in own] == list(enumerate([20] if conv_id == 3 else [20, 20, 5]))
+        assert "".join(row.formatted for row in own) == wholes[conv_id]
+
+
 def test_the_sample_conversations_are_read_back(spark, sample_data):
     rows = [tuple(row.values()) for row in table_rows(sample_data / "sf0.01", "conversations")]
     assert bag(round_trip_digests(frame(spark, TURNS, rows)).drop("formatted_chars")) == bag(plain_digests(rows))
