@@ -19,9 +19,9 @@ from platemart.reports.combined import REPORT_ROWS, StandardReports, report_rows
 from platemart.reports.costs import mean_cost_by_cuisine
 from platemart.reports.ratings import best_rated
 from platemart.session import run_concurrently
-from platemart.sources.csv_export import export_csv, read_export
+from platemart.sources.csv_export import REPLACED_FOLDER, export_csv, read_export
 from platemart.sources.data_folder import DataFolder, open_warehouse, read_listings
-from platemart.sources.files import escape_glob
+from platemart.sources.files import Folder, escape_glob
 from platemart.sources.scratch import materialize, output_folder, scratch_scope
 from platemart.sources.warehouse import Change
 
@@ -48,8 +48,9 @@ def bundle_reports(reports: StandardReports) -> dict[str, DataFrame]:
 
 
 def export_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str) -> None:
-    """Export each dataset to the folder of its name below ``root``, side by side."""
-    run_concurrently(spark, [partial(export_csv, rows, f"{root}/{name}") for name, rows in datasets.items()])
+    """Export each dataset to the folder of its name below ``root``, side by side. Earlier ones move out of ``root``."""
+    export = partial(export_csv, replaced_dir=Folder(spark, root).sibling(REPLACED_FOLDER))
+    run_concurrently(spark, [partial(export, rows, f"{root}/{name}") for name, rows in datasets.items()])
 
 
 def control_totals(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str) -> DataFrame:

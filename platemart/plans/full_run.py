@@ -16,6 +16,7 @@ from platemart.plans.ingest import replace_landing_table
 from platemart.plans.star import rebuild_star
 from platemart.reports.combined import REPORT_ROWS, StandardReports, standard_reports
 from platemart.session import run_concurrently
+from platemart.sources.csv_export import export_csv
 from platemart.sources.files import Folder
 from platemart.sources.scratch import scratch_scope
 from platemart.sources.warehouse import Change, Warehouse
@@ -74,13 +75,11 @@ def _audit_report_and_export(change: Change, as_of: datetime) -> None:
 
 def _publish_reports(change: Change, reports: StandardReports, bundle_dir: str, as_of: datetime) -> None:
     """The combined report, the bundle and the two rankings all draw on one computation of the reports."""
-    rankings = {
-        exports.TOP_RATED_FOLDER: reports.top_rated_restaurants,
-        exports.BUDGET_CUISINES_FOLDER: reports.budget_cuisines.orderBy(ascending("avg_cost")),
-    }
+    cheapest_first = reports.budget_cuisines.orderBy(ascending("avg_cost"))
     jobs = [
         lambda: exports.write_report(change, change, reports, as_of),
         lambda: exports.export_datasets(change.spark, exports.bundle_reports(reports), bundle_dir),
-        lambda: exports.export_datasets(change.spark, rankings, change.root.uri),
+        lambda: export_csv(reports.top_rated_restaurants, change.root.child(exports.TOP_RATED_FOLDER)),
+        lambda: export_csv(cheapest_first, change.root.child(exports.BUDGET_CUISINES_FOLDER)),
     ]
     run_concurrently(change.spark, jobs)

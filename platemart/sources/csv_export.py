@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,25 +23,35 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 EXPORT_FORMAT = {**CSV_DIALECT, "header": "false", "encoding": "UTF-8", "lineSep": "\n", "compression": "none"}
+# Spark's readers pass over a name that starts with an underscore.
+REPLACED_FOLDER = "_replaced"
 
 
 def export_csv(
-    rows: DataFrame, target: str, *, single_file: bool = False, options: Mapping[str, str] = EXPORT_FORMAT
+    rows: DataFrame,
+    target: str,
+    *,
+    single_file: bool = False,
+    options: Mapping[str, str] = EXPORT_FORMAT,
+    replaced_dir: str | None = None,
 ) -> None:
     """Write the rows as part files in the folder ``target``, in place of any earlier export there.
 
     Sorted rows keep their order across the files, taken by name. With ``single_file`` the parts are still
-    encoded in parallel, and then joined in that order. A target that holds anything but an export is refused, so
-    that a mistyped path cannot cost input files.
+    encoded in parallel, and then joined in that order. A target that holds anything but an export is refused.
+
+    An earlier export stays in place until the new one is complete, and is never deleted: it moves to
+    ``replaced_dir``, by default ``REPLACED_FOLDER`` beside the target, which is the owner's to clear.
     """
     folder = Folder(rows.sparkSession, target)
     if folder.is_file() or folder.count("[!_.]*") > folder.count("part-*.csv*"):
         raise FileExistsError(f"{target} holds something other than an earlier export.")
     text = all_as_text(rows)
-    if single_file:
-        _write_joined(text, folder, options)
-    else:
-        text.write.mode("overwrite").options(**options).csv(target)
+    with _in_place_of(rows.sparkSession, folder, replaced_dir or folder.sibling(REPLACED_FOLDER)) as empty:
+        if single_file:
+            _write_joined(text, empty, options)
+        else:
+            text.write.mode("append").options(**options).csv(empty.uri)
 
 
 def read_export(
@@ -50,10 +63,25 @@ def read_export(
     return reader.options(multiLine=True, mode="FAILFAST", timestampNTZFormat=timestamps).csv(escape_glob(target))
 
 
+@contextmanager
+def _in_place_of(spark: SparkSession, folder: Folder, replaced_dir: str) -> Iterator[Folder]:
+    """An empty folder that has the given one's location once the block has ended without an error."""
+    if not folder.count("*"):
+        yield folder
+        return
+    draft = TemporaryFolder(spark, folder.parent, "_draft")
+    try:
+        yield draft
+        folder.move_to(f"{replaced_dir}/{folder.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+        draft.move_to(folder.uri)
+    finally:
+        draft.remove()
+
+
 def _write_joined(text: DataFrame, folder: Folder, options: Mapping[str, str]) -> None:
     """Export no rows, which leaves one file with at most a header, and extend that by the parts."""
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    text.limit(0).write.mode("overwrite").options(**options, **unmarked).csv(folder.uri)
+    text.limit(0).write.mode("append").options(**options, **unmarked).csv(folder.uri)
     parts = TemporaryFolder(text.sparkSession, folder.uri, "_parts")
     text.write.mode("append").options(**{**options, "header": "false"}).csv(parts.uri)
     folder.extend(folder.last_name("part-*"), [parts.child(name) for name in parts.names("part-*")])

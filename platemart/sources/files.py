@@ -40,11 +40,16 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(self._path(location)).toString().rstrip("/")
+        self.parent, _, self.name = self.uri.rpartition("/")
 
     def child(self, name: str) -> str:
         """The location of an entry of this folder."""
         return f"{self.uri}/{name}"
 
+    def sibling(self, name: str) -> str:
+        """The location of another entry of the folder that holds this one."""
+        return f"{self.parent}/{name}"
+
     def encloses(self, other: Folder) -> bool:
         """Whether the other folder is this one or lies below it."""
         return other.child("").startswith(self.child(""))
@@ -83,6 +88,13 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.child(name))
 
+    def move_to(self, location: str) -> None:
+        """Give the folder, with all it holds, a free location on the same file system."""
+        target = self._path(location)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(self.uri), target):
+            raise OSError(f"{self.uri} cannot be moved to {location}.")
+
     def extend(self, name: str, parts: Sequence[str]) -> None:
         """Append to a small file the content of other files of this file system, in order. They may be used up.
 

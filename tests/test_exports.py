@@ -11,7 +11,7 @@ from platemart.operators.columns import all_as_text
 from platemart.plans import exports
 from platemart.plans.restore import restore_star, star_rows
 from platemart.reports import combined
-from platemart.sources.csv_export import EXPORT_FORMAT, export_csv, read_export
+from platemart.sources.csv_export import EXPORT_FORMAT, REPLACED_FOLDER, export_csv, read_export
 from platemart.sources.data_folder import DataFolder
 from platemart.sources.files import Folder
 from platemart.sources.scratch import materialize
@@ -53,6 +53,25 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     export_csv(spark.range(0, 2, numPartitions=2), str(tmp_path / "out"), single_file=True)
     assert len(list((tmp_path / "out").glob("part-*"))) == 1
     assert sorted(exported_text(tmp_path / "out").split()) == ["0", "1"]
+    (earlier,) = (tmp_path / REPLACED_FOLDER).iterdir()
+    assert exported_text(earlier).split() == [str(number) for number in range(50)]
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path, single_file):
+    export_csv(spark.range(3), str(tmp_path / "out"))
+    failing = spark.range(1, numPartitions=1).select(F.raise_error(F.lit("made-up failure")).cast("string").alias("a"))
+    with pytest.raises(Exception, match="made-up failure"):
+        export_csv(failing, str(tmp_path / "out"), single_file=single_file)
+    assert exported_text(tmp_path / "out").split() == ["0", "1", "2"]
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
+def test_an_export_may_be_computed_from_the_one_it_replaces(spark, tmp_path):
+    numbers, target = spark.range(4), str(tmp_path / "out")
+    export_csv(numbers, target)
+    export_csv(read_export(spark, target, numbers.schema).where("id > 1"), target)
+    assert sorted(exported_text(tmp_path / "out").split()) == ["2", "3"]
 
 
 def test_a_single_file_has_every_row_in_order_under_one_header(spark, tmp_path):
