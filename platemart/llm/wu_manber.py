@@ -3,6 +3,9 @@
 A window moves over the text. The block of words at its end tells how far it may jump without passing a pattern,
 which is usually almost its whole width, so most words are never even hashed. Where it may not jump, the bucket of
 that suffix names the few patterns worth testing, and those are compared word by word.
+
+Items that follow a template fill one bucket with thousands of patterns, so a bucket is ordered by a hash of each
+whole pattern, and searched rather than walked.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from platemart.llm.batches import offsets_of, ranges
-from platemart.llm.words import LETTERS_AND_DIGITS, RangeHasher, Words, buckets_of, mix
+from platemart.llm.words import LETTERS_AND_DIGITS, RangeHasher, Words, buckets_of, cut, mix, utf8
 
 _BLOCK_WORDS = 2
 # Every stretch of so many words has a window of its own, and all windows move in one array step.
@@ -73,7 +76,12 @@ class _Patterns:
     def __init__(self, windows: np.ndarray, items: np.ndarray, hash_of_code: np.ndarray):
         self.patterns, pattern_of_window = np.unique(windows, axis=0, return_inverse=True)
         sources = np.unique(np.column_stack([pattern_of_window.ravel(), items]), axis=0)
-        self._item_offsets, self._items = offsets_of(np.bincount(sources[:, 0])), sources[:, 1]
+        # The windows of a passage that many items share have one list of those items between them.
+        item_bytes = offsets_of(np.bincount(sources[:, 0])) * sources.itemsize
+        item_lists = cut(sources[:, 1].tobytes(), item_bytes, pa.large_binary()).dictionary_encode()
+        listed, list_bytes = utf8(item_lists.dictionary)
+        self._list_of_pattern = item_lists.indices.to_numpy()
+        self._item_offsets, self._items = list_bytes // sources.itemsize, np.frombuffer(listed, sources.dtype)
 
         self.length = windows.shape[1]
         self._block = min(_BLOCK_WORDS, self.length)
@@ -81,12 +89,12 @@ class _Patterns:
         longest_jump = self.length - self._block + 1
         self._shifts = np.full(2**self._bits, longest_jump, np.min_scalar_type(longest_jump))
 
-        def block_at(start: int) -> np.ndarray:
-            return _block_hash(hash_of_code[self.patterns[:, start + n]] for n in range(self._block))
+        def block_at(start: int, size: int = self._block) -> np.ndarray:
+            return _block_hash(hash_of_code[self.patterns[:, start + n]] for n in range(size))
 
         for start in range(longest_jump):
             self._shifts[buckets_of(block_at(start), self._bits)] = longest_jump - 1 - start
-        keys = self._bucket_keys(block_at(longest_jump - 1), block_at(0))
+        keys = self._bucket_keys(block_at(longest_jump - 1), block_at(0, self.length))
         self._by_key = np.argsort(keys)
         self._keys = keys[self._by_key]
 
@@ -94,8 +102,8 @@ class _Patterns:
         """The first word of each place where a pattern may occur, and that pattern's number."""
         hasher = RangeHasher(words.data)
 
-        def block_at(starts: np.ndarray) -> np.ndarray:
-            return _block_hash(hasher(words.starts[starts + n], words.ends[starts + n]) for n in range(self._block))
+        def block_at(starts: np.ndarray, size: int = self._block) -> np.ndarray:
+            return _block_hash(hasher(words.starts[starts + n], words.ends[starts + n]) for n in range(size))
 
         last_block, limit = self.length - self._block, len(words) - self.length + 1
         windows = np.arange(0, limit, _LANE_WORDS)
@@ -108,22 +116,22 @@ class _Patterns:
             windows, lane_ends = windows[windows < lane_ends], lane_ends[windows < lane_ends]
 
         starts = np.concatenate(stops)
-        keys = self._bucket_keys(block_at(starts + last_block), block_at(starts))
+        keys = self._bucket_keys(block_at(starts + last_block), block_at(starts, self.length))
         first = self._keys.searchsorted(keys)
         sizes = self._keys.searchsorted(keys, "right") - first
         return np.repeat(starts, sizes), self._by_key[ranges(first, sizes)]
 
     def items_of(self, texts: np.ndarray, patterns: np.ndarray) -> np.ndarray:
         """``(text, item)`` rows for the items that have the patterns which were found in those texts."""
-        texts, patterns = np.unique(np.column_stack([texts, patterns]), axis=0).T
-        first = self._item_offsets[patterns]
-        counts = self._item_offsets[patterns + 1] - first
+        texts, item_lists = np.unique(np.column_stack([texts, self._list_of_pattern[patterns]]), axis=0).T
+        first = self._item_offsets[item_lists]
+        counts = self._item_offsets[item_lists + 1] - first
         return np.column_stack([np.repeat(texts, counts), self._items[ranges(first, counts)]])
 
     @staticmethod
-    def _bucket_keys(suffixes: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
-        """Sorted by these keys, the patterns of a suffix form one bucket, ordered within by their prefix."""
-        return (suffixes << np.uint64(32)) | (prefixes >> np.uint64(32))
+    def _bucket_keys(suffixes: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+        """Sorted by these keys, the patterns of a suffix form one bucket, ordered within by all their words."""
+        return (suffixes << np.uint64(32)) | (wholes >> np.uint64(32))
 
 
 def _block_hash(word_hashes: Iterator[np.ndarray]) -> np.ndarray:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import string
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,3 +48,15 @@ def with_extra_columns(rows: DataFrame, *names: str) -> DataFrame:
 
 def table_rows(data_dir: Path, name: str) -> list[dict]:
     return pq.read_table(data_dir / f"{name}.parquet").to_pylist()
+
+
+@contextmanager
+def memory_below(megabytes: int) -> Iterator[None]:
+    """Fail if Python and numpy ever hold so much more than when the block began."""
+    tracemalloc.start()
+    try:
+        yield
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < megabytes * 2**20, f"{peak / 2**20:.0f} MB were held"

@@ -7,10 +7,21 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from platemart.llm.decontamination import benchmark_overlap, drop_contaminated, find_contamination
-from tests.llm.support import ODD_TEXTS, ascii_lower, documents, random_words, table_rows, with_extra_columns
+from platemart.llm.words import LETTERS_AND_DIGITS, Words
+from platemart.llm.wu_manber import WindowIndex
+from tests.llm.support import (
+    ODD_TEXTS,
+    ascii_lower,
+    documents,
+    memory_below,
+    random_words,
+    table_rows,
+    with_extra_columns,
+)
 from tests.support import bag, frame, plan_of
 
 ITEMS = "item_id bigint, text string"
@@ -62,6 +73,23 @@ def test_spans_locate_a_passage_at_the_end_of_a_long_text(spark):
     assert [text[span.start : span.end] for span in found.first().spans] == [passage, passage]
 
 
+def test_items_of_one_template_are_not_all_tested_at_each_place():
+    question = "what is the sum of {} and {} in total".format
+    index = WindowIndex(pa.array(question(n, n + 7) for n in range(2000)), 10)
+    text = " ".join([*(question(n, n + 8) for n in range(1000)), question(5, 12)])
+    with memory_below(10):
+        is_hit, matches = index.search(Words.of(pa.array([text]), LETTERS_AND_DIGITS))
+    assert is_hit.nonzero()[0].tolist() == list(range(10_000, 10_010)) and matches.tolist() == [[0, 5]]
+
+
+def test_the_items_that_share_a_preamble_are_not_listed_for_each_of_its_windows():
+    preamble = " ".join(random_words(random.Random(1), 60))
+    index = WindowIndex(pa.array(f"{preamble} {n}" for n in range(500)), 10)
+    with memory_below(10):
+        _, matches = index.search(Words.of(pa.array([preamble] * 40), LETTERS_AND_DIGITS))
+    assert matches.tolist() == [[text, item] for text in range(40) for item in range(500)]
+
+
 def test_clean_rows_stay_as_they_are(spark):
     rows, extra = [(1, "a secret answer"), (2, "clean"), (2, "clean"), (None, None)], ("spans", "contaminated", "row")
     table = with_extra_columns(frame(spark, "doc_id bigint, text string", rows), *extra)
