@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 from platemart.llm.span_tagger import Span
 
 # A match counts only if its group took part. The first two patterns thus consume a run that leads nowhere once,
 # instead of trying again from each of its characters. The matches are the same, and the time stays linear.
+# A repeated group that ends its pattern is possessive, so that it keeps no state to backtrack to.
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++)?"),
     "ip": re.compile(r"[0-9]+(\.[0-9]+\.[0-9]+\.[0-9]+)?"),
-    "card": re.compile(r"([0-9](?:[\x20-]?[0-9])+)"),
+    "card": re.compile(r"([0-9](?:[\x20-]?[0-9])++)"),
     "phone": re.compile(r"(\+[0-9][\x20().0-9-]+[0-9])"),
 }
 PATTERN_KINDS = tuple(_PATTERNS)
@@ -42,13 +44,17 @@ def is_plausible(kind: str, value: str) -> bool:
         return len(set(value.split())) == len(value.split())
     if kind == "ip":
         return all(len(part) <= 3 and int(part) <= 255 for part in re.findall("[1-9][0-9]*", value))
-    digits = [int(digit) for digit in re.findall("[0-9]", value)]
+    n_digits = sum(map(value.count, string.digits))
     if kind == "card":
-        checksum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-        return 14 <= len(digits) <= 19 and checksum % 10 == 0
+        return 14 <= n_digits <= 19 and _passes_luhn(value)
     if kind == "phone":
-        return 10 <= len(digits) <= 15
-    return len(digits) >= {"id_number": 9, "address": 1}.get(kind, 0)
+        return 10 <= n_digits <= 15
+    return n_digits >= {"id_number": 9, "address": 1}.get(kind, 0)
+
+
+def _passes_luhn(value: str) -> bool:
+    digits = [int(digit) for digit in re.findall("[0-9]", value)]
+    return (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
 
 
 def _may_match(text: str) -> bool:

@@ -19,7 +19,7 @@ from platemart.llm.personal_data import find_personal_data, fit_tagger, personal
 from platemart.llm.personal_examples import starter_examples
 from platemart.llm.personal_patterns import pattern_spans
 from platemart.llm.span_tagger import Span
-from tests.llm.support import ODD_TEXTS, documents, table_rows, with_extra_columns
+from tests.llm.support import ODD_TEXTS, documents, memory_below, table_rows, with_extra_columns
 from tests.support import bag, frame
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
@@ -75,6 +75,13 @@ def test_the_linear_time_patterns_match_like_the_plain_ones():
         assert sorted(pattern_spans(text)) == sorted(plain_spans(text))
 
 
+def test_endless_runs_of_digits_and_domain_labels_take_little_memory():
+    digits, address = "+" + "1" * 1_000_000, "a@b" + ".c" * 500_000
+    with memory_below(10):
+        assert not list(pattern_spans(digits))
+        assert list(pattern_spans(address)) == [Span("email", 0, len(address))]
+
+
 def test_the_tagger_finds_spans_in_examples_that_it_has_not_seen(spark, tagger):
     unseen = starter_examples(spark, seed=1).toArrow()
     wanted = {(row, *Span(**span)) for row, spans in enumerate(unseen["spans"].to_pylist()) for span in spans}
