@@ -21,7 +21,7 @@ from platemart.reports.ratings import best_rated
 from platemart.session import run_concurrently
 from platemart.sources.csv_export import REPLACED_FOLDER, export_csv, read_export
 from platemart.sources.data_folder import DataFolder, open_warehouse, read_listings
-from platemart.sources.files import Folder, escape_glob
+from platemart.sources.files import escape_glob
 from platemart.sources.scratch import materialize, output_folder, scratch_scope
 from platemart.sources.warehouse import Change
 
@@ -47,10 +47,18 @@ def bundle_reports(reports: StandardReports) -> dict[str, DataFrame]:
     }
 
 
-def export_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str) -> None:
-    """Export each dataset to the folder of its name below ``root``, side by side. Earlier ones move out of ``root``."""
-    export = partial(export_csv, replaced_dir=Folder(spark, root).sibling(REPLACED_FOLDER))
-    run_concurrently(spark, [partial(export, rows, f"{root}/{name}") for name, rows in datasets.items()])
+def export_below(rows: DataFrame, output_dir: str, folder: str, *, single_file: bool = False) -> str:
+    """Export to a folder of the output, and return its location. An earlier export moves out of ``exports``."""
+    target = f"{output_dir}/{folder}"
+    export_csv(rows, target, single_file=single_file, replaced_dir=f"{output_dir}/{REPLACED_FOLDER}")
+    return target
+
+
+def export_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], output_dir: str) -> str:
+    """Export each dataset to the folder of its name in the bundle, side by side. Returns the bundle's location."""
+    jobs = [partial(export_below, rows, output_dir, f"{BUNDLE_FOLDER}/{name}") for name, rows in datasets.items()]
+    run_concurrently(spark, jobs)
+    return f"{output_dir}/{BUNDLE_FOLDER}"
 
 
 def control_totals(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -72,7 +80,7 @@ def control_totals(spark: SparkSession, datasets: Mapping[str, DataFrame], root:
 def write_report(change: Change, tables: TableSource, reports: StandardReports, as_of: datetime | None) -> DataFrame:
     """Create or replace the combined report table, export all its rows as one CSV file, and return them."""
     rows = change.replace(REPORT_ROWS, report_rows(tables, reports, as_of))
-    export_csv(rows, change.root.child(REPORT_FOLDER), single_file=True)
+    export_below(rows, change.root.uri, REPORT_FOLDER, single_file=True)
     return rows
 
 
@@ -87,11 +95,10 @@ def combined_report(
 
 def export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the landing table, the stored star schema and five reports. Returns each dataset's control totals."""
-    data, root = DataFolder(spark, data_dir), f"{output_folder(spark, output_dir)}/{BUNDLE_FOLDER}"
+    data, output_dir = DataFolder(spark, data_dir), output_folder(spark, output_dir)
 
     def export(datasets: Mapping[str, DataFrame]) -> DataFrame:
-        export_datasets(spark, datasets, root)
-        return control_totals(spark, datasets, root)
+        return control_totals(spark, datasets, export_datasets(spark, datasets, output_dir))
 
     jobs = [lambda: export(bundle_tables(data)), lambda: export(bundle_reports(standard_reports(data)))]
     with scratch_scope():
@@ -100,15 +107,15 @@ def export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def export_listings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the landing table, and return the records as read back from the files."""
-    target = f"{output_folder(spark, output_dir)}/exports/{LISTINGS.name}"
-    export_csv(spread(read_listings(spark, data_dir)), target)
+    listings = spread(read_listings(spark, data_dir))
+    target = export_below(listings, output_folder(spark, output_dir), f"exports/{LISTINGS.name}")
     return read_export(spark, target, LISTINGS.schema)
 
 
 def export_fact_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored fact table, and return the lines of the files, such as ``7,12,3,\\N,1,450,4,88``."""
-    target = f"{output_folder(spark, output_dir)}/exports/{FACT.name}"
-    export_csv(DataFolder(spark, data_dir).read(FACT), target)
+    facts = DataFolder(spark, data_dir).read(FACT)
+    target = export_below(facts, output_folder(spark, output_dir), f"exports/{FACT.name}")
     return spark.read.text(escape_glob(target)).toDF("csv_line")
 
 
@@ -119,13 +126,12 @@ def export_top_rated(spark: SparkSession, data_dir: str, output_dir: str | None
     with warehouse.change() as change:
         facts = rebuild_star(change, data.read(LISTINGS), lenient=True)
     best = materialize(best_rated(facts, change.read(RESTAURANT.table)))
-    export_csv(best, warehouse.root.child(TOP_RATED_FOLDER))
+    export_below(best, warehouse.root.uri, TOP_RATED_FOLDER)
     return best
 
 
 def export_budget_cuisines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all cuisines ranked by mean cost, cheapest first, and return the records as read back."""
     ranking = mean_cost_by_cuisine(read_listings(spark, data_dir))
-    target = f"{output_folder(spark, output_dir)}/{BUDGET_CUISINES_FOLDER}"
-    export_csv(ranking, target)
+    target = export_below(ranking, output_folder(spark, output_dir), BUDGET_CUISINES_FOLDER)
     return decimals_as_doubles(read_export(spark, target, ranking.schema)).orderBy(ascending("avg_cost"))

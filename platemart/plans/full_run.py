@@ -16,7 +16,6 @@ from platemart.plans.ingest import replace_landing_table
 from platemart.plans.star import rebuild_star
 from platemart.reports.combined import REPORT_ROWS, StandardReports, standard_reports
 from platemart.session import run_concurrently
-from platemart.sources.csv_export import export_csv
 from platemart.sources.files import Folder
 from platemart.sources.scratch import scratch_scope
 from platemart.sources.warehouse import Change, Warehouse
@@ -64,22 +63,21 @@ def _model(change: Change, as_of: datetime) -> None:
 
 def _audit_report_and_export(change: Change, as_of: datetime) -> None:
     """All that only reads the landing table and the star schema, side by side."""
-    bundle_dir = change.root.child(exports.BUNDLE_FOLDER)
     jobs = [
         lambda: change.replace(AUDIT_FINDINGS, all_findings(change)),
-        lambda: exports.export_datasets(change.spark, exports.bundle_tables(change), bundle_dir),
-        lambda: _publish_reports(change, standard_reports(change), bundle_dir, as_of),
+        lambda: exports.export_datasets(change.spark, exports.bundle_tables(change), change.root.uri),
+        lambda: _publish_reports(change, standard_reports(change), as_of),
     ]
     run_concurrently(change.spark, jobs)
 
 
-def _publish_reports(change: Change, reports: StandardReports, bundle_dir: str, as_of: datetime) -> None:
+def _publish_reports(change: Change, reports: StandardReports, as_of: datetime) -> None:
     """The combined report, the bundle and the two rankings all draw on one computation of the reports."""
     cheapest_first = reports.budget_cuisines.orderBy(ascending("avg_cost"))
     jobs = [
         lambda: exports.write_report(change, change, reports, as_of),
-        lambda: exports.export_datasets(change.spark, exports.bundle_reports(reports), bundle_dir),
-        lambda: export_csv(reports.top_rated_restaurants, change.root.child(exports.TOP_RATED_FOLDER)),
-        lambda: export_csv(cheapest_first, change.root.child(exports.BUDGET_CUISINES_FOLDER)),
+        lambda: exports.export_datasets(change.spark, exports.bundle_reports(reports), change.root.uri),
+        lambda: exports.export_below(reports.top_rated_restaurants, change.root.uri, exports.TOP_RATED_FOLDER),
+        lambda: exports.export_below(cheapest_first, change.root.uri, exports.BUDGET_CUISINES_FOLDER),
     ]
     run_concurrently(change.spark, jobs)
