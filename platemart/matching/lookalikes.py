@@ -22,8 +22,8 @@ def misspelled_names(listings: DataFrame) -> DataFrame:
 def closest_competitors(listings: DataFrame, k: int = 5, min_similarity: float = 0.25) -> DataFrame:
     """For each outlet, the ``k`` outlets of another name in its neighbourhood with the most similar liked dishes.
 
-    Similarity is the dishes both have over the dishes either has. In a neighbourhood of more than about a thousand
-    outlets, a few of the most similar may give way to the next best.
+    Similarity is the dishes both have over the dishes either has. The search is exact in a neighbourhood of any size;
+    of equally similar outlets, any may take the last places.
     """
     liked = (
         listings.where(all_filled("location", "name", "address", "dish_liked"))

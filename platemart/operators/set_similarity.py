@@ -1,25 +1,30 @@
-"""Top-k search by Jaccard similarity, at a cost per set that does not grow with the size of its group.
+"""Exact top-k search by Jaccard similarity, in pieces of bounded size however large a group is.
 
-Sets are compared inside blocks of bounded size, by one matrix product per block. A group that fits in a block is
-searched exactly. A larger one is sorted in several orders by MinHash values, which puts similar sets near each
-other, and each order is cut into blocks. That finds most of each set's nearest. Similarities are always exact,
-and come from whole sets.
+Sets are compared inside blocks, by one matrix product per block. That settles a group that fits in a block. A larger
+one is sorted in several orders by MinHash values, which puts similar sets near each other, and each order is cut into
+blocks. That finds most of each set's nearest, and the k-th of them is the bound that any other must beat.
+
+A prefix search then finds all that do: such a set must share one of the searching set's rarest elements, and the
+higher the bound, the fewer of these need be tried. Its work grows with the square of the sets that have one element
+among their rarest, and is dealt over as many tasks as that calls for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemart.functions.digests import wide_hash
 from platemart.operators.joins import balanced_join
 from platemart.operators.keys import with_new_ids
 from platemart.operators.ranking import top_per_group
+from platemart.operators.sizing import spread
 from platemart.session import shuffle_partitions
 from platemart.sources.scratch import materialize, release
 from platemart.sources.shipping import ship_library
@@ -27,6 +32,9 @@ from platemart.sources.shipping import ship_library
 _MINHASHES_PER_ORDER = 8
 # Equal sets of one group and family have the same neighbours. These columns identify such a kind.
 _KIND = ("kind_high", "kind_low")
+_FOUND = "kind_high bigint, kind_low bigint, other_id bigint, similarity double"
+_BUCKET = ("group", "element")
+_TILE = (*_BUCKET, "own_salt", "other_salt")
 
 
 def nearest_sets(
@@ -41,12 +49,12 @@ def nearest_sets(
     block_sets: int = 1024,
     orders: int = 24,
 ) -> DataFrame:
-    """For each set, up to ``k`` of the most similar sets of its group that belong to another family.
+    """For each set, the ``k`` most similar sets of its group that belong to another family.
 
     A set is the ``element`` values of one ``group`` and ``owner``; ``family`` is one of the owner columns, and
     no column is null. Returns the group, the owner columns, the neighbour's as ``other_<column>``, and
     ``similarity``, which is at least ``min_similarity`` (above 0). Ties at the cut are broken arbitrarily. In groups
-    of more than ``block_sets``, more ``orders`` find more of the very nearest.
+    of more than ``block_sets``, more ``orders`` leave less to the prefix search; neither changes the similarities.
     """
     elements = F.sort_array(F.collect_set(F.xxhash64(element))).alias("elements")
     kind = dict(zip(_KIND, wide_hash(group, family, "elements")))
@@ -56,21 +64,29 @@ def nearest_sets(
     crowded = materialize(searched.groupBy(group).count().where(F.col("count") > block_sets))
 
     ship_library(rows.sparkSession)
-    entries = searched.select(group, F.col(family).alias("family"), "set_id", "place", "elements", *_KIND)
-    ordered = _in_orders(balanced_join(entries, crowded, [group], "left"), group, orders)
+    entries = spread(searched).select(group, F.col(family).alias("family"), "set_id", "place", "elements", *_KIND)
+    entries = balanced_join(entries, crowded, [group], "left")
     search = partial(_search_blocks, block_sets=block_sets, k=k, min_similarity=min_similarity)
-    found = ordered.mapInArrow(search, "kind_high bigint, kind_low bigint, other_id bigint, similarity double")
-    best_first = Window.partitionBy(*_KIND).orderBy(F.desc("similarity"), "other_id")
-    ranked = found.repartition(*_KIND).distinct().withColumn("place", F.row_number().over(best_first))
-    nearest = materialize(ranked.where(F.col("place") <= k).drop("place"))
+    nearest = materialize(_best(_in_orders(entries, group, orders).mapInArrow(search, _FOUND), k))
+    if not crowded.isEmpty():
+        seeds, unsettled = nearest, entries.where(F.isnotnull("count")).drop("count").withColumnRenamed(group, "group")
+        nearest = _completed(seeds, unsettled, k, min_similarity, tile_sets=2 * block_sets)
+        release(seeds)
     release(searched, crowded)
 
     other_owner = [f"other_{column}" for column in owner]
-    named = balanced_join(nearest, sets.select("set_id", *owner).toDF("other_id", *other_owner), ["other_id"])
+    others = sets.select("set_id", *owner).toDF("other_id", *other_owner)
+    named = balanced_join(nearest.drop("place"), others, ["other_id"])
     paired = balanced_join(sets.select(group, *owner, *_KIND), named, _KIND)
     return paired.select(group, *owner, *other_owner, "similarity")
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best neighbours of each kind, with their ``place``. A pair counts with its highest similarity."""
+    pairs = found.groupBy(*_KIND, "other_id").agg(F.max("similarity").alias("similarity"))
+    return top_per_group(pairs, _KIND, [F.desc("similarity"), "other_id"], k)
+
+
 def _in_orders(sets: DataFrame, group: str, orders: int) -> DataFrame:
     """The sets of each small group side by side in one task, and those of a crowded group once in each order."""
     is_crowded = F.isnotnull("count")
@@ -115,15 +131,91 @@ def _nearest_in(block: pa.RecordBatch, k: int, min_similarity: float) -> pa.Reco
     return pa.record_batch({**kinds, "other_id": block["set_id"].take(others), "similarity": similarities[own, others]})
 
 
-def _overlaps(sets: pa.ListArray, elements_at_once: int = 4096) -> np.ndarray:
-    """How many elements each two different sets share."""
+def _completed(seeds: DataFrame, sets: DataFrame, k: int, min_similarity: float, tile_sets: int) -> DataFrame:
+    """The neighbours found so far, with those of ``sets`` replaced wherever there are nearer ones."""
+    held = sets.select("group", "family", "set_id", F.explode("elements").alias("element"))
+    # An element that only one family has is in no overlap that matters. It still counts in the size of its sets.
+    links = (F.min("family") < F.max("family")).alias("links")
+    linking = materialize(held.groupBy(*_BUCKET).agg(F.count("*").alias("holders"), links).where("links").drop("links"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "element")))["element"].alias("elements")
+    ordered = balanced_join(held.drop("family"), linking, _BUCKET).groupBy("set_id").agg(rarest_first)
+    last_seeds = seeds.where(F.col("place") == k).select(*_KIND, "similarity")
+    # A bound must be exceeded, whereas the least similarity need only be reached.
+    bound = F.coalesce("similarity", F.lit(math.nextafter(min_similarity, 0)))
+    sized = sets.withColumn("size", F.size("elements")).drop("elements").join(ordered, "set_id")
+    members = materialize(sized.join(last_seeds, list(_KIND), "left").withColumn("bound", bound).drop("similarity"))
+
+    prefixes = _prefixes(spread(members), min_similarity)
+    salts = prefixes.groupBy(*_BUCKET).agg(
+        F.ceil(F.count_if("searches") / tile_sets).alias("own_salts"),
+        F.ceil(F.count("*") / tile_sets).alias("other_salts"),
+        F.min(F.when(F.col("searches"), F.col("bound"))).alias("least_bound"),
+    )
+    buckets = materialize(salts.where(F.col("own_salts") > 0))
+    tiles = _in_tiles(balanced_join(prefixes, buckets, _BUCKET).where(F.col("reach") > F.col("least_bound")))
+    dealt = tiles.repartition(shuffle_partitions(sets.sparkSession), *_TILE).groupBy(*_TILE)
+    nearer = dealt.applyInArrow(lambda tile: _nearer_in(tile, k), _FOUND)
+    nearest = materialize(_best(seeds.drop("place").unionByName(nearer), k))
+    release(linking, members, buckets)
+    return nearest
+
+
+def _prefixes(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Each set under every element that can be the rarest it shares with a neighbour, cut to the elements from there.
+
+    ``reach`` is the greatest similarity to such a neighbour. The set ``searches`` where that exceeds its bound.
+    """
+    entries = sets.select("*", F.posexplode("elements").alias("position", "element"))
+    left = F.size("elements") - F.col("position")
+    entries = entries.withColumn("reach", left / F.col("size")).where(F.col("reach") >= min_similarity)
+    searches = (F.col("place") == 1) & (F.col("reach") > F.col("bound"))
+    return entries.withColumns({"searches": searches, "elements": F.slice("elements", F.col("position") + 1, left)})
+
+
+def _in_tiles(entries: DataFrame) -> DataFrame:
+    """Copies of the entries, such that each one that searches meets each entry of its bucket in just one tile."""
+
+    def side(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        return rows.select(
+            *(*_BUCKET, *_KIND, "family", "set_id", "size", "bound", "elements"),
+            F.lit(dealt == "own").alias("is_own"),
+            F.pmod(F.xxhash64("set_id"), F.col(f"{dealt}_salts")).alias(f"{dealt}_salt"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{copied}_salts") - 1)).alias(f"{copied}_salt"),
+        )
+
+    return side(entries.where("searches"), "own", "other").unionByName(side(entries, "other", "own"))
+
+
+def _nearer_in(tile: pa.Table, k: int) -> pa.Table:
+    """For each searching set, the ``k`` best of the tile's sets that exceed its bound.
+
+    A pair that also shares a rarer element than the tile's comes out too low here. That figure never lasts: the tile of
+    its rarest shared element gives the true one, or else ``k`` neighbours that are at least as near as that.
+    """
+    is_own = tile["is_own"].to_numpy()
+    tile, n_own = tile.take(np.argsort(~is_own)), np.count_nonzero(is_own)
+    sizes, bounds = tile["size"].to_numpy(), tile["bound"].to_numpy()
+    families = tile["family"].combine_chunks().dictionary_encode().indices.to_numpy()
+    similarities = _overlaps(tile["elements"].combine_chunks(), slice(n_own), slice(n_own, None))
+    similarities /= sizes[:n_own, None] + sizes[n_own:] - similarities
+    own, others = np.nonzero((similarities > bounds[:n_own, None]) & (families[:n_own, None] != families[n_own:]))
+    scores = similarities[own, others]
+    best = np.lexsort((-scores, own))[np.arange(len(own)) - own.searchsorted(own) < k]
+    kinds = {name: tile[name].take(own[best]) for name in _KIND}
+    return pa.table({**kinds, "other_id": tile["set_id"].take(n_own + others[best]), "similarity": scores[best]})
+
+
+def _overlaps(
+    sets: pa.ListArray, own: slice = slice(None), others: slice = slice(None), elements_at_once: int = 4096
+) -> np.ndarray:
+    """How many elements each of the ``own`` sets shares with each different one of the ``others``."""
     _, codes, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
     is_shared = holders[codes] > 1
     owners, columns = sets.value_parent_indices().to_numpy()[is_shared], (np.cumsum(holders > 1) - 1)[codes[is_shared]]
-    overlaps, n_shared = np.zeros((len(sets), len(sets))), np.count_nonzero(holders > 1)
+    overlaps, n_shared = np.zeros((len(sets[own]), len(sets[others]))), np.count_nonzero(holders > 1)
     for first in range(0, n_shared, elements_at_once):
         chosen = (columns >= first) & (columns < first + elements_at_once)
         holds = np.zeros((len(sets), min(elements_at_once, n_shared - first)), np.float32)
         holds[owners[chosen], columns[chosen] - first] = 1
-        overlaps += holds @ holds.T
+        overlaps += holds[own] @ holds[others].T
     return overlaps

@@ -8,6 +8,7 @@ from datetime import datetime
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,35 @@ def test_a_crowded_group_of_large_sets_costs_in_proportion_and_gives_most_of_the
     assert shuffled[1] == 2 * shuffled[0]
 
 
+@pytest.mark.parametrize(
+    ("count", "n_elements", "partitions", "options"),
+    [(600, 40, 3, {"block_sets": 8, "orders": 1}), (20_000, 5000, 8, {"orders": 1}), (1500, 500, 211, {"orders": 2})],
+)
+def test_nearest_sets_are_exact_in_a_crowded_group(spark, no_broadcast, count, n_elements, partitions, options):
+    chance, popularity = np.random.default_rng(count), 1 / np.arange(1, n_elements + 1)
+    draws = chance.choice(n_elements, (count, 17), p=popularity / popularity.sum())
+    holds = np.zeros((count, n_elements), np.float32)
+    for row, drawn in zip(holds, draws):
+        row[drawn[: chance.choice([1, 2, 4, 8, 17, 17, 17, 17])]] = 1
+    holds[:30] = holds[0]
+    families, sizes = np.arange(count) * (np.arange(count) % 3 > 0), holds.sum(axis=1, dtype=float)
+    owners, elements = np.nonzero(holds)
+    rows = spark.createDataFrame(pa.table({"g": owners * 0, "f": families[owners], "n": owners, "e": elements}))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        columns = {"group": "g", "owner": ["f", "n"], "family": "f", "element": "e"}
+        nearest = tuples(nearest_sets(rows, **columns, k=5, min_similarity=0.25, **options))
+
+    found = defaultdict(dict)
+    for _, _, own, _, other, score in nearest:
+        found[own][other] = score
+    assert sum(map(len, found.values())) == len(nearest)
+    compared = np.arange(min(count, 2000))
+    for own, shared in zip(compared, holds[compared] @ holds.T):
+        similarity = shared / (sizes[own] + sizes - shared) * (families != families[own])
+        assert all(score == similarity[other] for other, score in found[own].items())
+        assert sorted(found[own].values()) == np.sort(similarity[similarity >= 0.25])[-5:].tolist()
+
+
 def test_fuzzy_links(spark):
     # All restaurants and addresses here are made up for the test.
     stored = [
