@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import math
+import pickle
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.llm.batches import lists, ranges, run_totals, with_computed
+from platemart.llm.batches import SLICE_BYTES, bounded, lists, run_totals, with_computed
 from platemart.llm.tables import read_table
+from platemart.llm.task_files import new_file, open_file
 from platemart.llm.words import LETTERS_AND_DIGITS, Words
 from platemart.llm.wu_manber import WindowIndex
 from platemart.operators.sizing import spread
-from platemart.sources.scratch import materialize, release
+from platemart.sources.scratch import side_folder
+from platemart.sources.shipping import ship_library
 
 # The tables for so much benchmark text take about 100 MB in each Python worker.
 PASS_BYTES = 6 * 2**20
+# Tasks get slightly uneven shares of the items. The slack saves most of them a second, tiny index.
+_PORTION_FILL = 0.9
+# With several indexes, up to so much text is searched each time that one is loaded.
+_RUN_BYTES = 16 * 2**20
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, n_words: bigint>>"
 _RESULTS = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids array<string>"
 
@@ -43,18 +51,13 @@ def find_contamination(
     Null texts have no words, on either side. Repeated items count once, and one without an id hits words but is not
     listed. Texts of any length are searched whole.
 
-    The documents are not shuffled. The benchmark is broadcast at most ``pass_bytes`` of text at a time, and a larger
-    one takes several passes over the documents, with the same result.
+    The documents are read once, and neither shuffled nor stored. Tasks index the benchmark in portions of at most
+    ``pass_bytes`` of text and store the indexes in the shared folder, from which the searching tasks load them in turn.
     """
-    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    marked = stored = spread(documents).withColumns(nothing)
-    items = benchmark.select(F.col(item_id).cast("string"), item_text).where(F.isnotnull(item_text))
-    for number, (ids, texts) in enumerate(_portions(items, pass_bytes)):
-        if number:
-            spent, stored = stored, materialize(marked)
-            release(spent)
-        portion = documents.sparkSession.sparkContext.broadcast((WindowIndex(texts, window_words), ids))
-        marked = with_computed(stored, partial(_mark, portion=portion), _RESULTS, text, "spans", "item_ids")
+    items = benchmark.select(F.col(item_id).cast("string"), item_text).toDF("id", "text").where(F.isnotnull("text"))
+    indexes = _store_indexes(items, window_words, pass_bytes)
+    run_bytes = _RUN_BYTES if len(indexes) > 1 else SLICE_BYTES
+    marked = with_computed(spread(documents), partial(_mark, indexes=indexes), _RESULTS, text, slice_bytes=run_bytes)
     return marked.withColumn("contaminated", F.col("n_hit") > 0)
 
 
@@ -77,32 +80,78 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _portions(items: DataFrame, max_bytes: int) -> Iterator[tuple[list[str | None], pa.Array]]:
-    """The items' ids and texts, in at least one portion. Only a single item may exceed the size."""
+class _StoredIndexes:
+    """The index and the item ids of each portion of a benchmark. A task keeps only the one that it used last."""
+
+    def __init__(self, folder_uri: str, names: list[str]):
+        self._folder_uri, self._names = folder_uri, names
+        self._loaded = {}
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def __iter__(self) -> Iterator[tuple[WindowIndex, list[str | None]]]:
+        for name in sorted(self._names, key=lambda name: name not in self._loaded):
+            if name not in self._loaded:
+                self._loaded.clear()
+                with open_file(self._folder_uri, name) as file:
+                    self._loaded[name] = pickle.load(file)
+            yield self._loaded[name]
+
+
+def _store_indexes(items: DataFrame, window_words: int, max_bytes: int) -> _StoredIndexes:
+    """Index the items in tasks. Only their total size and the names of the files are collected."""
+    folder_uri = side_folder(items).uri
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _portions(batches, max_bytes):
+            # Another attempt at the task may cut other portions, so attempts share no names.
+            name = f"index-{uuid.uuid4().hex}"
+            with new_file(folder_uri, name) as file:
+                pickle.dump((WindowIndex(texts, window_words), ids), file, pickle.HIGHEST_PROTOCOL)
+            yield pa.record_batch({"name": [name]})
+
+    ship_library(items.sparkSession)
+    n_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    stored = items.repartition(math.ceil(n_bytes / (_PORTION_FILL * max_bytes))).mapInArrow(store, "name string")
+    return _StoredIndexes(folder_uri, [row.name for row in stored.collect()])
+
+
+def _portions(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[list[str | None], pa.Array]]:
+    """The items' ids and texts, in portions. Only a single item may exceed the size."""
     ids, texts, size = [], [], 0
-    for name, text in items.toLocalIterator():
-        item_bytes = len(text.encode()) + 1
-        if texts and size + item_bytes > max_bytes:
-            yield ids, pa.array(texts, pa.large_string())
-            ids, texts, size = [], [], 0
-        ids.append(name)
-        texts.append(text)
-        size += item_bytes
-    yield ids, pa.array(texts, pa.large_string())
-
-
-def _mark(texts: pa.Array, earlier_spans: pa.Array, earlier_ids: pa.Array, portion: Broadcast) -> tuple:
-    """Add the hits of one portion of the benchmark to those of the portions before."""
-    index, ids = portion.value
-    words = Words.of(texts, LETTERS_AND_DIGITS)
-    is_hit, matches = index.search(words)
-    earlier, origins = earlier_spans.flatten(), words.offsets[earlier_spans.value_parent_indices().to_numpy()]
-    is_hit[ranges(origins + earlier.field("first_word").to_numpy(), earlier.field("n_words").to_numpy())] = True
-    found_ids = earlier_ids.to_pylist()
-    for row, item in matches.tolist():
-        found_ids[row].append(ids[item])
-    item_ids = [sorted(set(found) - {None}) for found in found_ids]
-    return words.counts, run_totals(is_hit, words.offsets, np.int64), _spans(words, is_hit), item_ids
+    for batch in batches:
+        for name, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
+            item_bytes = len(text.encode()) + 1
+            if texts and size + item_bytes > max_bytes:
+                yield ids, pa.array(texts, pa.large_string())
+                ids, texts, size = [], [], 0
+            ids.append(name)
+            texts.append(text)
+            size += item_bytes
+    if texts:
+        yield ids, pa.array(texts, pa.large_string())
+
+
+def _mark(texts: pa.Array, indexes: _StoredIndexes) -> tuple:
+    """Unite the hits of all portions of the benchmark. The texts are split into words once."""
+    slices = [Words.of(piece, LETTERS_AND_DIGITS) for piece in bounded(texts)]
+    hits = [np.zeros(len(words), bool) for words in slices]
+    found_ids = [[set() for _ in words.counts] for words in slices]
+    for index, ids in indexes:
+        for words, is_hit, found in zip(slices, hits, found_ids):
+            is_found, matches = index.search(words)
+            is_hit |= is_found
+            for row, item in matches.tolist():
+                found[row].add(ids[item])
+        # Otherwise this index would stay in memory while the next is loaded.
+        del index, ids
+    return (
+        np.concatenate([words.counts for words in slices]),
+        np.concatenate([run_totals(is_hit, words.offsets, np.int64) for words, is_hit in zip(slices, hits)]),
+        pa.concat_arrays(list(map(_spans, slices, hits))),
+        [sorted(names - {None}) for found in found_ids for names in found],
+    )
 
 
 def _spans(words: Words, is_hit: np.ndarray) -> pa.Array:

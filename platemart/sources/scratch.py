@@ -60,8 +60,16 @@ def materialize_all(*parts: DataFrame) -> list[DataFrame]:
     return run_concurrently(parts[0].sparkSession, [partial(materialize, rows) for rows in parts])
 
 
+def side_folder(table: DataFrame) -> TemporaryFolder:
+    """A new folder for files that tasks derive from a table which is not materialized. Releasing the table frees it."""
+    spark = table.sparkSession
+    folder = _folders[table] = TemporaryFolder(spark, shared_folder(spark), "platemart-scratch")
+    _made_in_scope.get([]).append(table)
+    return folder
+
+
 def release(*tables: DataFrame) -> None:
-    """Free the space of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
+    """Free the space of tables that :func:`materialize` returned or that have a side folder. Others are left alone."""
     for table in tables:
         if folder := _folders.pop(table, None):
             folder.remove()

@@ -13,6 +13,7 @@ import pytest
 from platemart.llm.decontamination import benchmark_overlap, drop_contaminated, find_contamination
 from platemart.llm.words import LETTERS_AND_DIGITS, Words
 from platemart.llm.wu_manber import WindowIndex
+from platemart.sources import scratch
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -65,6 +66,24 @@ def test_hits_over_a_tiny_alphabet_in_one_pass_or_several(spark, width, pass_byt
     assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids")) == bag(expected)
 
 
+def test_a_large_benchmark_is_indexed_in_tasks_and_the_documents_are_searched_in_one_pass(spark, tmp_path, monkeypatch):
+    # The items and texts are made up for the test.
+    chance = random.Random(4)
+    items = [(number, " ".join(random_words(chance, 12))) for number in range(40)]
+    filler = " ".join(random_words(chance, 5000))
+    texts = [f"{items[number][1]} {items[number - 1][1]} {filler}" for number in range(40)] + ["clean", None]
+    benchmark, corpus = frame(spark, ITEMS, items), documents(spark, texts).coalesce(1)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(WindowIndex, "__init__", lambda *_: pytest.fail("an index was built outside the tasks"))
+    with scratch.scratch_scope():
+        found = find_contamination(corpus, benchmark, pass_bytes=500)
+        expected = [(number, *hits) for number, hits in enumerate(plain_hits(texts, items))]
+        assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids")) == bag(expected)
+        assert found.where("size(spans) = 1 and spans[0].n_words = 24").count() == 40
+        assert len(list(tmp_path.rglob("index-*"))) > 5 and not list(tmp_path.rglob("*.parquet"))
+    assert not list(tmp_path.iterdir())
+
+
 def test_spans_locate_a_passage_at_the_end_of_a_long_text(spark):
     chance = random.Random(0)
     passage = " ".join(random_words(chance, 14))
