@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,18 @@ from platemart.sources.scratch import materialize, materialize_all, release
 _PATTERN = ("pattern_high", "pattern_low")
 # Logarithms are kept as whole numbers of this unit, so that sums, and hence ties, do not depend on their order.
 _UNIT = 1e-9
+# The most weights that are broadcast, however large the model is.
+_BROADCAST_WEIGHTS = 2**18
+# A term of so few classes multiplies too little to be worth a broadcast.
+_NARROW = 4
+# About how many pairs of a pattern and a class one task sums up, so that it need not spill.
+_SCORES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``weights`` has a row for each ``term`` and ``label`` that were seen together.
+    """``weights`` has a row for each ``term`` and ``label`` that were seen together. ``breadth`` is the number of
+    classes that the term was seen with.
 
     A class scores its ``prior``, plus ``unseen`` for each known term of a row, plus the ``gain`` of those among them
     that it was seen with. So a row meets only the classes with which it shares a term.
@@ -30,12 +39,9 @@ class NaiveBayes:
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Replace the rows' distinct ``terms`` by the likeliest class that shares one, or by null if none does."""
         keyed = rows.withColumns(dict(zip(_PATTERN, wide_hash("terms"))))
-        patterns = keyed.select(*_PATTERN, "terms").distinct()
-        # Patterns are small but multiply in the join, so they are not left to be coalesced by size.
-        listed = patterns.repartition(shuffle_partitions(rows.sparkSession), *_PATTERN)
-        listed = listed.select(*_PATTERN, F.explode("terms").alias("term"))
+        patterns = materialize(keyed.select(*_PATTERN, "terms").distinct())
         candidates = (
-            balanced_join(listed, self.weights, ["term"])
+            self._weights_by_pattern(patterns)
             .groupBy(*_PATTERN, "label", "prior", "unseen")
             .agg(F.sum("gain").alias("gain"), F.count_if("leads_term").alias("known_terms"))
             .groupBy(*_PATTERN)
@@ -44,8 +50,42 @@ class NaiveBayes:
         )
         likeliest = F.array_min(F.transform("classes", _rank))["label"]
         best = materialize(candidates.select(*_PATTERN, likeliest.alias(output)))
+        release(patterns)
         return balanced_join(keyed.drop("terms"), best, _PATTERN, "left").drop(*_PATTERN)
 
+    def _weights_by_pattern(self, patterns: DataFrame) -> DataFrame:
+        """Each pattern beside each weight of its terms, partitioned by pattern.
+
+        A term multiplies a pattern by its ``breadth``. So the weights of the broadest terms are broadcast and joined
+        after the last shuffle, and only those of the other terms travel with their patterns.
+        """
+        least, most = self._broadcast_breadths()
+        weight = F.struct("label", "prior", "unseen", "gain", "leads_term")
+        broad = self.weights.where(F.col("breadth") >= least)
+        narrow = self.weights.where(F.col("breadth") < least).select("term", weight.alias("narrow"))
+
+        listed = patterns.select(*_PATTERN, F.explode("terms").alias("term"))
+        others = listed.join(F.broadcast(broad.where("leads_term").select("term")), "term", "left_anti")
+        fetched = balanced_join(others, narrow, ["term"]).drop("term")
+        tasks = max(shuffle_partitions(patterns.sparkSession), math.ceil(patterns.count() * most / _SCORES_PER_TASK))
+        return (
+            patterns.unionByName(fetched, allowMissingColumns=True)
+            .repartition(tasks, *_PATTERN)
+            .select(*_PATTERN, "narrow", F.explode_outer("terms").alias("term"))
+            .join(F.broadcast(broad.select("term", weight.alias("broad"))), "term", "left")
+            .select(*_PATTERN, F.coalesce("narrow", "broad").alias("weight"))
+            .where(F.isnotnull("weight"))
+            .select(*_PATTERN, "weight.*")
+        )
+
+    def _broadcast_breadths(self) -> tuple[int, int]:
+        """The least breadth from which on all weights fit into one broadcast, and the greatest breadth."""
+        # With w weights there are fewer than sqrt(2 * w) different breadths.
+        sizes = sorted(self.weights.groupBy("breadth").count().collect(), reverse=True)
+        totals = accumulate(size for _, size in sizes)
+        left_out = (breadth for (breadth, _), total in zip(sizes, totals) if total > _BROADCAST_WEIGHTS)
+        return max(next(left_out, 0), _NARROW) + 1, sizes[0].breadth if sizes else 0
+
 
 def fit_naive_bayes(examples: DataFrame, smoothing: float) -> NaiveBayes:
     """Count examples, given as a ``label`` and an array of distinct ``terms``. ``smoothing`` is added to each count."""
@@ -54,7 +94,7 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float) -> NaiveBayes:
         examples.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("terms")).alias("mentions")),
     )
     # Marking one class of each term lets the scoring count a row's known terms without another join.
-    leaders = materialize(counts.groupBy("term").agg(F.min("label").alias("leader")))
+    leaders = materialize(counts.groupBy("term").agg(F.min("label").alias("leader"), F.count("*").alias("breadth")))
     logarithms = {
         "prior": F.log("examples"),
         "unseen": F.log(smoothing / (F.col("mentions") + smoothing * leaders.count())),
@@ -64,6 +104,7 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float) -> NaiveBayes:
         balanced_join(counts.join(leaders, "term"), classes, ["label"], key_source=counts).select(
             "term",
             "label",
+            "breadth",
             (F.col("label") == F.col("leader")).alias("leads_term"),
             *((value / _UNIT).cast("bigint").alias(name) for name, value in logarithms.items()),
         )

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from types import ModuleType
 from unittest.mock import patch
 
 import duckdb
@@ -119,6 +120,35 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute the rows, and add up a metric of all shuffles on the way."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own, children = node.metrics().get(metric), node.children()
+        below = sum(total(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffles_in(module: ModuleType, metric: str = "shuffleRecordsWritten") -> Iterator[list[int]]:
+    """What is :func:`shuffled` for each table that the module materializes inside the block."""
+    amounts, materialize = [], module.materialize
+
+    def measuring(rows: DataFrame) -> DataFrame:
+        amounts.append(shuffled(rows, metric))
+        return materialize(rows)
+
+    with patch.object(module, "materialize", measuring):
+        yield amounts
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
