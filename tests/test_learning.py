@@ -20,12 +20,13 @@ from platemart.learning.imputation import (
 )
 from platemart.learning.pricing import cost_factors, cuisine_cost_effects
 from platemart.learning.segments import market_segments, segment_restaurants
-from platemart.model import FACT
+from platemart.model import FACT, LISTINGS
+from platemart.operators import naive_bayes
 from platemart.operators.regression import fit_additive_model
 from platemart.sources.data_folder import read_listings
 from platemart.sources.warehouse import Warehouse
 from tests.messy_data import messy_tables
-from tests.support import frame, listings, sql_rows, tuples, write_data_folder
+from tests.support import frame, listings, shuffles_in, sql_rows, tuples, write_data_folder
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +92,15 @@ def test_each_of_400_cuisines_is_told_by_any_of_its_rare_dishes(spark):
     assert predict_cuisines(listings(spark, rows)).score().first().model == 1
 
 
+def test_the_scorecard_shuffles_no_row_per_listing_and_cuisine(spark, no_broadcast, tmp_path):
+    dishes = [{"cuisines": f"cuisine {number % 100}", "dish_liked": f"tea, dish {number}"} for number in range(500)]
+    rows = [{"address": address, **dish} for address in ("1234", "12345") for dish in dishes]
+    with shuffles_in(naive_bayes) as records:
+        scores = model_scorecard(spark, write_data_folder(tmp_path, {LISTINGS: rows}))
+    assert tuples(scores.where("target = 'cuisine'")) == [("cuisine", "accuracy", 500, 1.0, 0.01)]
+    assert sum(records) < 10 * len(rows)
+
+
 def test_each_of_1500_cities_has_its_effect(spark):
     levels = [(f"city {n}", str(200 * (1 + n % 9)), str(1 + n % 9 / 2)) for n in range(1500)]
     cities = [{"listed_in_city": city, "approx_cost": cost, "rate": rate} for city, cost, rate in levels]
