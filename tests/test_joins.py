@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from platemart.operators.anti_joins import not_exists, not_in
-from platemart.operators.joins import balanced_join, look_up, narrowed_to
-from tests.support import bag, frame, plan_of, settings
+from platemart.operators.joins import balanced_join, look_up, look_up_many, narrowed_to
+from tests.support import bag, frame, plan_of, settings, shuffled
 
 
 @pytest.fixture
@@ -25,6 +25,25 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, skewed, how):
     assert bag(balanced_join(skewed, table, ["key"], how)) == bag(skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_gathered_matches_equal_plain_joins(spark, no_broadcast, how):
+    keys = list(product([0, 1, 2, None], repeat=3))
+    rows = expected = frame(spark, "a bigint, b bigint, c bigint", keys + keys[:5])
+    lookups = []
+    for key, most in (("a", 600), ("b", 2), ("c", 3)):
+        members = [*((0, number // 2) for number in range(most)), (1, None), (None, 7)]
+        lookups.append((frame(spark, f"{key} bigint, {key}_value bigint", members), [key]))
+        expected = expected.join(*lookups[-1], how)
+    assert bag(look_up_many(rows, lookups, how).select(expected.columns)) == bag(expected)
+
+
+def test_rows_are_multiplied_only_after_the_last_shuffle(spark, no_broadcast):
+    rows = spark.range(1000).select("id", *((F.col("id") % 10).alias(key) for key in "abc"))
+    lookups = [(spark.range(50).select(F.col("id") % 10, "id").toDF(key, f"{key}_id"), [key]) for key in "abc"]
+    found = look_up_many(rows, lookups, "inner")
+    assert found.count() == 125_000 and shuffled(found) < 5000
+
+
 def test_heavy_and_null_keys_are_spread_over_the_tasks(spark, no_broadcast, skewed):
     table = spark.range(6000).select(F.col("id").alias("key"), F.col("id").alias("label"))
 

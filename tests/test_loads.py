@@ -31,7 +31,7 @@ from platemart.plans.star import (
 from platemart.sources.data_folder import DataFolder
 from platemart.sources.warehouse import Warehouse
 from tests.messy_data import messy_tables
-from tests.support import bag, frame, listings, stop_at_publish, tuples, write_data_folder
+from tests.support import bag, frame, listings, shuffled, stop_at_publish, tuples, write_data_folder
 from tests.worked_example import EXAMPLE_LISTINGS
 
 APPENDS = [
@@ -172,3 +172,15 @@ def test_a_backfill_adds_the_column_and_later_ones_keep_the_stamp(spark, tmp_pat
     for year in (2020, 2021):
         backfill_created_at(spark, folder, warehouse.root.uri, datetime(year, 1, 1))
     assert tuples(warehouse.read(RESTAURANT.table).select("created_at")) == [(datetime(2020, 1, 1),)]
+
+
+@pytest.mark.parametrize("load", [append_reload, build_star_schema])
+def test_facts_come_with_their_stored_members_values_unshuffled(spark, no_broadcast, data_dir, warehouse, load):
+    returned = load(spark, data_dir, warehouse.root.uri)
+    joined = warehouse.read(FACT)
+    if load is append_reload:
+        joined = joined.join(DataFolder(spark, data_dir).read(FACT), "fact_id", "left_anti")
+    for dimension in DIMENSIONS:
+        joined = joined.join(warehouse.read(dimension.table), dimension.id, "left")
+    assert not returned.isEmpty() and bag(returned) == bag(joined.select(returned.columns))
+    assert shuffled(returned) == 0
