@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemart.operators.columns import unused_name
+from platemart.operators.sizing import unshuffled
 
 # The bitmap has at most 2 ** 20 words of 64 bits for any input, which is why it may be broadcast.
 _WORD_BITS = 20
@@ -20,5 +21,5 @@ def possibly_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
     own_word, own_bit = F.shiftrightunsigned(F.xxhash64(on), 64 - _WORD_BITS), F.xxhash64(on).bitwiseAND(63).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), own_bit)
-    bitmap = keys.groupBy(own_word.alias(word)).agg(F.bit_or(mask).alias(bits))
+    bitmap = unshuffled(keys.select(on)).groupBy(own_word.alias(word)).agg(F.bit_or(mask).alias(bits))
     return rows.join(F.broadcast(bitmap), (own_word == F.col(word)) & (F.getbit(bits, own_bit) == 1), "left_semi")

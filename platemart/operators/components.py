@@ -3,7 +3,7 @@
 In each pass every node moves to the neighbour with the lowest hash, and the edges are rewritten between the
 nodes that remain. The graph shrinks by a constant factor per pass in expectation, whatever its shape, so
 long chains take a logarithmic number of ever cheaper passes. A hub costs one aggregate, not a list of its
-neighbours.
+neighbours. Once the edges are trivially few, one task finishes them, which saves the many nearly empty last passes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemart.operators.joins import balanced_join, look_up
-from platemart.operators.sizing import with_known_size
+from platemart.operators.sizing import unshuffled, with_known_size
 from platemart.sources.scratch import materialize, release
 
 # How many Arrow batches of edges a task holds at once: a million edges at Spark's default batch size.
@@ -51,11 +51,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type. Loops and edges with a null end are ignored.
     """
     moves: list[DataFrame] = []
-    edges = materialize(_shorten_paths(edges.toDF("a", "b"), seed=0))
+    edges = materialize(_shorten_paths(unshuffled(edges.toDF("a", "b")), seed=0))
     while not edges.isEmpty():
-        moves.append(materialize(_lowest_neighbours(edges, seed=len(moves))))
+        moves.append(materialize(_lowest_neighbours(unshuffled(edges), seed=len(moves))))
         ends = [(moves[-1].toDF(end, f"new_{end}"), [end]) for end in "ab"]
-        moved = look_up(edges, ends, "inner").select("new_a", "new_b")
+        moved = unshuffled(look_up(edges, ends, "inner").select("new_a", "new_b"), like=edges)
         spent, edges = edges, materialize(_shorten_paths(moved.toDF("a", "b"), seed=len(moves)))
         release(spent)
 

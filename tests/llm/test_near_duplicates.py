@@ -8,13 +8,15 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from platemart.llm import near_duplicates
 from platemart.llm.key_filter import possibly_among
 from platemart.llm.lsh_forest import forest_candidates
 from platemart.llm.near_duplicates import Nearness, drop_near_duplicates, find_near_duplicates, near_duplicate_groups
 from platemart.llm.prefix_search import prefix_lists, unsettled_pairs
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, random_words, table_rows, with_extra_columns
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, settings, shuffles_in
 
 
 def all_pairs_groups(texts: dict[int, str | None], width: int) -> list[tuple]:
@@ -81,6 +83,15 @@ def test_a_family_just_short_of_the_threshold_is_not_paired_up(spark):
     assert unsettled_pairs(lists, frame(spark, "node bigint, component bigint", []), Fraction(4, 5)).isEmpty()
 
 
+def test_confirming_few_pairs_shuffles_only_their_sets(spark):
+    shingles = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda place: F.xxhash64(F.shiftright("id", 1), place))
+    sets = spark.range(2000).withColumn("shingles", shingles)
+    pairs = frame(spark, "a bigint, b bigint", [(0, 1), (1, 2), (5, 4)])
+    with shuffles_in(near_duplicates, "shuffleBytesWritten") as sizes:
+        links = near_duplicates._confirmed(pairs, sets, Fraction(4, 5))
+    assert bag(links) == bag([(0, 1), (4, 5)]) and sum(sizes) < 100_000
+
+
 def test_the_bitmap_lets_every_match_through_and_little_else(spark):
     passed = {row.id for row in possibly_among(spark.range(100_000), spark.range(0, 100_000, 20), "id").collect()}
     assert passed >= set(range(0, 100_000, 20)) and len(passed) < 5050

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from platemart.matching.linkage import link_lookup_misses
 from platemart.matching.networks import group_urls
 from platemart.model import RESTAURANT
-from platemart.operators import set_similarity
+from platemart.operators import components, set_similarity
 from platemart.operators.components import connected_components
 from platemart.operators.edit_distance import close_pairs
 from platemart.operators.set_similarity import nearest_sets
 from platemart.sources.data_folder import DataFolder
-from tests.support import bag, frame, listings, settings, tuples
+from platemart.sources.scratch import materialize
+from tests.support import bag, frame, listings, settings, shuffles_in, tuples
 
 
 def plain_components(edges) -> set[frozenset]:
@@ -57,6 +58,23 @@ def test_components_of_chains_hubs_and_random_graphs(spark, coalesce):
     assert len(labels) == len(dict(labels)) and all(label in nodes for label, nodes in found.items())
 
 
+def test_few_edges_in_many_files_are_finished_in_one_pass(spark):
+    chain = materialize(spark.range(0, 2000, numPartitions=20).select("id", (F.col("id") + 1).alias("next")))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), shuffles_in(components) as steps:
+        labels = dict(tuples(connected_components(chain)))
+    assert set(labels) == set(range(2001)) and len(set(labels.values())) == 1
+    assert len(steps) <= 3 and sum(steps) == 0
+
+
+def test_many_edges_are_contracted_by_several_tasks(spark):
+    chains = materialize(spark.range(200_000).select("id", (F.col("id") + 3).alias("next")))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), shuffles_in(components) as steps:
+        labels = connected_components(chains)
+    assert labels.count() == 200_003 and labels.where("node % 3 != component % 3").isEmpty()
+    assert labels.select("component").distinct().count() == 3
+    assert len(steps) > 3 and steps[0] == 200_000
+
+
 def test_urls_without_a_whole_name_and_address_stay_alone(spark):
     rows = [("a", "n", "1"), (" B", "N ", "1"), ("b", "m", "2"), ("c", "m", "2"), ("d", "", "1"), ("e", "", "1")]
     rows += [("f", "n", None), ("", "n", "1"), ("g", "n1", "x"), ("h", "n", "1x")]
