@@ -1,18 +1,25 @@
-"""Multinomial naive Bayes on sets of terms. The model is a table, so it may have any number of terms and classes."""
+"""Multinomial naive Bayes on sets of terms. The model is a table, so it may have any number of terms and classes.
+
+Joined to the weights one by one, each distinct set of terms, or pattern, would be shuffled once per term and class
+that it meets, and a term meets ever more classes as the examples grow. So patterns are scored in blocks, and a block
+gets the weights of each of its terms just once, however many of its patterns have that term.
+"""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemart.functions.digests import wide_hash
 from platemart.operators.joins import balanced_join
-from platemart.session import shuffle_partitions
 from platemart.sources.scratch import materialize, materialize_all, release
+from platemart.sources.shipping import ship_library
 
 _PATTERN = ("pattern_high", "pattern_low")
 # Logarithms are kept as whole numbers of this unit, so that sums, and hence ties, do not depend on their order.
@@ -21,14 +28,16 @@ _UNIT = 1e-9
 _BROADCAST_WEIGHTS = 2**18
 # A term of so few classes multiplies too little to be worth a broadcast.
 _NARROW = 4
-# About how many pairs of a pattern and a class one task sums up, so that it need not spill.
-_SCORES_PER_TASK = 500_000
+# About the most that one task holds: the terms of a block's patterns, plus the weights of those terms.
+_BLOCK_ENTRIES = 2**22
+# About how many gains a task sums up at a time.
+_GAINS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``weights`` has a row for each ``term`` and ``label`` that were seen together. ``breadth`` is the number of
-    classes that the term was seen with.
+    """``weights`` has a row for each ``term``, with the ``classes`` that it was seen with, in the order of their
+    ``label``. ``breadth`` is their number.
 
     A class scores its ``prior``, plus ``unseen`` for each known term of a row, plus the ``gain`` of those among them
     that it was seen with. So a row meets only the classes with which it shares a term.
@@ -38,53 +47,63 @@ class NaiveBayes:
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Replace the rows' distinct ``terms`` by the likeliest class that shares one, or by null if none does."""
+        ship_library(rows.sparkSession)
         keyed = rows.withColumns(dict(zip(_PATTERN, wide_hash("terms"))))
-        patterns = materialize(keyed.select(*_PATTERN, "terms").distinct())
-        candidates = (
-            self._weights_by_pattern(patterns)
-            .groupBy(*_PATTERN, "label", "prior", "unseen")
-            .agg(F.sum("gain").alias("gain"), F.count_if("leads_term").alias("known_terms"))
-            .groupBy(*_PATTERN)
-            .agg(F.collect_list(F.struct("label", "prior", "unseen", "gain")), F.sum("known_terms"))
-            .toDF(*_PATTERN, "classes", "known_terms")
+        patterns = materialize(keyed.select(*_PATTERN, F.array_compact("terms").alias("terms")).distinct())
+        blocks = self._blocks_for(patterns)
+        schema = patterns.select(*_PATTERN).schema.toNullable()
+        schema = schema.add("label", self.weights.schema["classes"].dataType.elementType["label"].dataType)
+        best = materialize(
+            patterns.select("*", _block(blocks))
+            .repartitionById(blocks, "block")
+            .groupBy("block")
+            .cogroup(self._weights_by_block(patterns, blocks).groupBy("block"))
+            .applyInArrow(_likeliest_in, schema)
+            .withColumnRenamed("label", output)
         )
-        likeliest = F.array_min(F.transform("classes", _rank))["label"]
-        best = materialize(candidates.select(*_PATTERN, likeliest.alias(output)))
         release(patterns)
         return balanced_join(keyed.drop("terms"), best, _PATTERN, "left").drop(*_PATTERN)
 
-    def _weights_by_pattern(self, patterns: DataFrame) -> DataFrame:
-        """Each pattern beside each weight of its terms, partitioned by pattern.
+    def _blocks_for(self, patterns: DataFrame) -> int:
+        """The least multiple of the cores at which a block stays within ``_BLOCK_ENTRIES``."""
+        uses = patterns.select(F.explode("terms").alias("term")).groupBy("term").count()
+        bands = (
+            uses.join(self.weights.select("term", "breadth"), "term", "left")
+            .groupBy(F.pow(2, F.ceil(F.log2("count"))))
+            .agg(F.sum("count"), F.sum(F.zeroifnull("breadth")))
+            .collect()
+        )
+        blocks = cores = patterns.sparkSession.sparkContext.defaultParallelism
+        # A term's weights go to no more blocks than there are patterns with that term.
+        while sum(terms + weights * min(most, blocks) for most, terms, weights in bands) > blocks * _BLOCK_ENTRIES:
+            blocks += cores
+        return blocks
+
+    def _weights_by_block(self, patterns: DataFrame, blocks: int) -> DataFrame:
+        """Each block beside the ``classes`` of each of its known terms, partitioned by block.
 
-        A term multiplies a pattern by its ``breadth``. So the weights of the broadest terms are broadcast and joined
-        after the last shuffle, and only those of the other terms travel with their patterns.
+        The weights of the broadest terms are broadcast and joined after the last shuffle.
         """
-        least, most = self._broadcast_breadths()
-        weight = F.struct("label", "prior", "unseen", "gain", "leads_term")
-        broad = self.weights.where(F.col("breadth") >= least)
-        narrow = self.weights.where(F.col("breadth") < least).select("term", weight.alias("narrow"))
-
-        listed = patterns.select(*_PATTERN, F.explode("terms").alias("term"))
-        others = listed.join(F.broadcast(broad.where("leads_term").select("term")), "term", "left_anti")
-        fetched = balanced_join(others, narrow, ["term"]).drop("term")
-        tasks = max(shuffle_partitions(patterns.sparkSession), math.ceil(patterns.count() * most / _SCORES_PER_TASK))
+        is_broad = F.col("breadth") >= self._least_broadcast_breadth()
+        broad = self.weights.where(is_broad).select("term", F.col("classes").alias("broad"))
+        narrow = self.weights.where(~is_broad).select("term", F.col("classes").alias("narrow"))
+        needed = patterns.select(_block(blocks), F.explode("terms").alias("term")).distinct()
+        # Weights are far larger in memory than in their files, so the planner must not choose to broadcast them.
         return (
-            patterns.unionByName(fetched, allowMissingColumns=True)
-            .repartition(tasks, *_PATTERN)
-            .select(*_PATTERN, "narrow", F.explode_outer("terms").alias("term"))
-            .join(F.broadcast(broad.select("term", weight.alias("broad"))), "term", "left")
-            .select(*_PATTERN, F.coalesce("narrow", "broad").alias("weight"))
-            .where(F.isnotnull("weight"))
-            .select(*_PATTERN, "weight.*")
+            needed.join(narrow.hint("merge"), "term", "left")
+            .repartitionById(blocks, "block")
+            .join(F.broadcast(broad), "term", "left")
+            .select("block", "term", F.coalesce("narrow", "broad").alias("classes"))
+            .where(F.isnotnull("classes"))
         )
 
-    def _broadcast_breadths(self) -> tuple[int, int]:
-        """The least breadth from which on all weights fit into one broadcast, and the greatest breadth."""
+    def _least_broadcast_breadth(self) -> int:
+        """The least breadth from which on all weights fit into one broadcast."""
         # With w weights there are fewer than sqrt(2 * w) different breadths.
         sizes = sorted(self.weights.groupBy("breadth").count().collect(), reverse=True)
-        totals = accumulate(size for _, size in sizes)
+        totals = accumulate(breadth * terms for breadth, terms in sizes)
         left_out = (breadth for (breadth, _), total in zip(sizes, totals) if total > _BROADCAST_WEIGHTS)
-        return max(next(left_out, 0), _NARROW) + 1, sizes[0].breadth if sizes else 0
+        return max(next(left_out, 0), _NARROW) + 1
 
 
 def fit_naive_bayes(examples: DataFrame, smoothing: float) -> NaiveBayes:
@@ -93,26 +112,65 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float) -> NaiveBayes:
         examples.select("label", F.explode("terms").alias("term")).groupBy("term", "label").count(),
         examples.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("terms")).alias("mentions")),
     )
-    # Marking one class of each term lets the scoring count a row's known terms without another join.
-    leaders = materialize(counts.groupBy("term").agg(F.min("label").alias("leader"), F.count("*").alias("breadth")))
+    vocabulary = counts.select("term").distinct().count()
     logarithms = {
         "prior": F.log("examples"),
-        "unseen": F.log(smoothing / (F.col("mentions") + smoothing * leaders.count())),
+        "unseen": F.log(smoothing / (F.col("mentions") + smoothing * vocabulary)),
         "gain": F.log1p(F.col("count") / smoothing),
     }
+    weight = F.struct("label", *((value / _UNIT).cast("bigint").alias(name) for name, value in logarithms.items()))
     weights = materialize(
-        balanced_join(counts.join(leaders, "term"), classes, ["label"], key_source=counts).select(
-            "term",
-            "label",
-            "breadth",
-            (F.col("label") == F.col("leader")).alias("leads_term"),
-            *((value / _UNIT).cast("bigint").alias(name) for name, value in logarithms.items()),
-        )
+        balanced_join(counts, classes, ["label"])
+        .repartition("term")
+        .groupBy("term")
+        .agg(F.count("*").alias("breadth"), F.sort_array(F.collect_list(weight)).alias("classes"))
     )
-    release(counts, classes, leaders)
+    release(counts, classes)
     return NaiveBayes(weights)
 
 
-def _rank(candidate: Column) -> Column:
-    score = candidate["prior"] + candidate["unseen"] * F.col("known_terms") + candidate["gain"]
-    return F.struct(-score, candidate["label"].alias("label"))
+def _block(blocks: int) -> Column:
+    return F.pmod(_PATTERN[0], F.lit(blocks)).cast("int").alias("block")
+
+
+def _likeliest_in(patterns: pa.Table, weights: pa.Table) -> pa.Table:
+    """The best class of each pattern of a block that has a known term. Ties go to the least label."""
+    classes = weights["classes"].combine_chunks()
+    labels, *logarithms = classes.flatten().flatten()
+    prior, unseen, gain = (values.to_numpy() for values in logarithms)
+    ordered = pc.unique(labels).sort()
+    codes, offsets = pc.index_in(labels, ordered).to_numpy(), classes.offsets.to_numpy()
+
+    found = pc.index_in(pc.list_flatten(patterns["terms"]), weights["term"])
+    owners, terms = pc.list_parent_indices(patterns["terms"]).filter(found.is_valid()), found.drop_null()
+    owners, terms = owners.to_numpy(), terms.to_numpy()
+    known_terms, breadths, firsts = np.bincount(owners), np.diff(offsets)[terms], _run_starts(owners)
+    gains_before = np.cumsum(breadths) - breadths
+    cuts = firsts[_run_starts(gains_before[firsts] // _GAINS_AT_ONCE)]
+
+    best = np.zeros(len(patterns), np.int64)
+    for start, end in pairwise([*cuts, len(terms)]):
+        shifts = offsets[terms[start:end]] - (gains_before[start:end] - gains_before[start])
+        places = np.repeat(shifts, breadths[start:end]) + np.arange(breadths[start:end].sum())
+        pairs = np.repeat(owners[start:end] * len(ordered), breadths[start:end]) + codes[places]
+        order = np.argsort(pairs, kind="stable")
+        pairs, places = pairs[order], places[order]
+        heads = _run_starts(pairs)
+        scored, leads = pairs[heads] // len(ordered), places[heads]
+        scores = prior[leads] + unseen[leads] * known_terms[scored] + np.add.reduceat(gain[places], heads)
+        winners = _first_maxima(scored, scores)
+        best[scored[winners]] = codes[leads[winners]]
+    return patterns.select(_PATTERN).take(owners[firsts]).append_column("label", ordered.take(best[owners[firsts]]))
+
+
+def _first_maxima(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each of the ascending groups first has its greatest value."""
+    starts = _run_starts(groups)
+    maxima = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values)))
+    places = np.flatnonzero(values == maxima)
+    return places[_run_starts(groups[places])]
+
+
+def _run_starts(numbers: np.ndarray) -> np.ndarray:
+    """Where each value first occurs among ascending numbers that are not negative."""
+    return np.flatnonzero(np.diff(numbers, prepend=-1) > 0)

@@ -50,3 +50,43 @@ def test_a_term_of_every_class_does_not_multiply_the_shuffled_rows(spark, no_bro
         predicted = model.predict(frame(spark, EXAMPLES, examples), "predicted")
     assert predicted.where("label = predicted").count() == len(examples)
     assert sum(records) < 10 * len(examples)
+
+
+def test_weights_beyond_the_broadcast_are_not_shuffled_once_per_row(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(naive_bayes, "_BROADCAST_WEIGHTS", 0)
+    chance, vocabulary = random.Random(1), [f"term {number}" for number in range(40)]
+    rows = [(number, chance.sample(vocabulary, 4)) for number in range(500 * spark.sparkContext.defaultParallelism)]
+
+    def shuffled_bytes(classes: int) -> int:
+        examples = [(f"class {number}", vocabulary) for number in range(classes)]
+        model = fit_naive_bayes(frame(spark, EXAMPLES, examples), smoothing=0.05)
+        with shuffles_in(naive_bayes, "shuffleBytesWritten") as sizes:
+            predicted = model.predict(frame(spark, ROWS, rows), "label")
+        assert predicted.where("label = 'class 0'").count() == len(rows)
+        return sum(sizes)
+
+    assert shuffled_bytes(50) < 1.5 * shuffled_bytes(5)
+
+
+def test_predictions_do_not_depend_on_the_size_of_the_blocks(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(naive_bayes, "_BLOCK_ENTRIES", 200)
+    chance, vocabulary = random.Random(2), [f"term {number}" for number in range(300)]
+    examples = [(f"class {chance.randrange(12)}", chance.sample(vocabulary, chance.randint(1, 6))) for _ in range(400)]
+    rows = list(enumerate([*(chance.sample(vocabulary, 4) for _ in range(300)), ["term 1"], ["term 1", None]]))
+    model = fit_naive_bayes(frame(spark, EXAMPLES, examples), smoothing=0.05)
+    expected = [(number, plain_likeliest(examples, own, 0.05)) for number, own in rows]
+    assert bag(model.predict(frame(spark, ROWS, rows), "label")) == bag(expected)
+
+
+def test_a_block_with_more_gains_than_are_summed_at_once_is_scored_whole(spark):
+    examples = [(f"class {number}", ["common", f"rare {number}"]) for number in range(3000)]
+    model = fit_naive_bayes(frame(spark, EXAMPLES, examples), smoothing=0.05)
+    assert model.predict(frame(spark, EXAMPLES, examples), "predicted").where("label = predicted").count() == 3000
+
+
+@pytest.mark.parametrize("examples", [[], [("a", [])], [("a", ["other"])]])
+def test_rows_that_share_no_term_with_the_examples_get_no_class(spark, examples):
+    model = fit_naive_bayes(frame(spark, EXAMPLES, examples), smoothing=0.05)
+    rows = [(1, ["unknown"]), (2, []), (3, None)]
+    assert bag(model.predict(frame(spark, ROWS, rows), "label")) == bag([(1, None), (2, None), (3, None)])
+    assert model.predict(frame(spark, ROWS, []), "label").isEmpty()
